@@ -1,0 +1,70 @@
+"""Compact the many small session partitions into tables laid out by capture day."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from riglake.concurrency import run_together
+from riglake.functions.names import capture_date
+from riglake.operators.rows import union_tagged
+from riglake.schemas import SAMPLE_SCHEMAS
+from riglake.sinks.versions import VersionLog
+
+
+class RowCountError(RuntimeError):
+    """A compacted table does not hold as many rows as its input."""
+
+
+def compact_by_day(spark: SparkSession, samples: Mapping[str, DataFrame], root: str) -> None:
+    """Rewrite sample tables below ``root``, partitioned by ``capture_date`` and sorted by session and time.
+
+    The new tables replace the earlier ones for readers only after all row counts have been checked. A very
+    large day is split over several tasks, and the sort lets a query for one session skip row groups.
+    """
+    log = VersionLog(spark, root)
+
+    def rewrite(table: str) -> str:
+        folder = log.new_folder(table)
+        (
+            samples[table]
+            .withColumn("capture_date", capture_date(F.col("session_id")))
+            .hint("rebalance", "capture_date")
+            .sortWithinPartitions("capture_date", "session_id", "timestamp_ns")
+            .write.parquet(log.locate(folder), partitionBy="capture_date")
+        )
+        expected, written = samples[table].count(), _read(log, table, folder).count()
+        if written != expected:
+            raise RowCountError(f"{table}: wrote {written} of {expected} rows")
+        return folder
+
+    folders = run_together(spark, rewrite, samples)
+    version = log.latest()
+    log.append(version + 1, log.read(version) | folders)
+
+
+def read_compacted(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the last finished compaction, by name."""
+    log = VersionLog(spark, root)
+    return {table: _read(log, table, folder) for table, folder in log.read(log.latest()).items()}
+
+
+def _read(log: VersionLog, table: str, folder: str) -> DataFrame:
+    schema = StructType([*SAMPLE_SCHEMAS[table].fields, StructField("capture_date", DateType())])
+    return log.spark.read.schema(schema).parquet(log.locate(folder))
+
+
+def daily_inventory(compacted: Mapping[str, DataFrame]) -> DataFrame:
+    """Sessions, rows and time range of each compacted table and day."""
+    clocks = {table: rows.select("capture_date", "session_id", "timestamp_ns") for table, rows in compacted.items()}
+    return (
+        union_tagged(clocks, "table_name")
+        .groupBy("table_name", "capture_date")
+        .agg(
+            F.count_distinct("session_id").alias("sessions"),
+            F.count("*").alias("row_count"),
+            F.min("timestamp_ns").alias("first_ns"),
+            F.max("timestamp_ns").alias("last_ns"),
+        )
+    )
