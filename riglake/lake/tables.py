@@ -1,6 +1,7 @@
 """The three sample tables, declared in Spark's catalog and partitioned by session."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ class Lake:
     def declare(self) -> "Lake":
         """Create the namespace and the tables where missing, and register the partitions on storage."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {{root}}", root=self.root)
+        declared_at = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
+        if StoragePath(self.spark, declared_at).qualified() != unquote(self.root):
+            raise ValueError(f"the namespace {self.namespace} already stands for {declared_at}")
         for table, schema in SAMPLE_SCHEMAS.items():
             folder = StoragePath(self.spark, f"{self.root}/{table}")
             folder.make_folder()
@@ -41,6 +45,10 @@ class Lake:
             self.spark.catalog.recoverPartitions(self.name_of(table))
         return self
 
+    def attach(self) -> "Lake":
+        """Declare the lake if it exists on storage. One that does not is left uncreated, and reads as empty."""
+        return self.declare() if StoragePath(self.spark, self.root).exists() else self
+
     def _is_declared(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))
 

@@ -51,7 +51,8 @@ class SyncService:
     def run_cycle(self, cycle_at: datetime) -> None:
         """Sync the metadata, then the feeds, and serve the new version."""
         sync_metadata(self.store, self.scan(cycle_at))
-        load_feeds(self.store, self.extracts(cycle_at), cycle_at)
+        if extracts := self.extracts(cycle_at):
+            load_feeds(self.store, extracts, cycle_at)
         datasets = self.serve()
         if self.keep_rollup:
             refresh_operator_days(self.store, datasets["fact_capture_sessions"])

@@ -85,10 +85,11 @@ class Snapshot:
 
     def stored_as(self, table: Table) -> Table:
         """The table's definition when it was written, which may add columns that decide precedence."""
-        entry = self.manifest.get(table.name)
-        if entry is None:
-            return table
-        return Table(table.name, entry["schema"], tuple(entry["key"]), tuple(entry["precedence"]))
+        return self._definition(table.name) if table.name in self.manifest else table
+
+    def _definition(self, name: str) -> Table:
+        entry = self.manifest[name]
+        return Table(name, entry["schema"], tuple(entry["key"]), tuple(entry["precedence"]))
 
     def read(self, table: Table) -> DataFrame:
         """The current rows; none if the table was never written."""
@@ -97,6 +98,10 @@ class Snapshot:
             return parameter_rows(self._log.spark, [], table.schema)
         return self._merge(self.stored_as(table), batches).where(~F.col(DELETED)).select(*table.columns)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table that was ever written, by name."""
+        return {name: self.read(self._definition(name)) for name in self.manifest}
+
     def scan(self, table: Table, batches: Sequence[Batch]) -> DataFrame:
         reader = self._log.spark.read.schema(f"{table.schema}, {DELETED} boolean, {_BATCH_NO} bigint")
         return reader.parquet(*(self._log.locate(batch.folder) for batch in batches))
@@ -119,6 +124,12 @@ def _has_large_base(batches: Sequence[Batch]) -> bool:
     return batches[0].size >= max(LARGE_BASE_BYTES, sum(batch.size for batch in batches[1:]))
 
 
+def _needs_folding(batches: Sequence[Batch]) -> bool:
+    """Whether reads have become slow: too many batches, or large ones that outweigh the oldest."""
+    recent_bytes = sum(batch.size for batch in batches[1:])
+    return len(batches) >= MAX_BATCHES or (recent_bytes >= LARGE_BASE_BYTES and not _has_large_base(batches))
+
+
 class Store:
     """The keyed tables below one root folder. Each table has one writing job at a time."""
 
@@ -152,7 +163,7 @@ class Store:
         number = batches[-1].number + 1 if batches else 1
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         rows = rows.select(*table.columns, deleted.alias(DELETED), F.lit(number).cast("bigint").alias(_BATCH_NO))
-        if len(batches) >= MAX_BATCHES:
+        if _needs_folding(batches):
             kept = batches[:1] if _has_large_base(batches) else []
             rows = _resolve(table, rows.unionByName(before.scan(table, batches[len(kept) :])))
             rows, batches = (rows if kept else rows.where(~F.col(DELETED))), kept

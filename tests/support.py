@@ -1,17 +1,21 @@
 """Helpers shared by the tests."""
 
+import contextlib
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riglake.operators.rows import parameter_rows
 from riglake.schemas import INPUT_SCHEMAS
 
 # A mean that lies on a half may round either way, depending on the order in which it was summed.
@@ -35,6 +39,7 @@ def start_spark(scratch: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
@@ -57,12 +62,35 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row.values()) for row in records(frame.select(*columns) if columns else frame))
 
 
-def write_tables(folder: Path, **tables: Sequence[Mapping | tuple]) -> str:
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """The value of an expression for each text, in order."""
+    rows = parameter_rows(spark, enumerate(texts), "place int, text string").repartition(2)
+    results = rows.select("place", expression(F.col("text")).alias("result"))
+    return [row["result"] for row in sorted(records(results), key=lambda row: row["place"])]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def _arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
+    schema = INPUT_SCHEMAS[name]
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    """Rows of an input table. Columns that are not given are null."""
+    return spark.createDataFrame(_arrow_table(name, rows), INPUT_SCHEMAS[name])
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """Make a data folder. Tables and columns that are not given are empty or null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in INPUT_SCHEMAS.items():
-        rows = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+    for name in INPUT_SCHEMAS:
+        pq.write_table(_arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 
