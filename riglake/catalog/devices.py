@@ -3,34 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import DEVICE_KINDS
 from riglake.catalog.tables import SESSION_KEY, Catalog
 from riglake.operators.components import connected_components
-from riglake.operators.rows import union_tagged
 from riglake.scratch import materialize
 
 
-def _mountings(catalog: Catalog) -> DataFrame:
-    """Each use of an identifiable device: device_kind, layer, session_id, slot and serial."""
-    uses = {
-        kind.name: catalog.devices(kind).select(*SESSION_KEY, F.col(kind.key).alias("slot"), "serial")
-        for kind in DEVICE_KINDS
-    }
-    return union_tagged(uses, "device_kind").where(F.col("serial") != "")
+def _identified(catalog: Catalog) -> DataFrame:
+    return catalog.devices.where(F.col("serial") != "")
 
 
 def device_inventory(catalog: Catalog) -> DataFrame:
     """Per device: the sessions it recorded, the slots it sat in, and its first and last use."""
-    per_session = (
-        _mountings(catalog)
+    return (
+        _identified(catalog)
         .join(catalog.sessions.select(*SESSION_KEY, "start_time"), SESSION_KEY, "left")
         .groupBy("device_kind", "serial")
-    )
-    return per_session.agg(
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("slot").alias("slots"),
-        F.min("start_time").alias("first_used"),
-        F.max("start_time").alias("last_used"),
+        .agg(
+            F.count_distinct("session_id").alias("sessions"),
+            F.count_distinct("slot").alias("slots"),
+            F.min("start_time").alias("first_used"),
+            F.max("start_time").alias("last_used"),
+        )
     )
 
 
@@ -41,7 +34,7 @@ def sharing_groups(catalog: Catalog) -> DataFrame:
     same hardware give the same ties, so the graph that is iterated on has the size of the device fleet.
     """
     device = F.concat_ws(":", "device_kind", "serial").alias("device")
-    uses = materialize(_mountings(catalog).select("session_id", device).distinct())
+    uses = materialize(_identified(catalog).select("session_id", device).distinct())
     anchors = uses.groupBy("session_id").agg(F.min("device").alias("anchor"))
     components = connected_components(uses.join(anchors, "session_id"), "device", "anchor")
 

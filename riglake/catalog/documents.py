@@ -1,5 +1,6 @@
 """Validate scanned metadata files and flatten them into typed columns."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,33 +58,43 @@ def discover(files: DataFrame) -> DataFrame:
 def flatten(files: DataFrame) -> DataFrame:
     """One row per metadata file: its ``status`` and, if that is ok, its session, typed fields and devices.
 
-    Catalyst computes only the columns that the caller goes on to use.
+    ``slots`` lists only the kind and key of each device, which is far cheaper than ``cameras`` and
+    ``trackers`` with all their fields. Catalyst computes only the columns that the caller goes on to use.
     """
-    text, document = F.col("file_text"), F.col("document")
+    text, document, is_ok = F.col("file_text"), F.col("document"), F.col("status") == "ok"
     own_id = non_empty(to_string(json.field(document, "session_id")))
-    content = {
-        "session_id": F.coalesce(own_id, folder_name(F.col("file_path"))),
-        "metadata_json": json.null_non_finite(text),
-        "replaced_numbers": json.count_non_finite(text),
-        **{name: read(json.field(document, path)) for name, (path, read) in SESSION_FIELDS.items()},
-        **{kind.plural: _devices(document, kind) for kind in DEVICE_KINDS},
-    }
-    is_ok = F.col("status") == "ok"
     return with_document(discover(files), "file_text").select(
-        *FILE_COLUMNS, "status", *(F.when(is_ok, value).alias(name) for name, value in content.items())
+        *FILE_COLUMNS,
+        "status",
+        F.when(is_ok, F.coalesce(own_id, folder_name(F.col("file_path")))).alias("session_id"),
+        F.when(is_ok, json.null_non_finite(text)).alias("metadata_json"),
+        F.when(is_ok, json.count_non_finite(text)).alias("replaced_numbers"),
+        *(read(json.field(document, path)).alias(name) for name, (path, read) in SESSION_FIELDS.items()),
+        *(_devices(document, kind).alias(kind.plural) for kind in DEVICE_KINDS),
+        F.concat(*(_slots(document, kind) for kind in DEVICE_KINDS)).alias("slots"),
     )
 
 
+def _device_entries(document: Column, kind: DeviceKind, fields: Sequence[str]) -> Column:
+    """The entries of the document's device object that are objects themselves, with some of their fields."""
+    entry_type = f"struct<{','.join(f'{field}:variant' for field in fields)}>"
+    entries = F.map_entries(json.field(document, kind.plural, f"map<string,{entry_type} >"))
+    return F.filter(F.coalesce(entries, F.array()), lambda entry: entry["value"].isNotNull())
+
+
 def _devices(document: Column, kind: DeviceKind) -> Column:
-    """The entries of the document's device object that are objects themselves, as an array of structs."""
-    entry_type = ",".join(f"{field}:variant" for field in kind.fields)
-    entries = F.map_entries(json.cast(json.field(document, kind.plural), f"map<string,struct<{entry_type}>>"))
-    return F.transform(
-        F.filter(F.coalesce(entries, F.array()), lambda entry: entry["value"].isNotNull()),
-        lambda entry: F.struct(
-            entry["key"].alias(kind.key), *(to_label(entry["value"][field]).alias(field) for field in kind.fields)
-        ),
-    )
+    def device(entry: Column) -> Column:
+        labels = (to_label(entry["value"][field]).alias(field) for field in kind.fields)
+        return F.struct(entry["key"].alias(kind.key), *labels)
+
+    return F.transform(_device_entries(document, kind, kind.fields), device)
+
+
+def _slots(document: Column, kind: DeviceKind) -> Column:
+    def slot(entry: Column) -> Column:
+        return F.struct(F.lit(kind.name).alias("device_kind"), entry["key"].alias("slot"))
+
+    return F.transform(_device_entries(document, kind, ()), slot)
 
 
 def accepted(flat: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import CAMERA, TRACKER, discover
+from riglake.catalog.documents import DEVICE_KINDS, discover
 from riglake.operators.sequences import before_here, up_to_here
 from riglake.sinks.store import Table
 
@@ -63,28 +63,26 @@ def replay_decisions(flat: DataFrame) -> DataFrame:
 
 
 def run_counts(decisions: DataFrame) -> DataFrame:
-    """Per scan and layer: files by decision, files that failed, and the distinct rows that were written."""
-    decision, loaded = F.col("decision"), F.col("loaded")
+    """Per scan and layer: files by decision, files that failed, and the distinct rows that were written.
 
-    def tally(counter: Column | str, session: Column | None = None, device: Column | None = None) -> Column:
-        parts = {"counter": counter, "session": session, "device": device}
-        return F.struct(*(F.lit(part).cast("string").alias(name) for name, part in parts.items()))
-
-    session = F.col("session_id")
-    written = F.concat(
-        F.array(tally("session", session)),
-        F.transform(F.col(CAMERA.plural)[CAMERA.key], lambda key: tally("camera", session, key)),
-        F.transform(F.col(TRACKER.plural)[TRACKER.key], lambda key: tally("tracker", session, key)),
-    )
-    outcome = F.when(loaded, written).when(decision != "skipped", F.array(tally("failed"))).otherwise(F.array())
-    distinct_tallies = (
-        decisions.select("scanned_at", "layer", F.inline(F.concat(F.array(tally(decision)), outcome)))
-        .groupBy("scanned_at", "layer", "counter", "session", "device")
-        .count()
+    Each file gives one row for itself, and a loaded one also a row per device. Grouping these by the
+    catalog key that they write leaves one row per written row, with the files counted on the way.
+    """
+    loaded, decision, kind = F.col("loaded"), F.col("decision"), F.col("device_kind")
+    outcomes = {
+        "new_files": decision == "new",
+        "modified_files": decision == "changed",
+        "skipped_files": decision == "skipped",
+        "failed_files": (decision != "skipped") & ~loaded,
+    }
+    itself_and_devices = F.when(loaded, F.concat(F.array(F.lit(None)), "slots"))
+    keys = (
+        decisions.select("*", F.inline_outer(itself_and_devices))
+        .groupBy("scanned_at", "layer", F.when(loaded, F.col("session_id")).alias("session_id"), kind, "slot")
+        .agg(*(F.count_if(kind.isNull() & happened).alias(name) for name, happened in outcomes.items()))
     )
-    counter = F.col("counter")
-    files = {"new_files": "new", "modified_files": "changed", "skipped_files": "skipped", "failed_files": "failed"}
-    return distinct_tallies.groupBy("scanned_at", "layer").agg(
-        *(F.sum(F.when(counter == value, F.col("count")).otherwise(0)).alias(name) for name, value in files.items()),
-        *(F.count_if(counter == row).alias(f"{row}s_written") for row in ("session", "camera", "tracker")),
+    return keys.groupBy("scanned_at", "layer").agg(
+        *(F.sum(name).alias(name) for name in outcomes),
+        F.count_if(kind.isNull() & F.col("session_id").isNotNull()).alias("sessions_written"),
+        *(F.count_if(kind == device.name).alias(f"{device.plural}_written") for device in DEVICE_KINDS),
     )

@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from riglake.catalog.documents import accepted, flatten, rejected
 from riglake.catalog.ledger import LEDGER, pending_files
-from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, Catalog, newest_file_wins, winning_rows
+from riglake.catalog.tables import (
+    CAMERAS,
+    CATALOG_TABLES,
+    QUARANTINE,
+    SESSIONS,
+    TRACKERS,
+    ScannedCatalog,
+    newest_file_wins,
+)
 from riglake.scratch import Workspace
 from riglake.sinks.store import Store
 from riglake.sources.layers import Scan
 
 log = logging.getLogger(__name__)
 
+_NOT_STORED = ("replaced_numbers", "slots")
+
 
 def sync_metadata(store: Store, scan: Scan) -> int:
     """Read the scan's new and changed metadata files, upsert what they hold, and return their number.
@@ -27,11 +37,11 @@ def sync_metadata(store: Store, scan: Scan) -> int:
         file_count = pending.count()
         log.info("%d metadata files are new or changed", file_count)
         if file_count:
-            flat = workspace.materialize(flatten(scan.fetch(pending)).drop("replaced_numbers"))
-            catalog = Catalog.from_files(flat)
+            flat = workspace.materialize(flatten(scan.fetch(pending)).drop(*_NOT_STORED))
+            catalog = ScannedCatalog(flat)
             store.upsert(
-                {SESSIONS: catalog.sessions},
-                {CAMERAS: catalog.cameras, TRACKERS: catalog.trackers, QUARANTINE: rejected(flat)},
+                {SESSIONS: catalog.read(SESSIONS)},
+                {CAMERAS: catalog.read(CAMERAS), TRACKERS: catalog.read(TRACKERS), QUARANTINE: rejected(flat)},
                 {LEDGER: accepted(flat).withColumn("synced_at", F.col("scanned_at"))},
             )
     return file_count
@@ -40,6 +50,6 @@ def sync_metadata(store: Store, scan: Scan) -> int:
 def merge_files(store: Store, files: DataFrame) -> None:
     """Merge scanned files into the catalog without a ledger: for each key the newest file wins, whenever it came."""
     with Workspace(store.spark) as workspace:
-        flat = workspace.materialize(flatten(files).drop("replaced_numbers"))
-        changes = {newest_file_wins(table): winning_rows(flat, table) for table in (SESSIONS, CAMERAS, TRACKERS)}
+        flat = workspace.materialize(flatten(files).drop(*_NOT_STORED))
+        changes = {newest_file_wins(table): ScannedCatalog(flat).read_with_origin(table) for table in CATALOG_TABLES}
         store.upsert(changes | {QUARANTINE: QUARANTINE.winners(rejected(flat))})

@@ -1,11 +1,14 @@
 """The session, camera and tracker tables, and how flattened files become their rows."""
 
-from dataclasses import dataclass, replace
+from abc import ABC, abstractmethod
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import CAMERA, TRACKER, DeviceKind, accepted, device_rows
+from riglake.catalog.documents import CAMERA, TRACKER, accepted, device_rows
+from riglake.operators.rows import first_per_key, union_tagged
 from riglake.sinks.store import Snapshot, Table
 
 SESSION_KEY = ["layer", "session_id"]
@@ -28,6 +31,9 @@ TRACKERS = Table(
     "layer string, session_id string, tracker_key string, serial string, model string, synced_at timestamp",
     key=(*SESSION_KEY, TRACKER.key),
 )
+CATALOG_TABLES = (SESSIONS, CAMERAS, TRACKERS)
+_DEVICE_KINDS = {CAMERAS: CAMERA, TRACKERS: TRACKER}
+
 # The last rejection of each file that could not be used.
 QUARANTINE = Table(
     "metadata_quarantine",
@@ -46,34 +52,65 @@ def newest_file_wins(table: Table) -> Table:
     )
 
 
-def winning_rows(flat: DataFrame, table: Table) -> DataFrame:
-    """The rows that flattened files give one catalog table, in the form of :func:`newest_file_wins`.
+class Catalog(ABC):
+    """The three catalog tables, however they are come by."""
+
+    @abstractmethod
+    def read(self, table: Table) -> DataFrame:
+        """The rows of one of the three tables."""
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        return self.read(SESSIONS)
+
+    @cached_property
+    def devices(self) -> DataFrame:
+        """Cameras and trackers together: device_kind, layer, session_id, slot and serial."""
+        by_kind = {
+            kind.name: self.read(table).select(*SESSION_KEY, F.col(kind.key).alias("slot"), "serial")
+            for table, kind in _DEVICE_KINDS.items()
+        }
+        return union_tagged(by_kind, "device_kind")
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        """The rows of ``devices`` without the serial."""
+        return self.devices.drop("serial")
+
+
+class StoredCatalog(Catalog):
+    """The catalog in one version of a store."""
+
+    def __init__(self, snapshot: Snapshot):
+        self._snapshot = snapshot
+
+    def read(self, table: Table) -> DataFrame:
+        return self._snapshot.read(table)
 
-    A device is chosen among the files that name it, so it stays when a newer file drops it.
-    """
-    if table == SESSIONS:
-        rows = accepted(flat).withColumn("source_path", F.col("file_path"))
-    else:
-        rows = device_rows(flat, CAMERA if table == CAMERAS else TRACKER)
-    return newest_file_wins(table).winners(rows.withColumnRenamed("scanned_at", "synced_at"))
 
+class ScannedCatalog(Catalog):
+    """The catalog that flattened files give, from any number of scans. It has the columns that they have."""
 
-@dataclass(frozen=True)
-class Catalog:
-    """The three catalog tables."""
+    def __init__(self, flat: DataFrame):
+        self._flat = accepted(flat)
 
-    sessions: DataFrame
-    cameras: DataFrame
-    trackers: DataFrame
+    def read_with_origin(self, table: Table) -> DataFrame:
+        """A table in the form of :func:`newest_file_wins`.
 
-    @classmethod
-    def from_files(cls, flat: DataFrame) -> "Catalog":
-        """The catalog that some flattened files give, from any number of scans."""
-        return cls(*(winning_rows(flat, table).select(*table.columns) for table in (SESSIONS, CAMERAS, TRACKERS)))
+        A device is chosen among the files that name it, so it stays when a newer file drops it.
+        """
+        if table == SESSIONS:
+            rows = self._flat.withColumn("source_path", F.col("file_path"))
+        else:
+            rows = device_rows(self._flat, _DEVICE_KINDS[table])
+        rows, ranked = rows.withColumnRenamed("scanned_at", "synced_at"), newest_file_wins(table)
+        available = [column for column in ranked.columns if column in rows.columns]
+        return first_per_key(rows.select(*available), ranked.key, ranked.winner_first)
 
-    @classmethod
-    def from_store(cls, snapshot: Snapshot) -> "Catalog":
-        return cls(snapshot.read(SESSIONS), snapshot.read(CAMERAS), snapshot.read(TRACKERS))
+    def read(self, table: Table) -> DataFrame:
+        return self.read_with_origin(table).drop("mtime", "file_path")
 
-    def devices(self, kind: DeviceKind) -> DataFrame:
-        return self.cameras if kind == CAMERA else self.trackers
+    @cached_property
+    def slots(self) -> DataFrame:
+        """No file has to win here, so this is a plain distinct."""
+        return self._flat.select(*SESSION_KEY, F.inline_outer("slots")).dropna(subset="slot").distinct()

@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import DEVICE_KINDS, SESSION_FIELDS
+from riglake.catalog.documents import CAMERA, SESSION_FIELDS, TRACKER, DeviceKind
 from riglake.catalog.tables import SESSION_KEY, Catalog
 from riglake.functions.names import furthest_layer_first
 from riglake.operators.rows import first_per_key
 
 
+def _with_slot_counts(sessions: DataFrame, slots: DataFrame, key: list[str], names: dict[DeviceKind, str]) -> DataFrame:
+    """Devices are counted before they are joined, so cameras and trackers never multiply each other."""
+    counts = slots.groupBy(*key).agg(
+        *(F.count_if(F.col("device_kind") == kind.name).alias(name) for kind, name in names.items())
+    )
+    return sessions.join(counts, key, "left").fillna(0, list(names.values()))
+
+
 def sessions_full(catalog: Catalog) -> DataFrame:
-    """Every session in every layer with its camera and tracker counts, counted before they are joined."""
-    full = catalog.sessions
-    for kind in DEVICE_KINDS:
-        counts = catalog.devices(kind).groupBy(*SESSION_KEY).count()
-        full = full.join(counts, SESSION_KEY, "left")
-        full = full.withColumn(f"{kind.plural}_count", F.zeroifnull("count")).drop("count")
-    return full
+    """Every session in every layer with its camera and tracker counts."""
+    names = {CAMERA: "cameras_count", TRACKER: "trackers_count"}
+    return _with_slot_counts(catalog.sessions, catalog.slots, SESSION_KEY, names)
 
 
 def furthest_copies(copies: DataFrame) -> DataFrame:
@@ -31,8 +35,5 @@ def sessions_across_layers(catalog: Catalog) -> DataFrame:
         .select("session_id", *SESSION_FIELDS, "layer", "synced_at")
         .withColumn("video_fps", F.round("video_fps").try_cast("int"))
     )
-    for kind in DEVICE_KINDS:
-        counts = catalog.devices(kind).groupBy("session_id").agg(F.count_distinct(kind.key).alias("count"))
-        sessions = sessions.join(counts, "session_id", "left")
-        sessions = sessions.withColumn(f"{kind.name}_count", F.zeroifnull("count")).drop("count")
-    return sessions
+    names = {CAMERA: "camera_count", TRACKER: "tracker_count"}
+    return _with_slot_counts(sessions, catalog.slots.drop("layer").distinct(), ["session_id"], names)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from riglake.console import EmptyStatementError, RefusedStatementError, expose, run_statement
 from riglake.feeds.staging import FEEDS, SESSION_FEEDS, STOP_REPORTS
-from riglake.lake.compaction import compact_by_day, daily_inventory, read_compacted
+from riglake.lake.base import Lake
+from riglake.lake.by_day import DailyLake
+from riglake.lake.by_session import DEFAULT_NAMESPACE, SessionLake
 from riglake.lake.landing import NoSessionsError, land_new_sessions, reland_sessions, require_sessions
-from riglake.lake.tables import DEFAULT_NAMESPACE, Lake
 from riglake.marts.datasets import Marts
 from riglake.metadata.listing import list_folders, look_up
 from riglake.metadata.search import search_folders
@@ -23,7 +24,7 @@ from riglake.operators.numbering import Page
 from riglake.plans import named_queries
 from riglake.samples.pages import gripper_pages, tracker_pages
 from riglake.samples.summaries import session_details, session_list
-from riglake.schemas import GRIPPER_TABLES, SAMPLE_TABLES, TRACKER_TABLE
+from riglake.schemas import SAMPLE_TABLES, TRACKER_TABLE
 from riglake.service import DEFAULT_INTERVAL_S, SyncService, every
 from riglake.session import open_session
 from riglake.sinks.store import Store
@@ -31,6 +32,7 @@ from riglake.sources.feed_exports import read_export
 from riglake.sources.layers import scan_folders
 from riglake.sources.tables import stream_table
 from riglake.sources.uploads import UploadFolders
+from riglake.storage import StoragePath
 from riglake.streaming.catalog import follow_scans
 from riglake.streaming.feeds import follow_rig_activity, follow_session_feeds
 from riglake.streaming.runner import StreamOptions
@@ -43,21 +45,36 @@ _USER_ERRORS = (NoSessionsError, EmptyStatementError, RefusedStatementError, Ana
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.lake, args.namespace)
+    """The lake at ``--lake``, in whichever layout it has."""
+    by_day = DailyLake(spark, args.lake)
+    return by_day if by_day.exists() else SessionLake(spark, args.lake, args.namespace).attach()
+
+
+def _daily_lake(spark: SparkSession, root: str) -> DailyLake:
+    """A lake by day to write to. Starting one on top of a lake by session would hide its sessions."""
+    if SessionLake(spark, root).has_partitions():
+        sys.exit(f"{root} is laid out by session; compact it into a new folder first")
+    return DailyLake(spark, root)
 
 
 def land(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land uploaded CSV files in the lake. Fails if the upload area holds no session folder."""
     uploads = UploadFolders(spark, args.uploads)
     require_sessions(uploads)
-    job = reland_sessions if args.refresh else land_new_sessions
-    return job(_lake(spark, args).declare(), uploads)
+    if args.refresh:
+        return reland_sessions(_daily_lake(spark, args.lake), uploads)
+    if args.by_day or DailyLake(spark, args.lake).exists():
+        return land_new_sessions(_daily_lake(spark, args.lake), uploads)
+    return land_new_sessions(SessionLake(spark, args.lake, args.namespace).declare(), uploads)
 
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rewrite the lake's tables by capture day."""
-    compact_by_day(spark, _lake(spark, args).attach().read_all(), args.target)
-    return daily_inventory(read_compacted(spark, args.target))
+    """Rewrite a lake by capture day. A lake that is already laid out so may be its own target."""
+    if not StoragePath(spark, args.lake).exists():
+        sys.exit(f"there is no lake at {args.lake}")
+    target = _daily_lake(spark, args.target)
+    target.compact(_lake(spark, args).read_all())
+    return target.daily_inventory()
 
 
 def sync(spark: SparkSession, args: Arguments) -> None:
@@ -84,8 +101,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     store = Store(spark, args.target)
     match args.job:
         case "uploads":
-            lake = Lake(spark, args.target, args.namespace).declare()
-            running = follow_uploads(arriving("raw_session_files"), lake, options)
+            running = follow_uploads(arriving("raw_session_files"), _daily_lake(spark, args.target), options)
         case "catalog":
             running = follow_scans(arriving("layer_files"), store, options)
         case "sessions":
@@ -99,15 +115,16 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def sessions(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the lake's sessions, or summarise the given ones."""
-    lake = _lake(spark, args).attach()
+    lake = _lake(spark, args)
     if args.session_id:
-        return session_details(lake.read(TRACKER_TABLE), map(lake.read, GRIPPER_TABLES), args.session_id)
+        tracker, *grippers = (lake.read(table, args.session_id) for table in SAMPLE_TABLES)
+        return session_details(tracker, grippers, args.session_id)
     return session_list(lake.sessions(TRACKER_TABLE)).orderBy("list_position")
 
 
 def page(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show one page of a session's samples."""
-    samples, request = _lake(spark, args).attach().read(args.table), {"page": Page(args.offset, args.limit)}
+    samples, request = _lake(spark, args).read(args.table, [args.session_id]), {"page": Page(args.offset, args.limit)}
     if args.table == TRACKER_TABLE:
         rows = tracker_pages(samples, args.session_id, request, tracker_number=args.tracker, display=args.display)
     else:
@@ -128,7 +145,7 @@ def metadata(spark: SparkSession, args: Arguments) -> DataFrame:
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one read-only statement over a lake, a store's tables and the BI views."""
     if args.lake:
-        expose(_lake(spark, args).attach().read_all())
+        expose(_lake(spark, args).read_all())
     if args.store:
         snapshot = Store(spark, args.store).snapshot()
         expose(snapshot.read_all() | Marts.from_store(snapshot).by_name())
@@ -164,14 +181,15 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        if "lake" in folders or run in (sql, stream):
-            options.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="SQL namespace of the lake")
+        if "lake" in folders or run is sql:
+            options.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="SQL namespace of a lake by session")
         if has_result:
             options.add_argument("--output", metavar="FOLDER", help="write the result to a new Parquet folder")
         return options
 
     options = command(land, "uploads", "lake")
-    options.add_argument("--refresh", action="store_true", help="replace sessions that were uploaded again")
+    options.add_argument("--by-day", action="store_true", help="lay a new lake out by day instead of by session")
+    options.add_argument("--refresh", action="store_true", help="in a lake by day, replace sessions uploaded again")
 
     command(compact, "lake", "target")
 

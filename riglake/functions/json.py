@@ -58,9 +58,9 @@ def cast(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
-def field(document: Column, path: str) -> Column:
-    """The variant at a dotted path of plain keys, null where the path does not exist."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+def field(document: Column, path: str, data_type: str = "variant") -> Column:
+    """The value at a dotted path of plain keys, null where the path does not exist or the type does not fit."""
+    return F.try_variant_get(document, f"$.{path}", data_type)
 
 
 def members(value: Column) -> Column:

@@ -1 +1 @@
-"""The sample lake: tracker and gripper time series, partitioned by session or compacted by day."""
+"""The sample lake: the tracker and gripper time series, laid out by session or by capture day."""

@@ -1,34 +1,41 @@
-"""The three sample tables, declared in Spark's catalog and partitioned by session."""
+"""The lake as three tables in Spark's catalog, with one partition per session."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.concurrency import run_together
-from riglake.operators.rows import parameter_rows, union_tagged
-from riglake.schemas import SAMPLE_SCHEMAS, SAMPLE_TABLES
-from riglake.session import configure
+from riglake.lake.base import Lake
+from riglake.operators.rows import parameter_rows
+from riglake.schemas import SAMPLE_SCHEMAS
 from riglake.storage import StoragePath
 
 DEFAULT_NAMESPACE = "robotics"
 
 
-class Lake:
-    """Parquet tables at ``<root>/<table>/session_id=<id>/``, named ``<namespace>.<table>`` in SQL."""
+class SessionExistsError(RuntimeError):
+    """A landed session was about to be written again, which only the layout by day allows."""
+
+
+class SessionLake(Lake):
+    """Parquet tables at ``<root>/<table>/session_id=<id>/``, named ``<namespace>.<table>`` in SQL.
+
+    Any engine that knows Hive partitions can read them. A session, once landed, is never changed.
+    """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
         if not (namespace.isascii() and namespace.isidentifier()):
             raise ValueError(f"not a plain namespace name: {namespace!r}")
-        self.spark = configure(spark)
-        self.root = StoragePath(spark, root).qualified()
+        super().__init__(spark, root)
         self.namespace = namespace
 
     def name_of(self, table: str) -> str:
         return f"{self.namespace}.{table}"
 
-    def declare(self) -> "Lake":
+    def declare(self) -> Self:
         """Create the namespace and the tables where missing, and register the partitions on storage."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {{root}}", root=self.root)
         declared_at = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
@@ -45,24 +52,25 @@ class Lake:
             self.spark.catalog.recoverPartitions(self.name_of(table))
         return self
 
-    def attach(self) -> "Lake":
+    def attach(self) -> Self:
         """Declare the lake if it exists on storage. One that does not is left uncreated, and reads as empty."""
         return self.declare() if StoragePath(self.spark, self.root).exists() else self
 
+    def has_partitions(self) -> bool:
+        """Whether any session lies on storage, declared or not."""
+        return StoragePath(self.spark, f"{self.root}/*/session_id=*").matches_any()
+
     def _is_declared(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))
 
-    def read(self, table: str) -> DataFrame:
-        """A table's rows; none while it is not declared. A filter on the session reads only its files."""
+    def read(self, table: str, session_ids: Sequence[str] | None = None) -> DataFrame:
         if not self._is_declared(table):
             return parameter_rows(self.spark, [], SAMPLE_SCHEMAS[table])
-        return self.spark.table(self.name_of(table)).select(*SAMPLE_SCHEMAS[table].names)
-
-    def read_all(self) -> dict[str, DataFrame]:
-        return {table: self.read(table) for table in SAMPLE_TABLES}
+        rows = self.spark.table(self.name_of(table)).select(*SAMPLE_SCHEMAS[table].names)
+        return rows if session_ids is None else rows.where(F.col("session_id").isin(*session_ids))
 
     def sessions(self, table: str) -> DataFrame:
-        """A table's sessions, from the catalog's partition list; no sample file is opened."""
+        """The catalog's partition list; no sample file is opened."""
         if not self._is_declared(table):
             return self.read(table).select("session_id")
         escaped = F.regexp_extract("partition", r"(?s)^session_id=(?!__HIVE_DEFAULT_PARTITION__\z)(.*)", 1)
@@ -70,24 +78,24 @@ class Lake:
         return self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").select(session_id.alias("session_id"))
 
     def put_sessions(self, samples: Mapping[str, DataFrame]) -> None:
-        """Make the given rows the whole content of their sessions, and leave all other sessions alone.
+        """Add new sessions and register their partitions.
 
-        Spark stages the files and moves each session's folder into place with one rename, so a stop never
-        leaves part of a session, or old and new rows together, and a rerun never doubles one. Rebalancing
-        gives a usual session one file and splits a very large one over several tasks.
+        There is never anything to overwrite. The dynamic mode is used because it stages the files and moves
+        each session's folder into place with one rename, so a stop cannot leave part of a session.
+        Rebalancing gives a usual session one file and splits a very large one over several tasks.
         """
 
         def put(table: str) -> None:
+            self.spark.catalog.recoverPartitions(self.name_of(table))
+            arriving = samples[table].select("session_id").distinct()
+            if clash := arriving.join(self.sessions(table), "session_id", "left_semi").first():
+                raise SessionExistsError(f"{table} already holds {clash.session_id}")
             writer = samples[table].hint("rebalance", "session_id").write.partitionBy("session_id")
             writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{table}", "overwrite")
             self.spark.catalog.recoverPartitions(self.name_of(table))
 
         run_together(self.spark, put, samples)
 
-    def inventory(self) -> DataFrame:
-        """What :func:`session_inventory` says of the stored rows."""
-        return session_inventory(self.read_all())
-
     def describe(self) -> DataFrame:
         """One row per declared table, with its number of data columns, of partitions and of rows."""
         declared = self.spark.sql(f"SHOW TABLES IN {self.namespace}").where("NOT isTemporary")
@@ -96,30 +104,13 @@ class Lake:
             [(table, len(rows.columns) - 1) for table, rows in self.read_all().items()],
             "table_name string, data_columns int",
         )
-        sizes = self.inventory().groupBy("table_name").agg(F.count("*").alias("parts"), F.sum("row_count").alias("rows"))
+        sizes = (
+            self.inventory()
+            .groupBy("table_name")
+            .agg(F.count("*").alias("partition_count"), F.sum("row_count").alias("row_count"))
+        )
         return (
             widths.join(declared, F.col("table_name") == F.col("tableName"), "left_semi")
             .join(sizes, "table_name", "left")
-            .select(
-                "table_name",
-                "data_columns",
-                F.zeroifnull("parts").alias("partition_count"),
-                F.zeroifnull("rows").alias("row_count"),
-            )
-        )
-
-
-def session_inventory(samples: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table_name and session_id: row_count, first_ns and last_ns."""
-    clocks = {table: rows.select("session_id", "timestamp_ns") for table, rows in samples.items()}
-    # Spark reads the partition of the empty session id back as null.
-    return (
-        union_tagged(clocks, "table_name")
-        .fillna({"session_id": ""})
-        .groupBy("table_name", "session_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("timestamp_ns").alias("first_ns"),
-            F.max("timestamp_ns").alias("last_ns"),
+            .fillna(0)
         )
-    )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riglake.functions.names import is_browsable, is_landable
-from riglake.lake.tables import Lake
+from riglake.lake.base import Lake
+from riglake.lake.by_day import DailyLake
 from riglake.operators.rows import rows_of, union_tagged
 from riglake.schemas import GRIPPER_TABLES, METADATA_FILE, SAMPLE_TABLES, TRACKER_TABLE, sample_file
 from riglake.scratch import Workspace, materialize
@@ -40,7 +41,7 @@ def require_sessions(uploads: Uploads) -> None:
         raise NoSessionsError("no folder named session_YYYYMMDD_HHMMSS was found in the upload area")
 
 
-def put_lines(lake: Lake, lines: DataFrame) -> None:
+def _put_lines(lake: Lake, lines: DataFrame) -> None:
     """Parse the data lines of whole files and store them as their sessions' samples."""
     lake.put_sessions({table: parse_samples(lines, table) for table in SAMPLE_TABLES})
 
@@ -56,7 +57,7 @@ def land_new_sessions(lake: Lake, uploads: Uploads) -> DataFrame:
     files = uploads.sample_files()
     with Workspace(lake.spark) as workspace:
         lines = workspace.materialize(uploads.lines(files.join(stored, FILE_KEY, "left_anti")))
-        put_lines(lake, lines)
+        _put_lines(lake, lines)
         unreadable = materialize(lines.where("line IS NULL").select(*FILE_KEY, F.lit(True).alias("unreadable")))
 
     outcomes = (
@@ -83,17 +84,17 @@ def _expected_files(uploads: Uploads) -> DataFrame:
     return sessions.select("session_dir", rows_of(tables))
 
 
-def reland_sessions(lake: Lake, uploads: Uploads) -> DataFrame:
+def reland_sessions(lake: DailyLake, uploads: Uploads) -> DataFrame:
     """Replace the samples of every session that has uploaded rows; an empty or unreadable file does not.
 
     Returns one row per table and stored session with the ``action`` replaced, added or kept, its row
     counts before and after, and its ``last_ns`` afterwards.
     """
     key = ["table_name", "session_id"]
-    before = materialize(lake.inventory().select(*key, F.col("row_count").alias("rows_before")))
+    before = lake.inventory().select(*key, F.col("row_count").alias("rows_before"))
     with Workspace(lake.spark) as workspace:
         lines = workspace.materialize(uploads.lines(uploads.sample_files()).where("line IS NOT NULL"))
-        put_lines(lake, lines)
+        _put_lines(lake, lines)
         table_name = F.substring_index("file_name", ".", 1)
         uploaded = materialize(lines.select(table_name, "session_dir").toDF(*key).distinct())
 

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from riglake.catalog import views
-from riglake.catalog.tables import CAMERAS, SESSIONS, TRACKERS, Catalog
+from riglake.catalog.tables import CATALOG_TABLES, Catalog, StoredCatalog
 from riglake.feeds.sessions import merge_feeds
 from riglake.feeds.staging import FEEDS, OPERATORS, SESSION_STATS, STOP_REPORTS
 from riglake.marts.activity import operator_days, rig_days
@@ -25,7 +25,7 @@ class Marts:
 
     @classmethod
     def from_store(cls, snapshot: Snapshot) -> "Marts":
-        return cls(Catalog.from_store(snapshot), *(snapshot.read(feed.table) for feed in FEEDS))
+        return cls(StoredCatalog(snapshot), *(snapshot.read(feed.table) for feed in FEEDS))
 
     @cached_property
     def sessions_full(self) -> DataFrame:
@@ -45,9 +45,7 @@ class Marts:
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
-            SESSIONS.name: self.catalog.sessions,
-            CAMERAS.name: self.catalog.cameras,
-            TRACKERS.name: self.catalog.trackers,
+            **{table.name: self.catalog.read(table) for table in CATALOG_TABLES},
             STOP_REPORTS.table.name: self.stop_reports,
             SESSION_STATS.table.name: self.session_stats,
             OPERATORS.table.name: self.staged_operators,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riglake.catalog import devices, layers, views
-from riglake.catalog.documents import FILE_COLUMNS, flatten, rejected
+from riglake.catalog.documents import FILE_COLUMNS, SESSION_FIELDS, flatten, rejected
 from riglake.catalog.ledger import replay_decisions, run_counts
 from riglake.catalog.sync import sync_metadata
-from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, Catalog, winning_rows
+from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, StoredCatalog
 from riglake.console import exposed
 from riglake.plans.inputs import Inputs
 from riglake.sinks.store import Table
@@ -33,7 +33,7 @@ def read_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rebuild(inputs: Inputs, table: Table) -> DataFrame:
     store = inputs.empty_store()
-    store.upsert({table: winning_rows(flatten(inputs.layer_files), table)})
+    store.upsert({table: inputs.catalog.read(table)})
     return store.read(table)
 
 
@@ -69,17 +69,18 @@ def sync_metadata_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.empty_store()
     for scanned_at in inputs.scan_times():
         sync_metadata(store, recorded_scan(inputs.layer_files, scanned_at))
-    return views.sessions_full(Catalog.from_store(store.snapshot()))
+    return views.sessions_full(StoredCatalog(store.snapshot()))
 
 
 def sessions_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session in every layer with its camera and tracker counts; also a SQL view of this name."""
-    return exposed("sessions_full", views.sessions_full(Inputs(spark, data_dir).whole_catalog(with_json=True)))
+    catalog = Inputs(spark, data_dir).parsed_catalog(*SESSION_FIELDS, "metadata_json", "slots")
+    return exposed("sessions_full", views.sessions_full(catalog))
 
 
 def sessions_full_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session across layers, with its distinct camera and tracker slots."""
-    return views.sessions_across_layers(Inputs(spark, data_dir).whole_catalog(with_json=False))
+    return views.sessions_across_layers(Inputs(spark, data_dir).parsed_catalog(*SESSION_FIELDS, "slots"))
 
 
 def layer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +90,15 @@ def layer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata fields that changed as a session was promoted from one layer to the next."""
-    return layers.promotion_drift(views.sessions_full(Inputs(spark, data_dir).whole_catalog(with_json=False)))
+    catalog = Inputs(spark, data_dir).parsed_catalog(*SESSION_FIELDS, "slots")
+    return layers.promotion_drift(views.sessions_full(catalog))
 
 
 def device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of cameras and trackers by serial number."""
-    return devices.device_inventory(Inputs(spark, data_dir).whole_catalog(with_json=False))
+    return devices.device_inventory(Inputs(spark, data_dir).parsed_catalog("start_time", "cameras", "trackers"))
 
 
 def device_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions grouped by shared hardware, which shows how far a device's fault may reach."""
-    return devices.sharing_groups(Inputs(spark, data_dir).whole_catalog(with_json=False))
+    return devices.sharing_groups(Inputs(spark, data_dir).parsed_catalog("cameras", "trackers"))

@@ -8,11 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import accepted, flatten
-from riglake.catalog.tables import Catalog
+from riglake.catalog.documents import FILE_COLUMNS, flatten
+from riglake.catalog.tables import Catalog, ScannedCatalog
 from riglake.feeds.sessions import merge_feeds
 from riglake.feeds.staging import FEEDS, OPERATORS, SESSION_STATS, STOP_REPORTS, Feed
-from riglake.lake.tables import Lake
+from riglake.lake.by_day import DailyLake
+from riglake.lake.by_session import SessionLake
 from riglake.marts.datasets import Marts
 from riglake.marts.fact import operator_dimension
 from riglake.schemas import GRIPPER_TABLES, TRACKER_TABLE
@@ -82,14 +83,12 @@ class Inputs:
     @cached_property
     def catalog(self) -> Catalog:
         """The catalog over all scans, for a query that reads one of its tables."""
-        return Catalog.from_files(flatten(self.layer_files))
+        return ScannedCatalog(flatten(self.layer_files))
 
-    def whole_catalog(self, *, with_json: bool) -> Catalog:
-        """The catalog for a query that reads several of its tables. The files are parsed now, once."""
-        flat = accepted(flatten(self.layer_files)).drop("replaced_numbers")
-        if not with_json:
-            flat = flat.withColumn("metadata_json", F.lit(None).cast("string"))
-        return Catalog.from_files(materialize(flat))
+    def parsed_catalog(self, *columns: str) -> Catalog:
+        """The catalog for a query that reads it several times. The given columns are parsed now, once."""
+        flat = flatten(self.layer_files).select(*FILE_COLUMNS, "status", "session_id", *columns)
+        return ScannedCatalog(materialize(flat))
 
     def marts(self, catalog: Catalog) -> Marts:
         return Marts(catalog, *map(self.staged, FEEDS))
@@ -98,12 +97,12 @@ class Inputs:
         """A new store in the checkpoint folder."""
         return Store(self.spark, scratch_folder(self.spark, "store"))
 
-    def empty_lake(self) -> Lake:
-        """A new lake in the checkpoint folder, under a namespace of its own."""
-        return Lake(self.spark, scratch_folder(self.spark, "lake"), f"lake_{uuid.uuid4().hex}").declare()
-
-    def loaded_lake(self) -> Lake:
-        """A new lake into which the three sample tables are written now."""
-        lake = self.empty_lake()
+    def loaded_session_lake(self) -> SessionLake:
+        """A lake by session in the checkpoint folder, under a namespace of its own; the samples are written now."""
+        lake = SessionLake(self.spark, scratch_folder(self.spark, "lake"), f"lake_{uuid.uuid4().hex}").declare()
         lake.put_sessions(self.samples)
         return lake
+
+    def empty_daily_lake(self) -> DailyLake:
+        """A new lake by day in the checkpoint folder."""
+        return DailyLake(self.spark, scratch_folder(self.spark, "lake"))

@@ -2,20 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riglake.lake.compaction import compact_by_day, daily_inventory, read_compacted
 from riglake.lake.landing import describe_folders, reland_sessions
 from riglake.operators.rows import parameter_rows
 from riglake.plans.inputs import Inputs
 from riglake.samples.summaries import session_list
 from riglake.schemas import TRACKER_TABLE
-from riglake.scratch import scratch_folder
 from riglake.sources.tables import table_path
 from riglake.storage import StoragePath
 
 
 def create_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the three session-partitioned sample tables, fill them, and list them with their sizes."""
-    return Inputs(spark, data_dir).loaded_lake().describe()
+    return Inputs(spark, data_dir).loaded_session_lake().describe()
 
 
 def raw_session_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +31,14 @@ def list_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reland_changed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a lake from the upload area, and report which sessions were replaced, added or kept."""
     inputs = Inputs(spark, data_dir)
-    return reland_sessions(inputs.loaded_lake(), inputs.uploads)
+    lake = inputs.empty_daily_lake()
+    lake.put_sessions(inputs.samples)
+    return reland_sessions(lake, inputs.uploads)
 
 
 def compact_lake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the sample tables by capture day, and report what each written day holds."""
-    root = scratch_folder(spark, "by-day")
-    compact_by_day(spark, Inputs(spark, data_dir).samples, root)
-    return daily_inventory(read_compacted(spark, root))
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.empty_daily_lake()
+    lake.compact(inputs.samples)
+    return lake.daily_inventory()

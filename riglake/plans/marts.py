@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riglake.catalog.documents import SESSION_FIELDS
 from riglake.console import exposed
 from riglake.feeds.staging import SESSION_STATS, STOP_REPORTS
 from riglake.marts import activity, completeness, rigs, workforce
+from riglake.marts.datasets import Marts
 from riglake.marts.fact import best_layer_fact
 from riglake.plans.inputs import Inputs
 
 
+def _full_marts(inputs: Inputs) -> Marts:
+    return inputs.marts(inputs.parsed_catalog(*SESSION_FIELDS, "metadata_json", "slots"))
+
+
 def _counting_fact(inputs: Inputs) -> DataFrame:
-    """The fact for rollups. They use no device count, so Catalyst drops those joins and the files are parsed once."""
+    """The fact for rollups. They use no device count, so Catalyst drops that join and parses each file once."""
     return inputs.marts(inputs.catalog).fact
 
 
@@ -21,14 +27,12 @@ def dim_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_capture_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session fact: each feed session with its operator, its stored copies and their sync latency."""
-    inputs = Inputs(spark, data_dir)
-    return exposed("fact_capture_sessions", inputs.marts(inputs.whole_catalog(with_json=True)).fact)
+    return exposed("fact_capture_sessions", _full_marts(Inputs(spark, data_dir)).fact)
 
 
 def fact_best_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session fact without double counting: one row per session, from its most refined layer."""
-    inputs = Inputs(spark, data_dir)
-    marts = inputs.marts(inputs.whole_catalog(with_json=True))
+    marts = _full_marts(Inputs(spark, data_dir))
     return best_layer_fact(marts.feed_sessions, marts.operators, marts.sessions_full)
 
 

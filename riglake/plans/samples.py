@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riglake.catalog.tables import TRACKERS
 from riglake.operators.numbering import Page
 from riglake.operators.rows import union_tagged
 from riglake.plans import examples
@@ -105,7 +106,7 @@ def tracker_motion(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each physical tracker's lost positions and invalid rotations over all its sessions."""
     inputs = Inputs(spark, data_dir)
-    return tracking.device_health(inputs.tracker, inputs.catalog.trackers)
+    return tracking.device_health(inputs.tracker, inputs.catalog.read(TRACKERS))
 
 
 def tracker_gripper_asof(spark: SparkSession, data_dir: str) -> DataFrame:

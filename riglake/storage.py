@@ -21,6 +21,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether the path, read as a glob pattern, matches anything."""
+        return bool(self._files.globStatus(self._path))
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riglake.functions.numbers import is_finite
-from riglake.lake.tables import Lake
+from riglake.lake.by_day import DailyLake
 from riglake.schemas import AXES, SAMPLE_TABLES, pose_column, position_columns
 from riglake.sinks.store import Store, Table
 from riglake.sources.uploads import Uploads
@@ -19,11 +19,11 @@ SESSION_PROGRESS = Table(
 )
 
 
-def follow_uploads(files: DataFrame, lake: Lake, options: StreamOptions) -> StreamingQuery:
+def follow_uploads(files: DataFrame, lake: DailyLake, options: StreamOptions) -> StreamingQuery:
     """Land each sample file of a ``raw_session_files`` stream in the lake, exactly once.
 
-    A file is all of its session's rows in one table, so a batch that is delivered again writes the same
-    partitions again instead of adding to them.
+    A file is all of its session's rows in one table, so a batch that is delivered again replaces its
+    sessions by the same rows instead of adding to them.
     """
 
     def land(batch: DataFrame) -> None:

@@ -11,7 +11,7 @@ from riglake.catalog.documents import flatten
 from riglake.catalog.layers import folder_totals
 from riglake.catalog.ledger import LEDGER, replay_decisions
 from riglake.catalog.sync import sync_metadata
-from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, Catalog
+from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, ScannedCatalog
 from riglake.catalog.views import sessions_across_layers
 from riglake.sinks.store import Store
 from riglake.sources.layers import recorded_scan, scan_folders
@@ -24,7 +24,7 @@ JULY, AUGUST, SEPTEMBER = (utc(2025, month, 1) for month in (7, 8, 9))
 def catalog_of(spark, *files):
     """The catalog of files given as (path, mtime, document)."""
     rows = [(f"{path}/metadata.json", path.split("/")[1], JULY, mtime, json.dumps(doc)) for path, mtime, doc in files]
-    return Catalog.from_files(flatten(table_of(spark, "layer_files", rows)))
+    return ScannedCatalog(flatten(table_of(spark, "layer_files", rows)))
 
 
 def test_sync_follows_a_folder_through_edits_breakage_and_removal(spark, tmp_path):
@@ -110,8 +110,9 @@ def test_replayed_decisions_equal_those_of_a_ledger_kept_by_hand(spark):
 def test_a_bad_device_entry_spares_its_neighbours(spark):
     trackers = {"1": {"serial": True, "model": "M"}, "2": None, "3": "unplugged", "4": [], "a.b": {}}
     catalog = catalog_of(spark, ("/gold/s", 1, {"trackers": trackers, "cameras": [{"serial": "A"}]}))
-    assert tuples(catalog.trackers, "tracker_key", "serial", "model") == [("1", None, "M"), ("a.b", None, None)]
-    assert catalog.cameras.isEmpty()
+    assert tuples(catalog.read(TRACKERS), "tracker_key", "serial", "model") == [("1", None, "M"), ("a.b", None, None)]
+    assert catalog.read(CAMERAS).isEmpty()
+    assert tuples(catalog.slots, "device_kind", "slot") == [("tracker", "1"), ("tracker", "a.b")]
 
 
 def test_the_furthest_layer_wins_and_unknown_layers_come_last(spark):

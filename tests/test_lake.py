@@ -4,23 +4,35 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riglake.lake import compaction
+from riglake.lake.by_day import DailyLake, RowCountError
+from riglake.lake.by_session import SessionExistsError, SessionLake
 from riglake.lake.landing import NoSessionsError, land_new_sessions, reland_sessions, require_sessions
-from riglake.lake.tables import Lake
 from riglake.plans.lake import list_sessions
 from riglake.samples.summaries import session_list
-from riglake.schemas import SAMPLE_TABLES, TRACKER_TABLE
+from riglake.schemas import TRACKER_TABLE
 from riglake.sources.uploads import UploadFolders
 from tests.support import physical_plan, table_of, tuples, write_files
 
 FIRST, SECOND, THIRD = (f"session_2025010{day}_000000" for day in (1, 2, 3))
+SAME_DAY_AS_FIRST = "session_20250101_120000"
 
 
 @pytest.fixture
-def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "it's a lake"), f"test_{uuid.uuid4().hex}").declare()
+def by_session(spark, tmp_path):
+    return SessionLake(spark, str(tmp_path / "it's a lake"), f"test_{uuid.uuid4().hex}").declare()
+
+
+@pytest.fixture
+def by_day(spark, tmp_path):
+    return DailyLake(spark, str(tmp_path / "it's a lake"))
+
+
+@pytest.fixture(params=["by_session", "by_day"])
+def lake(request):
+    return request.getfixturevalue(request.param)
 
 
 def csv(*clocks):
@@ -28,11 +40,11 @@ def csv(*clocks):
 
 
 def frames(spark, *session_ids):
-    return table_of(spark, TRACKER_TABLE, [{"session_id": name, "timestamp_ns": 1} for name in session_ids])
+    return {TRACKER_TABLE: table_of(spark, TRACKER_TABLE, [(name, "t", 0.0, 1) for name in session_ids])}
 
 
 def test_landing_adds_new_sessions_once_and_reports_each_file(spark, lake, tmp_path):
-    lake.put_sessions({TRACKER_TABLE: frames(spark, FIRST)})
+    lake.put_sessions(frames(spark, FIRST))
     files = {
         f"{FIRST}/tracker_positions.csv": csv(8, 9),
         f"{FIRST}/pince1_data.csv": csv(5, 5, 4),
@@ -54,56 +66,48 @@ def test_landing_adds_new_sessions_once_and_reports_each_file(spark, lake, tmp_p
     assert tuples(lake.inventory()) == landed
 
 
-def test_a_landing_that_stopped_before_registering_is_not_repeated(spark, lake, tmp_path):
-    frames(spark, FIRST).write.parquet(f"{lake.root}/{TRACKER_TABLE}", "append", partitionBy="session_id")
-    uploads = UploadFolders(spark, write_files(tmp_path / "uploads", {f"{FIRST}/tracker_positions.csv": csv(1)}))
-    assert (FIRST, TRACKER_TABLE, "present", 1, 1) in tuples(land_new_sessions(lake.declare(), uploads))
+def test_reading_one_session_opens_no_other_partition(spark, lake, tmp_path):
+    lake.put_sessions(frames(spark, FIRST, SAME_DAY_AS_FIRST, SECOND, "undated"))
+    (file,) = tmp_path.rglob("*=*2025*01*02*/*.parquet")
+    file.write_text("made-up damage that any read would stumble over")
+    assert tuples(lake.read(TRACKER_TABLE, [FIRST, "undated"]), "session_id", "timestamp_ns") == [
+        (FIRST, 1),
+        ("undated", 1),
+    ]
 
 
-def test_refreshing_replaces_whole_sessions_and_only_those_with_rows(spark, lake, tmp_path):
-    lake.put_sessions({TRACKER_TABLE: frames(spark, FIRST, FIRST, FIRST, SECOND)})
-    uploaded = {FIRST: csv(8, 9), SECOND: csv(), THIRD: csv(7)}
-    root = write_files(tmp_path / "uploads", {f"{name}/tracker_positions.csv": text for name, text in uploaded.items()})
-    assert tuples(reland_sessions(lake, UploadFolders(spark, root)).drop("table_name")) == [
-        (FIRST, "replaced", 3, 2, 9),
-        (SECOND, "kept", 1, 1, 1),
-        (THIRD, "added", 0, 1, 7),
-    ]
-    refreshed = tuples(lake.read(TRACKER_TABLE))
-    reland_sessions(lake, UploadFolders(spark, root))
-    assert tuples(lake.read(TRACKER_TABLE)) == refreshed
+def test_a_landing_that_stopped_before_registering_is_not_repeated(spark, by_session, tmp_path):
+    writer = frames(spark, FIRST)[TRACKER_TABLE].write
+    writer.parquet(f"{by_session.root}/{TRACKER_TABLE}", "append", partitionBy="session_id")
+    with pytest.raises(SessionExistsError):
+        by_session.put_sessions(frames(spark, FIRST, FIRST))
+    uploads = UploadFolders(spark, write_files(tmp_path / "uploads", {f"{FIRST}/tracker_positions.csv": csv(1)}))
+    assert (FIRST, TRACKER_TABLE, "present", 1, 1) in tuples(land_new_sessions(by_session.declare(), uploads))
 
 
-def test_declaring_again_keeps_the_data_and_odd_session_names(spark, lake):
-    odd_names = ["", "007", "a/b=c", "a+b 100%", "x' OR '1'='1"]
-    lake.put_sessions({TRACKER_TABLE: frames(spark, *odd_names)})
-    assert tuples(lake.declare().describe()) == [
+def test_declaring_again_keeps_the_data_and_odd_session_names(spark, by_session):
+    odd_names = ["", "007", "a+b 100%", "a/b=c", "x' OR '1'='1"]
+    by_session.put_sessions(frames(spark, *odd_names))
+    assert tuples(by_session.declare().describe()) == [
         ("pince1_data", 8, 0, 0),
         ("pince2_data", 8, 0, 0),
         ("tracker_positions", 25, 5, 5),
     ]
-    assert tuples(lake.sessions(TRACKER_TABLE)) == tuples(lake.inventory(), "session_id") == sorted(zip(odd_names))
+    sessions = by_session.sessions(TRACKER_TABLE)
+    assert tuples(sessions) == tuples(by_session.inventory(), "session_id") == list(zip(odd_names))
+    assert "FileScan" not in physical_plan(sessions)
 
 
-def test_a_query_for_one_session_reads_only_its_files(spark, lake, tmp_path):
-    lake.put_sessions({TRACKER_TABLE: frames(spark, FIRST, SECOND)})
-    for file in tmp_path.glob(f"*/{TRACKER_TABLE}/session_id={SECOND}/*.parquet"):
-        file.write_text("made-up damage that any read would stumble over")
-    one_session = spark.sql(f"SELECT * FROM {lake.name_of(TRACKER_TABLE)} WHERE session_id = '{FIRST}'")
-    assert len(one_session.collect()) == 1
-    assert tuples(session_list(lake.sessions(TRACKER_TABLE)), "session_id", "list_position") == [(FIRST, 2), (SECOND, 1)]
-    assert "FileScan" not in physical_plan(lake.sessions(TRACKER_TABLE))
-
-
-def test_a_namespace_cannot_be_shared_by_two_lakes(spark, lake, tmp_path):
+def test_a_namespace_cannot_be_shared_by_two_lakes(spark, by_session, tmp_path):
     with pytest.raises(ValueError, match="already"):
-        Lake(spark, str(tmp_path / "elsewhere"), lake.namespace).declare()
+        SessionLake(spark, str(tmp_path / "elsewhere"), by_session.namespace).declare()
 
 
 def test_a_lake_that_does_not_exist_has_no_sessions(spark, tmp_path):
-    missing = Lake(spark, str(tmp_path / "missing"), "never_declared").attach()
-    assert session_list(missing.sessions(TRACKER_TABLE)).isEmpty()
-    assert list_sessions(spark, str(tmp_path / "missing")).isEmpty()
+    root = str(tmp_path / "missing")
+    for missing in (SessionLake(spark, root, "never_declared").attach(), DailyLake(spark, root)):
+        assert session_list(missing.sessions(TRACKER_TABLE)).isEmpty()
+    assert list_sessions(spark, root).isEmpty()
     assert not (tmp_path / "missing").exists()
 
 
@@ -112,23 +116,50 @@ def test_an_upload_area_without_sessions_is_an_error(spark, tmp_path):
         require_sessions(UploadFolders(spark, write_files(tmp_path, {"session_draft/notes.txt": ""})))
 
 
-def test_compaction_keeps_every_row_and_a_rerun_replaces_it(spark, lake, tmp_path):
-    root = str(tmp_path / "by-day")
-    compaction.compact_by_day(spark, {TRACKER_TABLE: frames(spark, THIRD)}, root)
-    samples = lake.read_all() | {TRACKER_TABLE: frames(spark, FIRST, FIRST, "session_20250230_000000", "other")}
-    compaction.compact_by_day(spark, samples, root)
+def test_refreshing_replaces_whole_sessions_and_rewrites_only_their_days(spark, by_day, tmp_path):
+    by_day.put_sessions(frames(spark, FIRST, FIRST, FIRST, SAME_DAY_AS_FIRST, SECOND))
+    uploaded = {FIRST: csv(8, 9), SECOND: csv(), THIRD: csv(7)}
+    root = write_files(tmp_path / "uploads", {f"{name}/tracker_positions.csv": text for name, text in uploaded.items()})
+    assert tuples(reland_sessions(by_day, UploadFolders(spark, root)).drop("table_name")) == [
+        (FIRST, "replaced", 3, 2, 9),
+        (SAME_DAY_AS_FIRST, "kept", 1, 1, 1),
+        (SECOND, "kept", 1, 1, 1),
+        (THIRD, "added", 0, 1, 7),
+    ]
+    refreshed = tuples(by_day.read(TRACKER_TABLE))
+    reland_sessions(by_day, UploadFolders(spark, root))
+    assert tuples(by_day.read(TRACKER_TABLE)) == refreshed
+    assert len(list(tmp_path.rglob("capture_date=2025-01-02"))) == 1
+
+
+def test_sessions_without_a_day_can_be_replaced_too(spark, by_day):
+    by_day.put_sessions(frames(spark, "one", "one", "other"))
+    by_day.put_sessions(frames(spark, "one"))
+    assert tuples(by_day.read(TRACKER_TABLE), "session_id") == [("one",), ("other",)]
+
+
+def test_a_refresh_that_fails_for_one_table_changes_none(spark, by_day):
+    by_day.put_sessions(frames(spark, FIRST))
+    failing = table_of(spark, "pince1_data", [(FIRST,)]).withColumn("sw", F.raise_error("gone").cast("string"))
+    with pytest.raises(PySparkException):
+        by_day.put_sessions(frames(spark, FIRST, FIRST) | {"pince1_data": failing})
+    assert by_day.read(TRACKER_TABLE).count() == 1
+
 
-    compacted = compaction.read_compacted(spark, root)
-    assert set(compacted) == set(SAMPLE_TABLES)
-    assert tuples(compacted[TRACKER_TABLE].drop("capture_date")) == tuples(samples[TRACKER_TABLE])
-    days = tuples(compaction.daily_inventory(compacted), "capture_date", "sessions", "row_count")
+def test_compaction_keeps_every_row_and_a_rerun_replaces_it(spark, by_day):
+    by_day.compact(frames(spark, THIRD))
+    samples = frames(spark, FIRST, FIRST, "session_20250230_000000", "other")
+    by_day.compact(samples)
+    by_day.compact(by_day.read_all())
+    assert tuples(by_day.read(TRACKER_TABLE)) == tuples(samples[TRACKER_TABLE])
+    days = tuples(by_day.daily_inventory(), "capture_date", "sessions", "row_count")
     assert days == [(date(2025, 1, 1), 1, 2), (None, 2, 2)]
 
 
-def test_a_compaction_that_loses_rows_is_not_published(spark, tmp_path, monkeypatch):
-    compaction.compact_by_day(spark, {TRACKER_TABLE: frames(spark, FIRST)}, str(tmp_path))
-    with monkeypatch.context() as patch, pytest.raises(compaction.RowCountError):
-        read_back = compaction._read
-        patch.setattr(compaction, "_read", lambda *where: read_back(*where).where(F.col("session_id") != THIRD))
-        compaction.compact_by_day(spark, {TRACKER_TABLE: frames(spark, SECOND, THIRD)}, str(tmp_path))
-    assert tuples(compaction.read_compacted(spark, str(tmp_path))[TRACKER_TABLE], "session_id") == [(FIRST,)]
+def test_a_compaction_that_loses_rows_is_not_published(spark, by_day, monkeypatch):
+    by_day.compact(frames(spark, FIRST))
+    write = by_day._write
+    monkeypatch.setattr(by_day, "_write", lambda table, rows: write(table, rows.limit(1)))
+    with pytest.raises(RowCountError):
+        by_day.compact(frames(spark, SECOND, THIRD))
+    assert tuples(by_day.read(TRACKER_TABLE), "session_id") == [(FIRST,)]

@@ -1,7 +1,6 @@
 """Each stream against its batch form, with rows in random order, a restart, and a batch delivered twice."""
 
 import random
-import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riglake.catalog.documents import flatten, rejected
-from riglake.catalog.tables import QUARANTINE, Catalog
+from riglake.catalog.tables import CATALOG_TABLES, QUARANTINE
 from riglake.feeds.staging import STOP_REPORTS
-from riglake.lake.tables import Lake
+from riglake.lake.by_day import DailyLake
 from riglake.plans.inputs import Inputs
 from riglake.schemas import SAMPLE_TABLES
 from riglake.sinks.store import Store
@@ -68,15 +67,14 @@ def run_with_a_crash(inputs, tmp_path, monkeypatch):
 
 def test_catalog(inputs, store, run_with_a_crash):
     run_with_a_crash(catalog.follow_scans, ["layer_files"], store, "upsert")
-    stored = Catalog.from_store(store.snapshot())
-    for table in ("sessions", "cameras", "trackers"):
-        assert_same_rows(tuples(getattr(stored, table)), tuples(getattr(inputs.catalog, table)))
+    for table in CATALOG_TABLES:
+        assert_same_rows(tuples(store.read(table)), tuples(inputs.catalog.read(table)))
     bad_files = set(tuples(rejected(flatten(inputs.layer_files)), "file_path"))
     assert tuples(store.read(QUARANTINE), "file_path") == sorted(bad_files)
 
 
 def test_uploads(inputs, tmp_path, run_with_a_crash):
-    lake = Lake(inputs.spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex}").declare()
+    lake = DailyLake(inputs.spark, str(tmp_path / "lake"))
     run_with_a_crash(samples.follow_uploads, ["raw_session_files"], lake, "put_sessions")
     for table in SAMPLE_TABLES:
         assert_same_rows(tuples(lake.read(table)), tuples(inputs.uploads.samples(table)))
