@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riglake.catalog.tables import SESSION_KEY, Catalog
 from riglake.operators.components import connected_components
+from riglake.operators.rows import join_lookup
 from riglake.scratch import materialize
 
 
@@ -15,8 +16,7 @@ def _identified(catalog: Catalog) -> DataFrame:
 def device_inventory(catalog: Catalog) -> DataFrame:
     """Per device: the sessions it recorded, the slots it sat in, and its first and last use."""
     return (
-        _identified(catalog)
-        .join(catalog.sessions.select(*SESSION_KEY, "start_time"), SESSION_KEY, "left")
+        join_lookup(_identified(catalog), catalog.sessions.select(*SESSION_KEY, "start_time"), SESSION_KEY, "left")
         .groupBy("device_kind", "serial")
         .agg(
             F.count_distinct("session_id").alias("sessions"),
@@ -36,7 +36,7 @@ def sharing_groups(catalog: Catalog) -> DataFrame:
     device = F.concat_ws(":", "device_kind", "serial").alias("device")
     uses = materialize(_identified(catalog).select("session_id", device).distinct())
     anchors = uses.groupBy("session_id").agg(F.min("device").alias("anchor"))
-    components = connected_components(uses.join(anchors, "session_id"), "device", "anchor")
+    components = connected_components(join_lookup(uses, anchors, ["session_id"]), "device", "anchor")
 
     members = anchors.join(components, F.col("anchor") == F.col("node"), "left").select(
         "session_id", F.coalesce("root", "anchor").alias("root")
@@ -50,7 +50,7 @@ def sharing_groups(catalog: Catalog) -> DataFrame:
     return (
         catalog.sessions.select("session_id")
         .distinct()
-        .join(members.join(groups, "root"), "session_id", "left")
+        .join(join_lookup(members, groups, ["root"]), "session_id", "left")
         .select(
             "session_id",
             F.coalesce("group_id", "session_id").alias("group_id"),

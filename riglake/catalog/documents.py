@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,11 +62,15 @@ def flatten(files: DataFrame) -> DataFrame:
     ``slots`` lists only the kind and key of each device, which is far cheaper than ``cameras`` and
     ``trackers`` with all their fields. Catalyst computes only the columns that the caller goes on to use.
     """
+    return with_document(discover(files), "file_text").select(*FILE_COLUMNS, "status", *_document_columns())
+
+
+@cache
+def _document_columns() -> tuple[Column, ...]:
+    """Built once: these take many calls into the JVM, and every sync cycle needs the same ones."""
     text, document, is_ok = F.col("file_text"), F.col("document"), F.col("status") == "ok"
     own_id = non_empty(to_string(json.field(document, "session_id")))
-    return with_document(discover(files), "file_text").select(
-        *FILE_COLUMNS,
-        "status",
+    return (
         F.when(is_ok, F.coalesce(own_id, folder_name(F.col("file_path")))).alias("session_id"),
         F.when(is_ok, json.null_non_finite(text)).alias("metadata_json"),
         F.when(is_ok, json.count_non_finite(text)).alias("replaced_numbers"),

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riglake.feeds.staging import Feed, usable
 from riglake.functions import json
-from riglake.functions.numbers import SKETCH_LOG_SIZE
+from riglake.functions.numbers import SKETCH_LOG_SIZE, sum_or_zero
 from riglake.functions.text import month_of
 from riglake.operators.documents import with_document
 from riglake.operators.rows import rows_of, union_all, union_tagged
@@ -61,6 +61,40 @@ def _field_quality(feed: Feed, docs: DataFrame) -> DataFrame:
     return counts.select("extracted_at", rows_of(lines))
 
 
+def churn(extracts: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed and extract, the documents that appeared, changed, stayed or vanished since the one before.
+
+    Staging keeps a vanished document's row for good, so a sudden rise there is worth a look. A document
+    that comes back after a gap appears anew. Only a hash of each text is shuffled.
+    """
+    hashed = {
+        feed.name: docs.select("doc_id", "extracted_at", F.xxhash64("doc").alias("hash"))
+        for feed, docs in extracts.items()
+    }
+    sightings = Window.partitionBy("source", "doc_id").orderBy("extracted_at")
+    transitions = (
+        union_tagged(hashed, "source")
+        .withColumn("seen_before_at", F.lag("extracted_at").over(sightings))
+        .withColumn("is_same", F.lag("hash").over(sightings) == F.col("hash"))
+        .groupBy("source", "extracted_at", "seen_before_at", "is_same")
+        .count()
+    )
+    in_order = Window.partitionBy("source").orderBy(F.unix_micros("extracted_at"))
+    previous_extract = F.max("extracted_at").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    stayed, is_same, docs = F.col("stayed"), F.col("is_same"), F.col("count")
+    return (
+        transitions.withColumn("stayed", (F.col("seen_before_at") == previous_extract).eqNullSafe(True))
+        .groupBy("source", "extracted_at")
+        .agg(
+            F.sum(docs).alias("docs"),
+            sum_or_zero(F.when(~stayed, docs)).alias("appeared"),
+            sum_or_zero(F.when(stayed & ~is_same, docs)).alias("changed"),
+            sum_or_zero(F.when(stayed & is_same, docs)).alias("unchanged"),
+        )
+        .withColumn("vanished", F.lag("docs", 1, 0).over(in_order) - F.col("changed") - F.col("unchanged"))
+    )
+
+
 def estimate_monthly_volume(extracts: Mapping[Feed, DataFrame]) -> DataFrame:
     """Documents, and estimated distinct sessions and operators, per month and over ``all`` extracts.
 

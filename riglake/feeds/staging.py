@@ -75,6 +75,10 @@ class Feed:
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """One row per document: its ``doc_status`` and the staging columns, which count only if that is ok."""
+        return with_document(docs, "doc", "doc_status").select("doc_status", *self._cleaned_columns)
+
+    @cached_property
+    def _cleaned_columns(self) -> list[Column]:
         columns = {
             self.id_column: F.col("doc_id"),
             **{field.column: field.typed() for field in self.fields},
@@ -85,7 +89,7 @@ class Feed:
         if self.key != self.id_column:
             own_key = non_empty(convert.to_string(json.field(F.col("document"), self.key)))
             columns[self.key] = F.coalesce(own_key, "doc_id")
-        return with_document(docs, "doc", "doc_status").select("doc_status", *(value.alias(name) for name, value in columns.items()))
+        return [value.alias(name) for name, value in columns.items()]
 
     def _storable_text(self) -> Column:
         """The document as standard JSON. Broken text is kept as it is, unless it may hold a secret."""

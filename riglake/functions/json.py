@@ -29,7 +29,7 @@ def parse(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    foreign = (text.contains("INF") | text.contains("+I")) & text.rlike(_FOREIGN_INFINITY)
+    foreign = text.contains("I") & (text.contains("INF") | text.contains("+I")) & text.rlike(_FOREIGN_INFINITY)
 
     def unseal(items: Column) -> Column:
         intact = (F.size(items) == 2) & (cast(F.get(items, 1), "bigint") == seal)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riglake.functions.text import parse_day, spells
+from riglake.functions.text import parse_day, parse_instant, spells
 from riglake.schemas import LAYERS
 
 # A recorder names its session after the start: session_YYYYMMDD_HHMMSS.
 SESSION_PREFIX = "session_"
-SESSION_NAME_PATTERN = r"session_(\d{4})(\d{2})(\d{2})_\d{6}"
+SESSION_NAME_PATTERN = r"session_(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})"
 
 
 def is_landable(folder: Column) -> Column:
@@ -32,9 +32,10 @@ def capture_date(session_id: Column) -> Column:
     return F.when(is_landable(session_id), parse_day(day))
 
 
-def file_name(path: Column) -> Column:
-    """The last part of a path."""
-    return F.substring_index(path, "/", -1)
+def capture_start(session_id: Column) -> Column:
+    """The time in a recorder's session name; null for other names and impossible times."""
+    start = F.regexp_replace(session_id, SESSION_NAME_PATTERN, "$1-$2-$3T$4:$5:$6")
+    return F.when(is_landable(session_id), parse_instant(start))
 
 
 def folder_name(path: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riglake.concurrency import run_together
 from riglake.functions.names import capture_date
 from riglake.lake.base import Lake
-from riglake.operators.rows import parameter_rows, union_tagged
+from riglake.operators.rows import join_lookup, parameter_rows, union_tagged
 from riglake.schemas import SAMPLE_SCHEMAS
 from riglake.sinks.versions import VersionLog
 
@@ -83,7 +83,8 @@ class DailyLake(Lake):
             outdated = _partition_values(held.join(sessions, "session_id", "left_semi"), F.col("part"))
             if not outdated:
                 return _Content([*before.batches, added], before.retired)
-            kept = self._write(table, stored.where(_part().isin(outdated)).join(sessions, "session_id", "left_anti"))
+            neighbours = join_lookup(stored.where(_part().isin(outdated)), sessions, ["session_id"], "left_anti")
+            kept = self._write(table, neighbours)
             return _Content([*before.batches, kept, added], before.retired + outdated)
 
         self._publish(put, samples)

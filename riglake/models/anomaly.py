@@ -9,7 +9,7 @@ from riglake.functions.numbers import is_finite, quantiles_of
 from riglake.functions.text import non_empty
 from riglake.models.calibration import MAX_OPENING_MM
 from riglake.operators.numbering import with_row_number
-from riglake.operators.rows import rows_of, union_tagged
+from riglake.operators.rows import join_lookup, rows_of, union_tagged
 from riglake.samples.tracking import motion
 from riglake.scratch import Workspace
 
@@ -79,9 +79,9 @@ def rank_sessions(features: DataFrame, feed_sessions: DataFrame) -> DataFrame:
         norm = F.coalesce("own", "overall")
         deviation = F.col("deviation")
         top = F.max(F.struct(F.abs(deviation), "feature", deviation))
+        with_own_norms = join_lookup(features, own_norms, ["scenario", "feature"], "left")
         scores = (
-            features.join(own_norms, ["scenario", "feature"], "left")
-            .join(_norms(features, ["feature"], "overall"), "feature")
+            join_lookup(with_own_norms, _norms(features, ["feature"], "overall"), ["feature"])
             .withColumn("deviation", (F.col("value") - norm["usual"]) / norm["spread"])
             .groupBy("session_id", "scenario")
             .agg(

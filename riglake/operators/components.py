@@ -8,7 +8,7 @@ set never grows. A node's neighbours are only ever reduced to their minimum, nev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.operators.rows import rows_of
+from riglake.operators.rows import join_lookup, rows_of
 from riglake.scratch import Workspace, materialize
 
 
@@ -32,14 +32,15 @@ def _least_lower_neighbour(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the least of the node and its neighbours."""
     least = _least_lower_neighbour(links).withColumnRenamed("high", "low")
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+    relinked = join_lookup(links, least, ["low"], "left")
+    return relinked.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_least_lower_neighbour(links), "high")
+        join_lookup(links, _least_lower_neighbour(links), ["high"])
         .select(moved.alias("high"), F.col("least").alias("low"))
         .distinct()
     )

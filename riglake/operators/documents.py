@@ -1,16 +1,25 @@
 """Operators over a column of JSON documents."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riglake.functions import json
 from riglake.operators.rows import with_computed_once
 
+_NODES = "array<struct<path:string,depth:int,value:variant>>"
+
 
 def with_document(rows: DataFrame, text: str, status: str = "status") -> DataFrame:
     """Parse a text column, once, into the variant ``document``. Its status is ok if it is a JSON object."""
-    parsed = with_computed_once(rows, "document", json.parse(F.col(text)))
-    return parsed.withColumn(status, json.document_status(F.col(text), F.col("document")))
+    document, verdict = _parsing(text)
+    return with_computed_once(rows, "document", document).withColumn(status, verdict)
+
+
+@cache
+def _parsing(text: str) -> tuple[Column, Column]:
+    return json.parse(F.col(text)), json.document_status(F.col(text), F.col("document"))
 
 
 def explode_members(documents: DataFrame, *keep: str) -> DataFrame:
@@ -31,9 +40,6 @@ def explode_leaves(documents: DataFrame, text: str, *keep: str) -> DataFrame:
     return documents.select(*keep, F.inline(walk))
 
 
-_NODES = "array<struct<path:string,depth:int,value:variant>>"
-
-
 def _children(path: Column, value: Column, depth: Column) -> Column:
     """The nodes directly below a value; none for a leaf."""
 

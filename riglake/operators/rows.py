@@ -41,19 +41,29 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to a lookup with one row per key.
+
+    Spark broadcasts the lookup if it proves small, and otherwise splits the hot key's partition over many
+    tasks. It can split only when both sides come straight from a shuffle, which a lookup that was just
+    aggregated on the join key does not, so the lookup is rebalanced first.
+    """
+    return rows.join(lookup.hint("rebalance"), list(keys), how)
+
+
+def _same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
     """Join conditions between two aliased frames, under which null keys match each other."""
     return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key, nulls included, occurs in ``wanted``."""
-    return rows.alias("rows").join(wanted.alias("wanted"), same_keys("rows", "wanted", keys), "left_semi")
+    return rows.alias("rows").join(wanted.alias("wanted"), _same_keys("rows", "wanted", keys), "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key, nulls included, does not occur in ``unwanted``."""
-    return rows.alias("rows").join(unwanted.alias("other"), same_keys("rows", "other", keys), "left_anti")
+    return rows.alias("rows").join(unwanted.alias("other"), _same_keys("rows", "other", keys), "left_anti")
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

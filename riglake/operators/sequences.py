@@ -19,6 +19,8 @@ CHUNK = "_chunk"
 
 # An aggregate that can be applied to its own results again: F.sum, F.min or F.max.
 Reducer = Callable[[Column | str], Column]
+# The columns of one point, by name.
+Point = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class StepMeasure:
     """A value of each step between neighbouring points, and the aggregate that combines the steps."""
 
     reduce: Reducer
-    of_step: Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
+    of_step: Callable[[Point, Point], Column]
 
 
 def summarise_steps(points: DataFrame, sequences: Sequences, measures: Mapping[str, StepMeasure]) -> DataFrame:
@@ -74,7 +76,7 @@ def summarise_steps(points: DataFrame, sequences: Sequences, measures: Mapping[s
     values = [name for name in points.columns if name not in sequences.keys]
     position = sequences.position
 
-    def measured(before: Mapping[str, Column], after: Mapping[str, Column]) -> dict[str, Column]:
+    def measured(before: Point, after: Point) -> dict[str, Column]:
         return {name: measure.of_step(before, after) for name, measure in measures.items()}
 
     inner_steps = measured(

@@ -2,25 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riglake.catalog import devices, layers, views
+from riglake.catalog import audit, devices, layers, views
 from riglake.catalog.documents import FILE_COLUMNS, SESSION_FIELDS, flatten, rejected
 from riglake.catalog.ledger import replay_decisions, run_counts
 from riglake.catalog.sync import sync_metadata
 from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, StoredCatalog
 from riglake.console import exposed
 from riglake.plans.inputs import Inputs
+from riglake.scratch import materialize
 from riglake.sinks.store import Table
 from riglake.sources.layers import recorded_scan
 
 
 def discover_metadata_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata files that each scan finds in each layer, counted from the listing alone."""
-    return layers.discovery_counts(Inputs(spark, data_dir).layer_files)
+    return layers.discovery_counts(Inputs(spark, data_dir).table("layer_files"))
 
 
 def folder_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan rolled up its folder tree: where files lie and which subtrees changed last."""
-    return layers.folder_totals(Inputs(spark, data_dir).layer_files)
+    return layers.folder_totals(Inputs(spark, data_dir).table("layer_files"))
 
 
 def read_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +68,22 @@ def sync_metadata_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the scans one after another into a new store, and return its sessions with device counts."""
     inputs = Inputs(spark, data_dir)
     store = inputs.empty_store()
-    for scanned_at in inputs.scan_times():
+    for scanned_at in inputs.cycle_times(extracts=False):
         sync_metadata(store, recorded_scan(inputs.layer_files, scanned_at))
     return views.sessions_full(StoredCatalog(store.snapshot()))
 
 
+def missed_metadata_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a sync skipped although their text had changed, because their time had hardly moved."""
+    return audit.missed_edits(flatten(Inputs(spark, data_dir).layer_files))
+
+
+def orphaned_catalog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogued sessions whose metadata file has since vanished, broken or gone to another session."""
+    flat = flatten(Inputs(spark, data_dir).layer_files).select(*FILE_COLUMNS, "status", "session_id")
+    return audit.orphaned_sessions(materialize(flat))
+
+
 def sessions_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session in every layer with its camera and tracker counts; also a SQL view of this name."""
     catalog = Inputs(spark, data_dir).parsed_catalog(*SESSION_FIELDS, "metadata_json", "slots")

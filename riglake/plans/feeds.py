@@ -34,7 +34,7 @@ def sync_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extracts one after another into a new store, and return what each load did to each table."""
     inputs = Inputs(spark, data_dir)
     store = inputs.empty_store()
-    for extracted_at in inputs.extract_times():
+    for extracted_at in inputs.cycle_times(scans=False):
         load_feeds(store, inputs.extracts(at=extracted_at), extracted_at)
     return store.read(LOADS)
 
@@ -59,6 +59,11 @@ def feed_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_quality(Inputs(spark, data_dir).extracts(SESSION_FEEDS))
 
 
+def feed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents appeared, changed, stayed or vanished from each extract of a feed to the next."""
+    return quality.churn(Inputs(spark, data_dir).extracts())
+
+
 def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sessions and operators per month, straight from all extracts."""
     return quality.estimate_monthly_volume(Inputs(spark, data_dir).extracts(SESSION_FEEDS))

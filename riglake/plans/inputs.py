@@ -20,7 +20,7 @@ from riglake.schemas import GRIPPER_TABLES, TRACKER_TABLE
 from riglake.scratch import materialize, scratch_folder
 from riglake.session import configure
 from riglake.sinks.store import Store
-from riglake.sources.tables import cycle_times, read_table
+from riglake.sources.tables import cycle_times, read_documents, read_table
 from riglake.sources.uploads import Uploads
 
 
@@ -34,6 +34,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _documents(self, name: str) -> DataFrame:
+        return read_documents(self.spark, self.data_dir, name)
+
     @cached_property
     def tracker(self) -> DataFrame:
         return self.table(TRACKER_TABLE)
@@ -48,29 +51,25 @@ class Inputs:
 
     @cached_property
     def uploads(self) -> Uploads:
-        return Uploads(self.table("raw_session_files"))
+        return Uploads(self._documents("raw_session_files"))
 
     @cached_property
     def layer_files(self) -> DataFrame:
-        return self.table("layer_files")
+        return self._documents("layer_files")
 
     def extracts(self, feeds: tuple[Feed, ...] = FEEDS, at: datetime | None = None) -> dict[Feed, DataFrame]:
         """The documents of some feeds, from all extracts or from the one at a time."""
         wanted = F.lit(True) if at is None else F.col("extracted_at") == at
-        return {feed: self.table(feed.input_table).where(wanted) for feed in feeds}
-
-    def scan_times(self) -> Iterator[datetime]:
-        return cycle_times([self.layer_files.select("scanned_at")])
-
-    def extract_times(self) -> Iterator[datetime]:
-        return cycle_times(docs.select("extracted_at") for docs in self.extracts().values())
+        return {feed: self._documents(feed.input_table).where(wanted) for feed in feeds}
 
-    def cycle_times(self) -> Iterator[datetime]:
-        extracted = (docs.select("extracted_at") for docs in self.extracts().values())
-        return cycle_times([self.layer_files.select("scanned_at"), *extracted])
+    def cycle_times(self, *, scans: bool = True, extracts: bool = True) -> Iterator[datetime]:
+        """The times of the recorded scans and extracts, ascending."""
+        stamps = [self.table("layer_files").select("scanned_at")] if scans else []
+        stamps += [self.table(feed.input_table).select("extracted_at") for feed in FEEDS if extracts]
+        return cycle_times(stamps)
 
     def staged(self, feed: Feed) -> DataFrame:
-        return feed.stage(self.table(feed.input_table))
+        return feed.stage(self._documents(feed.input_table))
 
     @cached_property
     def feed_sessions(self) -> DataFrame:

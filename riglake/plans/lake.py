@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riglake.lake.landing import describe_folders, reland_sessions
+from riglake.lake.landing import reland_sessions
+from riglake.lake.upload_reports import describe_folders, upload_delays
 from riglake.operators.rows import parameter_rows
 from riglake.plans.inputs import Inputs
 from riglake.samples.summaries import session_list
@@ -18,7 +19,12 @@ def create_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_session_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload folders, the naming rules that each meets and the expected files that it holds."""
-    return describe_folders(Inputs(spark, data_dir).uploads)
+    return describe_folders(Inputs(spark, data_dir).table("raw_session_files"))
+
+
+def upload_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture day, how long sessions took to reach the upload area and how many came over a day late."""
+    return upload_delays(Inputs(spark, data_dir).table("raw_session_files"))
 
 
 def list_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

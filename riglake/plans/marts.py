@@ -86,7 +86,7 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.staged(STOP_REPORTS),
         inputs.staged(SESSION_STATS),
         inputs.catalog.sessions,
-        inputs.uploads.listing,
+        inputs.table("raw_session_files"),
         inputs.samples,
     )
 

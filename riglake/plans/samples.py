@@ -120,6 +120,11 @@ def gripper_grasps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gripping.grasps(Inputs(spark, data_dir).grippers)
 
 
+def gripper_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each gripper's own clock restarted in each session, and how far it drifted from the recorder's."""
+    return gripping.clock_drift(Inputs(spark, data_dir).grippers)
+
+
 def approx_gripper_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated working range and median opening of every gripper."""
     return gripping.opening_quantiles(Inputs(spark, data_dir).grippers)

@@ -1,6 +1,8 @@
 -- Every device takes over the least session id known to any device beside it, until nothing changes.
 WITH RECURSIVE
-    uses AS (SELECT DISTINCT session_id, device_kind || ' ' || serial AS device FROM catalog_devices WHERE serial <> ''),
+    uses AS (
+        SELECT DISTINCT session_id, device_kind || ' ' || serial AS device FROM catalog_devices WHERE serial <> ''
+    ),
     beside AS (SELECT DISTINCT a.device, b.device AS other FROM uses AS a JOIN uses AS b USING (session_id)),
     heard(device, least_id) AS (
         SELECT device, min(session_id) FROM uses GROUP BY device

@@ -6,7 +6,8 @@ SELECT serial, count(DISTINCT p.session_id) AS sessions, count(*) AS samples, co
        lost / samples AS lost_rate
 FROM tracker_points AS p
 LEFT JOIN (
-    SELECT session_id, tracker_key, arg_max(serial, list_position(['inbox', 'bronze', 'silver', 'gold'], layer)) AS serial
+    SELECT session_id, tracker_key,
+           arg_max(serial, list_position(['inbox', 'bronze', 'silver', 'gold'], layer)) AS serial
     FROM catalog_trackers
     WHERE serial <> ''
     GROUP BY ALL

@@ -1,14 +1,14 @@
-"""What the grippers did: their grasps, their working range, and their state at each tracker frame."""
+"""What the grippers did: their grasps, range and clocks, and their state at each tracker frame."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riglake.functions.numbers import finite_or_null, is_finite, quantiles_of
+from riglake.functions.numbers import finite_or_null, is_finite, quantiles_of, seconds_between_nanos
 from riglake.operators.asof import join_latest
 from riglake.operators.rows import union_all, union_tagged
-from riglake.operators.sequences import find_runs
+from riglake.operators.sequences import Point, StepMeasure, find_runs, summarise_steps
 from riglake.samples.chunks import by_time
 
 # A gripper reading older than this says nothing about a tracker frame.
@@ -61,6 +61,41 @@ def align_with_frames(
     return join_latest(instants, readings, timeline, max_age_ns).select(*instants.columns, *columns)
 
 
+def clock_drift(grippers: Mapping[str, DataFrame]) -> DataFrame:
+    """How each gripper's own clock, the x axis of its chart, kept up with the recorder's in each session.
+
+    A step back of ``t_ms`` is a restart. Over all other steps, ``compared_s`` is the recorder's time and
+    ``drift_ms`` is what the gripper's clock gained on it.
+    """
+
+    def gripper_ms(before: Point, after: Point) -> Column:
+        return after["t_ms"].cast("double") - before["t_ms"]
+
+    def recorder_s(before: Point, after: Point) -> Column:
+        elapsed = seconds_between_nanos(before["timestamp_ns"], after["timestamp_ns"])
+        return F.when(gripper_ms(before, after) >= 0, elapsed)
+
+    instants = (
+        union_tagged(grippers, "table_name")
+        .dropna(subset=["timestamp_ns", "t_ms"])
+        .groupBy("table_name", "session_id", "timestamp_ns")
+        .agg(F.min("t_ms").alias("t_ms"))
+    )
+    measures = {
+        "restarts": StepMeasure(F.sum, lambda *step: (gripper_ms(*step) < 0).cast("int")),
+        "compared_s": StepMeasure(F.sum, recorder_s),
+        "drift_ms": StepMeasure(F.sum, lambda *step: gripper_ms(*step) - 1000 * recorder_s(*step)),
+    }
+    return summarise_steps(instants, by_time("table_name", "session_id"), measures).select(
+        "table_name",
+        "session_id",
+        F.col("points").alias("instants"),
+        F.zeroifnull("restarts").alias("restarts"),
+        "compared_s",
+        "drift_ms",
+    )
+
+
 def opening_quantiles(grippers: Mapping[str, DataFrame]) -> DataFrame:
     """Each device's estimated working range and median opening over all its samples."""
     shares = {"p05_mm": 0.05, "p50_mm": 0.5, "p95_mm": 0.95}

@@ -1,20 +1,16 @@
 """Quality and motion of the tracker recordings."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riglake.functions.names import furthest_layer_first
 from riglake.functions.numbers import is_finite, seconds_between_nanos, squared_length
 from riglake.operators.rows import first_per_key, rows_of
-from riglake.operators.sequences import StepMeasure, find_runs, summarise_steps
+from riglake.operators.sequences import Point, StepMeasure, find_runs, summarise_steps
 from riglake.samples.chunks import by_frame, by_time
 from riglake.samples.series import pose_of
 from riglake.schemas import AXES, LAYERS, QUATERNION, TRACKER_NUMBERS, position_columns
 
-Point = Mapping[str, Column]
-
 # The lengths between which a quaternion counts as a rotation.
 UNIT_LENGTH = (0.99, 1.01)
 

@@ -4,9 +4,9 @@ An upsert appends its rows as a new batch, and a read keeps the winning row of e
 writes what changed rather than the whole table. Batches are folded together once there are several.
 """
 
-import dataclasses
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class Table:
     key: tuple[str, ...]
     precedence: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -179,7 +179,7 @@ class Store:
                 if current.batches(table) != before.batches(table):
                     raise ConcurrentWriteError(table.name)
             entries = {
-                table.name: {**dataclasses.asdict(table), "batches": list(map(dataclasses.asdict, batches))}
+                table.name: {**asdict(table), "batches": list(map(asdict, batches))}
                 for table, batches in written.items()
             }
             try:

@@ -41,8 +41,11 @@ def lines_of_large_files(spark: SparkSession, locations: Sequence[str]) -> DataF
             F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("early_no"),
         )
     )
-    files = lines.groupBy(*FILE_KEY).agg(
-        F.min("early_no").alias("header_no"), F.bool_and(F.col("line").isNotNull()).alias("readable")
+    # Written out so that Spark sees how small it is, and need not shuffle the lines to join it.
+    files = materialize(
+        lines.groupBy(*FILE_KEY).agg(
+            F.min("early_no").alias("header_no"), F.bool_and(F.col("line").isNotNull()).alias("readable")
+        )
     )
     is_data = ~F.col("early_no").eqNullSafe(F.col("header_no")) & (F.col("line") != "")
     data = lines.join(files.where("readable"), FILE_KEY).where(is_data).select(*FILE_KEY, "line")

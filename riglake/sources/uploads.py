@@ -48,7 +48,12 @@ class UploadFolders(Uploads):
     def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         steps = F.split("path", "/")
         entries = list_tree(spark, {"uploads": root}, levels=2).select(
-            F.get(steps, 1).alias("session_dir"), F.get(steps, 2).alias("file_name"), "is_folder", "size", "location"
+            F.get(steps, 1).alias("session_dir"),
+            F.get(steps, 2).alias("file_name"),
+            F.when(~F.col("is_folder"), F.timestamp_seconds("mtime")).alias("uploaded_at"),
+            "is_folder",
+            "size",
+            "location",
         )
         folders_and_their_files = entries.where(F.col("is_folder") == F.col("file_name").isNull())
         super().__init__(materialize(folders_and_their_files.drop("is_folder")))

@@ -34,7 +34,8 @@ def test_sync_follows_a_folder_through_edits_breakage_and_removal(spark, tmp_pat
         return sync_metadata(store, scan_folders(spark, {"bronze": str(bronze)}, now))
 
     first = '{"scenario": "first", "cameras": {"0": {"serial": "A"}, "1": {"serial": "B"}}}'
-    write_files(bronze, {"edited/metadata.json": first, "touched/metadata.json": first, "mended/metadata.json": "{"}, 100)
+    write_files(bronze, {"edited/metadata.json": first, "touched/metadata.json": first}, 100)
+    write_files(bronze, {"mended/metadata.json": "{"}, 100)
     assert sync(JULY) == 3
     assert tuples(store.read(QUARANTINE), "file_path", "reason") == [("/bronze/mended/metadata.json", "invalid_json")]
     assert store.read(LEDGER).count() == 2
@@ -134,9 +135,9 @@ def test_sessions_are_grouped_through_chains_of_devices_of_one_kind(spark):
     def uses(kind, *serials):
         return {kind: {str(slot): {"serial": serial} for slot, serial in enumerate(serials)}}
 
-    chain = [(f"/gold/s{number:02}", 1, uses("cameras", number * 7 % 41, (number + 1) * 7 % 41)) for number in range(30)]
-    others = [("/gold/t", 1, uses("trackers", 7)), ("/gold/u", 1, uses("cameras", "")), ("/gold/v", 1, uses("cameras", ""))]
-    groups = sharing_groups(catalog_of(spark, *chain, *others))
+    chain = [(f"/gold/s{at:02}", 1, uses("cameras", at * 7 % 41, (at + 1) * 7 % 41)) for at in range(30)]
+    without_serials = [(f"/gold/{name}", 1, uses("cameras", "")) for name in "uv"]
+    groups = sharing_groups(catalog_of(spark, *chain, ("/gold/t", 1, uses("trackers", 7)), *without_serials))
     assert tuples(groups.groupBy("group_id", "group_sessions", "group_devices").agg(F.count("*"))) == [
         ("s00", 30, 31, 30),
         ("t", 1, 1, 1),

@@ -24,7 +24,8 @@ def assert_rank_is_close(estimates, shares, values):
 
     assert list(estimates) == sorted(estimates)
     for estimate, share in zip(estimates, shares, strict=True):
-        assert at(math.floor((share - 0.005) * len(values))) <= estimate <= at(math.ceil((share + 0.005) * len(values) + 1))
+        lowest, highest = math.floor((share - 0.005) * len(values)), math.ceil((share + 0.005) * len(values) + 1)
+        assert at(lowest) <= estimate <= at(highest)
 
 
 def assert_count_is_close(estimate, count):

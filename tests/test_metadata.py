@@ -61,7 +61,8 @@ def test_search_is_literal_ignores_layout_and_reaches_the_end_of_a_long_text(spa
     assert tuples(search.quick_search(uploads, "BLE", limit=1), "session_dir") == [("session_b",)]
     assert search.quick_search(uploads, "  ").isEmpty()
     entries = search.search_entries(uploads, ['gain ""', "[null]", " "], session_id="b")
-    assert tuples(entries, "search_no", "meta_key") == [(1, "gain"), (2, "limits"), (3, "gain"), (3, "limits"), (3, "notes")]
+    every_key = [(3, "gain"), (3, "limits"), (3, "notes")]
+    assert tuples(entries, "search_no", "meta_key") == [(1, "gain"), (2, "limits"), *every_key]
 
 
 def python_leaves(value, path=""):

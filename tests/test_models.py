@@ -91,9 +91,11 @@ def test_a_session_is_unusual_only_against_its_own_scenario(spark):
     ]
     grips = table_of(spark, "pince1_data", [{"session_id": "gripper_only", "ouverture_mm": 5.0, "sw": "on"}])
     features = anomaly.motion_features(table_of(spark, TRACKER_TABLE, frames), {"pince1_data": grips})
-    scenarios = parameter_rows(spark, [(name, it[0]) for name, it in speeds.items()], "session_id string, scenario string")
+    labels = [(name, scenario) for name, (scenario, _) in speeds.items()]
+    scenarios = parameter_rows(spark, labels, "session_id string, scenario string")
     ranked = records(anomaly.rank_sessions(features, scenarios).orderBy(F.col("review_rank")))
 
     assert [row["review_rank"] for row in ranked] == list(range(1, len(speeds) + 2))
-    assert [(row["session_id"], row["top_deviation"] > 0) for row in ranked[:2]] == [("hasty", True), ("sluggish", False)]
+    assert [row["session_id"] for row in ranked[:2]] == ["hasty", "sluggish"]
+    assert ranked[0]["top_deviation"] > 0 > ranked[1]["top_deviation"]
     assert ranked[1]["score"] > 5 > 3 > ranked[2]["score"]

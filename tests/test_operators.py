@@ -10,9 +10,9 @@ from riglake.operators import numbering
 from riglake.operators.asof import join_latest
 from riglake.operators.components import connected_components
 from riglake.operators.numbering import Page, take_pages, with_row_number
-from riglake.operators.rows import parameter_rows
+from riglake.operators.rows import join_lookup, parameter_rows
 from riglake.operators.sequences import Sequences, StepMeasure, find_runs, merge_intervals, summarise_steps
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 
 WIDTHS = [1, 7, 1000]
 
@@ -115,6 +115,19 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     assert tuples(connected_components(parameter_rows(spark, edges, "a int, b int"), "a", "b")) == expected
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = session.range(60_000, numPartitions=8).withColumn("key", key)
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert sum(row["count"] for row in joined.collect()) == 20_000**2 + 40_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_row_numbers_run_through_many_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

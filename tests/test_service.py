@@ -24,7 +24,8 @@ def test_a_failed_cycle_is_logged_and_a_restarted_service_goes_on(spark, tmp_pat
         return inputs.extracts(at=now)
 
     def start_service():
-        return SyncService(Store(spark, str(tmp_path / "store")), lambda now: recorded_scan(inputs.layer_files, now), extracts)
+        store = Store(spark, str(tmp_path / "store"))
+        return SyncService(store, lambda now: recorded_scan(inputs.layer_files, now), extracts)
 
     assert start_service().watch([]) == 0
     assert spark.table("rig_activity_daily").isEmpty()

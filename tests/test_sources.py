@@ -3,7 +3,7 @@
 import pytest
 
 from riglake.catalog.documents import flatten
-from riglake.lake.landing import describe_folders
+from riglake.lake.upload_reports import describe_folders
 from riglake.sources.feed_exports import read_export
 from riglake.sources.layers import scan_folders
 from riglake.sources.uploads import UploadFolders
@@ -40,7 +40,7 @@ def test_a_scan_finds_metadata_eight_folders_deep_whatever_they_are_called(spark
 def test_upload_folders_include_empty_ones_but_no_loose_or_nested_files(spark, tmp_path):
     write_files(tmp_path, {f"{SESSION}/metadata.json": "{}", f"{SESSION}/videos/cam.mp4": "", "session_file": ""})
     (tmp_path / "session_empty").mkdir()
-    folders = describe_folders(UploadFolders(spark, tmp_path.as_uri()))
+    folders = describe_folders(UploadFolders(spark, tmp_path.as_uri()).listing)
     assert tuples(folders, "session_dir", "landable", "has_metadata", "file_count") == [
         (SESSION, True, True, 1),
         ("session_empty", False, False, 0),
