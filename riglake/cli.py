@@ -1,6 +1,7 @@
 """The command line: ``python -m riglake <command>``. Results go to standard output as JSON Lines."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -44,6 +45,12 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 _USER_ERRORS = (NoSessionsError, EmptyStatementError, RefusedStatementError, AnalysisException)
 
 
+def _require_folder(spark: SparkSession, root: str) -> None:
+    """A mistyped path would otherwise read as empty tables."""
+    if not StoragePath(spark, root).exists():
+        sys.exit(f"there is nothing at {root}")
+
+
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
     """The lake at ``--lake``, in whichever layout it has."""
     by_day = DailyLake(spark, args.lake)
@@ -62,16 +69,17 @@ def land(spark: SparkSession, args: Arguments) -> DataFrame:
     uploads = UploadFolders(spark, args.uploads)
     require_sessions(uploads)
     if args.refresh:
-        return reland_sessions(_daily_lake(spark, args.lake), uploads)
-    if args.by_day or DailyLake(spark, args.lake).exists():
-        return land_new_sessions(_daily_lake(spark, args.lake), uploads)
-    return land_new_sessions(SessionLake(spark, args.lake, args.namespace).declare(), uploads)
+        report = reland_sessions(_daily_lake(spark, args.lake), uploads)
+    elif args.by_day or DailyLake(spark, args.lake).exists():
+        report = land_new_sessions(_daily_lake(spark, args.lake), uploads)
+    else:
+        report = land_new_sessions(SessionLake(spark, args.lake, args.namespace).declare(), uploads)
+    return report.orderBy("session_id", "table_name")
 
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rewrite a lake by capture day. A lake that is already laid out so may be its own target."""
-    if not StoragePath(spark, args.lake).exists():
-        sys.exit(f"there is no lake at {args.lake}")
+    _require_folder(spark, args.lake)
     target = _daily_lake(spark, args.target)
     target.compact(_lake(spark, args).read_all())
     return target.daily_inventory()
@@ -145,8 +153,10 @@ def metadata(spark: SparkSession, args: Arguments) -> DataFrame:
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one read-only statement over a lake, a store's tables and the BI views."""
     if args.lake:
+        _require_folder(spark, args.lake)
         expose(_lake(spark, args).read_all())
     if args.store:
+        _require_folder(spark, args.store)
         snapshot = Store(spark, args.store).snapshot()
         expose(snapshot.read_all() | Marts.from_store(snapshot).by_name())
     return run_statement(spark, args.statement, max_rows=args.max_rows)
@@ -154,7 +164,12 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query over a folder of input tables."""
-    return named_queries()[args.name](spark, args.data, **{name: _value(text) for name, text in args.set})
+    run, arguments = named_queries()[args.name], {name: _value(text) for name, text in args.set}
+    accepted = list(inspect.signature(run).parameters)[2:]
+    if unknown := sorted(arguments.keys() - set(accepted)):
+        sys.exit(f"{args.name} has no argument {unknown[0]}; it takes {', '.join(accepted) or 'none'}")
+    _require_folder(spark, args.data)
+    return run(spark, args.data, **arguments)
 
 
 def _value(text: str) -> object:

@@ -48,7 +48,7 @@ def document_status(text: Column, document: Column) -> Column:
     return (
         F.when(text.isNull(), "unreadable")
         .when(document.isNull(), "invalid_json")
-        .when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), "ok")
+        .when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), "ok")
         .otherwise("not_object")
     )
 

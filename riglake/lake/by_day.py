@@ -50,7 +50,7 @@ class DailyLake(Lake):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._log = VersionLog(spark, self.root)
+        self._log = VersionLog(spark, self.root, "lake")
 
     def exists(self) -> bool:
         return self._log.latest() > 0

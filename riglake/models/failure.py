@@ -64,7 +64,7 @@ def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:
 
 def publish_model(spark: SparkSession, model: PipelineModel, root: str) -> None:
     """Store a model below ``root`` as the current one; earlier models stay."""
-    log = VersionLog(spark, root)
+    log = VersionLog(spark, root, "model")
     folder = log.new_folder(MODEL_NAME)
     model.save(log.locate(folder))
     log.append(log.latest() + 1, {MODEL_NAME: folder})
@@ -72,5 +72,5 @@ def publish_model(spark: SparkSession, model: PipelineModel, root: str) -> None:
 
 def current_model(spark: SparkSession, root: str) -> PipelineModel:
     """The model that was published last."""
-    log = VersionLog(spark, root)
+    log = VersionLog(spark, root, "model")
     return PipelineModel.load(log.locate(log.read(log.latest())[MODEL_NAME]))

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riglake.operators.rows import labels_where
+from riglake.operators.rows import labels_where, parameter_rows
 from riglake.scratch import materialize
 
 MAX_PAGE_ROWS = 100
@@ -26,10 +27,14 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
             {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    # One row per shuffle partition, so this window and the broadcast do not grow with the data.
-    slices = placed.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
-    rows_before = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
-    shifts = slices.select("_slice", (rows_before - F.col("first_serial") + 1).alias("_shift"))
+    # One row per shuffle partition, so neither this list nor the broadcast grows with the data.
+    slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
+    first_numbers = accumulate((size for _, size, _ in slices), initial=1)
+    shifts = parameter_rows(
+        rows.sparkSession,
+        [(slice_no, number - serial) for (slice_no, _, serial), number in zip(slices, first_numbers)],
+        "_slice int, _shift bigint",
+    )
     return placed.join(F.broadcast(shifts), "_slice").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )

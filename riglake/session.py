@@ -25,8 +25,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the application can run at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the application can run at once, or should ask for if its executors come on demand."""
+    running = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(running, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return running
 
 
 def open_session(app_name: str) -> SparkSession:

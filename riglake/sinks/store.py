@@ -135,7 +135,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
-        self._log = VersionLog(spark, root)
+        self._log = VersionLog(spark, root, "store")
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self._log, self._log.latest())

@@ -14,15 +14,19 @@ from riglake.storage import StoragePath
 
 
 class VersionLog:
-    """The manifests below ``root``. Versions count from 1; version 0 is the empty start."""
+    """The manifests in ``<root>/_<kind>_versions``. Versions count from 1; version 0 is the empty start.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The kind keeps a job that is pointed at the wrong root from adding to another job's manifests.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._kind = kind
         self._known = 0
 
     def _manifest(self, version: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.root}/_versions/{version:012d}.json")
+        return StoragePath(self.spark, f"{self.root}/_{self._kind}_versions/{version:012d}.json")
 
     def latest(self) -> int:
         """The newest version, found by bisection because a service adds manifests every minute."""

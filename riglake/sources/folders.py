@@ -59,9 +59,7 @@ def _absolute(root: str) -> str:
 
 def _spread(entries: DataFrame) -> DataFrame:
     """A fixed number of tasks: each row is small but stands for slow I/O, so Spark must not coalesce them."""
-    spark = entries.sparkSession
-    tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return entries.repartition(tasks, "location")
+    return entries.repartition(task_slots(entries.sparkSession), "location")
 
 
 class _FileAccess:

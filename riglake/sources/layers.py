@@ -1,5 +1,6 @@
 """Scans of the storage layers. A scan is a listing, plus a way to fetch the text of some of its files."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from riglake.functions.names import slash_count
 from riglake.schemas import METADATA_FILE
 from riglake.sources.folders import list_tree, with_file_text
+from riglake.storage import StoragePath
+
+log = logging.getLogger(__name__)
 
 # How many folders may lie between a layer's root and a metadata file.
 MAX_FOLDER_DEPTH = 8
@@ -37,7 +41,13 @@ def is_metadata_file(file_path: Column) -> Column:
 
 
 def scan_folders(spark: SparkSession, roots: Mapping[str, str], scanned_at: datetime) -> Scan:
-    """Scan the folder tree of each layer in ``roots``. No file is opened until it is fetched."""
+    """Scan the folder tree of each layer in ``roots``. No file is opened until it is fetched.
+
+    A layer whose root is missing, as when its disk is not mounted, is logged and does not hold up the others.
+    """
+    for layer, root in roots.items():
+        if not StoragePath(spark, root).exists():
+            log.warning("the layer %s has no folder at %s", layer, root)
     listing = (
         list_tree(spark, roots, MAX_FOLDER_DEPTH + 1)
         .where(~F.col("is_folder"))

@@ -41,6 +41,10 @@ def test_from_uploads_to_pages(run, tmp_path):
     assert run("metadata", *uploads, "--search", "fold") == [{"session_dir": SESSION}]
     assert {row["capture_date"] for row in run("compact", *lake, "--target", tmp_path / "by-day")} == {"2025-03-01"}
 
+    with pytest.raises(SystemExit, match="laid out by session"):
+        run("land", *uploads, *lake, "--refresh")
+    assert {row["action"] for row in run("land", *uploads, "--lake", tmp_path / "by-day", "--refresh")} == {"replaced"}
+
     (pose,) = run("page", SESSION, *lake, "--offset", 1, "--limit", 1, "--tracker", 2)
     assert (pose["row_no"], pose["frame_number"], pose["x"], pose["qw"]) == (2, 1, 4.0, None)
     assert len(run("page", SESSION, *lake, "--tracker", 4)[0]) == 1 + 26
@@ -62,6 +66,8 @@ def test_from_layers_and_exports_to_the_rollup(run, tmp_path):
     assert run("sql", "SELECT layer FROM fact_capture_sessions", *store) == [{"layer": "gold"}]
     assert run("sql", "SELECT labor_cost_proxy AS cost FROM operator_activity", *store) == [{"cost": 10.0}]
     run("sql", "DELETE FROM catalog_sessions", *store, exit_code=1)
+    with pytest.raises(SystemExit, match="nothing at"):
+        run("sql", "SELECT * FROM catalog_sessions", "--store", tmp_path / "mistyped")
     with pytest.raises(SystemExit, match="failed"):
         run("sync", *store, "--operators", tmp_path / "missing.jsonl")
 
@@ -70,6 +76,8 @@ def test_a_named_query_takes_arguments_and_writes_parquet(run, tmp_path):
     query = ["query", "session_metadata_lookup", "--data", sample_data("sf0.001"), "--set", 'session_ids=["x"]']
     assert run(*query, "--output", tmp_path / "result") == []
     assert pq.read_table(tmp_path / "result").column("session_dir").to_pylist() == ["session_x"]
+    with pytest.raises(SystemExit, match="it takes session_ids"):
+        run(*query, "--set", "session=x")
 
 
 def test_a_stream_catches_up_and_stops(run, tmp_path):

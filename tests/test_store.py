@@ -87,9 +87,10 @@ def test_a_table_cannot_change_its_rule(spark, store):
 
 def test_the_newest_version_is_found_and_never_replaced(spark, tmp_path):
     for version in range(1, 12):
-        assert VersionLog(spark, str(tmp_path)).latest() == version - 1
-        VersionLog(spark, str(tmp_path)).append(version, {"version": version})
-    log = VersionLog(spark, str(tmp_path))
+        assert VersionLog(spark, str(tmp_path), "test").latest() == version - 1
+        VersionLog(spark, str(tmp_path), "test").append(version, {"version": version})
+    log = VersionLog(spark, str(tmp_path), "test")
     with pytest.raises(FileExistsError):
         log.append(11, {})
     assert log.read(log.latest()) == {"version": 11}
+    assert VersionLog(spark, str(tmp_path), "other").latest() == 0
