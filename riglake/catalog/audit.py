@@ -7,26 +7,27 @@ the exceptions.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import FILE_COLUMNS
+from riglake.catalog.documents import FILE_COLUMNS, accepted, parse_files, standardised
 from riglake.catalog.ledger import replay_decisions
 from riglake.catalog.tables import SESSION_KEY
 from riglake.operators.rows import first_per_key, join_lookup
 from riglake.operators.sequences import up_to_here
+from riglake.scratch import materialize
 
 
-def orphaned_sessions(flat: DataFrame) -> DataFrame:
+def orphaned_sessions(files: DataFrame) -> DataFrame:
     """The catalogued sessions for which the layer's latest scan has no usable file any more.
 
     Gives the file in which each was last seen and what has become of it: it has ``vanished``, it is
     ``broken``, or it was ``reassigned`` to another session.
     """
-    scans = flat.groupBy("layer").agg(F.max("scanned_at").alias("latest_scan"))
-    usable = flat.where(F.col("status") == "ok")
-    last_seen = first_per_key(usable, SESSION_KEY, [F.desc("scanned_at"), F.desc("mtime"), F.desc("file_path")])
+    parsed = materialize(parse_files(files).drop("file_text", "document"))
+    scans = parsed.groupBy("layer").agg(F.max("scanned_at").alias("latest_scan"))
+    last_seen = first_per_key(accepted(parsed), SESSION_KEY, list(map(F.desc, ["scanned_at", "mtime", "file_path"])))
     orphans = join_lookup(last_seen, scans, ["layer"]).where(F.col("scanned_at") < F.col("latest_scan"))
-    files = flat.select("file_path", F.col("scanned_at").alias("latest_scan"), F.col("status").alias("status_now"))
+    listed = parsed.select("file_path", F.col("scanned_at").alias("latest_scan"), F.col("status").alias("status_now"))
     status_now = F.col("status_now")
-    return orphans.join(files, ["file_path", "latest_scan"], "left").select(
+    return orphans.join(listed, ["file_path", "latest_scan"], "left").select(
         *SESSION_KEY,
         F.col("file_path").alias("last_path"),
         F.col("scanned_at").alias("last_seen_at"),
@@ -37,13 +38,13 @@ def orphaned_sessions(flat: DataFrame) -> DataFrame:
     )
 
 
-def missed_edits(flat: DataFrame) -> DataFrame:
+def missed_edits(files: DataFrame) -> DataFrame:
     """The files that a sync skipped although their text is no longer the one it had loaded.
 
     Gives each such file and scan, with the time of the load that has gone stale. Only a digest of each
     text is shuffled.
     """
-    decisions = replay_decisions(flat.select(*FILE_COLUMNS, "status", F.md5("metadata_json").alias("digest")))
+    decisions = replay_decisions(standardised(parse_files(files)).withColumn("digest", F.md5("metadata_json")))
     history = up_to_here(Window.partitionBy("file_path").orderBy("scanned_at"))
     last_load = F.last(F.when(F.col("loaded"), F.struct("scanned_at", "digest")), ignorenulls=True).over(history)
     return (

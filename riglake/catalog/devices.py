@@ -48,7 +48,7 @@ def sharing_groups(catalog: Catalog) -> DataFrame:
         .withColumn("group_devices", F.zeroifnull("count") + 1)
     )
     return (
-        catalog.sessions.select("session_id")
+        catalog.copies.select("session_id")
         .distinct()
         .join(join_lookup(members, groups, ["root"]), "session_id", "left")
         .select(

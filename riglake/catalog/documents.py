@@ -1,8 +1,12 @@
-"""Validate scanned metadata files and flatten them into typed columns."""
+"""Validate scanned metadata files and read their sessions and devices.
+
+Reading takes two steps. :func:`parse_files` picks the raw values of a few keys out of every file. Turning
+those into typed columns costs more, so it waits until the file that counts for each key has been chosen.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +15,7 @@ from riglake.functions import json
 from riglake.functions.convert import is_truthy, to_instant, to_label, to_number, to_string, to_whole_number
 from riglake.functions.names import folder_name
 from riglake.functions.text import non_empty
-from riglake.operators.documents import with_document
+from riglake.operators.documents import top_level_keys, value_at, with_document
 from riglake.sources.layers import is_metadata_file
 
 FILE_COLUMNS = ("scanned_at", "file_path", "layer", "mtime")
@@ -28,6 +32,7 @@ SESSION_FIELDS = {
     "video_height": ("video_config.height", to_whole_number),
     "video_fps": ("video_config.fps", to_number),
 }
+SESSION_SOURCES = top_level_keys(path for path, _ in SESSION_FIELDS.values())
 
 
 @dataclass(frozen=True)
@@ -45,10 +50,21 @@ class DeviceKind:
     def key(self) -> str:
         return f"{self.name}_key"
 
+    def entries(self, fields: Sequence[str]) -> Column:
+        """A document's devices as a map from key to some raw fields. An entry that is no object has a null value."""
+        entry_type = f"struct<{','.join(f'{field}:variant' for field in fields)}>"
+        return json.cast(value_at(self.plural), f"map<string,{entry_type} >")
+
+    @cached_property
+    def typed_columns(self) -> dict[str, Column]:
+        """The labels that the raw fields of :func:`device_rows` give."""
+        return {field: to_label(F.col(field)) for field in self.fields}
+
 
 CAMERA = DeviceKind("camera", ("name", "position", "serial"))
 TRACKER = DeviceKind("tracker", ("serial", "model"))
 DEVICE_KINDS = (CAMERA, TRACKER)
+DEVICE_SOURCES = tuple(kind.plural for kind in DEVICE_KINDS)
 
 
 def discover(files: DataFrame) -> DataFrame:
@@ -56,61 +72,67 @@ def discover(files: DataFrame) -> DataFrame:
     return files.where(is_metadata_file(F.col("file_path"))).withColumn("mtime", F.zeroifnull("mtime"))
 
 
-def flatten(files: DataFrame) -> DataFrame:
-    """One row per metadata file: its ``status`` and, if that is ok, its session, typed fields and devices.
-
-    ``slots`` lists only the kind and key of each device, which is far cheaper than ``cameras`` and
-    ``trackers`` with all their fields. Catalyst computes only the columns that the caller goes on to use.
-    """
-    return with_document(discover(files), "file_text").select(*FILE_COLUMNS, "status", *_document_columns())
+def parse_files(files: DataFrame, *keys: str) -> DataFrame:
+    """One row per metadata file: its text, its ``status`` and, if that is ok, its session and its raw ``keys``."""
+    parsed = with_document(discover(files), "file_text", ("session_id", *keys))
+    return parsed.select(*FILE_COLUMNS, "status", _session_id(), "file_text", "document")
 
 
 @cache
-def _document_columns() -> tuple[Column, ...]:
-    """Built once: these take many calls into the JVM, and every sync cycle needs the same ones."""
-    text, document, is_ok = F.col("file_text"), F.col("document"), F.col("status") == "ok"
-    own_id = non_empty(to_string(json.field(document, "session_id")))
-    return (
-        F.when(is_ok, F.coalesce(own_id, folder_name(F.col("file_path")))).alias("session_id"),
-        F.when(is_ok, json.null_non_finite(text)).alias("metadata_json"),
-        F.when(is_ok, json.count_non_finite(text)).alias("replaced_numbers"),
-        *(read(json.field(document, path)).alias(name) for name, (path, read) in SESSION_FIELDS.items()),
-        *(_devices(document, kind).alias(kind.plural) for kind in DEVICE_KINDS),
-        F.concat(*(_slots(document, kind) for kind in DEVICE_KINDS)).alias("slots"),
-    )
-
+def _session_id() -> Column:
+    named = F.coalesce(non_empty(to_string(value_at("session_id"))), folder_name(F.col("file_path")))
+    return F.when(F.col("status") == "ok", named).alias("session_id")
 
-def _device_entries(document: Column, kind: DeviceKind, fields: Sequence[str]) -> Column:
-    """The entries of the document's device object that are objects themselves, with some of their fields."""
-    entry_type = f"struct<{','.join(f'{field}:variant' for field in fields)}>"
-    entries = F.map_entries(json.field(document, kind.plural, f"map<string,{entry_type} >"))
-    return F.filter(F.coalesce(entries, F.array()), lambda entry: entry["value"].isNotNull())
 
+@cache
+def session_columns() -> dict[str, Column]:
+    """A session's typed columns. Built once, as this takes many calls into the JVM and every sync needs them."""
+    typed = {name: read(value_at(path)) for name, (path, read) in SESSION_FIELDS.items()}
+    return typed | {"source_path": F.col("file_path"), "metadata_json": json.null_non_finite(F.col("file_text"))}
 
-def _devices(document: Column, kind: DeviceKind) -> Column:
-    def device(entry: Column) -> Column:
-        labels = (to_label(entry["value"][field]).alias(field) for field in kind.fields)
-        return F.struct(entry["key"].alias(kind.key), *labels)
 
-    return F.transform(_device_entries(document, kind, kind.fields), device)
+def accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == "ok")
 
 
-def _slots(document: Column, kind: DeviceKind) -> Column:
-    def slot(entry: Column) -> Column:
-        return F.struct(F.lit(kind.name).alias("device_kind"), entry["key"].alias("slot"))
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The files that hold no usable document, each with its ``reason``."""
+    return parsed.where(F.col("status") != "ok").select(*FILE_COLUMNS, F.col("status").alias("reason"))
+
+
+def standardised(parsed: DataFrame) -> DataFrame:
+    """Each file with its document as standard JSON, and the count of non-finite numbers that were replaced."""
+    text = F.when(F.col("status") == "ok", F.col("file_text"))
+    return parsed.select(
+        *FILE_COLUMNS,
+        "status",
+        "session_id",
+        json.null_non_finite(text).alias("metadata_json"),
+        F.when(text.isNotNull(), json.count_non_finite(text)).alias("replaced_numbers"),
+    )
 
-    return F.transform(_device_entries(document, kind, ()), slot)
 
+def device_rows(files: DataFrame, kind: DeviceKind) -> DataFrame:
+    """One row per usable file and device of one kind, with the device's key and raw fields."""
+    entry = F.explode_outer(kind.entries(kind.fields)).alias(kind.key, "entry")
+    return (
+        parse_files(files, kind.plural)
+        .select(*FILE_COLUMNS, "session_id", entry)
+        .where(F.col("entry").isNotNull())
+        .select(*FILE_COLUMNS, "session_id", kind.key, "entry.*")
+    )
 
-def accepted(flat: DataFrame) -> DataFrame:
-    return flat.where(F.col("status") == "ok")
 
+@cache
+def slots(*fields: str) -> Column:
+    """A document's devices of all kinds as one array, each with ``device_kind``, ``slot`` and some raw fields."""
 
-def rejected(flat: DataFrame) -> DataFrame:
-    """The files that hold no usable document, each with its ``reason``."""
-    return flat.where(F.col("status") != "ok").select(*FILE_COLUMNS, F.col("status").alias("reason"))
+    def of_kind(kind: DeviceKind) -> Column:
+        def slot(entry: Column) -> Column:
+            values = (entry["value"][field].alias(field) for field in fields)
+            return F.struct(F.lit(kind.name).alias("device_kind"), entry["key"].alias("slot"), *values)
 
+        entries = F.coalesce(F.map_entries(kind.entries(fields)), F.array())
+        return F.transform(F.filter(entries, lambda entry: entry["value"].isNotNull()), slot)
 
-def device_rows(flat: DataFrame, kind: DeviceKind) -> DataFrame:
-    """One row per file and device of one kind."""
-    return flat.select(*FILE_COLUMNS, "session_id", F.inline_outer(kind.plural)).where(F.isnotnull(kind.key))
+    return F.concat(*map(of_kind, DEVICE_KINDS))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import DEVICE_KINDS, discover
+from riglake.catalog.documents import DEVICE_KINDS, DEVICE_SOURCES, discover, parse_files, slots
 from riglake.operators.sequences import before_here, up_to_here
 from riglake.sinks.store import Table
 
@@ -30,7 +30,7 @@ def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def replay_decisions(flat: DataFrame) -> DataFrame:
+def replay_decisions(parsed: DataFrame) -> DataFrame:
     """Add what syncing each scan in turn would do with each file: ledger_mtime, decision and loaded.
 
     A path's entry depends on every earlier decision, because small moves add up until one is loaded. All
@@ -52,17 +52,17 @@ def replay_decisions(flat: DataFrame) -> DataFrame:
         lambda entry, moved_to: F.when(decide(moved_to, entry) == "skipped", entry).otherwise(moved_to),
     )
     return (
-        flat.withColumn("_last_valid", F.last(F.when(is_valid, mtime), True).over(before_here(history)))
+        parsed.withColumn("_last_valid", F.last(F.when(is_valid, mtime), True).over(before_here(history)))
         .withColumn("_episode", F.count_if(jumps).over(up_to_here(history)))
         .withColumn("_moves", moves)
         .withColumn("_entry", entry_afterwards)
-        .select(*flat.columns, F.lag("_entry").over(history).alias("ledger_mtime"))
+        .select(*parsed.columns, F.lag("_entry").over(history).alias("ledger_mtime"))
         .withColumn("decision", decide(mtime, F.col("ledger_mtime")))
         .withColumn("loaded", is_valid & (F.col("decision") != "skipped"))
     )
 
 
-def run_counts(decisions: DataFrame) -> DataFrame:
+def run_counts(files: DataFrame) -> DataFrame:
     """Per scan and layer: files by decision, files that failed, and the distinct rows that were written.
 
     Each file gives one row for itself, and a loaded one also a row per device. Grouping these by the
@@ -75,9 +75,10 @@ def run_counts(decisions: DataFrame) -> DataFrame:
         "skipped_files": decision == "skipped",
         "failed_files": (decision != "skipped") & ~loaded,
     }
-    itself_and_devices = F.when(loaded, F.concat(F.array(F.lit(None)), "slots"))
+    itself_and_devices = F.when(loaded, F.concat(F.array(F.lit(None)), slots()))
     keys = (
-        decisions.select("*", F.inline_outer(itself_and_devices))
+        replay_decisions(parse_files(files, *DEVICE_SOURCES))
+        .select("*", F.inline_outer(itself_and_devices))
         .groupBy("scanned_at", "layer", F.when(loaded, F.col("session_id")).alias("session_id"), kind, "slot")
         .agg(*(F.count_if(kind.isNull() & happened).alias(name) for name, happened in outcomes.items()))
     )

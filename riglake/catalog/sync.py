@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import accepted, flatten, rejected
+from riglake.catalog.documents import accepted, parse_files, rejected
 from riglake.catalog.ledger import LEDGER, pending_files
 from riglake.catalog.tables import (
     CAMERAS,
@@ -22,8 +22,6 @@ from riglake.sources.layers import Scan
 
 log = logging.getLogger(__name__)
 
-_NOT_STORED = ("replaced_numbers", "slots")
-
 
 def sync_metadata(store: Store, scan: Scan) -> int:
     """Read the scan's new and changed metadata files, upsert what they hold, and return their number.
@@ -37,19 +35,17 @@ def sync_metadata(store: Store, scan: Scan) -> int:
         file_count = pending.count()
         log.info("%d metadata files are new or changed", file_count)
         if file_count:
-            flat = workspace.materialize(flatten(scan.fetch(pending)).drop(*_NOT_STORED))
-            catalog = ScannedCatalog(flat)
+            files = workspace.materialize(parse_files(scan.fetch(pending)).drop("session_id", "document"))
+            catalog = ScannedCatalog(accepted(files).drop("status"))
             store.upsert(
                 {SESSIONS: catalog.read(SESSIONS)},
-                {CAMERAS: catalog.read(CAMERAS), TRACKERS: catalog.read(TRACKERS), QUARANTINE: rejected(flat)},
-                {LEDGER: accepted(flat).withColumn("synced_at", F.col("scanned_at"))},
+                {CAMERAS: catalog.read(CAMERAS), TRACKERS: catalog.read(TRACKERS), QUARANTINE: rejected(files)},
+                {LEDGER: accepted(files).withColumn("synced_at", F.col("scanned_at"))},
             )
     return file_count
 
 
 def merge_files(store: Store, files: DataFrame) -> None:
     """Merge scanned files into the catalog without a ledger: for each key the newest file wins, whenever it came."""
-    with Workspace(store.spark) as workspace:
-        flat = workspace.materialize(flatten(files).drop(*_NOT_STORED))
-        changes = {newest_file_wins(table): ScannedCatalog(flat).read_with_origin(table) for table in CATALOG_TABLES}
-        store.upsert(changes | {QUARANTINE: QUARANTINE.winners(rejected(flat))})
+    changes = {newest_file_wins(table): ScannedCatalog(files).read_with_origin(table) for table in CATALOG_TABLES}
+    store.upsert(changes | {QUARANTINE: QUARANTINE.winners(rejected(parse_files(files)))})

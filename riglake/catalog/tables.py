@@ -1,17 +1,30 @@
-"""The session, camera and tracker tables, and how flattened files become their rows."""
+"""The session, camera and tracker tables, and how metadata files become their rows."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import CAMERA, TRACKER, accepted, device_rows
+from riglake.catalog.documents import (
+    CAMERA,
+    DEVICE_SOURCES,
+    SESSION_SOURCES,
+    TRACKER,
+    accepted,
+    device_rows,
+    parse_files,
+    session_columns,
+    slots,
+)
+from riglake.functions.convert import to_label
 from riglake.operators.rows import first_per_key, union_tagged
 from riglake.sinks.store import Snapshot, Table
 
 SESSION_KEY = ["layer", "session_id"]
+_SLOT_KEY = [*SESSION_KEY, "device_kind", "slot"]
 
 SESSIONS = Table(
     "catalog_sessions",
@@ -63,6 +76,11 @@ class Catalog(ABC):
     def sessions(self) -> DataFrame:
         return self.read(SESSIONS)
 
+    @cached_property
+    def copies(self) -> DataFrame:
+        """Which layer holds which session: the key of ``sessions``."""
+        return self.sessions.select(*SESSION_KEY)
+
     @cached_property
     def devices(self) -> DataFrame:
         """Cameras and trackers together: device_kind, layer, session_id, slot and serial."""
@@ -89,10 +107,10 @@ class StoredCatalog(Catalog):
 
 
 class ScannedCatalog(Catalog):
-    """The catalog that flattened files give, from any number of scans. It has the columns that they have."""
+    """The catalog that the files of any number of scans give. Each table parses only the keys that it shows."""
 
-    def __init__(self, flat: DataFrame):
-        self._flat = accepted(flat)
+    def __init__(self, files: DataFrame):
+        self._files = files
 
     def read_with_origin(self, table: Table) -> DataFrame:
         """A table in the form of :func:`newest_file_wins`.
@@ -100,17 +118,35 @@ class ScannedCatalog(Catalog):
         A device is chosen among the files that name it, so it stays when a newer file drops it.
         """
         if table == SESSIONS:
-            rows = self._flat.withColumn("source_path", F.col("file_path"))
+            rows, typed = accepted(parse_files(self._files, *SESSION_SOURCES)), session_columns()
         else:
-            rows = device_rows(self._flat, _DEVICE_KINDS[table])
-        rows, ranked = rows.withColumnRenamed("scanned_at", "synced_at"), newest_file_wins(table)
-        available = [column for column in ranked.columns if column in rows.columns]
-        return first_per_key(rows.select(*available), ranked.key, ranked.winner_first)
+            rows, typed = device_rows(self._files, _DEVICE_KINDS[table]), _DEVICE_KINDS[table].typed_columns
+        return _from_newest_file(rows, table.key).withColumns(typed).select(*newest_file_wins(table).columns)
 
     def read(self, table: Table) -> DataFrame:
-        return self.read_with_origin(table).drop("mtime", "file_path")
+        return self.read_with_origin(table).select(*table.columns)
 
     @cached_property
-    def slots(self) -> DataFrame:
+    def copies(self) -> DataFrame:
         """No file has to win here, so this is a plain distinct."""
-        return self._flat.select(*SESSION_KEY, F.inline_outer("slots")).dropna(subset="slot").distinct()
+        return accepted(parse_files(self._files)).select(*SESSION_KEY).distinct()
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        """A session's files nearly all list the same slots, so equal lists are merged before they become rows."""
+        lists = parse_files(self._files, *DEVICE_SOURCES).select(*SESSION_KEY, slots().alias("slots")).distinct()
+        return _slot_rows(lists.repartition(*SESSION_KEY), F.col("slots")).select(*_SLOT_KEY).distinct()
+
+    @cached_property
+    def devices(self) -> DataFrame:
+        named = _slot_rows(parse_files(self._files, *DEVICE_SOURCES), slots("serial"))
+        return _from_newest_file(named, _SLOT_KEY).select(*_SLOT_KEY, to_label(F.col("serial")).alias("serial"))
+
+
+def _slot_rows(rows: DataFrame, slot_list: Column) -> DataFrame:
+    return rows.select("*", F.inline_outer(slot_list)).where(F.col("slot").isNotNull())
+
+
+def _from_newest_file(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    order = newest_file_wins(SESSIONS).winner_first
+    return first_per_key(rows.withColumnRenamed("scanned_at", "synced_at"), key, order)

@@ -9,7 +9,6 @@ from riglake.feeds.staging import Feed, usable
 from riglake.functions import json
 from riglake.functions.numbers import SKETCH_LOG_SIZE, sum_or_zero
 from riglake.functions.text import month_of
-from riglake.operators.documents import with_document
 from riglake.operators.rows import rows_of, union_all, union_tagged
 
 SHARED_FIELDS = ("station_id", "operator_code", "scenario", "duration_s", "size_gb", "failed", "session_date", "hour")
@@ -43,8 +42,8 @@ def field_quality(extracts: Mapping[Feed, DataFrame]) -> DataFrame:
 def _field_quality(feed: Feed, docs: DataFrame) -> DataFrame:
     fields = [field for field in feed.fields if field.data_type != "string"]
     counts = (
-        usable(with_document(docs, "doc", "doc_status"))
-        .groupBy("extracted_at")
+        usable(feed.parse(docs))
+        .groupBy(F.col("loaded_at").alias("extracted_at"))
         .agg(
             F.count("*").alias("docs"),
             *(F.count_if(json.is_missing(field.raw())).alias(f"missing_{field.column}") for field in fields),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from riglake.functions import convert, json
 from riglake.functions.text import non_empty
-from riglake.operators.documents import with_document
+from riglake.operators.documents import top_level_keys, value_at, with_document
+from riglake.operators.rows import first_per_key
 from riglake.sinks.store import Table
 
 # How a JSON value becomes a staging column of each type.
@@ -37,7 +38,7 @@ class Field:
         return self.source or self.column
 
     def raw(self) -> Column:
-        return json.field(F.col("document"), self.path)
+        return value_at(self.path)
 
     def typed(self) -> Column:
         return _CONVERSIONS[self.data_type](self.raw())
@@ -73,23 +74,30 @@ class Feed:
         schema = ", ".join([*ids, *values, "raw_doc string", "loaded_at timestamp"])
         return Table(f"stage_{self.name}", schema, (self.key,), precedence=("-loaded_at", f"-{self.id_column}"))
 
+    def parse(self, docs: DataFrame) -> DataFrame:
+        """One row per document: its ``doc_status``, its ids and time, and the raw values of its fields."""
+        own_key = [self.key] if self.key != self.id_column else []
+        parsed = with_document(docs, "doc", top_level_keys([*own_key, *(field.path for field in self.fields)]))
+        return parsed.select(F.col("status").alias("doc_status"), *self._identity, "doc", "document")
+
+    @cached_property
+    def _identity(self) -> list[Column]:
+        columns = {self.id_column: F.col("doc_id"), "loaded_at": F.col("extracted_at")}
+        if self.key != self.id_column:
+            columns[self.key] = F.coalesce(non_empty(convert.to_string(value_at(self.key))), "doc_id")
+        return [value.alias(name) for name, value in columns.items()]
+
     def clean(self, docs: DataFrame) -> DataFrame:
         """One row per document: its ``doc_status`` and the staging columns, which count only if that is ok."""
-        return with_document(docs, "doc", "doc_status").select("doc_status", *self._cleaned_columns)
+        return self.parse(docs).withColumns(self._converted).drop("doc", "document")
 
     @cached_property
-    def _cleaned_columns(self) -> list[Column]:
-        columns = {
-            self.id_column: F.col("doc_id"),
+    def _converted(self) -> dict[str, Column]:
+        return {
             **{field.column: field.typed() for field in self.fields},
             "raw_doc": self._storable_text(),
-            "loaded_at": F.col("extracted_at"),
             "has_bad_date": _DATE.is_unfit() if _DATE in self.fields else F.lit(False),
         }
-        if self.key != self.id_column:
-            own_key = non_empty(convert.to_string(json.field(F.col("document"), self.key)))
-            columns[self.key] = F.coalesce(own_key, "doc_id")
-        return [value.alias(name) for name, value in columns.items()]
 
     def _storable_text(self) -> Column:
         """The document as standard JSON. Broken text is kept as it is, unless it may hold a secret."""
@@ -103,8 +111,9 @@ class Feed:
         return self.table.winners(usable(cleaned))
 
     def stage(self, docs: DataFrame) -> DataFrame:
-        """The staging table over any number of extracts."""
-        return self.current_rows(self.clean(docs))
+        """The staging table over any number of extracts. Only the documents that win are converted."""
+        latest = first_per_key(usable(self.parse(docs)), self.table.key, self.table.winner_first)
+        return latest.withColumns(self._converted).select(*self.table.columns)
 
     def issues(self, cleaned: DataFrame) -> DataFrame:
         """Quarantine rows: documents that were skipped, and staged ones whose date could not be read."""

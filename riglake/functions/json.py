@@ -4,14 +4,21 @@ Documents become Spark ``variant`` values, which keep the JSON kind of every fie
 bare ``NaN``, ``Infinity`` and ``-Infinity``; these are accepted and become doubles.
 """
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riglake.functions.numbers import all_of, is_finite
 
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": "broken",
+}
+# A key that no document can hold.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Each match runs from the end of the last one, over whole strings, to the next bare non-finite number.
@@ -21,21 +28,40 @@ _FOREIGN_INFINITY = rf'\A(?:[^"I+]++|{_STRING}|Infinity|\+(?!I))*+[I+]'
 _UP_TO_MEMBER = rf'\G(?:[^":]++|{_STRING})*+:'
 
 
-def parse(text: Column) -> Column:
-    """The text as a variant, or null unless the whole text is exactly one JSON value.
+def read_document(text: Column, keys: Iterable[str] | None = None) -> Column:
+    """A struct of ``status`` (ok, unreadable, invalid_json or not_object) and, if that is ok, the ``document``.
 
-    Spark stops reading after the first value and ignores the rest. The text is therefore parsed as the
-    first element of an array that must end with the text's own hash, which trailing content breaks.
+    The document is a variant, or with ``keys`` a struct that has a variant for each of those top-level keys.
+    The other values are then checked but not built, which is up to three times as fast.
+
+    Spark ignores whatever follows the first value, and carries on after an error inside a field. The text
+    is therefore wrapped in an array in which the seal must come next, and in an object that reports errors.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    object_type = "variant" if keys is None else f"struct<{','.join(f'`{key}`:variant' for key in (*keys, _SEAL))}>"
+    as_object, as_other = f"{_SEAL}_object", f"{_SEAL}_other"
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    opening = F.when(is_object, f'{{"{as_object}":[').otherwise(f'{{"{as_other}":[')
+    wrapped = F.concat(opening, text, F.lit(f',{{"{_SEAL}":0}}]}}'))
+    schema = f"{as_object} array<{object_type} >, {as_other} array<variant>, broken string"
     foreign = text.contains("I") & (text.contains("INF") | text.contains("+I")) & text.rlike(_FOREIGN_INFINITY)
 
-    def unseal(items: Column) -> Column:
-        intact = (F.size(items) == 2) & (cast(F.get(items, 1), "bigint") == seal)
-        return F.when(intact & ~foreign, F.get(items, 0))
+    def is_sealed(items: Column, item_type: str) -> Column:
+        seal = field(F.get(items, 1), _SEAL) if item_type == "variant" else F.get(items, 1)[_SEAL]
+        return seal.isNotNull()
+
+    def unwrap(wrapper: Column) -> Column:
+        def outcome(status: str, document: Column | None = None) -> Column:
+            return F.struct(F.lit(status).alias("status"), F.lit(document).alias("document"))
+
+        return (
+            F.when(wrapper.isNull(), outcome("unreadable"))
+            .when(wrapper["broken"].isNotNull() | foreign, outcome("invalid_json"))
+            .when(is_sealed(wrapper[as_object], object_type), outcome("ok", F.get(wrapper[as_object], 0)))
+            .when(is_sealed(wrapper[as_other], "variant"), outcome("not_object"))
+            .otherwise(outcome("invalid_json"))
+        )
 
-    return let(F.from_json(sealed, "array<variant>", _PARSER_OPTIONS), unseal)
+    return let(F.from_json(wrapped, schema, _PARSER_OPTIONS), unwrap)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -43,16 +69,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def document_status(text: Column, document: Column) -> Column:
-    """Why a text and its parsed form are no usable document, or ``ok`` if they hold a JSON object."""
-    return (
-        F.when(text.isNull(), "unreadable")
-        .when(document.isNull(), "invalid_json")
-        .when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), "ok")
-        .otherwise("not_object")
-    )
-
-
 def cast(value: Column, data_type: str) -> Column:
     """A variant as the given type, null where it does not fit."""
     return F.try_variant_get(value, "$", data_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riglake.functions.text import parse_day, parse_instant, spells
+from riglake.functions.text import parse_instant, spells
 from riglake.schemas import LAYERS
 
 # A recorder names its session after the start: session_YYYYMMDD_HHMMSS.
@@ -28,8 +28,8 @@ def session_folder(requested_id: str) -> str:
 
 def capture_date(session_id: Column) -> Column:
     """The day in a recorder's session name; null for other names and impossible days."""
-    day = F.regexp_replace(session_id, SESSION_NAME_PATTERN, "$1-$2-$3")
-    return F.when(is_landable(session_id), parse_day(day))
+    year, month, day = F.substring(session_id, 9, 4), F.substring(session_id, 13, 2), F.substring(session_id, 15, 2)
+    return F.when(is_landable(session_id) & (year != "0000"), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def capture_start(session_id: Column) -> Column:

@@ -20,14 +20,14 @@ _ROW_COUNTS = dict(zip(("tracker_rows", "pince1_rows", "pince2_rows"), SAMPLE_TA
 def coverage(
     stop_reports: DataFrame,
     session_stats: DataFrame,
-    catalog_sessions: DataFrame,
+    catalog_copies: DataFrame,
     upload_listing: DataFrame,
     samples: Mapping[str, DataFrame],
 ) -> DataFrame:
     """For every session that any source knows, which sources hold it: one aggregation instead of six joins."""
     folders = upload_listing.where(is_browsable(F.col("session_dir"))).withColumnRenamed("session_dir", "session_id")
     flags = {"in_kafka": stop_reports, "in_stats": session_stats, "has_raw_folder": folders}
-    counts = {"layers": catalog_sessions, **{name: samples[table] for name, table in _ROW_COUNTS.items()}}
+    counts = {"layers": catalog_copies, **{name: samples[table] for name, table in _ROW_COUNTS.items()}}
     sightings = union_tagged({name: rows.select("session_id") for name, rows in (flags | counts).items()}, "seen")
     return sightings.groupBy("session_id").agg(
         *(F.bool_or(F.col("seen") == name).alias(name) for name in flags),

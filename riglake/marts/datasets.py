@@ -10,7 +10,7 @@ from riglake.catalog.tables import CATALOG_TABLES, Catalog, StoredCatalog
 from riglake.feeds.sessions import merge_feeds
 from riglake.feeds.staging import FEEDS, OPERATORS, SESSION_STATS, STOP_REPORTS
 from riglake.marts.activity import operator_days, rig_days
-from riglake.marts.fact import operator_dimension, session_fact
+from riglake.marts.fact import operator_dimension, session_fact, with_operators
 from riglake.sinks.store import Snapshot
 
 
@@ -43,6 +43,11 @@ class Marts:
     def fact(self) -> DataFrame:
         return session_fact(self.feed_sessions, self.operators, self.sessions_full)
 
+    @cached_property
+    def narrow_fact(self) -> DataFrame:
+        """The rows of ``fact`` with only the layer of each stored copy, which is all that a rollup needs."""
+        return with_operators(self.feed_sessions, self.operators).join(self.catalog.copies, "session_id", "left")
+
     def by_name(self) -> dict[str, DataFrame]:
         return {
             **{table.name: self.catalog.read(table) for table in CATALOG_TABLES},
@@ -52,6 +57,6 @@ class Marts:
             "sessions_full": self.sessions_full,
             "dim_operators": self.operators,
             "fact_capture_sessions": self.fact,
-            "operator_activity_daily": operator_days(self.fact),
-            "rig_activity_daily": rig_days(self.fact),
+            "operator_activity_daily": operator_days(self.narrow_fact),
+            "rig_activity_daily": rig_days(self.narrow_fact),
         }

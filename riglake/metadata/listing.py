@@ -9,7 +9,7 @@ from riglake.functions import json
 from riglake.functions.convert import to_string
 from riglake.functions.names import is_browsable, session_folder
 from riglake.functions.text import non_empty
-from riglake.operators.documents import with_document
+from riglake.operators.documents import value_at, with_document
 from riglake.operators.numbering import with_row_number
 from riglake.operators.rows import parameter_rows
 from riglake.schemas import METADATA_FILE
@@ -17,16 +17,11 @@ from riglake.scratch import Workspace
 from riglake.sources.uploads import Uploads
 
 
-def _parsed_files(uploads: Uploads, wanted: Column) -> DataFrame:
+def _parsed_files(uploads: Uploads, wanted: Column, keys: tuple[str, ...] | None = None) -> DataFrame:
     """session_dir and status of the wanted folders' metadata files; document and json_text if it is ok."""
     files = uploads.fetch(uploads.listing.where(wanted & (F.col("file_name") == METADATA_FILE)))
-    is_ok = F.col("status") == "ok"
-    return with_document(files, "file_text").select(
-        "session_dir",
-        "status",
-        F.when(is_ok, F.col("document")).alias("document"),
-        F.when(is_ok, json.null_non_finite(F.col("file_text"))).alias("json_text"),
-    )
+    json_text = F.when(F.col("status") == "ok", json.null_non_finite(F.col("file_text")))
+    return with_document(files, "file_text", keys).select("session_dir", "status", "document", json_text.alias("json_text"))
 
 
 def session_documents(uploads: Uploads, session_id: str | None = None) -> DataFrame:
@@ -46,11 +41,11 @@ def folder_rows(uploads: Uploads) -> DataFrame:
         .where(F.col("files") == 0)
         .select("session_dir", F.lit("missing").alias("status"))
     )
-    with_file = _parsed_files(uploads, wanted).select(
+    with_file = _parsed_files(uploads, wanted, ("session_id",)).select(
         "session_dir",
         "status",
         "json_text",
-        non_empty(to_string(json.field(F.col("document"), "session_id"))).alias("own_id"),
+        non_empty(to_string(value_at("session_id"))).alias("own_id"),
     )
     status = F.col("status")
     return with_file.unionByName(without_file, allowMissingColumns=True).select(

@@ -1,25 +1,37 @@
 """Operators over a column of JSON documents."""
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riglake.functions import json
-from riglake.operators.rows import with_computed_once
 
 _NODES = "array<struct<path:string,depth:int,value:variant>>"
 
 
-def with_document(rows: DataFrame, text: str, status: str = "status") -> DataFrame:
-    """Parse a text column, once, into the variant ``document``. Its status is ok if it is a JSON object."""
-    document, verdict = _parsing(text)
-    return with_computed_once(rows, "document", document).withColumn(status, verdict)
+def with_document(rows: DataFrame, text: str, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """Add the ``status`` and ``document`` of :func:`json.read_document`. Each text is parsed once."""
+    return rows.select("*", _parsing(text, keys))
 
 
 @cache
-def _parsing(text: str) -> tuple[Column, Column]:
-    return json.parse(F.col(text)), json.document_status(F.col(text), F.col("document"))
+def _parsing(text: str, keys: tuple[str, ...] | None) -> Column:
+    """A generator of one row, because Catalyst would copy a plain column's parser into every later filter."""
+    return F.inline_outer(F.array(json.read_document(F.col(text), keys)))
+
+
+def top_level_keys(paths: Iterable[str]) -> tuple[str, ...]:
+    """The keys that must be parsed to reach some dotted paths."""
+    return tuple(dict.fromkeys(path.partition(".")[0] for path in paths))
+
+
+def value_at(path: str) -> Column:
+    """The variant at a dotted path of a ``document`` that was parsed with ``keys``."""
+    key, _, rest = path.partition(".")
+    value = F.col("document")[key]
+    return json.field(value, rest) if rest else value
 
 
 def explode_members(documents: DataFrame, *keep: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riglake.catalog import audit, devices, layers, views
-from riglake.catalog.documents import FILE_COLUMNS, SESSION_FIELDS, flatten, rejected
+from riglake.catalog.documents import FILE_COLUMNS, parse_files, rejected, standardised
 from riglake.catalog.ledger import replay_decisions, run_counts
 from riglake.catalog.sync import sync_metadata
 from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, StoredCatalog
@@ -27,9 +27,9 @@ def folder_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scanned metadata file as standard JSON, or why it is unusable; those are also quarantined."""
     inputs = Inputs(spark, data_dir)
-    flat = flatten(inputs.layer_files)
-    inputs.empty_store().upsert({QUARANTINE: QUARANTINE.winners(rejected(flat))})
-    return flat.select(*FILE_COLUMNS, "status", "session_id", "metadata_json", "replaced_numbers")
+    parsed = parse_files(inputs.layer_files)
+    inputs.empty_store().upsert({QUARANTINE: QUARANTINE.winners(rejected(parsed))})
+    return standardised(parsed)
 
 
 def _rebuild(inputs: Inputs, table: Table) -> DataFrame:
@@ -55,13 +55,13 @@ def catalog_trackers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file of each scan is new, changed or can be skipped, and whether it gets loaded."""
-    decisions = replay_decisions(flatten(Inputs(spark, data_dir).layer_files))
+    decisions = replay_decisions(parse_files(Inputs(spark, data_dir).layer_files))
     return decisions.select(*FILE_COLUMNS, "ledger_mtime", "decision", "loaded")
 
 
 def sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the sync of each scan does in each layer: files by outcome, and rows written."""
-    return run_counts(replay_decisions(flatten(Inputs(spark, data_dir).layer_files)))
+    return run_counts(Inputs(spark, data_dir).layer_files)
 
 
 def sync_metadata_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,24 +75,22 @@ def sync_metadata_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_metadata_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a sync skipped although their text had changed, because their time had hardly moved."""
-    return audit.missed_edits(flatten(Inputs(spark, data_dir).layer_files))
+    return audit.missed_edits(Inputs(spark, data_dir).layer_files)
 
 
 def orphaned_catalog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogued sessions whose metadata file has since vanished, broken or gone to another session."""
-    flat = flatten(Inputs(spark, data_dir).layer_files).select(*FILE_COLUMNS, "status", "session_id")
-    return audit.orphaned_sessions(materialize(flat))
+    return audit.orphaned_sessions(Inputs(spark, data_dir).layer_files)
 
 
 def sessions_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session in every layer with its camera and tracker counts; also a SQL view of this name."""
-    catalog = Inputs(spark, data_dir).parsed_catalog(*SESSION_FIELDS, "metadata_json", "slots")
-    return exposed("sessions_full", views.sessions_full(catalog))
+    return exposed("sessions_full", views.sessions_full(Inputs(spark, data_dir).catalog))
 
 
 def sessions_full_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session across layers, with its distinct camera and tracker slots."""
-    return views.sessions_across_layers(Inputs(spark, data_dir).parsed_catalog(*SESSION_FIELDS, "slots"))
+    return views.sessions_across_layers(Inputs(spark, data_dir).catalog)
 
 
 def layer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,15 +100,14 @@ def layer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata fields that changed as a session was promoted from one layer to the next."""
-    catalog = Inputs(spark, data_dir).parsed_catalog(*SESSION_FIELDS, "slots")
-    return layers.promotion_drift(views.sessions_full(catalog))
+    return layers.promotion_drift(views.sessions_full(Inputs(spark, data_dir).catalog))
 
 
 def device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of cameras and trackers by serial number."""
-    return devices.device_inventory(Inputs(spark, data_dir).parsed_catalog("start_time", "cameras", "trackers"))
+    return devices.device_inventory(Inputs(spark, data_dir).catalog)
 
 
 def device_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions grouped by shared hardware, which shows how far a device's fault may reach."""
-    return devices.sharing_groups(Inputs(spark, data_dir).parsed_catalog("cameras", "trackers"))
+    return devices.sharing_groups(Inputs(spark, data_dir).catalog)

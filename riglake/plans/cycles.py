@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import flatten
 from riglake.catalog.tables import SESSIONS, ScannedCatalog, newest_file_wins
 from riglake.feeds.sync import load_feeds
 from riglake.marts.datasets import Marts
@@ -41,9 +40,9 @@ def refresh_operator_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.empty_store()
     for cycle_at in inputs.cycle_times():
-        scanned = ScannedCatalog(flatten(inputs.layer_files.where(F.col("scanned_at") == cycle_at)))
+        scanned = ScannedCatalog(inputs.layer_files.where(F.col("scanned_at") == cycle_at))
         store.upsert({newest_file_wins(SESSIONS): scanned.read_with_origin(SESSIONS)})
         load_feeds(store, inputs.extracts(at=cycle_at))
-        refresh_operator_days(store, Marts.from_store(store.snapshot()).fact)
+        refresh_operator_days(store, Marts.from_store(store.snapshot()).narrow_fact)
         store.upsert({_ROLLUP_HISTORY: store.read(OPERATOR_ACTIVITY).withColumn("cycle_at", F.lit(cycle_at))})
     return store.read(_ROLLUP_HISTORY)

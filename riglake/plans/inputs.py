@@ -1,14 +1,12 @@
 """The input tables of one data folder, and the datasets that several queries derive from them."""
 
 import uuid
-from collections.abc import Iterator
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import FILE_COLUMNS, flatten
 from riglake.catalog.tables import Catalog, ScannedCatalog
 from riglake.feeds.sessions import merge_feeds
 from riglake.feeds.staging import FEEDS, OPERATORS, SESSION_STATS, STOP_REPORTS, Feed
@@ -17,10 +15,10 @@ from riglake.lake.by_session import SessionLake
 from riglake.marts.datasets import Marts
 from riglake.marts.fact import operator_dimension
 from riglake.schemas import GRIPPER_TABLES, TRACKER_TABLE
-from riglake.scratch import materialize, scratch_folder
+from riglake.scratch import scratch_folder
 from riglake.session import configure
 from riglake.sinks.store import Store
-from riglake.sources.tables import cycle_times, read_documents, read_table
+from riglake.sources.tables import cycle_times, read_table
 from riglake.sources.uploads import Uploads
 
 
@@ -34,9 +32,6 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _documents(self, name: str) -> DataFrame:
-        return read_documents(self.spark, self.data_dir, name)
-
     @cached_property
     def tracker(self) -> DataFrame:
         return self.table(TRACKER_TABLE)
@@ -51,25 +46,25 @@ class Inputs:
 
     @cached_property
     def uploads(self) -> Uploads:
-        return Uploads(self._documents("raw_session_files"))
+        return Uploads(self.table("raw_session_files"))
 
     @cached_property
     def layer_files(self) -> DataFrame:
-        return self._documents("layer_files")
+        return self.table("layer_files")
 
     def extracts(self, feeds: tuple[Feed, ...] = FEEDS, at: datetime | None = None) -> dict[Feed, DataFrame]:
         """The documents of some feeds, from all extracts or from the one at a time."""
         wanted = F.lit(True) if at is None else F.col("extracted_at") == at
-        return {feed: self._documents(feed.input_table).where(wanted) for feed in feeds}
+        return {feed: self.table(feed.input_table).where(wanted) for feed in feeds}
 
-    def cycle_times(self, *, scans: bool = True, extracts: bool = True) -> Iterator[datetime]:
+    def cycle_times(self, *, scans: bool = True, extracts: bool = True) -> list[datetime]:
         """The times of the recorded scans and extracts, ascending."""
         stamps = [self.table("layer_files").select("scanned_at")] if scans else []
         stamps += [self.table(feed.input_table).select("extracted_at") for feed in FEEDS if extracts]
         return cycle_times(stamps)
 
     def staged(self, feed: Feed) -> DataFrame:
-        return feed.stage(self._documents(feed.input_table))
+        return feed.stage(self.table(feed.input_table))
 
     @cached_property
     def feed_sessions(self) -> DataFrame:
@@ -81,16 +76,12 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> Catalog:
-        """The catalog over all scans, for a query that reads one of its tables."""
-        return ScannedCatalog(flatten(self.layer_files))
-
-    def parsed_catalog(self, *columns: str) -> Catalog:
-        """The catalog for a query that reads it several times. The given columns are parsed now, once."""
-        flat = flatten(self.layer_files).select(*FILE_COLUMNS, "status", "session_id", *columns)
-        return ScannedCatalog(materialize(flat))
+        """The catalog over all scans."""
+        return ScannedCatalog(self.layer_files)
 
-    def marts(self, catalog: Catalog) -> Marts:
-        return Marts(catalog, *map(self.staged, FEEDS))
+    @cached_property
+    def marts(self) -> Marts:
+        return Marts(self.catalog, *map(self.staged, FEEDS))
 
     def empty_store(self) -> Store:
         """A new store in the checkpoint folder."""

@@ -2,24 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riglake.catalog.documents import SESSION_FIELDS
 from riglake.console import exposed
 from riglake.feeds.staging import SESSION_STATS, STOP_REPORTS
 from riglake.marts import activity, completeness, rigs, workforce
-from riglake.marts.datasets import Marts
 from riglake.marts.fact import best_layer_fact
 from riglake.plans.inputs import Inputs
 
 
-def _full_marts(inputs: Inputs) -> Marts:
-    return inputs.marts(inputs.parsed_catalog(*SESSION_FIELDS, "metadata_json", "slots"))
-
-
-def _counting_fact(inputs: Inputs) -> DataFrame:
-    """The fact for rollups. They use no device count, so Catalyst drops that join and parses each file once."""
-    return inputs.marts(inputs.catalog).fact
-
-
 def dim_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator dimension, without credentials or raw documents."""
     return exposed("dim_operators", Inputs(spark, data_dir).operators)
@@ -27,28 +16,28 @@ def dim_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_capture_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session fact: each feed session with its operator, its stored copies and their sync latency."""
-    return exposed("fact_capture_sessions", _full_marts(Inputs(spark, data_dir)).fact)
+    return exposed("fact_capture_sessions", Inputs(spark, data_dir).marts.fact)
 
 
 def fact_best_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session fact without double counting: one row per session, from its most refined layer."""
-    marts = _full_marts(Inputs(spark, data_dir))
+    marts = Inputs(spark, data_dir).marts
     return best_layer_fact(marts.feed_sessions, marts.operators, marts.sessions_full)
 
 
 def operator_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, hours, failure and upload rates and labour cost per operator and day."""
-    return exposed("operator_activity_daily", activity.operator_days(_counting_fact(Inputs(spark, data_dir))))
+    return exposed("operator_activity_daily", activity.operator_days(Inputs(spark, data_dir).marts.narrow_fact))
 
 
 def rig_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, hours, and failure and upload rates per rig and day."""
-    return exposed("rig_activity_daily", activity.rig_days(_counting_fact(Inputs(spark, data_dir))))
+    return exposed("rig_activity_daily", activity.rig_days(Inputs(spark, data_dir).marts.narrow_fact))
 
 
 def rollup_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the daily rollups overstate sessions and hours."""
-    return activity.overcount(_counting_fact(Inputs(spark, data_dir)))
+    return activity.overcount(Inputs(spark, data_dir).marts.narrow_fact)
 
 
 def operator_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +74,7 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.coverage(
         inputs.staged(STOP_REPORTS),
         inputs.staged(SESSION_STATS),
-        inputs.catalog.sessions,
+        inputs.catalog.copies,
         inputs.table("raw_session_files"),
         inputs.samples,
     )

@@ -16,8 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="riglake-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Made on first use, and removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="riglake-", ignore_cleanup_errors=True)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -27,7 +28,7 @@ def scratch_root(spark: SparkSession) -> str:
         return shared
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _single_machine_root()
+    return _single_machine_folder().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -14,6 +14,7 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     small_file_tuning = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.hive.gatherFastStats": "false",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * task_slots(spark)),

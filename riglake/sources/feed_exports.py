@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riglake.functions import json
 from riglake.functions.convert import to_label
 from riglake.functions.text import strip
-from riglake.operators.rows import with_computed_once
+from riglake.operators.documents import value_at, with_document
 
 
 def read_export(spark: SparkSession, path: str, extracted_at: datetime) -> DataFrame:
@@ -19,9 +19,10 @@ def read_export(spark: SparkSession, path: str, extracted_at: datetime) -> DataF
     """
     doc = F.col("value")
     lines = spark.read.text(path).where(strip(doc) != "")
-    wrapped_id = F.try_element_at(json.members(F.col("id")), F.lit("$oid"))
-    return with_computed_once(lines, "id", json.field(json.parse(doc), "_id")).select(
-        F.coalesce(to_label(F.col("id")), to_label(wrapped_id), F.sha2(doc, 256)).alias("doc_id"),
+    plain_id = value_at("_id")
+    wrapped_id = F.try_element_at(json.members(plain_id), F.lit("$oid"))
+    return with_document(lines, "value", ("_id",)).select(
+        F.coalesce(to_label(plain_id), to_label(wrapped_id), F.sha2(doc, 256)).alias("doc_id"),
         F.lit(extracted_at).alias("extracted_at"),
         doc.alias("doc"),
     )

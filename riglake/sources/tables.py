@@ -1,6 +1,6 @@
 """The input tables, stored as ``<name>.parquet`` in one folder."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 
 from riglake.operators.rows import union_all
 from riglake.schemas import INPUT_SCHEMAS
-from riglake.session import task_slots
-from riglake.storage import StoragePath
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-_LEAST_BYTES_PER_TASK = 64 * 1024
-_SPLITTABLE_BYTES_PER_TASK = 512 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -26,25 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table whose texts are going to be parsed.
-
-    Documents compress so well that a table too small to be split by its bytes can still keep every core
-    busy. Such a table is dealt out first; a larger one is parsed where it is read.
-    """
-    rows, size = read_table(spark, data_dir, name), StoragePath(spark, table_path(data_dir, name)).size()
-    tasks = min(task_slots(spark), size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < tasks * _SPLITTABLE_BYTES_PER_TASK else rows
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow an input table that is a folder to which Parquet files keep being added."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table_path(data_dir, name))
 
 
-def cycle_times(stamps: Iterable[DataFrame]) -> Iterator[datetime]:
+def cycle_times(stamps: Iterable[DataFrame]) -> list[datetime]:
     """The distinct times in some one-column frames, ascending: one value per sync cycle to replay."""
-    times = union_all(frame.toDF("cycle_at") for frame in stamps).distinct()
-    for (micros,) in times.select(F.unix_micros("cycle_at").alias("micros")).sort("micros").toLocalIterator():
-        yield _EPOCH + timedelta(microseconds=micros)
+    times = union_all(frame.toDF("cycle_at") for frame in stamps).select(F.unix_micros("cycle_at")).distinct()
+    return sorted(_EPOCH + timedelta(microseconds=micros) for (micros,) in times.collect())

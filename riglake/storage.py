@@ -1,18 +1,28 @@
 """Small control files, on any file system that Spark itself can write to."""
 
 import uuid
+from functools import lru_cache
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    """Hadoop's path class and configuration, which PySpark offers only through its JVM gateway."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 class StoragePath:
     """A path resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path_class, configuration = _hadoop(spark.sparkContext)
+        self._path = path_class(uri)
+        self._files = self._path.getFileSystem(configuration)
 
     def qualified(self) -> str:
         """The absolute form of the path, with its scheme."""

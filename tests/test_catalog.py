@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riglake.catalog.devices import sharing_groups
-from riglake.catalog.documents import flatten
+from riglake.catalog.documents import parse_files
 from riglake.catalog.layers import folder_totals
 from riglake.catalog.ledger import LEDGER, replay_decisions
 from riglake.catalog.sync import sync_metadata
@@ -24,7 +24,7 @@ JULY, AUGUST, SEPTEMBER = (utc(2025, month, 1) for month in (7, 8, 9))
 def catalog_of(spark, *files):
     """The catalog of files given as (path, mtime, document)."""
     rows = [(f"{path}/metadata.json", path.split("/")[1], JULY, mtime, json.dumps(doc)) for path, mtime, doc in files]
-    return ScannedCatalog(flatten(table_of(spark, "layer_files", rows)))
+    return ScannedCatalog(table_of(spark, "layer_files", rows))
 
 
 def test_sync_follows_a_folder_through_edits_breakage_and_removal(spark, tmp_path):
@@ -104,7 +104,7 @@ def test_replayed_decisions_equal_those_of_a_ledger_kept_by_hand(spark):
                 ledger[path] = mtime or 0
             rows.append((path, "inbox", now, mtime, "{}" if is_valid else "[]"))
             expected.append((now, path, entry, decision, loaded))
-    decisions = replay_decisions(flatten(table_of(spark, "layer_files", rows)))
+    decisions = replay_decisions(parse_files(table_of(spark, "layer_files", rows)))
     assert tuples(decisions, "scanned_at", "file_path", "ledger_mtime", "decision", "loaded") == sorted(expected)
 
 

@@ -56,7 +56,7 @@ CASES = {
 
 def converted(spark, conversion, values):
     documents = [f'{{"field": {value}}}' if value else "{}" for value in values]
-    return evaluate(spark, lambda text: conversion(json.field(json.parse(text), "field")), documents)
+    return evaluate(spark, lambda text: conversion(json.read_document(text, ["field"])["document"]["field"]), documents)
 
 
 @pytest.mark.parametrize("conversion", CASES, ids=lambda conversion: conversion.__name__)

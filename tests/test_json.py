@@ -2,6 +2,7 @@
 
 import json as pyjson
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riglake.functions import json
-from tests.support import evaluate
+from riglake.operators.documents import with_document
+from riglake.operators.rows import parameter_rows
+from tests.support import evaluate, tuples
 
 WORDS = st.sampled_from(["NaN", "Infinity", "-Infinity", '"', "\\", "INF", ":", "é", "👍", "a/b", "~", " ", "\n", "$1"])
 TEXTS = st.lists(WORDS, max_size=3).map("".join)
@@ -23,10 +26,12 @@ DOCUMENTS = st.builds(
 )
 BATCHES = st.lists(DOCUMENTS, min_size=15, max_size=15)
 FEW_BATCHES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+PARSED_KEYS = pytest.mark.parametrize("keys", [None, ("a", "NaN"), ()], ids=["whole", "some keys", "no key"])
 
 
-def status(text):
-    return json.document_status(text, json.parse(text))
+def statuses(spark, texts, keys):
+    rows = parameter_rows(spark, enumerate(texts), "place int, text string").repartition(2)
+    return [status for _, status in tuples(with_document(rows, "text", keys), "place", "status")]
 
 
 def python_status(text):
@@ -36,23 +41,43 @@ def python_status(text):
         return "invalid_json"
 
 
-def test_status_agrees_with_python_on_near_misses(spark):
+@PARSED_KEYS
+def test_status_agrees_with_python_on_near_misses(spark, keys):
     texts = [
         *["", " ", "{", "{}", " \n{}\r\n", "null", "[1]", '"text"', "12", "NaN", "\ufeff{}"],
         *['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},', '{"a":1},2', "{},5]", '{"a":1}]', '{"a":1,}'],
         *["{'a':1}", "{a:1}", '{"a":01}', '{"a":+1}', '{"a":.5}', '{"a":"\t"}', '{"a":1} // note'],
         *['{"a":nan}', '{"a":-NaN}', '{"a":+INF}', '{"a":-INF}', '{"a":+Infinity}', '{"a":Infinit}'],
         *['{"a":-Infinity,"b":"+INF","c":1e+5}', '{"a":1,"a":2}', '{"a":"\\u12"}', '{"a":"\\x"}'],
+        *['{"broken":[1]}', "{},{}", '{},{}],"a":[1', "{},{}]}", '1,"a":2', "[{}]", "[]", '""', "true"],
+        *['{"a":tru,"b":1}', '{"b":tru,"a":1}', '{"a":{"x":},"b":1}', '{"a":[1,,2]}', '{"a":{"x":1]}', '{"a":}'],
     ]
-    assert evaluate(spark, status, texts) == [python_status(text) for text in texts]
-    assert evaluate(spark, status, [None]) == ["unreadable"]
+    assert statuses(spark, texts, keys) == [python_status(text) for text in texts]
+    assert statuses(spark, [None], keys) == ["unreadable"]
 
 
+@PARSED_KEYS
 @FEW_BATCHES
 @given(BATCHES)
-def test_every_cut_off_document_is_invalid(spark, documents):
+def test_every_cut_off_document_is_invalid(spark, keys, documents):
     texts = [text[:end] for text in documents for end in range(len(text), 0, -7)]
-    assert evaluate(spark, status, texts) == [python_status(text) for text in texts]
+    assert statuses(spark, texts, keys) == [python_status(text) for text in texts]
+
+
+@PARSED_KEYS
+def test_status_agrees_with_python_on_randomly_damaged_documents(spark, keys):
+    chance = random.Random(4)
+    document = '{"b": [1.5, {"c": "x\\n"}], "a": {"d": [true, null], "e": "y"}, "NaN": -Infinity, "a": "z", "f": 20}'
+
+    def damaged():
+        text = list(document)
+        for at in chance.sample(range(len(text)), chance.choice([1, 1, 2, 3])):
+            text[at] = chance.choice(["", text[at]]) + chance.choice(["", *'{}[]",:\\ 0e-x\t'])
+        return "".join(text)
+
+    texts = [damaged() for _ in range(20_000)]
+    found = statuses(spark, texts, keys)
+    assert [text for text, status in zip(texts, found, strict=True) if status != python_status(text)] == []
 
 
 @FEW_BATCHES
@@ -78,9 +103,10 @@ def test_kept_members_round_trip(spark, documents):
         assert repr(pyjson.loads(kept)) == repr(expected)
 
 
-def test_long_texts_are_handled_whole(spark):
+@PARSED_KEYS
+def test_long_texts_are_handled_whole(spark, keys):
     text = pyjson.dumps({"notes": 'x"\\ NaN' * 100_000, "items": [math.nan, "a"] * 20_000, "end": math.inf})
-    assert evaluate(spark, status, [text]) == ["ok"]
+    assert statuses(spark, [text], keys) == ["ok"]
     assert evaluate(spark, json.count_non_finite, [text]) == [20_001]
 
 

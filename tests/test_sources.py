@@ -2,7 +2,7 @@
 
 import pytest
 
-from riglake.catalog.documents import flatten
+from riglake.catalog.documents import parse_files
 from riglake.lake.upload_reports import describe_folders
 from riglake.sources.feed_exports import read_export
 from riglake.sources.layers import scan_folders
@@ -25,8 +25,8 @@ def test_a_scan_finds_metadata_eight_folders_deep_whatever_they_are_called(spark
         "empty/metadata.json": "",
     }
     roots = {"gold": write_files(tmp_path, files, mtime=1700.25), "inbox": str(tmp_path / "unmounted")}
-    flat = flatten(scan_folders(spark, roots, NOW).files())
-    assert tuples(flat, "file_path", "status", "session_id") == [
+    parsed = parse_files(scan_folders(spark, roots, NOW).files())
+    assert tuples(parsed, "file_path", "status", "session_id") == [
         ("/gold/1/2/3/4/5/6/7/8/metadata.json", "ok", "8"),
         ("/gold/_retry/.hidden/metadata.json", "ok", ".hidden"),
         ("/gold/binary/metadata.json", "unreadable", None),
@@ -34,7 +34,7 @@ def test_a_scan_finds_metadata_eight_folders_deep_whatever_they_are_called(spark
         ("/gold/empty/metadata.json", "invalid_json", None),
         ("/gold/metadata.json", "ok", "top"),
     ]
-    assert set(tuples(flat, "layer", "scanned_at", "mtime")) == {("gold", NOW, 1700.25)}
+    assert set(tuples(parsed, "layer", "scanned_at", "mtime")) == {("gold", NOW, 1700.25)}
 
 
 def test_upload_folders_include_empty_ones_but_no_loose_or_nested_files(spark, tmp_path):
