@@ -21,7 +21,7 @@ from riglake.lake.landing import NoSessionsError, land_new_sessions, reland_sess
 from riglake.marts.datasets import Marts
 from riglake.metadata.listing import list_folders, look_up
 from riglake.metadata.search import search_folders
-from riglake.operators.numbering import Page
+from riglake.operators.paging import Page
 from riglake.plans import named_queries
 from riglake.samples.pages import gripper_pages, tracker_pages
 from riglake.samples.summaries import session_details, session_list

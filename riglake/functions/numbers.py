@@ -23,6 +23,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def total_of(terms: Iterable[Column]) -> Column:
     """The sum of one or more expressions within a row."""
     return reduce(operator.add, terms)

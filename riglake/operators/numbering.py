@@ -1,18 +1,15 @@
-"""Row numbers over a whole table, and pages of it, without sorting the table in one task."""
+"""Row numbers over a whole table, without sorting the table in one task."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riglake.operators.rows import labels_where, parameter_rows
+from riglake.operators.rows import parameter_rows
 from riglake.scratch import materialize
 
-MAX_PAGE_ROWS = 100
-
-# Pages that end before this row are served by a top-k; later ones by a distributed sort.
+# Up to this many first rows come from a top-k; more from a distributed sort.
 TOP_K_ROWS = 20_000
 
 
@@ -46,31 +43,3 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name:
         return with_row_number(rows, order, name).where(F.col(name) <= count)
     top = rows.orderBy(*order).limit(count)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-
-@dataclass(frozen=True)
-class Page:
-    """A request for a page. A negative offset means 0; the limit is clamped to 1..100 and defaults to 100."""
-
-    offset: int = 0
-    limit: int | None = None
-
-    @property
-    def first_row(self) -> int:
-        return max(self.offset, 0) + 1
-
-    @property
-    def last_row(self) -> int:
-        size = MAX_PAGE_ROWS if self.limit is None else min(max(self.limit, 1), MAX_PAGE_ROWS)
-        return self.first_row + size - 1
-
-
-def take_pages(rows: DataFrame, order: Sequence[Column | str], requests: Mapping[str, Page]) -> DataFrame:
-    """Answer several named page requests with one pass, as ``request``, ``row_no`` and the row."""
-    deepest = max(page.last_row for page in requests.values())
-    on_page = {name: F.col("row_no").between(page.first_row, page.last_row) for name, page in requests.items()}
-    return (
-        first_rows(rows, order, deepest, "row_no")
-        .select(labels_where(on_page).alias("request"), "row_no", *rows.columns)
-        .orderBy("request", "row_no")
-    )

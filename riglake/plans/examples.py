@@ -1,6 +1,6 @@
 """The default arguments of the queries that take some. Each set shows an ordinary case and its edges."""
 
-from riglake.operators.numbering import Page
+from riglake.operators.paging import Page
 
 SESSION = "session_20250414_060000"
 

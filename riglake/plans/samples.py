@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riglake.catalog.tables import TRACKERS
-from riglake.operators.numbering import Page
+from riglake.operators.paging import Page
 from riglake.operators.rows import union_tagged
 from riglake.plans import examples
 from riglake.plans.inputs import Inputs

@@ -8,18 +8,26 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Only speed depends on these, so a user's own choice stands.
+TUNING = {
+    # A few small rows can stand for much work, such as a file to write for each session.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # The JVM does not compile longer methods, and the code that types a tracker line would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Session files are small: read many in a task, and do not measure each when it is registered.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.hive.gatherFastStats": "false",
+    # Documents shrink this much in Parquet, which must not make a table look small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings, and tune for many small files where the user has not chosen."""
+    """Apply the required settings, and the tuning where the user has not chosen."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    small_file_tuning = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.hive.gatherFastStats": "false",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * task_slots(spark)),
-    }
-    for key, value in small_file_tuning.items():
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * task_slots(spark))}
+    for key, value in (TUNING | listing_tasks).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

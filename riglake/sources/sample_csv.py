@@ -9,6 +9,7 @@ Both line readers give session_dir, file_name and ``line``; an unreadable file g
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,24 @@ def lines_of_large_files(spark: SparkSession, locations: Sequence[str]) -> DataF
     return data.unionByName(files.where("NOT readable").select(*FILE_KEY), allowMissingColumns=True)
 
 
-def parse_samples(lines: DataFrame, table: str) -> DataFrame:
-    """The rows that the data lines of uploaded files give to one sample table."""
+def split_fields(lines: DataFrame, table: str) -> DataFrame:
+    """The data lines of one sample table's files, each as session_dir and its ``fields``."""
     own_lines = lines.where((F.col("file_name") == sample_file(table)) & F.col("line").isNotNull())
-    typed = (
+    return own_lines.select("session_dir", F.split("line", ",").alias("fields"))
+
+
+@cache
+def typed_fields(table: str) -> tuple[Column, ...]:
+    """A table's sample columns, read from ``fields``."""
+    return tuple(
         _parse_field(F.get("fields", index), field.dataType).alias(field.name)
         for index, field in enumerate(FILE_SCHEMAS[table])
     )
-    split = own_lines.select("session_dir", F.split("line", ",").alias("fields"))
-    return split.select(F.col("session_dir").alias("session_id"), *typed)
+
+
+def parse_samples(lines: DataFrame, table: str) -> DataFrame:
+    """The rows that the data lines of uploaded files give to one sample table."""
+    return split_fields(lines, table).select(F.col("session_dir").alias("session_id"), *typed_fields(table))
 
 
 def _parse_field(text: Column, data_type: DataType) -> Column:

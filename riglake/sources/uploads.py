@@ -65,5 +65,6 @@ class UploadFolders(Uploads):
     def lines(self, files: DataFrame) -> DataFrame:
         is_large = F.zeroifnull("size") > self._whole_file_bytes
         lines = super().lines(files.where(~is_large))
+        # Spark's split reader takes its paths as a list: at most one for each task that it will plan.
         large = [row.location for row in files.where(is_large).select("location").collect()]
         return lines.unionByName(lines_of_large_files(files.sparkSession, large)) if large else lines

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from riglake.operators import numbering
 from riglake.operators.asof import join_latest
 from riglake.operators.components import connected_components
-from riglake.operators.numbering import Page, take_pages, with_row_number
+from riglake.operators.numbering import with_row_number
+from riglake.operators.paging import Page, take_pages
 from riglake.operators.rows import join_lookup, parameter_rows
 from riglake.operators.sequences import Sequences, StepMeasure, find_runs, merge_intervals, summarise_steps
 from tests.support import physical_plan, records, tuples
@@ -141,6 +142,29 @@ def test_row_numbers_run_through_many_partitions(spark):
 def test_pages_are_clamped_and_do_not_depend_on_the_method(spark, monkeypatch, top_k_rows):
     monkeypatch.setattr(numbering, "TOP_K_ROWS", top_k_rows)
     requests = {"wide": Page(-3, 500), "narrow": Page(7, 0), "short": Page(240), "beyond": Page(900)}
-    pages = take_pages(spark.range(1, 251, numPartitions=4), ["id"], requests)
+    pages = take_pages(spark.range(1, 251, numPartitions=4), ["id"], requests, bin_width=30)
     expected = {"wide": range(1, 101), "narrow": [8], "short": range(241, 251)}
     assert tuples(pages) == sorted((name, row, row) for name, rows in expected.items() for row in rows)
+
+
+@pytest.mark.parametrize("bin_width", WIDTHS)
+def test_pages_over_ties_gaps_and_null_counters(spark, bin_width):
+    chance = random.Random(bin_width)
+    rows = [(chance.choice([None, 5, 2**62 + at, chance.randrange(-90, 90)]), at % 9) for at in range(700)]
+    requests = {f"at {offset}": Page(offset, chance.choice([1, 30, None])) for offset in range(0, 760, 37)}
+    in_order = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    expected = [
+        (name, number, *row)
+        for name, page in sorted(requests.items())
+        for number, row in enumerate(in_order, 1)
+        if page.first_row <= number <= page.last_row
+    ]
+    table = parameter_rows(spark, rows, "counter bigint, value int")
+    assert tuples(take_pages(table, table.columns, requests, bin_width)) == expected
+
+
+def test_a_deep_page_reads_only_the_rows_around_it(spark, tmp_path):
+    spark.range(1_000_000).write.parquet(str(tmp_path / "numbers"))
+    page = take_pages(spark.read.parquet(str(tmp_path / "numbers")), ["id"], {"deep": Page(900_000, 2)}, 500)
+    assert tuples(page, "row_no", "id") == [(900_001, 900_000), (900_002, 900_001)]
+    assert "GreaterThanOrEqual(id,900000), LessThanOrEqual(id,900499)" in physical_plan(page)
