@@ -1,15 +1,16 @@
-"""Where the catalog has drifted from storage, as a result of the sync's two economies.
+"""What the catalog does not show about the files behind it.
 
-The sync never deletes, and it trusts modification times. Both are right nearly always; these reports find
-the exceptions.
+The sync never deletes, trusts modification times, retries bad files without end and keeps only the latest
+content. That is right nearly always; these reports find the exceptions.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riglake.catalog.documents import FILE_COLUMNS, accepted, parse_files, standardised
 from riglake.catalog.ledger import replay_decisions
 from riglake.catalog.tables import SESSION_KEY
+from riglake.functions import json
 from riglake.operators.rows import first_per_key, join_lookup
 from riglake.operators.sequences import up_to_here
 from riglake.scratch import materialize
@@ -52,3 +53,55 @@ def missed_edits(files: DataFrame) -> DataFrame:
         .where((F.col("decision") == "skipped") & ~F.col("digest").eqNullSafe(F.col("last_load.digest")))
         .select(*FILE_COLUMNS, "ledger_mtime", "status", F.col("last_load.scanned_at").alias("loaded_at"))
     )
+
+
+def retry_backlog(files: DataFrame) -> DataFrame:
+    """The files that the last sync to list them failed to load, with how long and how often they have failed.
+
+    ``was_loaded`` marks a file that once was good, so the catalog still shows its earlier content.
+    """
+    scanned_at = F.col("scanned_at")
+    has_failed = (F.col("decision") != "skipped") & ~F.col("loaded")
+    last_fine = F.max(F.when(~has_failed, scanned_at)).over(Window.partitionBy("file_path"))
+    return (
+        replay_decisions(parse_files(files))
+        .withColumn("last_fine", last_fine)
+        .where(F.isnull("last_fine") | (scanned_at > F.col("last_fine")))
+        .groupBy("file_path")
+        .agg(
+            F.max_by("layer", scanned_at).alias("layer"),
+            F.max_by("status", scanned_at).alias("reason"),
+            F.min(scanned_at).alias("failing_since"),
+            F.max(scanned_at).alias("last_tried_at"),
+            F.count("*").alias("attempts"),
+            F.max("last_fine").isNotNull().alias("was_loaded"),
+        )
+    )
+
+
+def key_edits(files: DataFrame) -> DataFrame:
+    """The top-level keys that were ``added``, ``removed`` or ``changed`` since a file's last usable version.
+
+    Values are compared and given as compact JSON, so a change of layout, key order or escapes is no edit.
+    Only the few texts that differ from their predecessor are parsed in full.
+    """
+
+    def entries(text: str) -> Column:
+        document = F.try_parse_json(json.null_non_finite(F.col(text)))
+        return F.transform_values(json.members(document), lambda _, value: F.to_json(value))
+
+    old, new = F.col("pair.old_value"), F.col("pair.new_value")
+    pairs = F.map_zip_with(
+        entries("earlier_text"),
+        entries("file_text"),
+        lambda _, before, after: F.struct(before.alias("old_value"), after.alias("new_value")),
+    )
+    return (
+        accepted(parse_files(files))
+        .withColumn("earlier_text", F.lag("file_text").over(Window.partitionBy("file_path").orderBy("scanned_at")))
+        .where(F.col("earlier_text") != F.col("file_text"))
+        .select("scanned_at", "file_path", "session_id", F.explode_outer(pairs).alias("meta_key", "pair"))
+        .where(~old.eqNullSafe(new))
+        .withColumn("edit", F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed"))
+        .select("scanned_at", "file_path", "session_id", "meta_key", "edit", "pair.*")
+    )

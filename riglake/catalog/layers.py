@@ -1,11 +1,11 @@
 """Reports on the storage layers: what lies where, and what happens to sessions as they are promoted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import SESSION_FIELDS
+from riglake.catalog.documents import SESSION_FIELDS, accepted, parse_files
 from riglake.functions.names import promotion_step, slash_count
-from riglake.functions.numbers import share_of
+from riglake.functions.numbers import SECONDS_PER_HOUR, share_of
 from riglake.functions.text import month_of
 from riglake.operators.rows import labels_where
 from riglake.schemas import LAYERS
@@ -67,14 +67,44 @@ def promotion_funnel(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _in_order_of_promotion() -> WindowSpec:
+    return Window.partitionBy("session_id").orderBy(promotion_step(F.col("layer")))
+
+
+def promotion_lag(files: DataFrame) -> DataFrame:
+    """Per step between layers, the hours that sessions took, going by their earliest file in each layer.
+
+    Files without a modification time are left out. ``backdated`` counts the steps that took negative time.
+    """
+    arrived, hours, promotions = F.col("arrived"), F.col("hours"), _in_order_of_promotion()
+    return (
+        accepted(parse_files(files))
+        .where(F.col("layer").isin(*LAYERS) & (F.col("mtime") > 0))
+        .groupBy("session_id", "layer")
+        .agg(F.min("mtime").alias("arrived"))
+        .select(
+            F.lag("layer").over(promotions).alias("from_layer"),
+            F.col("layer").alias("to_layer"),
+            ((arrived - F.lag(arrived).over(promotions)) / SECONDS_PER_HOUR).alias("hours"),
+        )
+        .dropna(subset="from_layer")
+        .groupBy("from_layer", "to_layer")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(hours < 0).alias("backdated"),
+            F.avg(hours).alias("mean_hours"),
+            F.max(hours).alias("max_hours"),
+        )
+    )
+
+
 def promotion_drift(sessions_full: DataFrame) -> DataFrame:
     """The fields that differ between a session's copy in one layer and in its nearest earlier layer."""
-    promotions = Window.partitionBy("session_id").orderBy(promotion_step(F.col("layer")))
     earlier = F.col("earlier")
     differs = {field: ~F.col(field).eqNullSafe(earlier[field]) for field in DRIFT_FIELDS}
     return (
         sessions_full.where(F.col("layer").isin(*LAYERS))
-        .withColumn("earlier", F.lag(F.struct("layer", *DRIFT_FIELDS)).over(promotions))
+        .withColumn("earlier", F.lag(F.struct("layer", *DRIFT_FIELDS)).over(_in_order_of_promotion()))
         .where(earlier.isNotNull())
         .select(
             "session_id",

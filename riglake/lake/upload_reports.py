@@ -1,11 +1,14 @@
-"""Reports on the upload area, from its listing alone."""
+"""Reports on the upload area: what it holds, how late it came and how damaged it is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riglake.functions.names import capture_start, is_browsable, is_landable
-from riglake.functions.numbers import minutes_between
-from riglake.schemas import GRIPPER_TABLES, METADATA_FILE, TRACKER_TABLE, sample_file
+from riglake.functions.numbers import minutes_between, total_of
+from riglake.operators.rows import union_tagged
+from riglake.schemas import GRIPPER_TABLES, METADATA_FILE, SAMPLE_TABLES, TRACKER_TABLE, sample_file
+from riglake.sources.sample_csv import NULL_MARKS, split_fields, typed_fields
+from riglake.sources.uploads import Uploads
 
 # A session that takes longer than this to arrive has missed the next day's reports.
 LATE_AFTER_MIN = 24 * 60
@@ -45,3 +48,31 @@ def upload_delays(listing: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_min"),
         )
     )
+
+
+def csv_damage(uploads: Uploads) -> DataFrame:
+    """Per uploaded sample file with data lines, the damage that landing passes over without a word.
+
+    Short and long lines have too few or too many fields. A spoiled value was written but lands as null.
+    """
+
+    def checked_lines(table: str) -> DataFrame:
+        values = typed_fields(table)
+        is_spoiled = (value.isNull() & ~F.get("fields", at).isin(*NULL_MARKS) for at, value in enumerate(values))
+        return split_fields(uploads.lines(uploads.sample_files([table])), table).select(
+            F.col("session_dir").alias("session_id"),
+            (F.size("fields") - len(values)).alias("surplus"),
+            total_of(spoiled.eqNullSafe(True).cast("int") for spoiled in is_spoiled).alias("spoiled"),
+        )
+
+    return (
+        union_tagged({table: checked_lines(table) for table in SAMPLE_TABLES}, "table_name")
+        .groupBy("table_name", "session_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("surplus") < 0).alias("short_lines"),
+            F.count_if(F.col("surplus") > 0).alias("long_lines"),
+            F.count_if(F.col("spoiled") > 0).alias("spoiled_lines"),
+            F.sum("spoiled").alias("spoiled_values"),
+        )
+    )

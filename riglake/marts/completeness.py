@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riglake.catalog.views import furthest_copies
 from riglake.functions.names import is_browsable
 from riglake.functions.numbers import finite_or_null, is_finite, minutes_between, quantiles_of, seconds_between_nanos
-from riglake.operators.rows import union_tagged
+from riglake.operators.rows import rows_of, union_tagged
 from riglake.schemas import LAYERS, SAMPLE_TABLES
 
 # A reported duration may differ from the recorded span by this many seconds.
@@ -53,6 +53,29 @@ def check_durations(tracker: DataFrame, catalog_sessions: DataFrame, feed_sessio
     )
 
 
+def metadata_conflicts(catalog_sessions: DataFrame, feed_sessions: DataFrame) -> DataFrame:
+    """Where the furthest copy of a session's metadata contradicts the feed values that the fact shows.
+
+    One row per session and field that both sides know and that differs, with both values as text.
+    """
+    fields = ("scenario", "failed", "session_date")
+
+    def as_text(rows: DataFrame, side: str, *keep: str) -> DataFrame:
+        return rows.select(*keep, F.struct(*(F.col(name).cast("string").alias(name) for name in fields)).alias(side))
+
+    recorded = furthest_copies(catalog_sessions).withColumn("session_date", F.to_date("start_time"))
+    pairs = (
+        {"field": F.lit(name), "feed_value": F.col("feed")[name], "metadata_value": F.col("metadata")[name]}
+        for name in fields
+    )
+    return (
+        as_text(feed_sessions, "feed", "session_id")
+        .join(as_text(recorded, "metadata", "session_id", "layer"), "session_id")
+        .select("session_id", "layer", rows_of(pairs))
+        .where(F.col("feed_value") != F.col("metadata_value"))
+    )
+
+
 def sync_latency_quantiles(catalog_sessions: DataFrame) -> DataFrame:
     """Per layer, estimated percentiles of the minutes from the end of a capture to its sync."""
     shares = {"p50_min": 0.5, "p90_min": 0.9, "p99_min": 0.99}

@@ -29,18 +29,24 @@ def failure_trend(sessions: DataFrame) -> DataFrame:
     ).withColumn("failed_rate_7d", F.col("failures_7d") / F.col("sessions_7d"))
 
 
-def work_blocks(stop_reports: DataFrame, max_break_ms: int = MAX_BREAK_MS) -> DataFrame:
-    """Merge each rig's captures into blocks; ``busy_ms`` counts time that captures share only once."""
+def capture_blocks(stop_reports: DataFrame, key: str, max_break_ms: int) -> DataFrame:
+    """Merge the captures that share a ``key`` into blocks of ``sessions``, from start_ms to end_ms.
+
+    ``booked_ms`` adds up their durations, while ``busy_ms`` counts time that they share only once.
+    """
 
     def millis(seconds: str) -> Column:
         return F.round(F.col(seconds) * 1000).cast("bigint")
 
     captures = stop_reports.where(
-        F.col("station_id").isNotNull()
+        F.col(key).isNotNull()
         & F.col("ts_stop").between(0, MAX_PLAUSIBLE_S)
         & F.col("duration_s").between(0, MAX_PLAUSIBLE_S)
-    ).select(
-        "station_id", (millis("ts_stop") - millis("duration_s")).alias("start_ms"), millis("ts_stop").alias("end_ms")
-    )
-    blocks = merge_intervals(captures, ["station_id"], "start_ms", "end_ms", max_gap=max_break_ms, width=_CHUNK_MS)
-    return blocks.withColumnsRenamed({"intervals": "sessions", "covered": "busy_ms"})
+    ).select(key, (millis("ts_stop") - millis("duration_s")).alias("start_ms"), millis("ts_stop").alias("end_ms"))
+    blocks = merge_intervals(captures, [key], "start_ms", "end_ms", max_gap=max_break_ms, width=_CHUNK_MS)
+    return blocks.withColumnsRenamed({"intervals": "sessions", "covered": "busy_ms", "summed": "booked_ms"})
+
+
+def work_blocks(stop_reports: DataFrame, max_break_ms: int = MAX_BREAK_MS) -> DataFrame:
+    """Each rig's work blocks, with the time that it really recorded."""
+    return capture_blocks(stop_reports, "station_id", max_break_ms).drop("booked_ms")

@@ -7,6 +7,7 @@ from riglake.functions.numbers import sum_or_zero
 from riglake.functions.text import month_of
 from riglake.marts.activity import labor_cost
 from riglake.marts.fact import with_one_operator
+from riglake.marts.rigs import capture_blocks
 
 # From the coarsest to the finest: each level's name, and the column that it adds to the grouping.
 COST_LEVELS = {"currency": "currency", "site": "site_id", "month": "month", "shift": "shift"}
@@ -78,3 +79,14 @@ def rank_operators_by_month(sessions: DataFrame, operators: DataFrame) -> DataFr
         F.rank().over(colleagues).alias("site_rank"),
         F.when(worked_last_month, F.col("accepted") - F.lag("accepted").over(career)).alias("accepted_change"),
     )
+
+
+def double_bookings(stop_reports: DataFrame) -> DataFrame:
+    """The stretches in which captures under one operator name overlap, whose hours the rollups pay twice."""
+    named = stop_reports.withColumn("operator_key", F.upper("operator_code"))
+    return (
+        capture_blocks(named, "operator_key", max_break_ms=0)
+        .withColumn("excess_ms", F.col("booked_ms") - F.col("busy_ms"))
+        .where(F.col("excess_ms") > 0)
+        .drop("busy_ms")
+    )

@@ -179,11 +179,13 @@ def merge_intervals(
 ) -> DataFrame:
     """Merge each key's intervals that overlap or lie at most ``max_gap`` apart, directly or through others.
 
-    Gives one row per block with its ``start`` and ``end``, its number of ``intervals``, and the length
-    ``covered`` by at least one of them.
+    Gives one row per block with its ``start`` and ``end``, its number of ``intervals``, the length
+    ``covered`` by at least one of them, and their ``summed`` lengths.
     """
     sequences = Sequences(tuple(keys), start, width)
-    by_start = intervals.groupBy(*keys, start).agg(F.max(end).alias(end), F.count("*").alias("intervals"))
+    by_start = intervals.groupBy(*keys, start).agg(
+        F.max(end).alias(end), F.count("*").alias("intervals"), F.sum(F.col(end) - F.col(start)).alias("summed")
+    )
     reached = _with_total_before(sequences.with_chunk(by_start), sequences, F.max, end, "_reach")
 
     reach = F.greatest("_reach_in_chunk", "_reach_before_chunk")
@@ -192,6 +194,7 @@ def merge_intervals(
         start,
         end,
         "intervals",
+        "summed",
         (reach.isNull() | (F.col(start) - reach > max_gap)).cast("bigint").alias("_opens"),
         F.greatest(F.col(end) - F.greatest(start, reach), F.lit(0)).alias("covered"),
     )
@@ -202,8 +205,7 @@ def merge_intervals(
         .agg(
             F.min(start).alias(start),
             F.max(end).alias(end),
-            F.sum("intervals").alias("intervals"),
-            F.sum("covered").alias("covered"),
+            *(F.sum(name).alias(name) for name in ("intervals", "covered", "summed")),
         )
         .drop("_block")
     )

@@ -83,6 +83,16 @@ def orphaned_catalog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.orphaned_sessions(Inputs(spark, data_dir).layer_files)
 
 
+def metadata_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that every sync reads again in vain, with why and since when."""
+    return audit.retry_backlog(Inputs(spark, data_dir).layer_files)
+
+
+def metadata_key_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edit log of the metadata files: each top-level key that changed between scans, with both values."""
+    return audit.key_edits(Inputs(spark, data_dir).layer_files)
+
+
 def sessions_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session in every layer with its camera and tracker counts; also a SQL view of this name."""
     return exposed("sessions_full", views.sessions_full(Inputs(spark, data_dir).catalog))
@@ -98,6 +108,11 @@ def layer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.promotion_funnel(Inputs(spark, data_dir).catalog.sessions)
 
 
+def layer_promotion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long sessions take from one storage layer to the next."""
+    return layers.promotion_lag(Inputs(spark, data_dir).layer_files)
+
+
 def layer_metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata fields that changed as a session was promoted from one layer to the next."""
     return layers.promotion_drift(views.sessions_full(Inputs(spark, data_dir).catalog))

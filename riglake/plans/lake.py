@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riglake.lake.landing import reland_sessions
-from riglake.lake.upload_reports import describe_folders, upload_delays
+from riglake.lake.upload_reports import csv_damage, describe_folders, upload_delays
 from riglake.operators.rows import parameter_rows
 from riglake.plans.inputs import Inputs
 from riglake.samples.summaries import session_list
@@ -27,6 +27,11 @@ def upload_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_delays(Inputs(spark, data_dir).table("raw_session_files"))
 
 
+def upload_csv_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded sample file, the short and long lines and the values that land as null."""
+    return csv_damage(Inputs(spark, data_dir).uploads)
+
+
 def list_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with tracker samples, newest first; none if that table does not exist yet."""
     if not StoragePath(spark, table_path(data_dir, TRACKER_TABLE)).exists():

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riglake.console import exposed
-from riglake.feeds.staging import SESSION_STATS, STOP_REPORTS
-from riglake.marts import activity, completeness, rigs, workforce
+from riglake.feeds.staging import OPERATORS, SESSION_STATS, STOP_REPORTS
+from riglake.marts import activity, completeness, history, rigs, workforce
 from riglake.marts.fact import best_layer_fact
 from riglake.plans.inputs import Inputs
 
@@ -58,6 +58,21 @@ def operator_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.rank_operators_by_month(inputs.feed_sessions, inputs.operators)
 
 
+def operator_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every staff record, with the time for which it held."""
+    return history.operator_versions(Inputs(spark, data_dir).table(OPERATORS.input_table))
+
+
+def labor_cost_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly labour cost per operator at the rate of the time, beside the cost at today's rate."""
+    return history.restate_costs(Inputs(spark, data_dir).feed_sessions, operator_history(spark, data_dir))
+
+
+def operator_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which one operator is booked on several captures at once."""
+    return workforce.double_bookings(Inputs(spark, data_dir).staged(STOP_REPORTS))
+
+
 def rig_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing seven-day failure rate of each rig."""
     return rigs.failure_trend(Inputs(spark, data_dir).feed_sessions)
@@ -86,6 +101,12 @@ def duration_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.check_durations(inputs.tracker, inputs.catalog.sessions, inputs.feed_sessions)
 
 
+def metadata_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions whose metadata and feeds disagree on the scenario, the outcome or the day."""
+    inputs = Inputs(spark, data_dir)
+    return completeness.metadata_conflicts(inputs.catalog.sessions, inputs.feed_sessions)
+
+
 def approx_sync_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the delay from the end of a capture to its sync, per layer."""
     return completeness.sync_latency_quantiles(Inputs(spark, data_dir).catalog.sessions)

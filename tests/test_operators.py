@@ -71,13 +71,15 @@ def test_intervals(spark, width):
     blocks = []
     for key, start, end in sorted(intervals):
         if not blocks or blocks[-1]["key"] != key or start > blocks[-1]["end"] + max_gap:
-            blocks.append({"key": key, "start": start, "end": end, "count": 0, "covered": set()})
+            blocks.append({"key": key, "start": start, "end": end, "lengths": [], "covered": set()})
         blocks[-1]["end"] = max(blocks[-1]["end"], end)
-        blocks[-1]["count"] += 1
+        blocks[-1]["lengths"].append(end - start)
         blocks[-1]["covered"] |= set(range(start, end))
     frame = parameter_rows(spark, intervals, "key string, start bigint, end bigint")
     merged = merge_intervals(frame, ["key"], "start", "end", max_gap=max_gap, width=width)
-    assert tuples(merged) == [(it["key"], it["start"], it["end"], it["count"], len(it["covered"])) for it in blocks]
+    assert tuples(merged) == [
+        (it["key"], it["start"], it["end"], len(it["lengths"]), len(it["covered"]), sum(it["lengths"])) for it in blocks
+    ]
 
 
 @pytest.mark.parametrize(("width", "tolerance"), [(1, 0), (4, 4), (7, 3), (1000, 20)])
