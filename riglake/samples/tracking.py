@@ -3,70 +3,89 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riglake.functions import bits
 from riglake.functions.names import furthest_layer_first
-from riglake.functions.numbers import is_finite, seconds_between_nanos, squared_length
+from riglake.functions.numbers import is_finite, seconds_between_nanos, squared_length, sum_or_zero
 from riglake.operators.rows import first_per_key, rows_of
 from riglake.operators.sequences import Point, StepMeasure, find_runs, summarise_steps
 from riglake.samples.chunks import by_frame, by_time
 from riglake.samples.series import pose_of
 from riglake.schemas import AXES, LAYERS, QUATERNION, TRACKER_NUMBERS, position_columns
+from riglake.scratch import materialize
 
 # The lengths between which a quaternion counts as a rotation.
 UNIT_LENGTH = (0.99, 1.01)
 
 
+def _frame_words(tracker: DataFrame, *figures: Column) -> DataFrame:
+    """Per session and ``word`` of frame numbers, null for the unnumbered: the mask of ``frames`` that occur."""
+    frame = F.col("frame_number")
+    return tracker.groupBy("session_id", bits.word_of(frame).alias("word")).agg(
+        bits.mask_of(frame).alias("frames"), *figures
+    )
+
+
 def frame_gaps(tracker: DataFrame) -> DataFrame:
     """Per session: repeated, unnumbered and missing frames, and the longest pause between samples."""
+    words = materialize(_frame_words(tracker, F.count("*").alias("row_count")))
+    totals = words.groupBy("session_id").agg(
+        F.sum("row_count").alias("row_count"),
+        sum_or_zero(F.when(F.isnull("word"), F.col("row_count"))).alias("unnumbered"),
+        F.sum(F.bit_count("frames")).alias("frames"),
+    )
+    return (
+        totals.withColumn("repeated", F.col("row_count") - F.col("unnumbered") - F.col("frames"))
+        .join(_gaps(words), "session_id", "left")
+        .fillna(0)
+        .join(_longest_pauses(tracker), "session_id", "left")
+    )
+
+
+def _gaps(words: DataFrame) -> DataFrame:
+    """The gaps between a session's ranges of consecutive frames."""
+
+    def missing(before: Point, after: Point) -> Column:
+        return after["frame_number"].cast("bigint") - before["last_frame"] - 1
+
+    word, frames = F.col("word"), F.col("frames")
+    bounds = F.arrays_zip(*(bits.numbers_in(word, edge(frames)) for edge in (bits.range_starts, bits.range_ends)))
+    ranges = words.select("session_id", F.inline(bounds).alias("frame_number", "last_frame"))
+    measures = {
+        "gaps": StepMeasure(F.sum, lambda *step: (missing(*step) > 0).cast("int")),
+        "missing_frames": StepMeasure(F.sum, missing),
+        "longest_gap": StepMeasure(F.max, missing),
+    }
+    return summarise_steps(ranges, by_frame("session_id"), measures).select("session_id", *measures)
 
-    def frames_missing(before: Point, after: Point) -> Column:
-        return after["frame_number"].cast("bigint") - before["frame_number"] - 1
 
+def _longest_pauses(tracker: DataFrame) -> DataFrame:
     def pause(before: Point, after: Point) -> Column:
         return F.try_subtract(after["timestamp_ns"], before["timestamp_ns"])
 
-    def distinct_values(position: str) -> DataFrame:
-        return tracker.select("session_id", position).dropna().distinct()
-
-    frames = summarise_steps(
-        distinct_values("frame_number"),
-        by_frame("session_id"),
-        {
-            "gaps": StepMeasure(F.sum, lambda before, after: (frames_missing(before, after) > 0).cast("int")),
-            "missing_frames": StepMeasure(F.sum, frames_missing),
-            "longest_gap": StepMeasure(F.max, frames_missing),
-        },
-    )
-    pauses = summarise_steps(
-        distinct_values("timestamp_ns"), by_time("session_id"), {"longest_pause_ns": StepMeasure(F.max, pause)}
-    )
-    rows = tracker.groupBy("session_id").agg(
-        F.count("*").alias("row_count"), F.count_if(F.isnull("frame_number")).alias("unnumbered")
-    )
-    return (
-        rows.join(frames, "session_id", "left")
-        .join(pauses.select("session_id", "longest_pause_ns"), "session_id", "left")
-        .select(
-            *rows.columns,
-            F.zeroifnull("points").alias("frames"),
-            (F.col("row_count") - F.col("unnumbered") - F.zeroifnull("points")).alias("repeated"),
-            *(F.zeroifnull(name).alias(name) for name in ("gaps", "missing_frames", "longest_gap")),
-            "longest_pause_ns",
-        )
-    )
+    instants = tracker.select("session_id", "timestamp_ns").dropna().distinct()
+    measures = {"longest_pause_ns": StepMeasure(F.max, pause)}
+    return summarise_steps(instants, by_time("session_id"), measures).select("session_id", *measures)
 
 
 def dropouts(tracker: DataFrame) -> DataFrame:
-    """The runs of frames in which a tracker has no finite position, and whether it came back."""
-    lost = {number: ~F.bool_or(is_finite(*position_columns(number))) for number in TRACKER_NUMBERS}
+    """The runs of frames in which a tracker has no finite position, and whether it came back.
+
+    Of consecutive frames with a position only the first can end a run, so the others never become rows.
+    """
+
+    def located_frames(number: int) -> Column:
+        frames = bits.mask_of(F.when(is_finite(*position_columns(number)), F.col("frame_number")))
+        return F.struct(F.lit(number).alias("tracker_num"), frames.alias("located"))
+
+    word, located = F.col("word"), F.col("located")
+    telling = F.col("frames").bitwiseXOR(located).bitwiseOR(bits.range_starts(located))
     frames = (
-        tracker.dropna(subset="frame_number")
-        .groupBy("session_id", "frame_number")
-        .agg(*(is_lost.alias(f"lost_{number}") for number, is_lost in lost.items()))
-    )
-    each_tracker = rows_of({"tracker_num": F.lit(number), "lost": F.col(f"lost_{number}")} for number in lost)
-    runs = find_runs(
-        frames.select("session_id", "frame_number", each_tracker), by_frame("session_id", "tracker_num"), "lost"
+        _frame_words(tracker, F.array(*map(located_frames, TRACKER_NUMBERS)).alias("trackers"))
+        .select("*", F.inline_outer("trackers"))
+        .withColumn("frame_number", F.explode(bits.numbers_in(word, telling)))
+        .withColumn("lost", F.bit_get(located, F.col("frame_number") - word) == 0)
     )
+    runs = find_runs(frames, by_frame("session_id", "tracker_num"), "lost")
     return runs.select(
         "session_id",
         "tracker_num",
@@ -87,8 +106,8 @@ def motion(tracker: DataFrame) -> DataFrame:
         return length(before, after) / seconds_between_nanos(before["timestamp_ns"], after["timestamp_ns"])
 
     def least_point(number: int) -> Column:
-        point = F.struct(*(pose_of(number)[axis].alias(axis) for axis in AXES), F.lit(number).alias("tracker_num"))
-        return F.min(F.when(is_finite(*position_columns(number)), point))
+        position = [F.col(name).alias(axis) for name, axis in zip(position_columns(number), AXES, strict=True)]
+        return F.min(F.when(is_finite(*position), F.struct(*position, F.lit(number).alias("tracker_num"))))
 
     points = (
         tracker.dropna(subset="timestamp_ns")
