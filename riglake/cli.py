@@ -6,6 +6,8 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from functools import partial
 from itertools import islice
 
 from pyspark.errors import AnalysisException
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.console import EmptyStatementError, RefusedStatementError, expose, run_statement
-from riglake.feeds.staging import FEEDS, SESSION_FEEDS, STOP_REPORTS
+from riglake.feeds.staging import FEEDS, SESSION_FEEDS, STOP_REPORTS, Feed
 from riglake.lake.base import Lake
 from riglake.lake.by_day import DailyLake
 from riglake.lake.by_session import DEFAULT_NAMESPACE, SessionLake
@@ -23,8 +25,11 @@ from riglake.metadata.listing import list_folders, look_up
 from riglake.metadata.search import search_folders
 from riglake.operators.paging import Page
 from riglake.plans import named_queries
+from riglake.plans.inputs import MissingSourceError, Sources
+from riglake.plans.lake import list_sessions
+from riglake.plans.samples import session_detail
+from riglake.recording import record_extracts, record_scan
 from riglake.samples.pages import gripper_pages, tracker_pages
-from riglake.samples.summaries import session_details, session_list
 from riglake.schemas import SAMPLE_TABLES, TRACKER_TABLE
 from riglake.service import DEFAULT_INTERVAL_S, SyncService, every
 from riglake.session import open_session
@@ -42,13 +47,23 @@ from riglake.streaming.samples import follow_recordings, follow_uploads
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
-_USER_ERRORS = (NoSessionsError, EmptyStatementError, RefusedStatementError, AnalysisException)
+_USER_ERRORS = (NoSessionsError, MissingSourceError, EmptyStatementError, RefusedStatementError, AnalysisException)
 
+_FOLDERS = {
+    "uploads": "the upload area, with a folder per session",
+    "lake": "the sample tables",
+    "store": "the catalog and staging tables",
+    "data": "the input tables, each as NAME.parquet",
+    "target": "the lake or store to write to",
+    "checkpoint": "where the stream keeps its progress",
+}
 
-def _require_folder(spark: SparkSession, root: str) -> None:
+
+def _require_folders(spark: SparkSession, *roots: str | None) -> None:
     """A mistyped path would otherwise read as empty tables."""
-    if not StoragePath(spark, root).exists():
-        sys.exit(f"there is nothing at {root}")
+    for root in filter(None, roots):
+        if not StoragePath(spark, root).exists():
+            sys.exit(f"there is nothing at {root}")
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
@@ -79,19 +94,29 @@ def land(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rewrite a lake by capture day. A lake that is already laid out so may be its own target."""
-    _require_folder(spark, args.lake)
+    _require_folders(spark, args.lake)
     target = _daily_lake(spark, args.target)
     target.compact(_lake(spark, args).read_all())
     return target.daily_inventory()
 
 
+def _extracts(spark: SparkSession, args: Arguments, now: datetime) -> dict[Feed, DataFrame]:
+    return {feed: read_export(spark, path, now) for feed in FEEDS if (path := getattr(args, feed.name))}
+
+
+def record(spark: SparkSession, args: Arguments) -> None:
+    """Add a scan of the storage layers and the feed exports to a folder of input tables."""
+    now = datetime.now(timezone.utc)
+    record_scan(scan_folders(spark, dict(args.layer), now), args.data)
+    record_extracts(_extracts(spark, args, now), args.data)
+
+
 def sync(spark: SparkSession, args: Arguments) -> None:
     """Sync the storage layers' metadata and the feed exports into a store, once or at an interval."""
-    exports = {feed: path for feed in FEEDS if (path := getattr(args, feed.name))}
     service = SyncService(
         Store(spark, args.store),
-        scan=lambda now: scan_folders(spark, dict(args.layer), now),
-        extracts=lambda now: {feed: read_export(spark, path, now) for feed, path in exports.items()},
+        scan=partial(scan_folders, spark, dict(args.layer)),
+        extracts=partial(_extracts, spark, args),
         keep_rollup=args.keep_rollup,
         keep_counts=args.keep_counts,
     )
@@ -123,11 +148,10 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def sessions(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the lake's sessions, or summarise the given ones."""
-    lake = _lake(spark, args)
+    sources = Sources(lake=_lake(spark, args))
     if args.session_id:
-        tracker, *grippers = (lake.read(table, args.session_id) for table in SAMPLE_TABLES)
-        return session_details(tracker, grippers, args.session_id)
-    return session_list(lake.sessions(TRACKER_TABLE)).orderBy("list_position")
+        return session_detail(spark, sources, args.session_id)
+    return list_sessions(spark, sources).orderBy("list_position")
 
 
 def page(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -152,24 +176,29 @@ def metadata(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one read-only statement over a lake, a store's tables and the BI views."""
+    _require_folders(spark, args.lake, args.store)
     if args.lake:
-        _require_folder(spark, args.lake)
         expose(_lake(spark, args).read_all())
     if args.store:
-        _require_folder(spark, args.store)
         snapshot = Store(spark, args.store).snapshot()
         expose(snapshot.read_all() | Marts.from_store(snapshot).by_name())
     return run_statement(spark, args.statement, max_rows=args.max_rows)
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a named query over a folder of input tables."""
+    """Run a named query over a folder of input tables, a lake, a store or an upload area."""
     run, arguments = named_queries()[args.name], {name: _value(text) for name, text in args.set}
     accepted = list(inspect.signature(run).parameters)[2:]
     if unknown := sorted(arguments.keys() - set(accepted)):
         sys.exit(f"{args.name} has no argument {unknown[0]}; it takes {', '.join(accepted) or 'none'}")
-    _require_folder(spark, args.data)
-    return run(spark, args.data, **arguments)
+    _require_folders(spark, args.data, args.lake, args.store, args.uploads)
+    sources = Sources(
+        folder=args.data,
+        lake=args.lake and _lake(spark, args),
+        store=args.store and Store(spark, args.store).snapshot(),
+        uploads=args.uploads and UploadFolders(spark, args.uploads),
+    )
+    return run(spark, sources, **arguments)
 
 
 def _value(text: str) -> object:
@@ -187,16 +216,24 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_origins(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--layer", type=_pair, action="append", default=[], metavar="NAME=FOLDER")
+    for feed in FEEDS:
+        options.add_argument(f"--{feed.name.replace('_', '-')}", metavar="PATH", help="the feed's JSON Lines export")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riglake", description="Land, catalog and analyse robot capture sessions.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Command, *folders: str, has_result: bool = True) -> argparse.ArgumentParser:
+    def command(
+        run: Command, *required: str, optional: Sequence[str] = (), has_result: bool = True
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for folder in folders:
-            options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        if "lake" in folders or run is sql:
+        for folder in (*required, *optional):
+            options.add_argument(f"--{folder}", required=folder in required, metavar="FOLDER", help=_FOLDERS[folder])
+        if "lake" in (*required, *optional):
             options.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="SQL namespace of a lake by session")
         if has_result:
             options.add_argument("--output", metavar="FOLDER", help="write the result to a new Parquet folder")
@@ -208,10 +245,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(compact, "lake", "target")
 
+    _add_origins(command(record, "data", has_result=False))
+
     options = command(sync, "store", has_result=False)
-    options.add_argument("--layer", type=_pair, action="append", default=[], metavar="NAME=FOLDER")
-    for feed in FEEDS:
-        options.add_argument(f"--{feed.name.replace('_', '-')}", metavar="PATH", help="the feed's JSON Lines export")
+    _add_origins(options)
     options.add_argument("--watch", action="store_true", help="repeat until stopped")
     options.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_S, metavar="SECONDS")
     options.add_argument("--keep-rollup", action="store_true", help="maintain the stored daily operator rollup")
@@ -236,13 +273,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("session_id", nargs="*")
     options.add_argument("--search", metavar="TERM")
 
-    options = command(sql)
+    options = command(sql, optional=["lake", "store"])
     options.add_argument("statement")
-    options.add_argument("--lake", metavar="FOLDER")
-    options.add_argument("--store", metavar="FOLDER")
     options.add_argument("--max-rows", type=int)
 
-    options = command(query, "data")
+    options = command(query, optional=["data", "lake", "store", "uploads"])
     options.add_argument("name", choices=sorted(named_queries()), metavar="name")
     options.add_argument("--set", type=_pair, action="append", default=[], metavar="ARGUMENT=VALUE")
     return parser

@@ -20,8 +20,8 @@ from riglake.sources.uploads import Uploads
 def _parsed_files(uploads: Uploads, wanted: Column, keys: tuple[str, ...] | None = None) -> DataFrame:
     """session_dir and status of the wanted folders' metadata files; document and json_text if it is ok."""
     files = uploads.fetch(uploads.listing.where(wanted & (F.col("file_name") == METADATA_FILE)))
-    json_text = F.when(F.col("status") == "ok", json.null_non_finite(F.col("file_text")))
-    return with_document(files, "file_text", keys).select("session_dir", "status", "document", json_text.alias("json_text"))
+    json_text = F.when(F.col("status") == "ok", json.null_non_finite(F.col("file_text"))).alias("json_text")
+    return with_document(files, "file_text", keys).select("session_dir", "status", "document", json_text)
 
 
 def session_documents(uploads: Uploads, session_id: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Named queries: each takes a Spark session and a data folder, and returns a DataFrame.
+"""Named queries: each takes a Spark session and its data, and returns a DataFrame.
 
-A data folder holds the input tables as ``<name>.parquet``. A query that stores tables on its way writes
-them to a new place in the session's checkpoint folder, and never changes the data folder.
+The data is a folder that holds the input tables as ``<name>.parquet``, or ``inputs.Sources`` that also name
+a live lake, store or upload area. A query that stores tables on its way writes them to a new place in the
+session's checkpoint folder, and never changes its data.
 """
 
 import inspect

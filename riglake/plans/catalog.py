@@ -8,25 +8,24 @@ from riglake.catalog.ledger import replay_decisions, run_counts
 from riglake.catalog.sync import sync_metadata
 from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, StoredCatalog
 from riglake.console import exposed
-from riglake.plans.inputs import Inputs
-from riglake.scratch import materialize
+from riglake.plans.inputs import Data, Inputs
 from riglake.sinks.store import Table
 from riglake.sources.layers import recorded_scan
 
 
-def discover_metadata_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_metadata_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The metadata files that each scan finds in each layer, counted from the listing alone."""
-    return layers.discovery_counts(Inputs(spark, data_dir).table("layer_files"))
+    return layers.discovery_counts(Inputs(spark, data).table("layer_files"))
 
 
-def folder_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_tree_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Each scan rolled up its folder tree: where files lie and which subtrees changed last."""
-    return layers.folder_totals(Inputs(spark, data_dir).table("layer_files"))
+    return layers.folder_totals(Inputs(spark, data).table("layer_files"))
 
 
-def read_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_metadata_files(spark: SparkSession, data: Data) -> DataFrame:
     """Every scanned metadata file as standard JSON, or why it is unusable; those are also quarantined."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     parsed = parse_files(inputs.layer_files)
     inputs.empty_store().upsert({QUARANTINE: QUARANTINE.winners(rejected(parsed))})
     return standardised(parsed)
@@ -38,91 +37,91 @@ def _rebuild(inputs: Inputs, table: Table) -> DataFrame:
     return store.read(table)
 
 
-def catalog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild the session table from all scans at once: one typed row per layer and session."""
-    return _rebuild(Inputs(spark, data_dir), SESSIONS)
+    return _rebuild(Inputs(spark, data), SESSIONS)
 
 
-def catalog_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_cameras(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild the camera table from all scans at once: one row per layer, session and camera."""
-    return _rebuild(Inputs(spark, data_dir), CAMERAS)
+    return _rebuild(Inputs(spark, data), CAMERAS)
 
 
-def catalog_trackers(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_trackers(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild the tracker table from all scans at once: one row per layer, session and tracker."""
-    return _rebuild(Inputs(spark, data_dir), TRACKERS)
+    return _rebuild(Inputs(spark, data), TRACKERS)
 
 
-def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_files(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each file of each scan is new, changed or can be skipped, and whether it gets loaded."""
-    decisions = replay_decisions(parse_files(Inputs(spark, data_dir).layer_files))
+    decisions = replay_decisions(parse_files(Inputs(spark, data).layer_files))
     return decisions.select(*FILE_COLUMNS, "ledger_mtime", "decision", "loaded")
 
 
-def sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_run_counts(spark: SparkSession, data: Data) -> DataFrame:
     """What the sync of each scan does in each layer: files by outcome, and rows written."""
-    return run_counts(Inputs(spark, data_dir).layer_files)
+    return run_counts(Inputs(spark, data).layer_files)
 
 
-def sync_metadata_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_metadata_incremental(spark: SparkSession, data: Data) -> DataFrame:
     """Sync the scans one after another into a new store, and return its sessions with device counts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     store = inputs.empty_store()
     for scanned_at in inputs.cycle_times(extracts=False):
         sync_metadata(store, recorded_scan(inputs.layer_files, scanned_at))
     return views.sessions_full(StoredCatalog(store.snapshot()))
 
 
-def missed_metadata_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_metadata_edits(spark: SparkSession, data: Data) -> DataFrame:
     """The files that a sync skipped although their text had changed, because their time had hardly moved."""
-    return audit.missed_edits(Inputs(spark, data_dir).layer_files)
+    return audit.missed_edits(Inputs(spark, data).layer_files)
 
 
-def orphaned_catalog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphaned_catalog_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """The catalogued sessions whose metadata file has since vanished, broken or gone to another session."""
-    return audit.orphaned_sessions(Inputs(spark, data_dir).layer_files)
+    return audit.orphaned_sessions(Inputs(spark, data).layer_files)
 
 
-def metadata_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_retry_backlog(spark: SparkSession, data: Data) -> DataFrame:
     """The files that every sync reads again in vain, with why and since when."""
-    return audit.retry_backlog(Inputs(spark, data_dir).layer_files)
+    return audit.retry_backlog(Inputs(spark, data).layer_files)
 
 
-def metadata_key_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_key_edits(spark: SparkSession, data: Data) -> DataFrame:
     """The edit log of the metadata files: each top-level key that changed between scans, with both values."""
-    return audit.key_edits(Inputs(spark, data_dir).layer_files)
+    return audit.key_edits(Inputs(spark, data).layer_files)
 
 
-def sessions_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_full(spark: SparkSession, data: Data) -> DataFrame:
     """Every session in every layer with its camera and tracker counts; also a SQL view of this name."""
-    return exposed("sessions_full", views.sessions_full(Inputs(spark, data_dir).catalog))
+    return exposed("sessions_full", views.sessions_full(Inputs(spark, data).catalog))
 
 
-def sessions_full_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_full_distinct(spark: SparkSession, data: Data) -> DataFrame:
     """One row per session across layers, with its distinct camera and tracker slots."""
-    return views.sessions_across_layers(Inputs(spark, data_dir).catalog)
+    return views.sessions_across_layers(Inputs(spark, data).catalog)
 
 
-def layer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Per capture month, how many sessions reached each storage layer and how many skipped one."""
-    return layers.promotion_funnel(Inputs(spark, data_dir).catalog.sessions)
+    return layers.promotion_funnel(Inputs(spark, data).catalog.sessions)
 
 
-def layer_promotion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_promotion_lag(spark: SparkSession, data: Data) -> DataFrame:
     """How long sessions take from one storage layer to the next."""
-    return layers.promotion_lag(Inputs(spark, data_dir).layer_files)
+    return layers.promotion_lag(Inputs(spark, data).layer_files)
 
 
-def layer_metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_metadata_drift(spark: SparkSession, data: Data) -> DataFrame:
     """The metadata fields that changed as a session was promoted from one layer to the next."""
-    return layers.promotion_drift(views.sessions_full(Inputs(spark, data_dir).catalog))
+    return layers.promotion_drift(views.sessions_full(Inputs(spark, data).catalog))
 
 
-def device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_usage(spark: SparkSession, data: Data) -> DataFrame:
     """The inventory of cameras and trackers by serial number."""
-    return devices.device_inventory(Inputs(spark, data_dir).catalog)
+    return devices.device_inventory(Inputs(spark, data).catalog)
 
 
-def device_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_sharing_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Sessions grouped by shared hardware, which shows how far a device's fault may reach."""
-    return devices.sharing_groups(Inputs(spark, data_dir).catalog)
+    return devices.sharing_groups(Inputs(spark, data).catalog)

@@ -9,7 +9,7 @@ from riglake.catalog.tables import SESSIONS, ScannedCatalog, newest_file_wins
 from riglake.feeds.sync import load_feeds
 from riglake.marts.datasets import Marts
 from riglake.marts.refresh import OPERATOR_ACTIVITY, refresh_operator_days
-from riglake.plans.inputs import Inputs
+from riglake.plans.inputs import Data, Inputs
 from riglake.service import CYCLE_COUNTS, SyncService
 from riglake.sources.layers import recorded_scan
 
@@ -21,9 +21,9 @@ _ROLLUP_HISTORY = replace(
 )
 
 
-def sync_watch_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_watch_cycles(spark: SparkSession, data: Data) -> DataFrame:
     """Run the sync service over every cycle, and return the size of each table and view after each."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     service = SyncService(
         inputs.empty_store(),
         scan=lambda cycle_at: recorded_scan(inputs.layer_files, cycle_at),
@@ -35,9 +35,9 @@ def sync_watch_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.store.read(CYCLE_COUNTS)
 
 
-def refresh_operator_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_operator_activity(spark: SparkSession, data: Data) -> DataFrame:
     """Keep the stored operator rollup current over every cycle, and return it as it stood after each."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     store = inputs.empty_store()
     for cycle_at in inputs.cycle_times():
         scanned = ScannedCatalog(inputs.layer_files.where(F.col("scanned_at") == cycle_at))

@@ -6,7 +6,7 @@ from riglake.feeds import quality
 from riglake.feeds.sessions import align_feeds
 from riglake.feeds.staging import OPERATORS, SESSION_FEEDS, SESSION_STATS, STOP_REPORTS, Feed
 from riglake.feeds.sync import LOADS, load_feeds
-from riglake.plans.inputs import Inputs
+from riglake.plans.inputs import Data, Inputs
 
 
 def _rebuild(inputs: Inputs, feed: Feed) -> DataFrame:
@@ -15,55 +15,55 @@ def _rebuild(inputs: Inputs, feed: Feed) -> DataFrame:
     return store.read(feed.table)
 
 
-def stage_kafka_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_kafka_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Store the stop reports of all extracts as a typed table with the latest row per session."""
-    return _rebuild(Inputs(spark, data_dir), STOP_REPORTS)
+    return _rebuild(Inputs(spark, data), STOP_REPORTS)
 
 
-def stage_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_session_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Store the session statistics of all extracts as a typed table with the latest row per session."""
-    return _rebuild(Inputs(spark, data_dir), SESSION_STATS)
+    return _rebuild(Inputs(spark, data), SESSION_STATS)
 
 
-def stage_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_operators(spark: SparkSession, data: Data) -> DataFrame:
     """Store the staff records of all extracts as a typed table, with exact costs and no credentials."""
-    return _rebuild(Inputs(spark, data_dir), OPERATORS)
+    return _rebuild(Inputs(spark, data), OPERATORS)
 
 
-def sync_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_feeds(spark: SparkSession, data: Data) -> DataFrame:
     """Load the extracts one after another into a new store, and return what each load did to each table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     store = inputs.empty_store()
     for extracted_at in inputs.cycle_times(scans=False):
         load_feeds(store, inputs.extracts(at=extracted_at), extracted_at)
     return store.read(LOADS)
 
 
-def session_feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_feed_union(spark: SparkSession, data: Data) -> DataFrame:
     """Both session feeds in one shape; a session that is in both comes twice."""
-    return align_feeds(*map(Inputs(spark, data_dir).staged, SESSION_FEEDS))
+    return align_feeds(*map(Inputs(spark, data).staged, SESSION_FEEDS))
 
 
-def session_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_feed_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """One feed row per session, from the statistics if they have it and else from the stop report."""
-    return Inputs(spark, data_dir).feed_sessions
+    return Inputs(spark, data).feed_sessions
 
 
-def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """The fields on which the two session feeds disagree about one session."""
-    return quality.reconcile(*map(Inputs(spark, data_dir).staged, SESSION_FEEDS))
+    return quality.reconcile(*map(Inputs(spark, data).staged, SESSION_FEEDS))
 
 
-def feed_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_field_quality(spark: SparkSession, data: Data) -> DataFrame:
     """How many values of each extract are missing or lost in type conversion."""
-    return quality.field_quality(Inputs(spark, data_dir).extracts(SESSION_FEEDS))
+    return quality.field_quality(Inputs(spark, data).extracts(SESSION_FEEDS))
 
 
-def feed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_churn(spark: SparkSession, data: Data) -> DataFrame:
     """How many documents appeared, changed, stayed or vanished from each extract of a feed to the next."""
-    return quality.churn(Inputs(spark, data_dir).extracts())
+    return quality.churn(Inputs(spark, data).extracts())
 
 
-def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_distincts(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct sessions and operators per month, straight from all extracts."""
-    return quality.estimate_monthly_volume(Inputs(spark, data_dir).extracts(SESSION_FEEDS))
+    return quality.estimate_monthly_volume(Inputs(spark, data).extracts(SESSION_FEEDS))

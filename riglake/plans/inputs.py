@@ -1,36 +1,76 @@
-"""The input tables of one data folder, and the datasets that several queries derive from them."""
+"""Where the named queries read, and the datasets that several of them derive."""
 
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riglake.catalog.tables import Catalog, ScannedCatalog
+from riglake.catalog.tables import Catalog, ScannedCatalog, StoredCatalog
 from riglake.feeds.sessions import merge_feeds
 from riglake.feeds.staging import FEEDS, OPERATORS, SESSION_STATS, STOP_REPORTS, Feed
+from riglake.lake.base import Lake
 from riglake.lake.by_day import DailyLake
 from riglake.lake.by_session import SessionLake
 from riglake.marts.datasets import Marts
 from riglake.marts.fact import operator_dimension
-from riglake.schemas import GRIPPER_TABLES, TRACKER_TABLE
+from riglake.operators.rows import parameter_rows
+from riglake.schemas import GRIPPER_TABLES, SAMPLE_TABLES, TRACKER_TABLE
 from riglake.scratch import scratch_folder
 from riglake.session import configure
-from riglake.sinks.store import Store
-from riglake.sources.tables import cycle_times, read_table
+from riglake.sinks.store import Snapshot, Store
+from riglake.sources.tables import cycle_times, read_table, table_path
 from riglake.sources.uploads import Uploads
+from riglake.storage import StoragePath
+
+
+@dataclass(frozen=True)
+class Sources:
+    """A ``folder`` of input tables, and the live data that stands in for some of them.
+
+    A ``lake`` gives the samples, a ``store`` the catalog and staging tables, and ``uploads`` the upload area.
+    """
+
+    folder: str | None = None
+    lake: Lake | None = None
+    store: Snapshot | None = None
+    uploads: Uploads | None = None
+
+
+# A plain path names a folder of input tables.
+Data = str | Sources
+
+
+class MissingSourceError(LookupError):
+    """A query reads a table that none of the given sources holds."""
 
 
 class Inputs:
     """Everything is lazy unless its docstring says otherwise, so a query reads only what it uses."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data: Data):
         self.spark = configure(spark)
-        self.data_dir = data_dir
+        self.sources = data if isinstance(data, Sources) else Sources(data)
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def table(self, name: str, sessions: Sequence[str] | None = None) -> DataFrame:
+        """An input table. A query that goes on to pick ``sessions`` names them, so that a lake opens no others."""
+        if self.sources.lake and name in SAMPLE_TABLES:
+            return self.sources.lake.read(name, sessions)
+        if self.sources.folder is None:
+            raise MissingSourceError(f"none of the given sources holds {name}")
+        return read_table(self.spark, self.sources.folder, name)
+
+    @cached_property
+    def tracked_sessions(self) -> DataFrame:
+        """The session_id values of the tracker table; none if it does not exist yet."""
+        if self.sources.lake:
+            return self.sources.lake.sessions(TRACKER_TABLE)
+        if self.sources.folder and not StoragePath(self.spark, table_path(self.sources.folder, TRACKER_TABLE)).exists():
+            return parameter_rows(self.spark, [], "session_id string")
+        return self.tracker.select("session_id")
 
     @cached_property
     def tracker(self) -> DataFrame:
@@ -46,7 +86,7 @@ class Inputs:
 
     @cached_property
     def uploads(self) -> Uploads:
-        return Uploads(self.table("raw_session_files"))
+        return self.sources.uploads or Uploads(self.table("raw_session_files"))
 
     @cached_property
     def layer_files(self) -> DataFrame:
@@ -64,7 +104,9 @@ class Inputs:
         return cycle_times(stamps)
 
     def staged(self, feed: Feed) -> DataFrame:
-        return feed.stage(self.table(feed.input_table))
+        """A staging table: the store's, or else the one that all extracts give."""
+        store = self.sources.store
+        return store.read(feed.table) if store else feed.stage(self.table(feed.input_table))
 
     @cached_property
     def feed_sessions(self) -> DataFrame:
@@ -76,8 +118,8 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> Catalog:
-        """The catalog over all scans."""
-        return ScannedCatalog(self.layer_files)
+        """The store's catalog, or else the one that all scans give."""
+        return StoredCatalog(self.sources.store) if self.sources.store else ScannedCatalog(self.layer_files)
 
     @cached_property
     def marts(self) -> Marts:

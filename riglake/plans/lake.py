@@ -4,52 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riglake.lake.landing import reland_sessions
 from riglake.lake.upload_reports import csv_damage, describe_folders, upload_delays
-from riglake.operators.rows import parameter_rows
-from riglake.plans.inputs import Inputs
+from riglake.plans.inputs import Data, Inputs
 from riglake.samples.summaries import session_list
-from riglake.schemas import TRACKER_TABLE
-from riglake.sources.tables import table_path
-from riglake.storage import StoragePath
 
 
-def create_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_lake_tables(spark: SparkSession, data: Data) -> DataFrame:
     """Declare the three session-partitioned sample tables, fill them, and list them with their sizes."""
-    return Inputs(spark, data_dir).loaded_session_lake().describe()
+    return Inputs(spark, data).loaded_session_lake().describe()
 
 
-def raw_session_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_session_folders(spark: SparkSession, data: Data) -> DataFrame:
     """The upload folders, the naming rules that each meets and the expected files that it holds."""
-    return describe_folders(Inputs(spark, data_dir).table("raw_session_files"))
+    return describe_folders(Inputs(spark, data).uploads.listing)
 
 
-def upload_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_delay_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Per capture day, how long sessions took to reach the upload area and how many came over a day late."""
-    return upload_delays(Inputs(spark, data_dir).table("raw_session_files"))
+    return upload_delays(Inputs(spark, data).uploads.listing)
 
 
-def upload_csv_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_csv_damage(spark: SparkSession, data: Data) -> DataFrame:
     """Per uploaded sample file, the short and long lines and the values that land as null."""
-    return csv_damage(Inputs(spark, data_dir).uploads)
+    return csv_damage(Inputs(spark, data).uploads)
 
 
-def list_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """The sessions with tracker samples, newest first; none if that table does not exist yet."""
-    if not StoragePath(spark, table_path(data_dir, TRACKER_TABLE)).exists():
-        return session_list(parameter_rows(spark, [], "session_id string"))
-    return session_list(Inputs(spark, data_dir).tracker)
+    return session_list(Inputs(spark, data).tracked_sessions)
 
 
-def reland_changed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def reland_changed_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Refresh a lake from the upload area, and report which sessions were replaced, added or kept."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     lake = inputs.empty_daily_lake()
     lake.put_sessions(inputs.samples)
     return reland_sessions(lake, inputs.uploads)
 
 
-def compact_lake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_lake_by_day(spark: SparkSession, data: Data) -> DataFrame:
     """Rewrite the sample tables by capture day, and report what each written day holds."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     lake = inputs.empty_daily_lake()
     lake.compact(inputs.samples)
     return lake.daily_inventory()

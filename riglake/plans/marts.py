@@ -6,107 +6,107 @@ from riglake.console import exposed
 from riglake.feeds.staging import OPERATORS, SESSION_STATS, STOP_REPORTS
 from riglake.marts import activity, completeness, history, rigs, workforce
 from riglake.marts.fact import best_layer_fact
-from riglake.plans.inputs import Inputs
+from riglake.plans.inputs import Data, Inputs
 
 
-def dim_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_operators(spark: SparkSession, data: Data) -> DataFrame:
     """The operator dimension, without credentials or raw documents."""
-    return exposed("dim_operators", Inputs(spark, data_dir).operators)
+    return exposed("dim_operators", Inputs(spark, data).operators)
 
 
-def fact_capture_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_capture_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """The session fact: each feed session with its operator, its stored copies and their sync latency."""
-    return exposed("fact_capture_sessions", Inputs(spark, data_dir).marts.fact)
+    return exposed("fact_capture_sessions", Inputs(spark, data).marts.fact)
 
 
-def fact_best_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_best_layer(spark: SparkSession, data: Data) -> DataFrame:
     """The session fact without double counting: one row per session, from its most refined layer."""
-    marts = Inputs(spark, data_dir).marts
+    marts = Inputs(spark, data).marts
     return best_layer_fact(marts.feed_sessions, marts.operators, marts.sessions_full)
 
 
-def operator_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_activity_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Sessions, hours, failure and upload rates and labour cost per operator and day."""
-    return exposed("operator_activity_daily", activity.operator_days(Inputs(spark, data_dir).marts.narrow_fact))
+    return exposed("operator_activity_daily", activity.operator_days(Inputs(spark, data).marts.narrow_fact))
 
 
-def rig_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def rig_activity_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Sessions, hours, and failure and upload rates per rig and day."""
-    return exposed("rig_activity_daily", activity.rig_days(Inputs(spark, data_dir).marts.narrow_fact))
+    return exposed("rig_activity_daily", activity.rig_days(Inputs(spark, data).marts.narrow_fact))
 
 
-def rollup_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_overcount(spark: SparkSession, data: Data) -> DataFrame:
     """By how much the daily rollups overstate sessions and hours."""
-    return activity.overcount(Inputs(spark, data_dir).marts.narrow_fact)
+    return activity.overcount(Inputs(spark, data).marts.narrow_fact)
 
 
-def operator_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_match_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The operator names in the feeds, and whether each matches no staff record, one or several."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return workforce.audit_operator_names(inputs.feed_sessions, inputs.operators)
 
 
-def site_shift_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_shift_cost(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly hours and labour cost by site and shift, with subtotals per currency."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return workforce.cost_by_site_and_shift(inputs.feed_sessions, inputs.operators)
 
 
-def operator_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_monthly_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Each site's operators ranked by accepted sessions per month."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return workforce.rank_operators_by_month(inputs.feed_sessions, inputs.operators)
 
 
-def operator_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_history(spark: SparkSession, data: Data) -> DataFrame:
     """Every version of every staff record, with the time for which it held."""
-    return history.operator_versions(Inputs(spark, data_dir).table(OPERATORS.input_table))
+    return history.operator_versions(Inputs(spark, data).table(OPERATORS.input_table))
 
 
-def labor_cost_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+def labor_cost_restated(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly labour cost per operator at the rate of the time, beside the cost at today's rate."""
-    return history.restate_costs(Inputs(spark, data_dir).feed_sessions, operator_history(spark, data_dir))
+    return history.restate_costs(Inputs(spark, data).feed_sessions, operator_history(spark, data))
 
 
-def operator_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_double_bookings(spark: SparkSession, data: Data) -> DataFrame:
     """The stretches in which one operator is booked on several captures at once."""
-    return workforce.double_bookings(Inputs(spark, data_dir).staged(STOP_REPORTS))
+    return workforce.double_bookings(Inputs(spark, data).staged(STOP_REPORTS))
 
 
-def rig_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rig_failure_trend(spark: SparkSession, data: Data) -> DataFrame:
     """The trailing seven-day failure rate of each rig."""
-    return rigs.failure_trend(Inputs(spark, data_dir).feed_sessions)
+    return rigs.failure_trend(Inputs(spark, data).feed_sessions)
 
 
-def rig_work_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def rig_work_blocks(spark: SparkSession, data: Data) -> DataFrame:
     """Each rig's captures merged into work blocks, with the time that it really recorded."""
-    return rigs.work_blocks(Inputs(spark, data_dir).staged(STOP_REPORTS))
+    return rigs.work_blocks(Inputs(spark, data).staged(STOP_REPORTS))
 
 
-def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """For every known session, which feeds, layers, upload folders and sample tables hold it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return completeness.coverage(
         inputs.staged(STOP_REPORTS),
         inputs.staged(SESSION_STATS),
         inputs.catalog.copies,
-        inputs.table("raw_session_files"),
+        inputs.uploads.listing,
         inputs.samples,
     )
 
 
-def duration_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_crosscheck(spark: SparkSession, data: Data) -> DataFrame:
     """Each recording's span against the durations reported for it, which reveals cut recordings."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return completeness.check_durations(inputs.tracker, inputs.catalog.sessions, inputs.feed_sessions)
 
 
-def metadata_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_feed_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The sessions whose metadata and feeds disagree on the scenario, the outcome or the day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return completeness.metadata_conflicts(inputs.catalog.sessions, inputs.feed_sessions)
 
 
-def approx_sync_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sync_latency(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated percentiles of the delay from the end of a capture to its sync, per layer."""
-    return completeness.sync_latency_quantiles(Inputs(spark, data_dir).catalog.sessions)
+    return completeness.sync_latency_quantiles(Inputs(spark, data).catalog.sessions)

@@ -6,72 +6,72 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riglake.metadata import export, listing, profile, search
 from riglake.plans import examples
-from riglake.plans.inputs import Inputs
+from riglake.plans.inputs import Data, Inputs
 from riglake.scratch import scratch_folder
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listing.session_documents(Inputs(spark, data_dir).uploads)
+def _documents(spark: SparkSession, data: Data) -> DataFrame:
+    return listing.session_documents(Inputs(spark, data).uploads)
 
 
-def metadata_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_listing(spark: SparkSession, data: Data) -> DataFrame:
     """Every uploaded session with its metadata, newest first; a missing or broken file shows as an error."""
-    return listing.list_folders(Inputs(spark, data_dir).uploads)
+    return listing.list_folders(Inputs(spark, data).uploads)
 
 
 def session_metadata_lookup(
-    spark: SparkSession, data_dir: str, session_ids: Sequence[str] = examples.LOOKUP_IDS
+    spark: SparkSession, data: Data, session_ids: Sequence[str] = examples.LOOKUP_IDS
 ) -> DataFrame:
     """The metadata of the requested sessions, or why it cannot be read."""
-    return listing.look_up(Inputs(spark, data_dir).uploads, session_ids)
+    return listing.look_up(Inputs(spark, data).uploads, session_ids)
 
 
-def metadata_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_key_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """All top-level metadata keys in use, with how many sessions have each."""
-    return profile.key_inventory(_documents(spark, data_dir))
+    return profile.key_inventory(_documents(spark, data))
 
 
-def metadata_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_value_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The kind, size and a short preview of every top-level metadata value."""
-    return profile.value_profile(_documents(spark, data_dir))
+    return profile.value_profile(_documents(spark, data))
 
 
-def metadata_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_leaves(spark: SparkSession, data: Data) -> DataFrame:
     """Every leaf of the nested metadata, at any depth, with its path."""
-    return profile.leaves(_documents(spark, data_dir))
+    return profile.leaves(_documents(spark, data))
 
 
-def metadata_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = examples.FOLDER_SEARCHES) -> DataFrame:
+def metadata_search(spark: SparkSession, data: Data, terms: Sequence[str] = examples.FOLDER_SEARCHES) -> DataFrame:
     """The sessions whose folder name or metadata contains each term, in any case."""
-    return search.search_folders(Inputs(spark, data_dir).uploads, terms)
+    return search.search_folders(Inputs(spark, data).uploads, terms)
 
 
-def metadata_search_top20(spark: SparkSession, data_dir: str, term: str = examples.QUICK_SEARCH) -> DataFrame:
+def metadata_search_top20(spark: SparkSession, data: Data, term: str = examples.QUICK_SEARCH) -> DataFrame:
     """The twenty newest sessions whose metadata contains a term."""
-    return search.quick_search(Inputs(spark, data_dir).uploads, term)
+    return search.quick_search(Inputs(spark, data).uploads, term)
 
 
 def metadata_keys_search(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     terms: Sequence[str] = examples.ENTRY_SEARCHES,
     session_id: str | None = None,
 ) -> DataFrame:
     """The top-level metadata entries, of all sessions or of one, whose key or value contains each term."""
-    return search.search_entries(Inputs(spark, data_dir).uploads, terms, session_id)
+    return search.search_entries(Inputs(spark, data).uploads, terms, session_id)
 
 
 def metadata_containment(
-    spark: SparkSession, data_dir: str, patterns: Sequence[object] = examples.PATTERNS
+    spark: SparkSession, data: Data, patterns: Sequence[object] = examples.PATTERNS
 ) -> DataFrame:
     """The catalogued sessions whose document contains each JSON pattern."""
-    return search.search_by_pattern(Inputs(spark, data_dir).catalog.sessions, patterns)
+    return search.search_by_pattern(Inputs(spark, data).catalog.sessions, patterns)
 
 
 def export_metadata_keys(
-    spark: SparkSession, data_dir: str, keys: Collection[str] = examples.EXPORT_KEYS, path: str | None = None
+    spark: SparkSession, data: Data, keys: Collection[str] = examples.EXPORT_KEYS, path: str | None = None
 ) -> DataFrame:
     """Write chosen metadata keys of every session as JSON Lines to a new folder, and return what it holds."""
     path = path or scratch_folder(spark, "export")
-    export.write_selections(export.select_keys(_documents(spark, data_dir), keys), path)
+    export.write_selections(export.select_keys(_documents(spark, data), keys), path)
     return export.read_selections(spark, path)

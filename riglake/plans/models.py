@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riglake.models import anomaly, calibration, failure, zones
 from riglake.plans import examples
-from riglake.plans.inputs import Inputs
+from riglake.plans.inputs import Data, Inputs
 from riglake.scratch import materialize, scratch_folder
 
 
-def gripper_calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gripper_calibration_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Each gripper's fitted line from opening to lever angle."""
-    return calibration.fit_calibration(Inputs(spark, data_dir).grippers)
+    return calibration.fit_calibration(Inputs(spark, data).grippers)
 
 
 def session_failure_model(
-    spark: SparkSession, data_dir: str, cutoff: str = examples.TRAINING_CUTOFF, model_root: str | None = None
+    spark: SparkSession, data: Data, cutoff: str = examples.TRAINING_CUTOFF, model_root: str | None = None
 ) -> DataFrame:
     """Learn from the sessions before the cutoff day which ones fail, store the model, and score the others."""
-    sessions = materialize(Inputs(spark, data_dir).feed_sessions.select(*failure.INPUT_COLUMNS))
+    sessions = materialize(Inputs(spark, data).feed_sessions.select(*failure.INPUT_COLUMNS))
     history, others = failure.split_at(sessions, date.fromisoformat(cutoff))
     model_root = model_root or scratch_folder(spark, "models")
     failure.publish_model(spark, failure.train(history), model_root)
     return failure.score(failure.current_model(spark, model_root), others)
 
 
-def workspace_zones(spark: SparkSession, data_dir: str, zone_count: int = 8) -> DataFrame:
+def workspace_zones(spark: SparkSession, data: Data, zone_count: int = 8) -> DataFrame:
     """The zones of the workspace in which the first tracker spends its time."""
-    return zones.learn_zones(Inputs(spark, data_dir).tracker, zone_count)
+    return zones.learn_zones(Inputs(spark, data).tracker, zone_count)
 
 
-def motion_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def motion_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Sessions ranked by how unusual their tracker and gripper motion is for their scenario."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return anomaly.rank_sessions(anomaly.motion_features(inputs.tracker, inputs.grippers), inputs.feed_sessions)

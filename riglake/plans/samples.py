@@ -8,129 +8,130 @@ from riglake.catalog.tables import TRACKERS
 from riglake.operators.paging import Page
 from riglake.operators.rows import union_tagged
 from riglake.plans import examples
-from riglake.plans.inputs import Inputs
+from riglake.plans.inputs import Data, Inputs
 from riglake.samples import gripping, pages, series, summaries, tracking, workspace
-from riglake.schemas import GRIPPER_TABLES
+from riglake.schemas import GRIPPER_TABLES, SAMPLE_TABLES, TRACKER_TABLE
 
 
-def session_tracker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_tracker_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Every session's frames, time range, duration and mean tracker positions."""
-    return summaries.tracker_summary(Inputs(spark, data_dir).tracker)
+    return summaries.tracker_summary(Inputs(spark, data).tracker)
 
 
-def session_gripper_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_gripper_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Every session's gripper samples summarised per device, over both gripper tables."""
-    return summaries.gripper_summary(Inputs(spark, data_dir).grippers.values())
+    return summaries.gripper_summary(Inputs(spark, data).grippers.values())
 
 
 def session_detail(
-    spark: SparkSession, data_dir: str, session_ids: Sequence[str] = examples.DETAIL_SESSIONS
+    spark: SparkSession, data: Data, session_ids: Sequence[str] = examples.DETAIL_SESSIONS
 ) -> DataFrame:
     """The tracker and gripper summary of the requested sessions, whether or not they have samples."""
-    inputs = Inputs(spark, data_dir)
-    return summaries.session_details(inputs.tracker, inputs.grippers.values(), session_ids)
+    inputs = Inputs(spark, data)
+    tracker, *grippers = (inputs.table(name, session_ids) for name in SAMPLE_TABLES)
+    return summaries.session_details(tracker, grippers, session_ids)
 
 
-def frames_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def frames_per_session(spark: SparkSession, data: Data) -> DataFrame:
     """The number of tracker frames of every session, newest first."""
-    return summaries.frame_counts(Inputs(spark, data_dir).tracker)
+    return summaries.frame_counts(Inputs(spark, data).tracker)
 
 
-def tracker_mean_position(spark: SparkSession, data_dir: str, session_id: str = examples.SESSION) -> DataFrame:
+def tracker_mean_position(spark: SparkSession, data: Data, session_id: str = examples.SESSION) -> DataFrame:
     """Tracker 1's mean position and the frame count of one session."""
-    return summaries.mean_position(Inputs(spark, data_dir).tracker, session_id)
+    return summaries.mean_position(Inputs(spark, data).table(TRACKER_TABLE, [session_id]), session_id)
 
 
-def gripper_stats_by_session(spark: SparkSession, data_dir: str, gripper: str = GRIPPER_TABLES[0]) -> DataFrame:
+def gripper_stats_by_session(spark: SparkSession, data: Data, gripper: str = GRIPPER_TABLES[0]) -> DataFrame:
     """One gripper's mean and maximum opening per session and device."""
-    return summaries.opening_by_session(Inputs(spark, data_dir).table(gripper))
+    return summaries.opening_by_session(Inputs(spark, data).table(gripper))
 
 
 def tracker_page(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     session_id: str = examples.SESSION,
     requests: Mapping[str, Page] = examples.TRACKER_PAGES,
     tracker_number: int | None = None,
     display: bool = False,
 ) -> DataFrame:
     """Pages of one session's tracker samples, in a stable order."""
-    tracker = Inputs(spark, data_dir).tracker
+    tracker = Inputs(spark, data).table(TRACKER_TABLE, [session_id])
     return pages.tracker_pages(tracker, session_id, requests, tracker_number=tracker_number, display=display)
 
 
 def gripper_page(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     session_id: str = examples.SESSION,
     requests: Mapping[str, Page] = examples.GRIPPER_PAGES,
     grippers: Sequence[str] = GRIPPER_TABLES,
     display: bool = False,
 ) -> DataFrame:
     """Pages of one session's samples of each gripper, in a stable order."""
-    inputs = Inputs(spark, data_dir)
-    paged = {name: pages.gripper_pages(inputs.table(name), session_id, requests, display=display) for name in grippers}
+    tables = {name: Inputs(spark, data).table(name, [session_id]) for name in grippers}
+    paged = {name: pages.gripper_pages(rows, session_id, requests, display=display) for name, rows in tables.items()}
     return union_tagged(paged, "table_name")
 
 
-def tracker_poses(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_poses(spark: SparkSession, data: Data) -> DataFrame:
     """The wide tracker samples as one pose per row."""
-    return series.poses(Inputs(spark, data_dir).tracker)
+    return series.poses(Inputs(spark, data).tracker)
 
 
-def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_series(spark: SparkSession, data: Data) -> DataFrame:
     """The chart series of all sessions in long form."""
-    return series.chart_points(Inputs(spark, data_dir).samples)
+    return series.chart_points(Inputs(spark, data).samples)
 
 
-def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_downsample(spark: SparkSession, data: Data) -> DataFrame:
     """The chart series at one point per second, so that whole sessions can be drawn."""
-    return series.chart_seconds(Inputs(spark, data_dir).samples)
+    return series.chart_seconds(Inputs(spark, data).samples)
 
 
-def tracker_frame_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_frame_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Dropped, repeated and unnumbered frames and the longest pause of every recording."""
-    return tracking.frame_gaps(Inputs(spark, data_dir).tracker)
+    return tracking.frame_gaps(Inputs(spark, data).tracker)
 
 
-def tracker_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_dropouts(spark: SparkSession, data: Data) -> DataFrame:
     """The stretches of frames in which a tracker lost its position."""
-    return tracking.dropouts(Inputs(spark, data_dir).tracker)
+    return tracking.dropouts(Inputs(spark, data).tracker)
 
 
-def tracker_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_motion(spark: SparkSession, data: Data) -> DataFrame:
     """Path length and speed of each tracker in each session."""
-    return tracking.motion(Inputs(spark, data_dir).tracker)
+    return tracking.motion(Inputs(spark, data).tracker)
 
 
-def tracker_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_device_health(spark: SparkSession, data: Data) -> DataFrame:
     """Each physical tracker's lost positions and invalid rotations over all its sessions."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return tracking.device_health(inputs.tracker, inputs.catalog.read(TRACKERS))
 
 
-def tracker_gripper_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_gripper_asof(spark: SparkSession, data: Data) -> DataFrame:
     """The three sample streams on one timeline: each tracker instant with both grippers' latest opening."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return gripping.align_with_frames(inputs.tracker, inputs.grippers)
 
 
-def gripper_grasps(spark: SparkSession, data_dir: str) -> DataFrame:
+def gripper_grasps(spark: SparkSession, data: Data) -> DataFrame:
     """Every grasp, with its start, its release and its tightest opening."""
-    return gripping.grasps(Inputs(spark, data_dir).grippers)
+    return gripping.grasps(Inputs(spark, data).grippers)
 
 
-def gripper_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def gripper_clock_drift(spark: SparkSession, data: Data) -> DataFrame:
     """How often each gripper's own clock restarted in each session, and how far it drifted from the recorder's."""
-    return gripping.clock_drift(Inputs(spark, data_dir).grippers)
+    return gripping.clock_drift(Inputs(spark, data).grippers)
 
 
-def approx_gripper_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_gripper_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated working range and median opening of every gripper."""
-    return gripping.opening_quantiles(Inputs(spark, data_dir).grippers)
+    return gripping.opening_quantiles(Inputs(spark, data).grippers)
 
 
-def approx_workspace_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_workspace_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated number of one-centimetre cells that each tracker has visited in each scenario."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data)
     return workspace.estimate_coverage(inputs.tracker, inputs.feed_sessions)

@@ -43,5 +43,5 @@ def task_slots(spark: SparkSession) -> int:
 
 def open_session(app_name: str) -> SparkSession:
     """Return a configured session. Master, memory and catalog are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return configure(builder.getOrCreate())
+    quiet = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    return configure(SparkSession.builder.appName(app_name).config(map=quiet).getOrCreate())

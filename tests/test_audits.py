@@ -67,7 +67,8 @@ def test_edits_agree_with_brute_force_on_the_sample_data(spark):
 
 def test_a_value_that_was_left_out_is_not_damage(spark):
     lines = ["header", "t,1,2,3,G,ON,,\\N", "t,nan,2.5", "t,1,2,3,G,ON,4,x,surplus"]
-    files = table_of(spark, "raw_session_files", [("session_20250101_000000", "pince1_data.csv", JUNE, "\n".join(lines))])
+    upload = ("session_20250101_000000", "pince1_data.csv", JUNE, "\n".join(lines))
+    files = table_of(spark, "raw_session_files", [upload])
     assert tuples(csv_damage(Uploads(files)).drop("session_id")) == [("pince1_data", 3, 1, 1, 2, 3)]
 
 

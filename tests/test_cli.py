@@ -40,6 +40,9 @@ def test_from_uploads_to_pages(run, tmp_path):
     assert run("sql", f"SELECT count(*) AS n FROM {namespace}.tracker_positions", *lake) == [{"n": 3}]
     assert run("metadata", *uploads, "--search", "fold") == [{"session_dir": SESSION}]
     assert {row["capture_date"] for row in run("compact", *lake, "--target", tmp_path / "by-day")} == {"2025-03-01"}
+    for layout in (lake, ["--lake", tmp_path / "by-day"]):
+        assert [(row["frames"], row["gaps"]) for row in run("query", "tracker_frame_gaps", *layout)] == [(3, 0)]
+    assert [row["leaf_path"] for row in run("query", "metadata_leaves", *uploads)] == ["/scenario"]
 
     with pytest.raises(SystemExit, match="laid out by session"):
         run("land", *uploads, *lake, "--refresh")
@@ -65,6 +68,8 @@ def test_from_layers_and_exports_to_the_rollup(run, tmp_path):
 
     assert run("sql", "SELECT layer FROM fact_capture_sessions", *store) == [{"layer": "gold"}]
     assert run("sql", "SELECT labor_cost_proxy AS cost FROM operator_activity", *store) == [{"cost": 10.0}]
+    assert {row["labor_cost"] for row in run("query", "site_shift_cost", *store)} == {10.0}
+    run("query", "changed_files", *store, exit_code=1)
     run("sql", "DELETE FROM catalog_sessions", *store, exit_code=1)
     with pytest.raises(SystemExit, match="nothing at"):
         run("sql", "SELECT * FROM catalog_sessions", "--store", tmp_path / "mistyped")
@@ -72,6 +77,21 @@ def test_from_layers_and_exports_to_the_rollup(run, tmp_path):
         run("sync", *store, "--operators", tmp_path / "missing.jsonl")
 
 
+def test_recorded_scans_and_extracts_feed_the_audits(run, tmp_path):
+    data = ["--data", tmp_path / "tables"]
+    for rate in (10, 12):
+        # The password is made up for the test.
+        staff = json.dumps({"_id": "op-1", "password": "made-up-secret", "cost_profile": {"hourly_cost": rate}})
+        files = {"gold/s/metadata.json": f'{{"take": {rate}}}', "gold/s/cam.mp4": "", "staff": f"{staff}\n{staff[:-3]}"}
+        write_files(tmp_path, files)
+        run("record", *data, "--layer", f"gold={tmp_path / 'gold'}", "--operators", tmp_path / "staff")
+
+    assert [row["files_listed"] for row in run("query", "discover_metadata_counts", *data)] == [2, 2]
+    assert [(row["old_value"], row["new_value"]) for row in run("query", "metadata_key_edits", *data)] == [("10", "12")]
+    assert [row["hourly_cost"] for row in run("query", "operator_history", *data)] == [10, 12]
+    assert "secret" not in str(pq.read_table(tmp_path / "tables/operator_docs.parquet").to_pylist())
+
+
 def test_a_named_query_takes_arguments_and_writes_parquet(run, tmp_path):
     query = ["query", "session_metadata_lookup", "--data", sample_data("sf0.001"), "--set", 'session_ids=["x"]']
     assert run(*query, "--output", tmp_path / "result") == []

@@ -38,7 +38,7 @@ def run_with_a_crash(inputs, tmp_path, monkeypatch):
 
     def run(follow, tables, sink, write_method):
         for table in tables:
-            rows = pq.read_table(f"{inputs.data_dir}/{table}.parquet")
+            rows = pq.read_table(f"{inputs.sources.folder}/{table}.parquet")
             order = random.Random(table).sample(range(len(rows)), len(rows))
             (tmp_path / f"{table}.parquet").mkdir()
             for batch in range(BATCHES):
