@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riglake.catalog.documents import SESSION_FIELDS, accepted, parse_files
-from riglake.functions.names import promotion_step, slash_count
+from riglake.functions.names import promotion_step
 from riglake.functions.numbers import SECONDS_PER_HOUR, share_of
-from riglake.functions.text import month_of
+from riglake.functions.text import month_of, occurrences
 from riglake.operators.rows import labels_where
 from riglake.schemas import LAYERS
 from riglake.sources.layers import has_metadata_name, is_metadata_file
@@ -37,7 +37,7 @@ def folder_totals(listing: DataFrame) -> DataFrame:
     """
     path, level = F.col("file_path"), F.col("level")
     return (
-        listing.withColumns({"levels": slash_count(path), "is_metadata": has_metadata_name(path)})
+        listing.withColumns({"levels": occurrences(path, "/"), "is_metadata": has_metadata_name(path)})
         .where(path.contains("/"))
         .withColumn("level", F.explode(F.sequence(F.lit(1), "levels")))
         .withColumn("folder", F.call_function("substring_index", path, F.lit("/"), level))

@@ -35,16 +35,24 @@ def sync_metadata(store: Store, scan: Scan) -> int:
         file_count = pending.count()
         log.info("%d metadata files are new or changed", file_count)
         if file_count:
-            files = workspace.materialize(parse_files(scan.fetch(pending)).drop("session_id", "document"))
-            catalog = ScannedCatalog(accepted(files).drop("status"))
-            store.upsert(
-                {SESSIONS: catalog.read(SESSIONS)},
-                {CAMERAS: catalog.read(CAMERAS), TRACKERS: catalog.read(TRACKERS), QUARANTINE: rejected(files)},
-                {LEDGER: accepted(files).withColumn("synced_at", F.col("scanned_at"))},
-            )
+            _store_files(store, workspace.materialize(parse_files(scan.fetch(pending)).drop("session_id", "document")))
     return file_count
 
 
+def _store_files(store: Store, files: DataFrame) -> None:
+    """Most cycles only retry bad files, and must not add an empty batch to every table."""
+    good = accepted(files).drop("status")
+    if good.isEmpty():
+        store.upsert({QUARANTINE: rejected(files)})
+        return
+    catalog = ScannedCatalog(good)
+    store.upsert(
+        {SESSIONS: catalog.read(SESSIONS)},
+        {CAMERAS: catalog.read(CAMERAS), TRACKERS: catalog.read(TRACKERS), QUARANTINE: rejected(files)},
+        {LEDGER: good.withColumn("synced_at", F.col("scanned_at"))},
+    )
+
+
 def merge_files(store: Store, files: DataFrame) -> None:
     """Merge scanned files into the catalog without a ledger: for each key the newest file wins, whenever it came."""
     changes = {newest_file_wins(table): ScannedCatalog(files).read_with_origin(table) for table in CATALOG_TABLES}

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riglake.functions.numbers import all_of, is_finite
+from riglake.functions.text import occurrences
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -25,7 +26,6 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_NON_FINITE = rf'\G((?:[^"NI-]++|{_STRING}|-(?!I))*+)(?:NaN|-?Infinity)'
 # Spark's parser also reads INF and +Infinity, which no JSON writer of ours produces.
 _FOREIGN_INFINITY = rf'\A(?:[^"I+]++|{_STRING}|Infinity|\+(?!I))*+[I+]'
-_UP_TO_MEMBER = rf'\G(?:[^":]++|{_STRING})*+:'
 
 
 def read_document(text: Column, keys: Iterable[str] | None = None) -> Column:
@@ -133,14 +133,12 @@ def compact(text: Column) -> Column:
 
 
 def without_repeated_keys(text: Column) -> Column:
-    """Standard JSON text as written, unless an object repeats a key; then only the last value is kept."""
+    """Standard JSON text as written, unless an object repeats a key; then only the last value is kept.
 
-    def member_count(spelling: Column) -> Column:
-        return F.regexp_count(spelling, F.lit(_UP_TO_MEMBER))
-
-    return let(
-        compact(text), lambda unique: F.when(member_count(unique) == member_count(text), text).otherwise(unique)
-    )
+    A repeat shows in that the compact form has lost the quotes around the key.
+    """
+    quotes = occurrences(text, '"') + occurrences(text, r"\u0022")
+    return let(compact(text), lambda unique: F.when(occurrences(unique, '"') == quotes, text).otherwise(unique))
 
 
 def keep_members(text: Column, keep: Callable[[Column], Column]) -> Column:

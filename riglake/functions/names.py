@@ -43,11 +43,6 @@ def folder_name(path: Column) -> Column:
     return F.substring_index(F.substring_index(path, "/", -2), "/", 1)
 
 
-def slash_count(path: Column) -> Column:
-    """The number of slashes in a path."""
-    return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
-
-
 def promotion_step(layer: Column) -> Column:
     """1 for inbox up to 4 for gold; 0 for any other layer."""
     return F.array_position(F.lit(list(LAYERS)), layer)

@@ -33,6 +33,11 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def occurrences(text: Column, part: str) -> Column:
+    """How often a literal part occurs in the text."""
+    return F.octet_length(F.replace(text, F.lit(part), F.lit(f"{part} "))) - F.octet_length(text)
+
+
 def parse_number(text: Column, data_type: DataType | str = "double") -> Column:
     """A decimal number, exponent allowed."""
     return F.when(spells(text, DECIMAL_PATTERN), text.try_cast(data_type))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from riglake.concurrency import run_together
 from riglake.functions.names import capture_date
 from riglake.lake.base import Lake
-from riglake.operators.rows import join_lookup, parameter_rows, union_tagged
+from riglake.operators.rows import parameter_rows, union_tagged
 from riglake.schemas import SAMPLE_SCHEMAS
+from riglake.scratch import Workspace
 from riglake.sinks.versions import VersionLog
 
 
@@ -76,19 +77,24 @@ class DailyLake(Lake):
             added = self._write(table, samples[table])
             if not before.batches:
                 return _Content([added])
-            arrived = self._scan(table, _Content([added]))
-            stored = self._scan(table, before).where(_day().isin(_partition_values(arrived, _day())))
-            sessions = arrived.select("session_id").distinct()
-            held = stored.select("session_id", _part().alias("part")).distinct()
-            outdated = _partition_values(held.join(sessions, "session_id", "left_semi"), F.col("part"))
-            if not outdated:
-                return _Content([*before.batches, added], before.retired)
-            neighbours = join_lookup(stored.where(_part().isin(outdated)), sessions, ["session_id"], "left_anti")
-            kept = self._write(table, neighbours)
-            return _Content([*before.batches, kept, added], before.retired + outdated)
+            kept = self._without_sessions(table, before, self._scan(table, _Content([added])))
+            return _Content([*kept.batches, added], kept.retired)
 
         self._publish(put, samples)
 
+    def _without_sessions(self, table: str, content: _Content, arrived: DataFrame) -> _Content:
+        """Retire the parts that hold any session of ``arrived``, and write their other sessions anew."""
+        stored = self._scan(table, content).where(_day().isin(_partition_values(arrived, _day())))
+        held = stored.select("session_id", _part().alias("part")).distinct()
+        with Workspace(self.spark) as workspace:
+            # Written out so that Spark sees how few they are, and need not shuffle samples to leave them out.
+            replaced = workspace.materialize(held.join(arrived.select("session_id").distinct(), "session_id"))
+            outdated = _partition_values(replaced, F.col("part"))
+            if not outdated:
+                return content
+            neighbours = stored.where(_part().isin(outdated)).join(replaced, "session_id", "left_anti")
+            return _Content([*content.batches, self._write(table, neighbours)], content.retired + outdated)
+
     def compact(self, samples: Mapping[str, DataFrame]) -> None:
         """Replace whole tables by the given rows, which may be the lake's own, once their counts are checked."""
 

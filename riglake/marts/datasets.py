@@ -10,7 +10,7 @@ from riglake.catalog.tables import CATALOG_TABLES, Catalog, StoredCatalog
 from riglake.feeds.sessions import merge_feeds
 from riglake.feeds.staging import FEEDS, OPERATORS, SESSION_STATS, STOP_REPORTS
 from riglake.marts.activity import operator_days, rig_days
-from riglake.marts.fact import operator_dimension, session_fact, with_operators
+from riglake.marts.fact import narrow_fact, operator_dimension, session_fact
 from riglake.sinks.store import Snapshot
 
 
@@ -45,8 +45,7 @@ class Marts:
 
     @cached_property
     def narrow_fact(self) -> DataFrame:
-        """The rows of ``fact`` with only the layer of each stored copy, which is all that a rollup needs."""
-        return with_operators(self.feed_sessions, self.operators).join(self.catalog.copies, "session_id", "left")
+        return narrow_fact(self.feed_sessions, self.operators, self.catalog.copies)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {

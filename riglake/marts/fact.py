@@ -56,6 +56,11 @@ def session_fact(sessions: DataFrame, operators: DataFrame, sessions_full: DataF
     return _with_stored_copies(with_operators(sessions, operators), sessions_full)
 
 
+def narrow_fact(sessions: DataFrame, operators: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of :func:`session_fact` with only the layer of each copy, which is all that a rollup needs."""
+    return with_operators(sessions, operators).join(copies, "session_id", "left")
+
+
 def best_layer_fact(sessions: DataFrame, operators: DataFrame, sessions_full: DataFrame) -> DataFrame:
     """The fact with one row per session. Both sides are reduced before the joins, so nothing fans out."""
     return _with_stored_copies(with_one_operator(sessions, operators), furthest_copies(sessions_full))

@@ -5,14 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riglake.catalog.tables import SESSIONS, ScannedCatalog, newest_file_wins
+from riglake.catalog.tables import ScannedCatalog
 from riglake.feeds.sync import load_feeds
 from riglake.marts.datasets import Marts
+from riglake.marts.fact import narrow_fact
 from riglake.marts.refresh import OPERATOR_ACTIVITY, refresh_operator_days
 from riglake.plans.inputs import Data, Inputs
 from riglake.service import CYCLE_COUNTS, SyncService
+from riglake.sinks.store import Table
 from riglake.sources.layers import recorded_scan
 
+# All that the rollup needs of the catalog.
+_COPIES = Table("catalog_copies", "layer string, session_id string", key=("layer", "session_id"))
 _ROLLUP_HISTORY = replace(
     OPERATOR_ACTIVITY,
     name="operator_activity_history",
@@ -41,8 +45,9 @@ def refresh_operator_activity(spark: SparkSession, data: Data) -> DataFrame:
     store = inputs.empty_store()
     for cycle_at in inputs.cycle_times():
         scanned = ScannedCatalog(inputs.layer_files.where(F.col("scanned_at") == cycle_at))
-        store.upsert({newest_file_wins(SESSIONS): scanned.read_with_origin(SESSIONS)})
+        store.upsert({_COPIES: scanned.copies})
         load_feeds(store, inputs.extracts(at=cycle_at))
-        refresh_operator_days(store, Marts.from_store(store.snapshot()).narrow_fact)
+        marts = Marts.from_store(store.snapshot())
+        refresh_operator_days(store, narrow_fact(marts.feed_sessions, marts.operators, store.read(_COPIES)))
         store.upsert({_ROLLUP_HISTORY: store.read(OPERATOR_ACTIVITY).withColumn("cycle_at", F.lit(cycle_at))})
     return store.read(_ROLLUP_HISTORY)

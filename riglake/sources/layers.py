@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riglake.functions.names import slash_count
+from riglake.functions.text import occurrences
 from riglake.schemas import METADATA_FILE
 from riglake.sources.folders import list_tree, with_file_text
 from riglake.storage import StoragePath
@@ -37,7 +37,7 @@ def has_metadata_name(file_path: Column) -> Column:
 
 def is_metadata_file(file_path: Column) -> Column:
     """Whether a path ``/<layer>/<folders>/<file>`` names a metadata file that is not buried too deep."""
-    return has_metadata_name(file_path) & (slash_count(file_path) <= MAX_FOLDER_DEPTH + 2)
+    return has_metadata_name(file_path) & (occurrences(file_path, "/") <= MAX_FOLDER_DEPTH + 2)
 
 
 def scan_folders(spark: SparkSession, roots: Mapping[str, str], scanned_at: datetime) -> Scan:

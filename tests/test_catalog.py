@@ -59,6 +59,15 @@ def test_sync_follows_a_folder_through_edits_breakage_and_removal(spark, tmp_pat
     assert tuples(cameras, "camera_key", "serial", "synced_at") == [("0", "7", AUGUST), ("1", "B", JULY)]
 
 
+def test_retrying_a_bad_file_touches_only_the_quarantine(spark, tmp_path):
+    texts = {"good": "{}", "bad": "{"}
+    rows = [(f"/gold/{name}/metadata.json", "gold", now, 1.0, texts[name]) for name in texts for now in (JULY, AUGUST)]
+    store, files = Store(spark, str(tmp_path)), table_of(spark, "layer_files", rows)
+    assert [sync_metadata(store, recorded_scan(files, now)) for now in (JULY, AUGUST)] == [2, 1]
+    assert tuples(store.read(QUARANTINE), "scanned_at") == [(AUGUST,)]
+    assert all(len(store.snapshot().batches(table)) == 1 for table in (SESSIONS, CAMERAS, TRACKERS, LEDGER))
+
+
 class Stopped(Exception):
     pass
 

@@ -113,6 +113,8 @@ def test_long_texts_are_handled_whole(spark, keys):
 def test_a_repeated_key_keeps_its_last_value(spark):
     repeated, unique = '{"a": 1, "b": {"c": 1, "c": 2}, "a": 3}', '{"b": 30.0, "a": "x:\\u003a"}'
     assert evaluate(spark, json.without_repeated_keys, [repeated, unique]) == ['{"a":3,"b":{"c":2}}', unique]
+    masked, quoted = '{"a": 1, "a": "\\u0022\\u0022"}', '{"b": 30.0, "a": "\\u0022\\""}'
+    assert evaluate(spark, json.without_repeated_keys, [masked, quoted]) == ['{"a":"\\"\\""}', quoted]
     assert evaluate(spark, lambda text: json.keep_members(text, lambda key: key == "a"), [repeated]) == ['{"a":3}']
 
 
