@@ -20,6 +20,7 @@ from riglake.lake.base import Lake
 from riglake.lake.by_day import DailyLake
 from riglake.lake.by_session import DEFAULT_NAMESPACE, SessionLake
 from riglake.lake.landing import NoSessionsError, land_new_sessions, reland_sessions, require_sessions
+from riglake.lake.layered import LayeredLake
 from riglake.marts.datasets import Marts
 from riglake.metadata.listing import list_folders, look_up
 from riglake.metadata.search import search_folders
@@ -69,7 +70,16 @@ def _require_folders(spark: SparkSession, *roots: str | None) -> None:
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
     """The lake at ``--lake``, in whichever layout it has."""
     by_day = DailyLake(spark, args.lake)
-    return by_day if by_day.exists() else SessionLake(spark, args.lake, args.namespace).attach()
+    return _on_archive(by_day if by_day.exists() else SessionLake(spark, args.lake, args.namespace).attach(), args)
+
+
+def _on_archive(lake: Lake, args: Arguments) -> Lake:
+    if not args.archive:
+        return lake
+    archive = DailyLake(lake.spark, args.archive)
+    if not archive.exists():
+        sys.exit(f"there is no lake by day at {args.archive}")
+    return LayeredLake(lake, archive.read)
 
 
 def _daily_lake(spark: SparkSession, root: str) -> DailyLake:
@@ -83,12 +93,9 @@ def land(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land uploaded CSV files in the lake. Fails if the upload area holds no session folder."""
     uploads = UploadFolders(spark, args.uploads)
     require_sessions(uploads)
-    if args.refresh:
-        report = reland_sessions(_daily_lake(spark, args.lake), uploads)
-    elif args.by_day or DailyLake(spark, args.lake).exists():
-        report = land_new_sessions(_daily_lake(spark, args.lake), uploads)
-    else:
-        report = land_new_sessions(SessionLake(spark, args.lake, args.namespace).declare(), uploads)
+    by_day = args.refresh or args.by_day or DailyLake(spark, args.lake).exists()
+    lake = _daily_lake(spark, args.lake) if by_day else SessionLake(spark, args.lake, args.namespace).declare()
+    report = (reland_sessions if args.refresh else land_new_sessions)(_on_archive(lake, args), uploads)
     return report.orderBy("session_id", "table_name")
 
 
@@ -235,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{folder}", required=folder in required, metavar="FOLDER", help=_FOLDERS[folder])
         if "lake" in (*required, *optional):
             options.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="SQL namespace of a lake by session")
+            options.add_argument("--archive", metavar="FOLDER", help="a lake by day with older sessions; only read")
         if has_result:
             options.add_argument("--output", metavar="FOLDER", help="write the result to a new Parquet folder")
         return options

@@ -1,4 +1,4 @@
-"""What both layouts of the lake offer."""
+"""What every layout of the lake offers."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence

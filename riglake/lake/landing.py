@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from riglake.functions.names import is_landable
 from riglake.lake.base import Lake
-from riglake.lake.by_day import DailyLake
 from riglake.operators.rows import rows_of, union_tagged
 from riglake.schemas import SAMPLE_TABLES, sample_file
 from riglake.scratch import Workspace, materialize
@@ -36,20 +35,14 @@ def land_new_sessions(lake: Lake, uploads: Uploads) -> DataFrame:
     """
     stored = union_tagged({sample_file(table): lake.sessions(table) for table in SAMPLE_TABLES}, "file_name")
     stored = stored.withColumnRenamed("session_id", "session_dir").withColumn("present", F.lit(True))
-    files = uploads.sample_files()
+    files = materialize(uploads.sample_files().join(stored, FILE_KEY, "left"))
     with Workspace(lake.spark) as workspace:
-        lines = workspace.materialize(uploads.lines(files.join(stored, FILE_KEY, "left_anti")))
+        lines = workspace.materialize(uploads.lines(files.where("present IS NULL")))
         _put_lines(lake, lines)
         unreadable = materialize(lines.where("line IS NULL").select(*FILE_KEY, F.lit(True).alias("unreadable")))
 
-    outcomes = (
-        files.select(*FILE_KEY)
-        .join(stored, FILE_KEY, "left")
-        .join(unreadable, FILE_KEY, "left")
-        .withColumn(
-            "status", F.when(F.col("present"), "present").when(F.col("unreadable"), "failed").otherwise("landed")
-        )
-    )
+    status = F.when(F.col("present"), "present").when(F.col("unreadable"), "failed").otherwise("landed")
+    outcomes = files.join(unreadable, FILE_KEY, "left").select(*FILE_KEY, status.alias("status"))
     return (
         _expected_files(uploads)
         .join(outcomes, FILE_KEY, "left")
@@ -66,11 +59,11 @@ def _expected_files(uploads: Uploads) -> DataFrame:
     return sessions.select("session_dir", rows_of(tables))
 
 
-def reland_sessions(lake: DailyLake, uploads: Uploads) -> DataFrame:
+def reland_sessions(lake: Lake, uploads: Uploads) -> DataFrame:
     """Replace the samples of every session that has uploaded rows; an empty or unreadable file does not.
 
     Returns one row per table and stored session with the ``action`` replaced, added or kept, its row
-    counts before and after, and its ``last_ns`` afterwards.
+    counts before and after, and its ``last_ns`` afterwards. The lake must be laid out by day.
     """
     key = ["table_name", "session_id"]
     before = lake.inventory().select(*key, F.col("row_count").alias("rows_before"))

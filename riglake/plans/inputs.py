@@ -129,11 +129,9 @@ class Inputs:
         """A new store in the checkpoint folder."""
         return Store(self.spark, scratch_folder(self.spark, "store"))
 
-    def loaded_session_lake(self) -> SessionLake:
-        """A lake by session in the checkpoint folder, under a namespace of its own; the samples are written now."""
-        lake = SessionLake(self.spark, scratch_folder(self.spark, "lake"), f"lake_{uuid.uuid4().hex}").declare()
-        lake.put_sessions(self.samples)
-        return lake
+    def empty_session_lake(self) -> SessionLake:
+        """A new lake by session in the checkpoint folder, declared now under a namespace of its own."""
+        return SessionLake(self.spark, scratch_folder(self.spark, "lake"), f"lake_{uuid.uuid4().hex}").declare()
 
     def empty_daily_lake(self) -> DailyLake:
         """A new lake by day in the checkpoint folder."""

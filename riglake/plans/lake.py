@@ -10,7 +10,10 @@ from riglake.samples.summaries import session_list
 
 def create_lake_tables(spark: SparkSession, data: Data) -> DataFrame:
     """Declare the three session-partitioned sample tables, fill them, and list them with their sizes."""
-    return Inputs(spark, data).loaded_session_lake().describe()
+    inputs = Inputs(spark, data)
+    lake = inputs.empty_session_lake()
+    lake.put_sessions(inputs.samples)
+    return lake.describe()
 
 
 def raw_session_folders(spark: SparkSession, data: Data) -> DataFrame:

@@ -43,6 +43,8 @@ def test_from_uploads_to_pages(run, tmp_path):
     for layout in (lake, ["--lake", tmp_path / "by-day"]):
         assert [(row["frames"], row["gaps"]) for row in run("query", "tracker_frame_gaps", *layout)] == [(3, 0)]
     assert [row["leaf_path"] for row in run("query", "metadata_leaves", *uploads)] == ["/scenario"]
+    fresh = ["--lake", tmp_path / "fresh", "--namespace", f"{namespace}_fresh", "--archive", tmp_path / "by-day"]
+    assert sorted(row["status"] for row in run("land", *uploads, *fresh)) == ["absent", "present", "present"]
 
     with pytest.raises(SystemExit, match="laid out by session"):
         run("land", *uploads, *lake, "--refresh")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riglake.lake.by_day import DailyLake, RowCountError
 from riglake.lake.by_session import SessionExistsError, SessionLake
 from riglake.lake.landing import NoSessionsError, land_new_sessions, reland_sessions, require_sessions
+from riglake.lake.layered import LayeredLake
 from riglake.plans.lake import list_sessions
 from riglake.samples.summaries import session_list
 from riglake.schemas import TRACKER_TABLE
@@ -76,6 +77,20 @@ def test_reading_one_session_opens_no_other_partition(spark, lake, tmp_path):
     ]
 
 
+def test_landing_on_an_archive_writes_only_the_new_sessions(spark, lake, tmp_path):
+    archive = DailyLake(spark, str(tmp_path / "archive"))
+    archive.compact(frames(spark, FIRST, FIRST, SECOND))
+    layered = LayeredLake(lake, archive.read)
+    files = {f"{name}/tracker_positions.csv": csv(9) for name in (FIRST, THIRD)}
+    report = land_new_sessions(layered, UploadFolders(spark, write_files(tmp_path / "uploads", files)))
+    assert tuples(report.where("row_count > 0"), "status", "row_count") == [("landed", 1), ("present", 2)]
+    assert tuples(lake.sessions(TRACKER_TABLE)) == [(THIRD,)]
+
+    layered.put_sessions(frames(spark, FIRST))
+    assert tuples(layered.read(TRACKER_TABLE, [FIRST, SECOND]), "session_id") == [(FIRST,), (SECOND,)]
+    assert tuples(archive.read(TRACKER_TABLE), "session_id") == [(FIRST,), (FIRST,), (SECOND,)]
+
+
 def test_a_landing_that_stopped_before_registering_is_not_repeated(spark, by_session, tmp_path):
     writer = frames(spark, FIRST)[TRACKER_TABLE].write
     writer.parquet(f"{by_session.root}/{TRACKER_TABLE}", "append", partitionBy="session_id")
