@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riglake.catalog.tables import SESSION_KEY, Catalog
 from riglake.operators.components import connected_components
-from riglake.operators.rows import join_lookup
+from riglake.operators.rows import join_large, join_lookup
 from riglake.scratch import materialize
 
 
@@ -16,7 +16,7 @@ def _identified(catalog: Catalog) -> DataFrame:
 def device_inventory(catalog: Catalog) -> DataFrame:
     """Per device: the sessions it recorded, the slots it sat in, and its first and last use."""
     return (
-        join_lookup(_identified(catalog), catalog.sessions.select(*SESSION_KEY, "start_time"), SESSION_KEY, "left")
+        join_large(_identified(catalog), catalog.sessions.select(*SESSION_KEY, "start_time"), SESSION_KEY, "left")
         .groupBy("device_kind", "serial")
         .agg(
             F.count_distinct("session_id").alias("sessions"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riglake.catalog.documents import CAMERA, SESSION_FIELDS, TRACKER, DeviceKind
 from riglake.catalog.tables import SESSION_KEY, Catalog
 from riglake.functions.names import furthest_layer_first
-from riglake.operators.rows import first_per_key
+from riglake.operators.rows import first_per_key, join_large
 
 
 def _with_slot_counts(sessions: DataFrame, slots: DataFrame, key: list[str], names: dict[DeviceKind, str]) -> DataFrame:
@@ -14,7 +14,7 @@ def _with_slot_counts(sessions: DataFrame, slots: DataFrame, key: list[str], nam
     counts = slots.groupBy(*key).agg(
         *(F.count_if(F.col("device_kind") == kind.name).alias(name) for kind, name in names.items())
     )
-    return sessions.join(counts, key, "left").fillna(0, list(names.values()))
+    return join_large(sessions, counts, key, "left").fillna(0, list(names.values()))
 
 
 def sessions_full(catalog: Catalog) -> DataFrame:

@@ -9,7 +9,7 @@ from riglake.feeds.staging import Feed, usable
 from riglake.functions import json
 from riglake.functions.numbers import SKETCH_LOG_SIZE, sum_or_zero
 from riglake.functions.text import month_of
-from riglake.operators.rows import rows_of, union_all, union_tagged
+from riglake.operators.rows import join_large, rows_of, union_all, union_tagged
 
 SHARED_FIELDS = ("station_id", "operator_code", "scenario", "duration_s", "size_gb", "failed", "session_date", "hour")
 
@@ -27,8 +27,7 @@ def reconcile(stop_reports: DataFrame, session_stats: DataFrame) -> DataFrame:
         return {"field": F.lit(field), "kind": F.when(~reported.eqNullSafe(measured), kind)}
 
     return (
-        compared(stop_reports, "kafka")
-        .join(compared(session_stats, "stats"), "session_id")
+        join_large(compared(stop_reports, "kafka"), compared(session_stats, "stats"), ["session_id"])
         .select("session_id", rows_of(map(difference, SHARED_FIELDS)))
         .where(F.col("kind").isNotNull())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riglake.catalog.views import furthest_copies
 from riglake.functions.names import is_browsable
 from riglake.functions.numbers import finite_or_null, is_finite, minutes_between, quantiles_of, seconds_between_nanos
-from riglake.operators.rows import rows_of, union_tagged
+from riglake.operators.rows import join_large, rows_of, union_tagged
 from riglake.schemas import LAYERS, SAMPLE_TABLES
 
 # A reported duration may differ from the recorded span by this many seconds.
@@ -46,11 +46,8 @@ def check_durations(tracker: DataFrame, catalog_sessions: DataFrame, feed_sessio
 
     worst = F.greatest(*(F.abs(F.col(reported) - F.col("sampled_s")) for reported in ("metadata_s", "feed_s")))
     verdict = F.when(worst.isNull(), "unknown").when(worst > DURATION_TOLERANCE_S, "mismatch").otherwise("ok")
-    return (
-        sampled.join(from_metadata, "session_id", "left")
-        .join(from_feeds, "session_id", "left")
-        .withColumn("verdict", verdict)
-    )
+    with_metadata = join_large(sampled, from_metadata, ["session_id"], "left")
+    return join_large(with_metadata, from_feeds, ["session_id"], "left").withColumn("verdict", verdict)
 
 
 def metadata_conflicts(catalog_sessions: DataFrame, feed_sessions: DataFrame) -> DataFrame:
@@ -61,7 +58,8 @@ def metadata_conflicts(catalog_sessions: DataFrame, feed_sessions: DataFrame) ->
     fields = ("scenario", "failed", "session_date")
 
     def as_text(rows: DataFrame, side: str, *keep: str) -> DataFrame:
-        return rows.select(*keep, F.struct(*(F.col(name).cast("string").alias(name) for name in fields)).alias(side))
+        values = F.struct(*(F.col(name).cast("string").alias(name) for name in fields))
+        return rows.select("session_id", *keep, values.alias(side))
 
     recorded = furthest_copies(catalog_sessions).withColumn("session_date", F.to_date("start_time"))
     pairs = (
@@ -69,8 +67,7 @@ def metadata_conflicts(catalog_sessions: DataFrame, feed_sessions: DataFrame) ->
         for name in fields
     )
     return (
-        as_text(feed_sessions, "feed", "session_id")
-        .join(as_text(recorded, "metadata", "session_id", "layer"), "session_id")
+        join_large(as_text(feed_sessions, "feed"), as_text(recorded, "metadata", "layer"), ["session_id"])
         .select("session_id", "layer", rows_of(pairs))
         .where(F.col("feed_value") != F.col("metadata_value"))
     )

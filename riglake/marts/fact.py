@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riglake.catalog.views import furthest_copies
 from riglake.feeds.staging import OPERATORS
 from riglake.functions.numbers import minutes_between
-from riglake.operators.rows import first_per_key
+from riglake.operators.rows import first_per_key, join_large
 
 
 def operator_dimension(staged_operators: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _with_stored_copies(sessions: DataFrame, sessions_full: DataFrame) -> DataFr
         "trackers_count",
         minutes_between("end_time", "synced_at").alias("capture_to_sync_latency_min"),
     )
-    return sessions.join(copies, "session_id", "left")
+    return join_large(sessions, copies, ["session_id"], "left")
 
 
 def session_fact(sessions: DataFrame, operators: DataFrame, sessions_full: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def session_fact(sessions: DataFrame, operators: DataFrame, sessions_full: DataF
 
 def narrow_fact(sessions: DataFrame, operators: DataFrame, copies: DataFrame) -> DataFrame:
     """The rows of :func:`session_fact` with only the layer of each copy, which is all that a rollup needs."""
-    return with_operators(sessions, operators).join(copies, "session_id", "left")
+    return join_large(with_operators(sessions, operators), copies, ["session_id"], "left")
 
 
 def best_layer_fact(sessions: DataFrame, operators: DataFrame, sessions_full: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from riglake.functions.numbers import is_finite, quantiles_of
 from riglake.functions.text import non_empty
 from riglake.models.calibration import MAX_OPENING_MM
 from riglake.operators.numbering import with_row_number
-from riglake.operators.rows import join_lookup, rows_of, union_tagged
+from riglake.operators.rows import join_large, join_lookup, rows_of, union_tagged
 from riglake.samples.tracking import motion
 from riglake.scratch import Workspace
 
@@ -74,7 +74,7 @@ def rank_sessions(features: DataFrame, feed_sessions: DataFrame) -> DataFrame:
     """
     scenarios = feed_sessions.select("session_id", non_empty(F.lower(F.trim("scenario"))).alias("scenario"))
     with Workspace(features.sparkSession) as workspace:
-        features = workspace.materialize(features.join(scenarios, "session_id", "left"))
+        features = workspace.materialize(join_large(features, scenarios, ["session_id"], "left"))
         own_norms = _norms(features, ["scenario", "feature"], "own").where(F.col("own.sessions") >= MIN_SESSIONS)
         norm = F.coalesce("own", "overall")
         deviation = F.col("deviation")

@@ -13,13 +13,14 @@ _NODES = "array<struct<path:string,depth:int,value:variant>>"
 
 def with_document(rows: DataFrame, text: str, keys: tuple[str, ...] | None = None) -> DataFrame:
     """Add the ``status`` and ``document`` of :func:`json.read_document`. Each text is parsed once."""
-    return rows.select("*", _parsing(text, keys))
+    parsed = rows.withColumn("_parsed", _parsing(text, keys))
+    # Unpacked by a generator, because Catalyst would copy the parser into every filter on a plain column.
+    return parsed.select("*", F.inline_outer(F.array("_parsed"))).drop("_parsed")
 
 
 @cache
 def _parsing(text: str, keys: tuple[str, ...] | None) -> Column:
-    """A generator of one row, because Catalyst would copy a plain column's parser into every later filter."""
-    return F.inline_outer(F.array(json.read_document(F.col(text), keys)))
+    return json.read_document(F.col(text), keys)
 
 
 def top_level_keys(paths: Iterable[str]) -> tuple[str, ...]:

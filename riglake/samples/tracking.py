@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riglake.functions import bits
 from riglake.functions.names import furthest_layer_first
 from riglake.functions.numbers import is_finite, seconds_between_nanos, squared_length, sum_or_zero
-from riglake.operators.rows import first_per_key
+from riglake.operators.rows import first_per_key, join_large
 from riglake.operators.sequences import Point, StepMeasure, find_runs, summarise_steps
 from riglake.samples.chunks import by_frame, by_time
 from riglake.samples.series import pose_of
@@ -155,7 +155,7 @@ def device_health(tracker: DataFrame, catalog_trackers: DataFrame) -> DataFrame:
     identified = catalog_trackers.where(F.col("layer").isin(*LAYERS) & (F.col("serial") != ""))
     serials = first_per_key(identified, slot, furthest_layer_first()).select(*slot, "serial")
     return (
-        per_slot.join(serials, slot, "left")
+        join_large(per_slot, serials, slot, "left")
         .groupBy("serial")
         .agg(
             F.count_distinct("session_id").alias("sessions"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riglake.functions.numbers import SKETCH_LOG_SIZE, is_within
+from riglake.operators.rows import join_large
 from riglake.schemas import TRACKER_NUMBERS, position_columns
 
 # Coordinates beyond this many metres are tracking faults.
@@ -27,10 +28,9 @@ def estimate_coverage(tracker: DataFrame, feed_sessions: DataFrame) -> DataFrame
             F.hll_sketch_agg(cell, SKETCH_LOG_SIZE).alias("cells"),
         )
 
+    sketches = tracker.groupBy("session_id").agg(F.array(*map(visits, TRACKER_NUMBERS)).alias("trackers"))
     return (
-        tracker.groupBy("session_id")
-        .agg(F.array(*map(visits, TRACKER_NUMBERS)).alias("trackers"))
-        .join(feed_sessions.select("session_id", "scenario"), "session_id", "left")
+        join_large(sketches, feed_sessions.select("session_id", "scenario"), ["session_id"], "left")
         .select("scenario", F.inline_outer("trackers"))
         .where(F.col("points") > 0)
         .groupBy("scenario", "tracker_num")

@@ -54,3 +54,12 @@ def test_first_rows_come_from_a_top_k(plan_of, name):
 @pytest.mark.parametrize("name", ["tracker_poses", "chart_series", "metadata_leaves", "metadata_keys_search"])
 def test_reshaping_needs_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
+
+
+@pytest.mark.parametrize(
+    "name", ["fact_capture_sessions", "rig_activity_daily", "feed_reconciliation", "duration_crosscheck"]
+)
+def test_only_the_staff_table_is_broadcast_however_small_the_others_look(spark, name):
+    result = named_queries()[name](spark, sample_data("sf0.001"))
+    result.collect()
+    assert all("username" in join for join in re.findall(r"BroadcastHashJoin .*", physical_plan(result)))
