@@ -7,9 +7,8 @@ see part of one and nothing is overwritten.
 
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.concurrency import run_together
@@ -19,35 +18,33 @@ from riglake.operators.rows import parameter_rows, union_tagged
 from riglake.schemas import SAMPLE_SCHEMAS
 from riglake.scratch import Workspace
 from riglake.sinks.versions import VersionLog
+from riglake.storage import StoragePath
 
+# How Spark names the folder of a null partition value.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-class RowCountError(RuntimeError):
-    """A compacted table does not hold as many rows as its input."""
-
-
-@dataclass(frozen=True)
-class _Content:
-    """A table's batches, less the ``retired`` parts, each one day of a batch, that were written anew."""
+# Folders below a table's own, each of which holds one day of one batch.
+Parts = list[str]
 
-    batches: list[str] = field(default_factory=list)
-    retired: list[str] = field(default_factory=list)
 
-
-def _day(day: Column | str = "capture_date") -> Column:
-    return F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.lit("undated"))
+class RowCountError(RuntimeError):
+    """A compacted table does not hold as many rows as its input."""
 
 
-def _part() -> Column:
-    return F.concat("batch", F.lit("/"), _day())
+def _day_of(part: str) -> str:
+    return part.rpartition("=")[2]
 
 
-def _partition_values(rows: DataFrame, value: Column) -> list[str]:
-    """The days or parts that some rows lie in: at most one value per partition folder."""
-    return [found for (found,) in rows.select(value).distinct().collect()]
+def _may_hold(part: str, session_ids: Sequence[str]) -> bool:
+    day = _day_of(part)
+    return day == _UNDATED or any(day.replace("-", "") in name for name in session_ids)
 
 
 class DailyLake(Lake):
-    """Parquet tables at ``<root>/<table>/batch=<id>/capture_date=<day>/``. It has one writing job at a time."""
+    """Parquet tables at ``<root>/<table>/batch=<id>/capture_date=<day>/``. It has one writing job at a time.
+
+    The manifest names the parts that count, so work on a few days lists no folder of any other day.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -57,15 +54,15 @@ class DailyLake(Lake):
         return self._log.latest() > 0
 
     def read(self, table: str, session_ids: Sequence[str] | None = None) -> DataFrame:
-        rows = self.read_with_day(table)
-        if session_ids is not None:
-            days = (_day(capture_date(F.lit(name))) for name in session_ids)
-            rows = rows.where(_day().isin(*days) & F.col("session_id").isin(*session_ids))
-        return rows.drop("capture_date")
+        return self.read_with_day(table, session_ids).drop("capture_date")
 
-    def read_with_day(self, table: str) -> DataFrame:
-        """A table with its partition column ``capture_date``, which is null if the session's name has none."""
-        return self._scan(table, _Content(**self._log.read(self._log.latest()).get(table, {}))).drop("batch")
+    def read_with_day(self, table: str, session_ids: Sequence[str] | None = None) -> DataFrame:
+        """As :meth:`read`, with the partition column ``capture_date``: null if the session's name has no day."""
+        parts = self._log.read(self._log.latest()).get(table, [])
+        if session_ids is None:
+            return self._scan(table, parts).drop("batch")
+        nearby = self._scan(table, [part for part in parts if _may_hold(part, session_ids)])
+        return nearby.where(F.col("session_id").isin(*session_ids)).drop("batch")
 
     def sessions(self, table: str) -> DataFrame:
         return self.read(table).select("session_id").distinct()
@@ -73,37 +70,40 @@ class DailyLake(Lake):
     def put_sessions(self, samples: Mapping[str, DataFrame]) -> None:
         """Add or replace sessions. Only the stored parts that hold a replaced session are written anew."""
 
-        def put(table: str, before: _Content) -> _Content:
+        def put(table: str, before: Parts) -> Parts:
             added = self._write(table, samples[table])
-            if not before.batches:
-                return _Content([added])
-            kept = self._without_sessions(table, before, self._scan(table, _Content([added])))
-            return _Content([*kept.batches, added], kept.retired)
+            return self._without_sessions(table, before, added) + added
 
         self._publish(put, samples)
 
-    def _without_sessions(self, table: str, content: _Content, arrived: DataFrame) -> _Content:
-        """Retire the parts that hold any session of ``arrived``, and write their other sessions anew."""
-        stored = self._scan(table, content).where(_day().isin(_partition_values(arrived, _day())))
-        held = stored.select("session_id", _part().alias("part")).distinct()
+    def _without_sessions(self, table: str, stored: Parts, added: Parts) -> Parts:
+        """The stored parts, with those that hold a session of the added ones written anew without it."""
+        days = set(map(_day_of, added))
+        nearby = [part for part in stored if _day_of(part) in days]
+        if not nearby:
+            return stored
+        day = F.coalesce(F.col("capture_date").cast("string"), F.lit(_UNDATED))
+        held = self._scan(table, nearby).select("session_id", "batch", "capture_date").distinct()
+        arrived = self._scan(table, added).select("session_id").distinct()
         with Workspace(self.spark) as workspace:
             # Written out so that Spark sees how few they are, and need not shuffle samples to leave them out.
-            replaced = workspace.materialize(held.join(arrived.select("session_id").distinct(), "session_id"))
-            outdated = _partition_values(replaced, F.col("part"))
+            replaced = workspace.materialize(held.join(arrived, "session_id"))
+            holders = replaced.select(F.format_string("batch=%s/capture_date=%s", "batch", day)).distinct()
+            outdated = {part for (part,) in holders.collect()}
             if not outdated:
-                return content
-            neighbours = stored.where(_part().isin(outdated)).join(replaced, "session_id", "left_anti")
-            return _Content([*content.batches, self._write(table, neighbours)], content.retired + outdated)
+                return stored
+            neighbours = self._scan(table, sorted(outdated)).join(replaced, "session_id", "left_anti")
+            return [part for part in stored if part not in outdated] + self._write(table, neighbours)
 
     def compact(self, samples: Mapping[str, DataFrame]) -> None:
         """Replace whole tables by the given rows, which may be the lake's own, once their counts are checked."""
 
-        def rewrite(table: str, _before: _Content) -> _Content:
-            content = _Content([self._write(table, samples[table])])
-            expected, written = samples[table].count(), self._scan(table, content).count()
+        def rewrite(table: str, _before: Parts) -> Parts:
+            parts = self._write(table, samples[table])
+            expected, written = samples[table].count(), self._scan(table, parts).count()
             if written != expected:
                 raise RowCountError(f"{table}: wrote {written} of {expected} rows")
-            return content
+            return parts
 
         self._publish(rewrite, samples)
 
@@ -124,27 +124,27 @@ class DailyLake(Lake):
             )
         )
 
-    def _publish(self, change: Callable[[str, _Content], _Content], tables: Collection[str]) -> None:
+    def _publish(self, change: Callable[[str, Parts], Parts], tables: Collection[str]) -> None:
         version = self._log.latest()
         manifest = self._log.read(version)
-        changed = run_together(self.spark, lambda table: change(table, _Content(**manifest.get(table, {}))), tables)
-        self._log.append(version + 1, manifest | {table: asdict(content) for table, content in changed.items()})
+        changed = run_together(self.spark, lambda table: change(table, manifest.get(table, [])), tables)
+        self._log.append(version + 1, manifest | changed)
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame) -> Parts:
         """Write a batch. A very large day is split over tasks; the sort lets readers skip row groups."""
-        batch = uuid.uuid4().hex
+        batch = f"batch={uuid.uuid4().hex}"
+        folder = StoragePath(self.spark, f"{self.root}/{table}/{batch}")
         (
             rows.select(*SAMPLE_SCHEMAS[table].names, capture_date(F.col("session_id")).alias("capture_date"))
             .hint("rebalance", "capture_date")
             .sortWithinPartitions("capture_date", "session_id", "timestamp_ns")
-            .write.parquet(f"{self.root}/{table}/batch={batch}", partitionBy="capture_date")
+            .write.parquet(folder.uri, partitionBy="capture_date")
         )
-        return batch
+        return [f"{batch}/{name}" for name in folder.names() if name.startswith("capture_date=")]
 
-    def _scan(self, table: str, content: _Content) -> DataFrame:
+    def _scan(self, table: str, parts: Parts) -> DataFrame:
         schema = f"{SAMPLE_SCHEMAS[table].toDDL()}, batch string, capture_date date"
-        if not content.batches:
+        if not parts:
             return parameter_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        rows = reader.parquet(*(f"{self.root}/{table}/batch={batch}" for batch in content.batches))
-        return rows.where(~_part().isin(content.retired)) if content.retired else rows
+        return reader.parquet(*(f"{self.root}/{table}/{part}" for part in parts))

@@ -51,13 +51,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two sides that both grow with the data, and never broadcast either.
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows a merge join.
 
     Spark's own size check cannot be trusted for rows converted from JSON values. It takes each variant for
     two kilobytes, and so concludes that the conversion has shrunk the rows a hundredfold.
     """
-    return left.join(right.hint("merge"), list(keys), how)
+    return rows.hint("merge")
+
+
+def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two sides that both grow with the data."""
+    return left.join(never_broadcast(right), list(keys), how)
 
 
 def _same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:

@@ -35,6 +35,10 @@ class StoragePath:
         """Whether the path, read as a glob pattern, matches anything."""
         return bool(self._files.globStatus(self._path))
 
+    def names(self) -> list[str]:
+        """The names of what lies directly in the folder."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -147,6 +147,15 @@ def test_refreshing_replaces_whole_sessions_and_rewrites_only_their_days(spark,
     assert len(list(tmp_path.rglob("capture_date=2025-01-02"))) == 1
 
 
+def test_a_change_does_not_look_at_the_folders_of_other_days(spark, by_day, monkeypatch):
+    by_day.put_sessions(frames(spark, FIRST, SECOND, "session_00010101_000000"))
+    scan, scanned = by_day._scan, []
+    monkeypatch.setattr(by_day, "_scan", lambda table, parts: scanned.extend(parts) or scan(table, parts))
+    by_day.put_sessions(frames(spark, SAME_DAY_AS_FIRST, "session_00010101_000000"))
+    assert {part[-10:] for part in scanned} == {"2025-01-01", "0001-01-01"}
+    assert by_day.read(TRACKER_TABLE).count() == 4
+
+
 def test_sessions_without_a_day_can_be_replaced_too(spark, by_day):
     by_day.put_sessions(frames(spark, "one", "one", "other"))
     by_day.put_sessions(frames(spark, "one"))
