@@ -10,9 +10,12 @@ from riglake.functions.convert import to_label
 from riglake.functions.text import strip
 from riglake.operators.documents import value_at, with_document
 
+# How an export wraps the times and numbers for which JSON has no type, as in {"$date": "2025-03-01T08:00:00Z"}.
+_WRAPPED_VALUE = r'\{\s*"\$(?:date|numberInt|numberLong|numberDouble|numberDecimal)"\s*:\s*("[^"\\]*")\s*\}'
+
 
 def read_export(spark: SparkSession, path: str, extracted_at: datetime) -> DataFrame:
-    """One extract as doc_id, extracted_at and doc.
+    """One extract as doc_id, extracted_at and doc, in which wrapped times and numbers have become text.
 
     The id is the document's ``_id``, plain or wrapped as ``{"$oid": ...}``. A line without one, such as a
     line that was cut off, is named by its hash so that it can be quarantined.
@@ -24,5 +27,5 @@ def read_export(spark: SparkSession, path: str, extracted_at: datetime) -> DataF
     return with_document(lines, "value", ("_id",)).select(
         F.coalesce(to_label(plain_id), to_label(wrapped_id), F.sha2(doc, 256)).alias("doc_id"),
         F.lit(extracted_at).alias("extracted_at"),
-        doc.alias("doc"),
+        F.regexp_replace(doc, _WRAPPED_VALUE, "$1").alias("doc"),
     )

@@ -24,6 +24,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from riglake.operators.rows import parameter_rows
 from riglake.session import task_slots
 
+log = logging.getLogger(__name__)
+
 # The task functions travel with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -85,13 +87,18 @@ class _FileAccess:
         try:
             listing = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
         except OSError as error:
-            logging.getLogger(__name__).warning("cannot list %s: %s", folder["location"], error)
+            log.warning("cannot list %s: %s", folder["location"], error)
             return
         for info in listing:
+            try:
+                name = info.base_name
+            except UnicodeDecodeError:
+                log.warning("passing over a name in %s that is not UTF-8", folder["location"])
+                continue
             yield {
                 "root": folder["root"],
-                "path": f"{folder['path']}/{info.base_name}",
-                "location": f"{folder['location']}/{info.base_name}",
+                "path": f"{folder['path']}/{name}",
+                "location": f"{folder['location']}/{name}",
                 "is_folder": info.type == fs.FileType.Directory,
                 "size": info.size,
                 "mtime": None if info.mtime_ns is None else info.mtime_ns / 1e9,

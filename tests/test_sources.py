@@ -1,8 +1,12 @@
 """Reading real folders and files. The damaged files are made up for the test."""
 
+import os
+from datetime import date
+
 import pytest
 
 from riglake.catalog.documents import parse_files
+from riglake.feeds.staging import SESSION_STATS
 from riglake.lake.upload_reports import describe_folders
 from riglake.sources.feed_exports import read_export
 from riglake.sources.layers import scan_folders
@@ -37,6 +41,12 @@ def test_a_scan_finds_metadata_eight_folders_deep_whatever_they_are_called(spark
     assert set(tuples(parsed, "layer", "scanned_at", "mtime")) == {("gold", NOW, 1700.25)}
 
 
+def test_a_name_in_another_encoding_does_not_stop_a_scan(spark, tmp_path):
+    latin_name = os.fsdecode("été".encode("latin-1"))
+    root = write_files(tmp_path, {f"{latin_name}/metadata.json": "{}", "plain/metadata.json": "{}"})
+    assert tuples(scan_folders(spark, {"gold": root}, NOW).files(), "file_path") == [("/gold/plain/metadata.json",)]
+
+
 def test_upload_folders_include_empty_ones_but_no_loose_or_nested_files(spark, tmp_path):
     write_files(tmp_path, {f"{SESSION}/metadata.json": "{}", f"{SESSION}/videos/cam.mp4": "", "session_file": ""})
     (tmp_path / "session_empty").mkdir()
@@ -82,3 +92,15 @@ def test_every_line_of_an_export_gets_an_id(spark, tmp_path):
     ids = dict(tuples(docs, "doc", "doc_id"))
     assert [ids[line] for line in lines[:3]] == ["a1", "b2", "3"]
     assert len(ids) == 4 and len(ids[lines[-1]]) == 64
+
+
+def test_values_that_an_export_wraps_are_read_as_plain_ones(spark, tmp_path):
+    moment = '{"$date": "2025-03-01T08:00:00.5Z"}'
+    line = (
+        f'{{"_id": "a", "date": {moment}, "ingested_at": {moment}, "size_gb": {{"$numberDecimal":"1.5"}}, '
+        r'"scenario": "{\"$date\": \"stays\"}"}'
+    )
+    staged = SESSION_STATS.stage(read_export(spark, write_files(tmp_path, {"feed.jsonl": line}), NOW))
+    assert tuples(staged, "session_date", "ingested_at", "size_gb", "scenario") == [
+        (date(2025, 3, 1), utc(2025, 3, 1, 8, 0, 0, 500_000), 1.5, '{"$date": "stays"}')
+    ]
