@@ -54,11 +54,14 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file so that it appears whole or not at all; an existing file is never replaced."""
         draft = StoragePath(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")._path
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
