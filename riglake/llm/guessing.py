@@ -40,7 +40,7 @@ _DATE_GUESSES[re.compile("(?=((?:19|20)[0-9]{2}))")] = 100
 _REPEAT = re.compile(r"(?=((.{1,16}?)\2{1,64}))")
 _LONGEST_WALK = 32
 # What it costs to guess which kind of pattern comes next.
-_SEGMENT_BITS = 1.5
+SEGMENT_BITS = 1.5
 
 
 class Segment(NamedTuple):
@@ -69,7 +69,7 @@ class Guesser:
                 brute_from = end - 1
             options = [Segment(brute_from, end, "brute_force", (end - brute_from) * per_character), *ending.pop(end, ())]
             best = min(options, key=lambda option: least[option.start] + option.bits)
-            last.append(best._replace(bits=best.bits + _SEGMENT_BITS))
+            last.append(best._replace(bits=best.bits + SEGMENT_BITS))
             least.append(least[best.start] + last[-1].bits)
         segments = last[-1:]
         while segments and segments[-1].start:
@@ -98,7 +98,7 @@ class Guesser:
         for match in _REPEAT.finditer(value):
             whole, unit = match.groups()
             if unit not in unit_bits:
-                unit_bits[unit] = sum(segment.bits for segment in self.cheapest(unit)) - _SEGMENT_BITS
+                unit_bits[unit] = sum(segment.bits for segment in self.cheapest(unit)) - SEGMENT_BITS
             yield Segment(*match.span(1), "repeat", unit_bits[unit] + math.log2(len(whole) // len(unit)))
 
 
