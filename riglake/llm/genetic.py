@@ -10,6 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 
 _UNPLACED = -1
+_NOISE = 0.3
 
 
 class Island:
@@ -25,7 +26,7 @@ class Island:
             if self.cost(population[0])[0] <= self._fewest:
                 break
             if len(population) < size:
-                child = self._founder(noise=0.1)
+                child = self._founder(_NOISE)
             else:
                 parents = self._random.choice(len(population), 2, replace=False)
                 child = self.crossover(population[parents.min()], population[parents.max()])
@@ -50,18 +51,22 @@ class Island:
         opened = [host[injected], roomy[np.argsort(host_fills[roomy])[:1]], self._random.permutation(roomy)[:8]]
         child = np.where(np.isin(host, np.concatenate(opened)), _UNPLACED, host)
         child[injected] = donor[injected]
-        return self._best_fit(child, np.flatnonzero(child == _UNPLACED))
+        return self._best_fit(child, _NOISE * self._random.random())
 
     def _founder(self, noise: float) -> np.ndarray:
-        """Best fit by decreasing length, with the lengths blurred by some noise."""
-        blurred = self._lengths * self._random.uniform(1 - noise, 1 + noise, len(self._lengths))
-        return self._best_fit(np.full(len(blurred), _UNPLACED), np.argsort(-blurred, kind="stable"))
+        return self._best_fit(np.full(len(self._lengths), _UNPLACED), noise)
 
     def _fills(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing + 1, self._lengths, len(packing) + 1)[1:]
 
-    def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Put each of the items into the bin that has the least room to spare for it, or else into a new one."""
+    def _best_fit(self, packing: np.ndarray, noise: float) -> np.ndarray:
+        """Put each unplaced item into the bin that has the least room to spare for it, or else into a new one.
+
+        The items go by decreasing length, blurred by some noise so that the same ones can fall differently.
+        """
+        items = np.flatnonzero(packing == _UNPLACED)
+        blurred = self._lengths[items] * self._random.uniform(1 - noise, 1 + noise, len(items))
+        items = items[np.argsort(-blurred, kind="stable")]
         count, fills = len(packing), self._fills(packing).astype(np.int64)
         roomy = np.flatnonzero((fills > 0) & (fills < self._capacity))
         # A bin's room and name are kept in one integer, which sorts by room.
