@@ -40,8 +40,8 @@ def settings_of(blocks: list[Block], elements: list[Element]) -> dict[Element, S
     prose = Counter()
     for block in blocks:
         prose[block.element] += len(block.text) - block.linked
-    wraps_content = {element for element in elements if element.tag == "main"}
-    wraps_content.update([element for element in elements if element.tag == "article"][:1])
+    first_article = next((element for element in elements if element.tag == "article"), None)
+    wraps_content = {element.parent for element in elements if element.tag in ("main", "h1") or element is first_article}
     for element in reversed(elements):
         prose[element.parent] += prose[element]
         if element in wraps_content:
@@ -51,7 +51,8 @@ def settings_of(blocks: list[Block], elements: list[Element]) -> dict[Element, S
     for element in elements:
         names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         # A frame around most of the page may be called "with-sidebar" without being one.
-        is_frame = element.tag in ("html", "body") or (element in wraps_content and 2 * prose[element] > prose[None])
+        is_large = element.tag in CONTENT_TAGS or 2 * prose[element] > prose[None]
+        is_frame = element.tag in ("html", "body", "main") or (element in wraps_content and is_large)
         settings[element] = _inherit(settings[element.parent], element.tag, names, is_frame)
     return settings
 
@@ -64,7 +65,7 @@ def _inherit(outer: Setting, tag: str, names: str, is_frame: bool) -> Setting:
         marks -= {"head", "header"}
     is_furniture = bool(marks) and not is_frame
     is_content = not is_furniture and (tag in CONTENT_TAGS or not CONTENT_WORDS.isdisjoint(words))
-    own = [f"in {tag} {outer.in_content}", *(f"named {word}" for word in words if not is_frame)]
+    own = [f"in {'div' if is_frame and marks else tag} {outer.in_content}", *(f"named {word}" for word in words if not is_frame)]
     return Setting(outer.features.union(map(_feature, own)), outer.in_content or is_content, outer.in_furniture or is_furniture)
 
 
