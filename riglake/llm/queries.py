@@ -17,7 +17,8 @@ from riglake.llm.toxicity import ClassifierChain, train_chain
 from riglake.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-TOXIC_FROM = 0.5
+# Below one half, because a toxic document that stays costs more than a clean one that goes.
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -30,9 +30,13 @@ def spaced_words(texts: pa.Array) -> Words:
     return _hashed(texts, _FOLD_WHITE_SPACE)
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits in lower case, so that neither punctuation nor layout matters."""
-    return _hashed(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "), _FOLD_PUNCTUATION)
+def plain_words(texts: pa.Array, stem_bytes: int = 0) -> Words:
+    """The runs of letters and digits in lower case, so that neither punctuation nor layout matters.
+
+    With ``stem_bytes``, at most eight, each word is followed by its beginning of that length as another word.
+    """
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
+    return _hashed(plain, _FOLD_PUNCTUATION, stem_bytes)
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -45,7 +49,7 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(grams)
 
 
-def _hashed(texts: pa.Array, folding: bytes) -> Words:
+def _hashed(texts: pa.Array, folding: bytes, stem_bytes: int = 0) -> Words:
     raw, bounds = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
     data = b" " + raw.tobytes().translate(folding) + b" " * 8
     inside = np.frombuffer(data, np.uint8) != _SPACE
@@ -54,12 +58,18 @@ def _hashed(texts: pa.Array, folding: bytes) -> Words:
 
     # Words are read eight bytes at a time, through a view that has an integer starting at every byte.
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes = mix(lengths.view(np.uint64) * _ODD ^ eight_bytes[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
-    longer = np.flatnonzero(lengths > 8)
+
+    def beginnings(sizes: np.ndarray) -> np.ndarray:
+        return mix(sizes.view(np.uint64) * _ODD ^ eight_bytes[starts] & _FIRST_BYTES[np.minimum(sizes, 8)])
+
+    hashes, longer = beginnings(lengths), np.flatnonzero(lengths > 8)
     for done in (8, 16, 24):
         left = lengths[longer] - done
         hashes[longer] = mix(hashes[longer] ^ eight_bytes[starts[longer] + done] & _FIRST_BYTES[np.minimum(left, 8)])
         longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return Words(hashes, np.diff(np.searchsorted(starts, bounds + 1)))
+    counts = np.diff(np.searchsorted(starts, bounds + 1))
+    if stem_bytes:
+        return Words(np.column_stack([hashes, beginnings(np.minimum(lengths, stem_bytes))]).ravel(), 2 * counts)
+    return Words(hashes, counts)
