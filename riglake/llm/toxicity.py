@@ -5,7 +5,6 @@ it. A later model is trained on out-of-fold probabilities, which are as noisy as
 fitted ones it would trust its predecessors too much.
 
 A word counts by being there, however long the text is, so that one insult is not diluted by a long document.
-So does its beginning, which stands for the forms of a word that training has not seen.
 """
 
 from collections.abc import Sequence
@@ -27,7 +26,6 @@ from riglake.scratch import Workspace
 # The G statistic that chance exceeds for one word in a thousand.
 _SIGNIFICANT = 10.83
 _NO_FOLD = -1
-_STEM_BYTES = 6
 
 
 class _Presence(NamedTuple):
@@ -80,7 +78,7 @@ class ClassifierChain:
         return scored.where(F.array_max(F.array(*(f"p_{name}" for name in categories))) < threshold).select("row.*")
 
     def _predict(self, texts: pa.Array) -> np.ndarray:
-        words, counts = _known_words(self.vocabulary, *plain_words(texts, _STEM_BYTES))
+        words, counts = _known_words(self.vocabulary, *plain_words(texts))
         presence, earlier = _Presence(owners_of(counts), words, len(texts)), np.empty((len(texts), 0))
         for link in self.links:
             earlier = np.column_stack([earlier, link.probabilities(presence, earlier)])
@@ -94,7 +92,7 @@ def train_chain(
     *,
     max_rows: int = 60_000,
     folds: int = 3,
-    words_per_model: int = 1_000,
+    words_per_model: int = 3_000,
     penalty: float = 0.1,
 ) -> ClassifierChain:
     """Fit a chain on the texts of at most ``max_rows`` labelled documents, chosen by the hash of their id.
@@ -143,7 +141,7 @@ def train_chain(
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    parts = (distinct_per_group(*plain_words(part, _STEM_BYTES)) for part in text_slices(texts))
+    parts = (distinct_per_group(*plain_words(part)) for part in text_slices(texts))
     return pa.concat_arrays([list_array(hashes.view(np.int64), counts) for hashes, counts in parts])
 
 
