@@ -13,8 +13,8 @@ from riglake.operators.rows import join_large, join_lookup, rows_of, union_tagge
 from riglake.samples.tracking import motion
 from riglake.scratch import Workspace
 
-# A scenario with fewer sessions than this has no norm of its own, and is measured against all sessions.
-MIN_SESSIONS = 20
+# The norm of all sessions counts towards a scenario's norm as much as this many of its own sessions do.
+PRIOR_SESSIONS = 2
 
 _QUARTILE_RANGE_OF_UNIT_NORMAL = 1.349
 # Features are logarithms or shares, for which a smaller spread than this is no real agreement.
@@ -70,13 +70,18 @@ def rank_sessions(features: DataFrame, feed_sessions: DataFrame) -> DataFrame:
     """One row per session with features, the most unusual first in ``review_rank``.
 
     ``score`` is the root mean square of its features' robust z-scores, so about 1 for an ordinary session.
-    ``top_feature`` and ``top_deviation`` tell what stands out most, and in which direction.
+    ``top_feature`` and ``top_deviation`` tell what stands out most, and in which direction. A feature's norm
+    is a blend of its scenario's and that of all sessions; ``scenario_weight`` is the scenario's mean share in it.
     """
     scenarios = feed_sessions.select("session_id", non_empty(F.lower(F.trim("scenario"))).alias("scenario"))
     with Workspace(features.sparkSession) as workspace:
         features = workspace.materialize(join_large(features, scenarios, ["session_id"], "left"))
-        own_norms = _norms(features, ["scenario", "feature"], "own").where(F.col("own.sessions") >= MIN_SESSIONS)
-        norm = F.coalesce("own", "overall")
+        own_norms = _norms(features, ["scenario", "feature"], "own")
+        weight = F.zeroifnull(F.col("own.sessions") / (F.col("own.sessions") + PRIOR_SESSIONS))
+        norm = {
+            name: weight * F.zeroifnull(f"own.{name}") + (1 - weight) * F.col(f"overall.{name}")
+            for name in ("usual", "spread")
+        }
         deviation = F.col("deviation")
         top = F.max(F.struct(F.abs(deviation), "feature", deviation))
         with_own_norms = join_lookup(features, own_norms, ["scenario", "feature"], "left")
@@ -89,6 +94,7 @@ def rank_sessions(features: DataFrame, feed_sessions: DataFrame) -> DataFrame:
                 F.sqrt(F.avg(deviation * deviation)).alias("score"),
                 top["feature"].alias("top_feature"),
                 top["deviation"].alias("top_deviation"),
+                F.avg(weight).alias("scenario_weight"),
             )
         )
         return with_row_number(scores, [F.desc("score"), F.asc("session_id")], "review_rank")

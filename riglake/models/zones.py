@@ -1,14 +1,13 @@
-"""Zones of the workspace in which a tracker spends its time, by k-means.
+"""Zones of the workspace in which a tracker spends its time, by k-means over all points.
 
-The centres are seeded by MLlib on a sample of bounded size. Lloyd's steps over all points then move them
-until they have settled, which from such seeds takes a pass or two rather than dozens.
+The points are first summed into the cells of a grid, on which many k-means++ starts cost next to nothing. Lloyd's
+steps over the points themselves then move the best start until it has settled, which takes a pass or two.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,11 +15,12 @@ from riglake.functions.numbers import is_within, squared_length
 from riglake.operators.rows import parameter_rows
 from riglake.samples.workspace import WORKSPACE_LIMIT_M
 from riglake.schemas import AXES, position_columns
-from riglake.scratch import Workspace
 
 Centre = tuple[float, float, float]
 
-SEED_POINTS = 20_000
+# Cells are a fifth of a standard deviation wide in the middle and grow outwards, this many to each side.
+_CELLS_PER_SIDE = 40
+_STARTS = 16
 # Centres have settled when moving them to their points' means would gain less than this share of the error.
 SETTLED_GAIN = 0.005
 
@@ -47,14 +47,38 @@ def learn_zones(tracker: DataFrame, zones: int = 8, tracker_number: int = 1, see
 
 
 def _seed_centres(points: DataFrame, zones: int, seed: int) -> list[Centre]:
-    total = points.count()
-    if not total:
+    """The best of several fits to the grid, whose number of cells does not depend on the data."""
+    spreads = points.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in AXES)).first()
+    if spreads[0][0] is None:
         return []
-    with Workspace(points.sparkSession) as workspace:
-        sample = workspace.materialize(points.sample(min(1.0, SEED_POINTS / total), seed))
-        vectors = sample.select(array_to_vector(F.array(*AXES)).alias("features"))
-        model = KMeans(k=max(zones, 2), seed=seed, maxIter=15, tol=1e-3).fit(vectors)
-    return sorted({tuple(map(float, centre)) for centre in model.clusterCenters()})[:zones]
+    steps = (F.round(5 * F.asinh((F.col(axis) - mean) / (spread or 1))) for axis, (mean, spread) in zip(AXES, spreads))
+    cell = F.array(*(F.greatest(F.least(step, F.lit(_CELLS_PER_SIDE)), F.lit(-_CELLS_PER_SIDE)) for step in steps))
+    cells = sorted(points.groupBy(cell).agg(F.array(*map(F.avg, AXES)), F.count("*")).collect())
+    _, means, weights = map(np.array, zip(*cells))
+    random = np.random.default_rng(seed)
+    _, centres = min(_fit_cells(means, weights, zones, random) for _ in range(_STARTS))
+    return sorted(set(map(tuple, centres)))
+
+
+def _fit_cells(means: np.ndarray, weights: np.ndarray, zones: int, random: np.random.Generator) -> tuple[float, list]:
+    """The error and the centres of one weighted k-means fit."""
+
+    def distances() -> np.ndarray:
+        return sum((means[:, [axis]] - centres[:, axis]) ** 2 for axis in range(len(AXES)))
+
+    centres, chances = means[:0], weights
+    while len(centres) < zones and chances.any():
+        centres = np.vstack([centres, random.choice(means, p=chances / chances.sum())])
+        chances = weights * distances().min(axis=1)
+    error = math.inf
+    while True:
+        measured = distances()
+        before, error = error, weights @ measured.min(axis=1)
+        if error >= 0.9999 * before:
+            return error, centres.tolist()
+        members = (measured.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
+        members = members[members.any(axis=1)]
+        centres = members @ means / members.sum(axis=1, keepdims=True)
 
 
 def _measure(points: DataFrame, centres: Sequence[Centre]) -> list[Row]:

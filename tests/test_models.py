@@ -99,3 +99,5 @@ def test_a_session_is_unusual_only_against_its_own_scenario(spark):
     assert [row["session_id"] for row in ranked[:2]] == ["hasty", "sluggish"]
     assert ranked[0]["top_deviation"] > 0 > ranked[1]["top_deviation"]
     assert ranked[1]["score"] > 5 > 3 > ranked[2]["score"]
+    weights = {row["session_id"]: row["scenario_weight"] for row in ranked}
+    assert (weights["hasty"], weights["unlabelled"]) == (pytest.approx(31 / (31 + anomaly.PRIOR_SESSIONS)), 0)
