@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from riglake.operators.rows import parameter_rows
 from riglake.scratch import materialize
 
-# Up to this many first rows come from a top-k; more from a distributed sort.
-TOP_K_ROWS = 20_000
-
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in the given order.
@@ -38,8 +35,6 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows in the given order, numbered from 1."""
-    if count > TOP_K_ROWS:
-        return with_row_number(rows, order, name).where(F.col(name) <= count)
+    """The first ``count`` rows in the given order, numbered from 1. They meet in one task, so ask for few."""
     top = rows.orderBy(*order).limit(count)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -1,23 +1,23 @@
 """Pages of an ordered table, at any depth, without sorting the table.
 
-The order starts with an integer counter. A histogram of that one column tells which of its values each page
-spans and how many rows lie before them. Only the rows with those values are then read in full and sorted.
+A histogram of the first column tells in which bin a page starts and how many rows lie before that. A bin that is
+still large gets a histogram of its own, and one that holds a single value, such as a stuck or missing counter, a
+histogram of the next column. The page is then a small top-k from the start of its bin.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riglake.functions.numbers import any_of
 from riglake.operators.numbering import first_rows
-from riglake.operators.rows import labels_where, rows_of
+from riglake.operators.rows import union_tagged
 
 MAX_PAGE_ROWS = 100
 
-_PAST_THE_END = Row(low=None, high=None, has_nulls=False, size=0, before=0)
+_BINS = 1000
 
 
 @dataclass(frozen=True)
@@ -37,53 +37,73 @@ class Page:
         return self.first_row + size - 1
 
 
-def take_pages(rows: DataFrame, order: Sequence[str], requests: Mapping[str, Page], bin_width: int) -> DataFrame:
+def take_pages(rows: DataFrame, order: Sequence[str], requests: Mapping[str, Page], bin_rows: int = 8192) -> DataFrame:
     """Answer several named page requests together, as ``request``, ``row_no`` and the row.
 
-    The columns of ``order`` ascend with nulls last. ``bin_width`` affects only how many rows are sorted.
+    The columns of ``order`` ascend with nulls last. No page sorts more than ``bin_rows`` rows besides its own.
     """
-    counter, names = F.col(order[0]), sorted(requests)
-    found = {span.request: span for span in _spans(rows, counter, requests, bin_width).collect()}
-    spans = {name: found.get(name, _PAST_THE_END) for name in names}
-    in_span = {
-        name: counter.between(span.low, span.high) | (counter.isNull() & span.has_nulls) for name, span in spans.items()
-    }
-    # The spans are numbered one after another, so each has to be shifted to its place in the table.
-    *starts, total = accumulate((span.size for span in spans.values()), initial=0)
-    claims = (
-        {
-            "request": F.when(in_span[name], name),
-            "_skipped": F.lit(spans[name].before - start),
-            "_first": F.lit(requests[name].first_row),
-            "_last": F.lit(requests[name].last_row),
-        }
-        for name, start in zip(names, starts, strict=True)
-    )
-    candidates = rows.where(any_of(in_span.values())).select("*", rows_of(claims)).dropna(subset="request")
-    return (
-        first_rows(candidates, ["request", *map(F.asc_nulls_last, order)], total, "_place")
-        .withColumn("row_no", F.col("_place") + F.col("_skipped"))
-        .where(F.col("row_no").between(F.col("_first"), F.col("_last")))
-        .select("request", "row_no", *rows.columns)
-        .orderBy("request", "row_no")
-    )
-
-
-def _spans(rows: DataFrame, counter: Column, requests: Mapping[str, Page], bin_width: int) -> DataFrame:
-    """One row per page that exists: the counter values of its bins, their rows, and the rows before them."""
-    size, before = F.col("size"), F.col("before")
-    touches = {name: (before < page.last_row) & (before + size >= page.first_row) for name, page in requests.items()}
-    return (
-        rows.groupBy(F.floor(counter / bin_width))
-        .agg(F.count("*").alias("size"), F.min(counter).alias("low"), F.max(counter).alias("high"))
-        .withColumn("before", F.sum(size).over(Window.orderBy(F.asc_nulls_last("low"))) - size)
-        .withColumn("request", labels_where(touches))
-        .groupBy("request")
-        .agg(
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.bool_or(F.isnull("low")).alias("has_nulls"),
-            F.sum(size).alias("size"),
-            F.min(before).alias("before"),
+    table = _Stretch(rows, order, bin_rows)
+
+    def take(page: Page) -> DataFrame:
+        nearby, before = table.around(page.first_row, page.last_row)
+        numbered = first_rows(nearby, list(map(F.asc_nulls_last, order)), page.last_row - before, "row_no")
+        shifted = numbered.select((F.col("row_no") + before).alias("row_no"), *rows.columns)
+        return shifted.where(F.col("row_no") >= page.first_row)
+
+    pages = union_tagged({name: take(page) for name, page in requests.items()}, "request")
+    return pages.orderBy("request", "row_no").limit(MAX_PAGE_ROWS * len(requests))
+
+
+class _Stretch:
+    """Rows that follow each other in the order. ``outer`` is their bin in a coarser histogram of the same column."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], bin_rows: int, outer: Row | None = None):
+        self._rows, self._order, self._bin_rows, self._outer = rows, order, bin_rows, outer
+        self._refined: dict[int, _Stretch] = {}
+
+    def around(self, first: int, last: int) -> tuple[DataFrame, int]:
+        """Rows that start shortly before number ``first`` and go on at least to ``last``, and how many precede them."""
+        if not self._order:
+            return self._rows.limit(last - first + 1), first - 1
+        touched = [(before, part) for before, part in self._histogram if before < last and before + part.size >= first]
+        if not touched:
+            return self._rows.limit(0), first - 1
+        before, start = touched[0]
+        if first - before <= self._bin_rows:
+            return self._within([part for _, part in touched]), before
+        if before not in self._refined:
+            rest, outer = (self._order[1:], None) if start.is_tie else (self._order, start)
+            self._refined[before] = _Stretch(self._within([start]), rest, self._bin_rows, outer)
+        nearby, skipped = self._refined[before].around(first - before, min(last - before, start.size))
+        return nearby.unionByName(self._within([part for _, part in touched[1:]])), before + skipped
+
+    def _within(self, parts: Sequence[Row]) -> DataFrame:
+        value, known = F.col(self._order[0]), [part for part in parts if part.low is not None]
+        in_range = value.between(known[0].low, known[-1].high) if known else F.lit(False)
+        return self._rows.where(in_range | (value.isNull() & (len(known) < len(parts))))
+
+    @cached_property
+    def _histogram(self) -> list[tuple[int, Row]]:
+        """At most a thousand bins in order, each with the number of rows before it."""
+        value = F.col(self._order[0])
+        parts = self._rows.groupBy(self._bin(value).alias("number")).agg(
+            F.count("*").alias("size"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.min(value).eqNullSafe(F.max(value)).alias("is_tie"),
+            F.min_by(value, F.xxhash64(value)).alias("pivot"),
         )
-    )
+        placed, before = [], 0
+        for part in sorted(parts.collect(), key=lambda part: part.number):
+            placed.append((before, part))
+            before += part.size
+        return placed
+
+    def _bin(self, value: Column) -> Column:
+        """Integers are cut into equal ranges. Other values fall below, on or above one that was picked by its hash."""
+        if self._outer is None:
+            return value.isNull()
+        if isinstance(self._outer.low, int):
+            width = (self._outer.high - self._outer.low) // _BINS + 1
+            return F.call_function("div", value.cast("bigint"), F.lit(width))
+        return (value > self._outer.pivot).cast("int") + (value >= self._outer.pivot).cast("int")

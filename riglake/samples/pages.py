@@ -10,14 +10,12 @@ from riglake.samples.series import POSE_CLOCKS, pose_of
 from riglake.schemas import TRACKER_NUMBERS, position_columns
 
 _PAGE_COLUMNS = ("request", "row_no")
-# How far each counter advances in about 500 samples.
-_BIN_WIDTHS = {"frame_number": 500, "t_ms": 100_000}
 
 
 def _session_pages(samples: DataFrame, session_id: str, counter: str, requests: Mapping[str, Page]) -> DataFrame:
     """Order by the device's own counter, then by time, then by every other column."""
     order = list(dict.fromkeys([counter, "timestamp_ns", *samples.columns]))
-    return take_pages(samples.where(F.col("session_id") == session_id), order, requests, _BIN_WIDTHS[counter])
+    return take_pages(samples.where(F.col("session_id") == session_id), order, requests)
 
 
 def tracker_pages(

@@ -1,12 +1,12 @@
 """The general operators against brute force, with chunks so narrow that nearly every step crosses a seam."""
 
 import random
+import re
 from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from riglake.operators import numbering
 from riglake.operators.asof import join_latest
 from riglake.operators.components import connected_components
 from riglake.operators.numbering import with_row_number
@@ -140,18 +140,17 @@ def test_row_numbers_run_through_many_partitions(spark):
     assert [row["value"] for row in numbered] == sorted((row["value"] for row in numbered), reverse=True)
 
 
-@pytest.mark.parametrize("top_k_rows", [10, 10_000])
-def test_pages_are_clamped_and_do_not_depend_on_the_method(spark, monkeypatch, top_k_rows):
-    monkeypatch.setattr(numbering, "TOP_K_ROWS", top_k_rows)
+@pytest.mark.parametrize("bin_rows", [10, 10_000])
+def test_pages_are_clamped_and_do_not_depend_on_the_bins(spark, bin_rows):
     requests = {"wide": Page(-3, 500), "narrow": Page(7, 0), "short": Page(240), "beyond": Page(900)}
-    pages = take_pages(spark.range(1, 251, numPartitions=4), ["id"], requests, bin_width=30)
+    pages = take_pages(spark.range(1, 251, numPartitions=4), ["id"], requests, bin_rows)
     expected = {"wide": range(1, 101), "narrow": [8], "short": range(241, 251)}
     assert tuples(pages) == sorted((name, row, row) for name, rows in expected.items() for row in rows)
 
 
-@pytest.mark.parametrize("bin_width", WIDTHS)
-def test_pages_over_ties_gaps_and_null_counters(spark, bin_width):
-    chance = random.Random(bin_width)
+@pytest.mark.parametrize("bin_rows", WIDTHS)
+def test_pages_over_ties_gaps_and_null_counters(spark, bin_rows):
+    chance = random.Random(bin_rows)
     rows = [(chance.choice([None, 5, 2**62 + at, chance.randrange(-90, 90)]), at % 9) for at in range(700)]
     requests = {f"at {offset}": Page(offset, chance.choice([1, 30, None])) for offset in range(0, 760, 37)}
     in_order = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
@@ -162,11 +161,28 @@ def test_pages_over_ties_gaps_and_null_counters(spark, bin_width):
         if page.first_row <= number <= page.last_row
     ]
     table = parameter_rows(spark, rows, "counter bigint, value int")
-    assert tuples(take_pages(table, table.columns, requests, bin_width)) == expected
+    assert tuples(take_pages(table, table.columns, requests, bin_rows)) == expected
 
 
 def test_a_deep_page_reads_only_the_rows_around_it(spark, tmp_path):
     spark.range(1_000_000).write.parquet(str(tmp_path / "numbers"))
     page = take_pages(spark.read.parquet(str(tmp_path / "numbers")), ["id"], {"deep": Page(900_000, 2)}, 500)
     assert tuples(page, "row_no", "id") == [(900_001, 900_000), (900_002, 900_001)]
-    assert "GreaterThanOrEqual(id,900000), LessThanOrEqual(id,900499)" in physical_plan(page)
+    assert "GreaterThanOrEqual(id,900000), LessThanOrEqual(id,900999)" in physical_plan(page)
+
+
+@pytest.mark.parametrize(
+    "clock, label, expected",
+    [
+        ("id", "'a'", [(150_000, "a"), (150_001, "a")]),
+        ("7", "string(id + 500000)", [(7, "650000"), (7, "650001")]),
+        ("7", "if(id <= 150000, 'a', 'b')", [(7, "a"), (7, "b")]),
+    ],
+    ids=["no counter", "stuck clock", "equal rows"],
+)
+def test_a_deep_page_of_unnumbered_rows_sorts_only_a_few(spark, clock, label, expected):
+    rows = spark.range(200_000).selectExpr("int(NULL) AS counter", f"{clock} AS clock", f"{label} AS label")
+    page = take_pages(rows, rows.columns, {"deep": Page(150_000, 2)}, bin_rows=1000)
+    assert tuples(page, "row_no", "clock", "label") == [(150_001, *expected[0]), (150_002, *expected[1])]
+    assert 0 < max(map(int, re.findall(r"TakeOrderedAndProject\(limit=(\d+)", physical_plan(page)))) <= 1002
+    assert "rangepartitioning" not in physical_plan(page) and not page.inputFiles()
