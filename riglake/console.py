@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import dropwhile, pairwise
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.operators.rows import parameter_rows
+from riglake.schemas import SAMPLE_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -17,6 +20,18 @@ READ_ONLY_STARTS = ("SELECT", "SHOW", "DESCRIBE", "EXPLAIN")
 # The most rows that a BI dashboard takes from one statement.
 BI_ROW_LIMIT = 50_000
 
+# The namespace in which each exposed dataset answers, besides its bare name.
+NAMESPACES = {
+    "robotics": SAMPLE_TABLES,
+    "public": ("catalog_sessions", "catalog_cameras", "catalog_trackers", "sessions_full"),
+    "staging": ("stage_kafka_sessions", "stage_session_stats", "stage_operators"),
+    "bi": ("dim_operators", "fact_capture_sessions", "operator_activity_daily", "rig_activity_daily"),
+}
+
+# Functions that call any Java method, and the clause that could spell their names.
+_UNSAFE_CALLS = {"REFLECT", "TRY_REFLECT", "JAVA_METHOD", "IDENTIFIER"}
+_EXPLAIN_WORDS = {"EXPLAIN", "LOGICAL", "FORMATTED", "EXTENDED", "CODEGEN", "COST"}
+
 
 class EmptyStatementError(ValueError):
     """The statement is blank."""
@@ -26,6 +41,10 @@ class RefusedStatementError(PermissionError):
     """The statement does not start as a read-only one, and was not run."""
 
 
+class UnsafeStatementError(PermissionError):
+    """The statement starts as a read-only one but could change something, and was not even analysed."""
+
+
 def expose(datasets: Mapping[str, DataFrame]) -> None:
     """Make each dataset available to this session's SQL under its name, replacing an earlier view."""
     for name, rows in datasets.items():
@@ -47,18 +66,65 @@ def run_statement(
 ) -> DataFrame:
     """The rows of one read-only statement, in which ``:name`` stands for a value from ``parameters``.
 
-    Spark's own parser rejects a second statement after a semicolon. The gate keeps users from changing
-    tables by mistake; it is no sandbox, since a SELECT can read whatever the session can.
+    Spark's own parser rejects a second statement after a semicolon. Nested statements, procedures, scripts and
+    Java calls are rejected before Spark analyses the text, since that would already run some of them, even under
+    EXPLAIN. A SELECT can still read whatever the session can.
     """
     text = statement.strip()
     if not text:
         raise EmptyStatementError("the statement is empty")
     if not text.upper().startswith(READ_ONLY_STARTS):
         raise RefusedStatementError(f"a statement must start with one of {', '.join(READ_ONLY_STARTS)}")
-    rows = spark.sql(text, args=parameters)
+    if spark._jvm.org.apache.spark.sql.internal.VariableSubstitution().substitute(text) != text:
+        raise UnsafeStatementError("a statement must not be put together from settings")
+    tokens = _tokens(spark, text)
+    words = [token.word for token in tokens]
+    _require_harmless(words)
+    match [word for word in words if word != ";"]:
+        case ["SHOW", "TABLES" | "VIEWS", "IN" | "FROM", name] if datasets := _published(spark, name):
+            listed = [(name.lower(), dataset, True) for dataset in sorted(datasets)]
+            rows = parameter_rows(spark, listed, "namespace string, tableName string, isTemporary boolean")
+        case _:
+            rows = spark.sql(_without_namespaces(spark, text, tokens), args=parameters)
     return rows if max_rows is None else rows.limit(max_rows)
 
 
+class _Token(NamedTuple):
+    word: str
+    start: int
+
+
+def _tokens(spark: SparkSession, text: str) -> list[_Token]:
+    """The statement as Spark's own lexer cuts it, in upper case and without comments and backticks."""
+    jvm = spark._jvm
+    parser, antlr = jvm.org.apache.spark.sql.catalyst.parser, jvm.org.antlr.v4.runtime
+    lexer = parser.SqlBaseLexer(parser.UpperCaseCharStream(antlr.CharStreams.fromString(text)))
+    visible = (token for token in lexer.getAllTokens() if token.getChannel() == 0)
+    return [_Token(token.getText().upper().strip("`"), token.getStartIndex()) for token in visible]
+
+
+def _require_harmless(words: Sequence[str]) -> None:
+    if next(dropwhile(_EXPLAIN_WORDS.__contains__, words), None) == "CALL":
+        raise UnsafeStatementError("a statement must not call a procedure")
+    for word, following in pairwise(words):
+        calls_java = word.strip('"') in _UNSAFE_CALLS and following == "("
+        runs_script = word == "USING" and following.endswith(("'", '"', ":", "?"))
+        if calls_java or runs_script or (word, following) == ("EXECUTE", "IMMEDIATE"):
+            raise UnsafeStatementError(f"a statement must not hold {word} {following}")
+
+
+def _published(spark: SparkSession, namespace: str) -> list[str]:
+    return [name for name in NAMESPACES.get(namespace.lower(), ()) if spark.catalog.tableExists(name)]
+
+
+def _without_namespaces(spark: SparkSession, text: str, tokens: Sequence[_Token]) -> str:
+    """Exposed datasets are temporary views, which Spark cannot put in a namespace, so that is blanked out."""
+    for namespace, dot, name in zip(tokens, tokens[1:], tokens[2:]):
+        if dot.word == "." and name.word.lower() in _published(spark, namespace.word):
+            text = text[: namespace.start].ljust(name.start) + text[name.start :]
+    return text
+
+
 def report_statements(spark: SparkSession, statements: Sequence[str]) -> DataFrame:
     """Run each statement in turn and report its outcome; one that fails does not stop the later ones."""
     return parameter_rows(
@@ -76,7 +142,7 @@ def _outcome(spark: SparkSession, statement: str) -> tuple[str, int | None, int
         return "empty", None, None, None
     except RefusedStatementError:
         return "refused", None, None, None
-    except (PySparkException, Py4JJavaError) as error:
+    except (UnsafeStatementError, PySparkException, Py4JJavaError) as error:
         log.info("%r failed: %s", statement, error)
         return "error", None, None, None
     return "ok", row_count, min(row_count, BI_ROW_LIMIT), ",".join(rows.columns)

@@ -1,8 +1,11 @@
 """The read-only gate."""
 
+import uuid
+from itertools import product
+
 import pytest
 
-from riglake.console import RefusedStatementError, expose, report_statements, run_statement
+from riglake.console import RefusedStatementError, UnsafeStatementError, expose, report_statements, run_statement
 from riglake.plans import marts
 from tests.support import sample_data, tuples
 
@@ -37,3 +40,35 @@ def test_parameters_are_values_and_the_row_cap_is_optional(spark):
 def test_a_view_can_be_queried_by_its_name(spark):
     operators = marts.dim_operators(spark, sample_data("sf0.001"))
     assert tuples(run_statement(spark, "SELECT * FROM dim_operators")) == tuples(operators)
+
+
+def test_nothing_hidden_in_a_statement_changes_a_table_a_view_or_a_setting(spark):
+    # The hostile statements are made up for the test.
+    table = f"test_{uuid.uuid4().hex}"
+    spark.range(3).write.saveAsTable(table)
+    expose({"numbers": spark.range(3)})
+    changes = ("DROP VIEW numbers", f"INSERT INTO {table} VALUES (9)", "SET probe = 1")
+    unsafe = [
+        f"explain {mode} EXECUTE{gap}immediate '{change}'"
+        for mode, gap, change in product(("", "EXTENDED", "COST"), (" ", "/* a /* b */ c */", "-- a\n"), changes)
+    ]
+    call = "('java.lang.System', 'setProperty', 'probe', '1')"
+    unsafe += [
+        f"SELECT {name}{call}" for name in ("reflect", "`Try_Reflect` ", "java_method/**/", "IDENTIFIER('re' 'flect')")
+    ]
+    unsafe += [
+        f"SELECT * FROM (WITH a AS (SELECT reflect{call}) SELECT * FROM a)",
+        "SELECT TRANSFORM(id) USING 'cat' FROM numbers",
+        "SELECT '${spark.master}'",
+        "EXPLAIN FORMATTED CALL tidy()",
+    ]
+    for statement in unsafe:
+        with pytest.raises(UnsafeStatementError):
+            run_statement(spark, statement)
+    harmless = ["EXPLAIN SELECT * FROM numbers", "SELECT 'EXECUTE IMMEDIATE reflect(' AS reflect, 1 AS call"]
+    outcomes = [
+        outcome for _, outcome in tuples(report_statements(spark, unsafe + harmless), "statement_no", "outcome")
+    ]
+    assert outcomes == ["error"] * len(unsafe) + ["ok"] * 2
+    assert spark.table("numbers").count() == spark.table(table).count() == 3
+    assert spark.conf.get("probe", None) is None and spark._jvm.System.getProperty("probe") is None
