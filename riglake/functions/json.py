@@ -22,8 +22,10 @@ _PARSER_OPTIONS = {
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Each match runs from the end of the last one, over whole strings, to the next bare non-finite number.
-_UP_TO_NON_FINITE = rf'\G((?:[^"NI-]++|{_STRING}|-(?!I))*+)(?:NaN|-?Infinity)'
+# A bare non-finite number, or one with an exponent that may overflow a double.
+_SUSPECT = r"NaN|-?Infinity|-?[0-9.]++[eE]\+?[0-9]{3,}+"
+# Cuts a text into suspects and the stretches between them, which take strings and other numbers whole.
+_SUSPECT_OR_REST = rf'{_SUSPECT}|(?:[^"NI0-9-]++|{_STRING}|(?!{_SUSPECT})[-+.eE0-9]++)++'
 # Spark's parser also reads INF and +Infinity, which no JSON writer of ours produces.
 _FOREIGN_INFINITY = rf'\A(?:[^"I+]++|{_STRING}|Infinity|\+(?!I))*+[I+]'
 
@@ -113,18 +115,31 @@ def kind(value: Column) -> Column:
 
 
 def _may_hold_non_finite(text: Column) -> Column:
-    return text.contains("NaN") | text.contains("Infinity")
+    return text.contains("NaN") | text.contains("Infinity") | text.rlike(r"[eE]\+?[0-9]{3,}+\s*[,\]}]")
+
+
+def _replace_non_finite(text: Column, replacement: str) -> Column:
+    def replaced(piece: Column) -> Column:
+        is_non_finite = piece.rlike(rf"\A(?:{_SUSPECT})\z") & ~is_finite(piece.try_cast("double"))
+        return F.when(is_non_finite, replacement).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_SUSPECT_OR_REST), 0), replaced), "")
 
 
 def null_non_finite(text: Column) -> Column:
     """Valid JSON text with each bare non-finite number replaced by null; strings and keys stay as written."""
-    replaced = F.regexp_replace(text, _UP_TO_NON_FINITE, "$1null")
-    return F.when(_may_hold_non_finite(text), replaced).otherwise(text)
+    return F.when(_may_hold_non_finite(text), _replace_non_finite(text, "null")).otherwise(text)
 
 
 def count_non_finite(text: Column) -> Column:
-    """How many numbers :func:`null_non_finite` replaces."""
-    return F.when(_may_hold_non_finite(text), F.regexp_count(text, F.lit(_UP_TO_NON_FINITE))).otherwise(0)
+    """How many numbers :func:`null_non_finite` replaces, apart from those that a repeated key overrides."""
+    marked = compact(_replace_non_finite(text, f'"{_SEAL}"'))
+    return F.when(_may_hold_non_finite(text), F.regexp_count(marked, F.lit(_SEAL))).otherwise(0)
+
+
+def standard(text: Column) -> Column:
+    """Valid JSON text without non-finite numbers and without repeated keys."""
+    return let(null_non_finite(text), without_repeated_keys)
 
 
 def compact(text: Column) -> Column:
@@ -132,6 +147,17 @@ def compact(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def squeezed(text: Column) -> Column:
+    """Standard JSON text without white space or needless escapes. Keys keep their order and numbers their digits."""
+
+    def respelled(piece: Column) -> Column:
+        return F.when(piece.contains("\\"), compact(piece)).otherwise(piece)
+
+    dense = F.regexp_replace(text, rf'((?:[^"\s]++|{_STRING})*+)\s*+', "$1")
+    unescaped = F.array_join(F.transform(F.regexp_extract_all(dense, F.lit(f'{_STRING}|[^"]++'), 0), respelled), "")
+    return F.when(text.contains("\\u") | text.contains("\\/"), unescaped).otherwise(dense)
+
+
 def without_repeated_keys(text: Column) -> Column:
     """Standard JSON text as written, unless an object repeats a key; then only the last value is kept.
 
@@ -141,28 +167,32 @@ def without_repeated_keys(text: Column) -> Column:
     return let(compact(text), lambda unique: F.when(occurrences(unique, '"') == quotes, text).otherwise(unique))
 
 
-def keep_members(text: Column, keep: Callable[[Column], Column]) -> Column:
-    """A standard JSON object reduced to the top-level keys that ``keep`` accepts, as text.
+def written_members(text: Column) -> Column:
+    """The top-level entries of a standard JSON object in their order, each as its ``key`` and its ``value`` as JSON.
 
-    Values are copied as JSON text, since writing them back from variants would turn 30.0 into 30.
+    Values are copied as text, since writing them back from variants would sort their keys and turn 30.0 into 30.
     """
 
     def member(written: Column, parsed: Column) -> Column:
         was_decoded = written["value"].isNull() | (F.schema_of_variant(parsed) == "STRING")
         value = F.when(was_decoded, F.to_json(parsed)).otherwise(written["value"])
-        spelled = F.concat(F.to_json(written["key"].cast("variant")), F.lit(":"), value)
-        return F.struct(written["key"].alias("key"), F.when(keep(written["key"]), spelled).alias("text"))
+        return F.struct(written["key"].alias("key"), value.alias("value"))
+
+    as_written, as_parsed = (F.from_json(text, f"map<string,{kind}>") for kind in ("string", "variant"))
+    return F.zip_with(F.map_entries(as_written), F.map_values(as_parsed), member)
+
+
+def keep_members(text: Column, keep: Callable[[Column], Column]) -> Column:
+    """A standard JSON object reduced to the top-level keys that ``keep`` accepts, as text."""
+
+    def spelled(entry: Column) -> Column:
+        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), entry["value"])
 
     def join_last_of_each_key(entries: Column) -> Column:
         last = F.filter(entries, lambda entry, at: F.array_position(entries["key"], entry["key"]) == at + 1)
-        return F.concat(F.lit("{"), F.array_join(F.reverse(last["text"]), ","), F.lit("}"))
+        return F.concat(F.lit("{"), F.array_join(F.transform(F.reverse(last), spelled), ","), F.lit("}"))
 
-    all_members = F.zip_with(
-        F.map_entries(F.from_json(text, "map<string,string>")),
-        F.map_values(F.from_json(text, "map<string,variant>")),
-        member,
-    )
-    kept = F.filter(all_members, lambda entry: entry["text"].isNotNull())
+    kept = F.filter(written_members(text), lambda entry: keep(entry["key"]))
     return let(F.reverse(kept), join_last_of_each_key)
 
 

@@ -1,7 +1,7 @@
 """Search metadata by text or by structure.
 
 Text search is literal and ignores case. It runs over a document's compact form, in which indentation and
-escapes make no difference and keys are sorted. Several terms share one pass over the documents.
+escapes make no difference and keys stand in the file's order. Several terms share one pass over the documents.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from riglake.functions import json
 from riglake.metadata.listing import folder_rows, listing_order, session_documents
-from riglake.operators.documents import explode_members
 from riglake.operators.numbering import first_rows
 from riglake.operators.rows import labels_where, with_computed_once
 from riglake.sources.uploads import Uploads
@@ -19,6 +18,10 @@ from riglake.sources.uploads import Uploads
 QUICK_SEARCH_MATCHES = 20
 
 
+def _searched_json() -> Column:
+    return json.let(json.let(F.col("json_text"), json.without_repeated_keys), json.squeezed)
+
+
 def _matching(rows: DataFrame, label: str, body: Column, terms: Sequence[str]) -> DataFrame:
     """Repeat each row for every term in its label, a space and its body; ``search_no`` counts from 1."""
     searched = with_computed_once(rows, "_text", F.lower(F.concat(label, F.lit(" "), body)))
@@ -28,13 +31,13 @@ def _matching(rows: DataFrame, label: str, body: Column, terms: Sequence[str]) -
 
 def search_folders(uploads: Uploads, terms: Sequence[str]) -> DataFrame:
     """The folders whose name and metadata, or else error, contain each term. A blank term matches all."""
-    body = F.coalesce(json.compact(F.col("json_text")), "metadata_error", F.lit(""))
+    body = F.coalesce(_searched_json(), "metadata_error", F.lit(""))
     return _matching(folder_rows(uploads), "session_dir", body, terms).select("search_no", "session_dir")
 
 
 def quick_search(uploads: Uploads, term: str, limit: int = QUICK_SEARCH_MATCHES) -> DataFrame:
     """The newest few folders whose name and metadata contain the term. A blank term matches none."""
-    body = F.coalesce(json.compact(F.col("json_text")), F.lit("{}"))
+    body = F.coalesce(_searched_json(), F.lit("{}"))
     matches = _matching(folder_rows(uploads), "session_dir", body, [term]).where(F.lit(bool(term.strip())))
     first = first_rows(matches.select("session_dir", "sort_key"), listing_order(), limit, "match_no")
     return first.select(F.col("match_no").cast("int"), "session_dir", "sort_key")
@@ -42,9 +45,9 @@ def quick_search(uploads: Uploads, term: str, limit: int = QUICK_SEARCH_MATCHES)
 
 def search_entries(uploads: Uploads, terms: Sequence[str], session_id: str | None = None) -> DataFrame:
     """The top-level entries whose key and value contain each term. A null value reads as empty text."""
-    standard = session_documents(uploads, session_id).withColumn("document", F.try_parse_json("json_text"))
-    body = F.when(F.is_variant_null("value"), '""').otherwise(F.to_json("value"))
-    matches = _matching(explode_members(standard, "session_dir"), "key", body, terms)
+    members = F.inline_outer(json.let(_searched_json(), json.written_members))
+    entries = session_documents(uploads, session_id).select("session_dir", members)
+    matches = _matching(entries, "key", F.when(F.col("value") == "null", '""').otherwise(F.col("value")), terms)
     return matches.select("search_no", "session_dir", F.col("key").alias("meta_key"))
 
 

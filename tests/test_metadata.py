@@ -105,3 +105,21 @@ def test_an_export_is_plain_json_lines_with_values_as_they_were(spark, tmp_path,
     (line,) = [json.loads(line) for file in tmp_path.glob("export/part-*") for line in file.read_text().splitlines()]
     assert repr(line["selected_json"]) == repr({key: value for key, value in document.items() if key in keys})
     assert (line["session_dir"], line["kept_keys"]) == ("session_a", ",".join(sorted(line["selected_json"])))
+
+
+def test_terms_that_span_entries_follow_the_files_own_order(spark):
+    documents = {
+        "a": {"video": {"width": 1920, "height": 1080, "fps": 30.0}, "notes": 'é / "a  b"\n', "gain": 1e-05},
+        "b": {"notes": "x", "video": {"height": 1080, "width": 1920}},
+    }
+    uploads = uploads_of(
+        spark, **{name: json.dumps(doc, indent=2).replace("/", "\\/") for name, doc in documents.items()}
+    )
+    written = {name: json.dumps(doc, ensure_ascii=False, separators=(",", ":")) for name, doc in documents.items()}
+    terms = ['"width":1920,"height":1080', '"height":1080,"width":1920', '30.0},"notes"', *written.values()]
+    expected = [
+        (number, f"session_{name}") for number, term in enumerate(terms, 1) for name in written if term in written[name]
+    ]
+    assert tuples(search.search_folders(uploads, terms)) == expected and len(expected) == len(terms)
+    assert tuples(search.quick_search(uploads, terms[0]), "session_dir") == [("session_a",)]
+    assert tuples(search.search_entries(uploads, terms)) == [(1, "session_a", "video"), (2, "session_b", "video")]
