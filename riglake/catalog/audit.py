@@ -56,14 +56,15 @@ def missed_edits(files: DataFrame) -> DataFrame:
 
 
 def retry_backlog(files: DataFrame) -> DataFrame:
-    """The files that the last sync to list them failed to load, with how long and how often they have failed.
+    """The files of each layer's latest scan that fail to load, with how long and how often they have failed.
 
     ``was_loaded`` marks a file that once was good, so the catalog still shows its earlier content.
     """
     scanned_at = F.col("scanned_at")
     has_failed = (F.col("decision") != "skipped") & ~F.col("loaded")
     last_fine = F.max(F.when(~has_failed, scanned_at)).over(Window.partitionBy("file_path"))
-    return (
+    latest_scans = files.groupBy("layer").agg(F.max(scanned_at).alias("last_tried_at"))
+    failing = (
         replay_decisions(parse_files(files))
         .withColumn("last_fine", last_fine)
         .where(F.isnull("last_fine") | (scanned_at > F.col("last_fine")))
@@ -77,6 +78,7 @@ def retry_backlog(files: DataFrame) -> DataFrame:
             F.max("last_fine").isNotNull().alias("was_loaded"),
         )
     )
+    return join_lookup(failing, latest_scans, ["layer", "last_tried_at"]).select(*failing.columns)
 
 
 def key_edits(files: DataFrame) -> DataFrame:

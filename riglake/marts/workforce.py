@@ -82,10 +82,15 @@ def rank_operators_by_month(sessions: DataFrame, operators: DataFrame) -> DataFr
 
 
 def double_bookings(stop_reports: DataFrame) -> DataFrame:
-    """The stretches in which captures under one operator name overlap, whose hours the rollups pay twice."""
-    named = stop_reports.withColumn("operator_key", F.upper("operator_code"))
+    """The stretches in which captures under one operator name overlap, whose hours the rollups pay twice.
+
+    Captures that only touch, or that have no length, share no time and are not linked.
+    """
+    named = stop_reports.where(F.round(F.col("duration_s") * 1000) > 0).withColumn(
+        "operator_key", F.upper("operator_code")
+    )
     return (
-        capture_blocks(named, "operator_key", max_break_ms=0)
+        capture_blocks(named, "operator_key", max_break_ms=-1)
         .withColumn("excess_ms", F.col("booked_ms") - F.col("busy_ms"))
         .where(F.col("excess_ms") > 0)
         .drop("busy_ms")

@@ -10,3 +10,4 @@ WHERE NOT EXISTS (
       AND (later.loaded OR later.decision = 'skipped')
 )
 GROUP BY file_path
+HAVING bool_or(scanned_at = (SELECT max(scanned_at) FROM layer_files WHERE layer = f.layer))

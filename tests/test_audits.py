@@ -28,9 +28,9 @@ def scans_of(spark, **histories):
 
 
 def test_the_backlog_counts_only_the_failures_since_the_last_load(spark):
-    files = scans_of(spark, relapsed=["{", "{}", "[]", None], mended=["{", "{}"], never=["", ""], fine=["{}"])
+    files = scans_of(spark, relapsed=["{", "{}", "[]", None], mended=["{", "{}"], never=[""] * 4, vanished=["", ""])
     assert tuples(audit.retry_backlog(files).drop("layer")) == [
-        ("/gold/never/metadata.json", "invalid_json", JUNE, JULY, 2, False),
+        ("/gold/never/metadata.json", "invalid_json", JUNE, SEPTEMBER, 4, False),
         ("/gold/relapsed/metadata.json", "unreadable", AUGUST, SEPTEMBER, 2, True),
     ]
 
@@ -95,5 +95,9 @@ def test_each_day_is_priced_at_the_rate_of_its_time(spark):
 
 def test_captures_that_merely_touch_are_no_double_booking(spark):
     captures = [("ana", 10.0, 10.0), ("ANA", 8.0, 3.0), ("bo", 10.0, 10.0), ("bo", 20.0, 10.0), *[(None, 9.0, 9.0)] * 2]
+    captures += [("cy", 10.0, 10.0), ("cy", 20.0, 10.0), ("cy", 18.0, 3.0), ("cy", 12.0, 0.0)]
     reports = parameter_rows(spark, captures, "operator_code string, ts_stop double, duration_s double")
-    assert tuples(double_bookings(reports)) == [("ANA", 0, 10_000, 2, 13_000, 3_000)]
+    assert tuples(double_bookings(reports)) == [
+        ("ANA", 0, 10_000, 2, 13_000, 3_000),
+        ("CY", 10_000, 20_000, 2, 13_000, 3_000),
+    ]
