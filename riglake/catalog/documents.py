@@ -88,7 +88,7 @@ def _session_id() -> Column:
 def session_columns() -> dict[str, Column]:
     """A session's typed columns. Built once, as this takes many calls into the JVM and every sync needs them."""
     typed = {name: read(value_at(path)) for name, (path, read) in SESSION_FIELDS.items()}
-    return typed | {"source_path": F.col("file_path"), "metadata_json": json.null_non_finite(F.col("file_text"))}
+    return typed | {"source_path": F.col("file_path"), "metadata_json": json.standard(F.col("file_text"))}
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -107,11 +107,31 @@ def standardised(parsed: DataFrame) -> DataFrame:
         *FILE_COLUMNS,
         "status",
         "session_id",
-        json.null_non_finite(text).alias("metadata_json"),
+        json.standard(text).alias("metadata_json"),
         F.when(text.isNotNull(), json.count_non_finite(text)).alias("replaced_numbers"),
     )
 
 
+def flatten_files(files: DataFrame) -> DataFrame:
+    """One row per metadata file with all that the catalog takes from it: its session's columns and its device lists."""
+    parsed = parse_files(files, *SESSION_SOURCES, *DEVICE_SOURCES)
+    return parsed.withColumns(_flat_columns()).drop("file_text", "document")
+
+
+@cache
+def _flat_columns() -> dict[str, Column]:
+    def devices(kind: DeviceKind) -> Column:
+        def typed(entry: Column) -> Column:
+            fields = (to_label(entry["value"][field]).alias(field) for field in kind.fields)
+            return F.struct(entry["key"].alias(kind.key), *fields)
+
+        entries = F.map_entries(kind.entries(kind.fields))
+        return F.transform(F.filter(entries, lambda entry: entry["value"].isNotNull()), typed)
+
+    session = {name: F.when(F.col("status") == "ok", value) for name, value in session_columns().items()}
+    return session | {kind.plural: devices(kind) for kind in DEVICE_KINDS}
+
+
 def device_rows(files: DataFrame, kind: DeviceKind) -> DataFrame:
     """One row per usable file and device of one kind, with the device's key and raw fields."""
     entry = F.explode_outer(kind.entries(kind.fields)).alias(kind.key, "entry")

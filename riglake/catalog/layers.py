@@ -1,13 +1,13 @@
 """Reports on the storage layers: what lies where, and what happens to sessions as they are promoted."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riglake.catalog.documents import SESSION_FIELDS, accepted, parse_files
-from riglake.functions.names import promotion_step
-from riglake.functions.numbers import SECONDS_PER_HOUR, share_of
+from riglake.functions.names import folder_name, promotion_step
+from riglake.functions.numbers import SECONDS_PER_HOUR, is_finite, share_of
 from riglake.functions.text import month_of, occurrences
-from riglake.operators.rows import labels_where
+from riglake.operators.rows import join_large, join_lookup, labels_where, rows_of
 from riglake.schemas import LAYERS
 from riglake.sources.layers import has_metadata_name, is_metadata_file
 
@@ -113,3 +113,50 @@ def promotion_drift(sessions_full: DataFrame) -> DataFrame:
             labels_where(differs).alias("field"),
         )
     )
+
+
+def storage_growth(files: DataFrame, feed_sessions: DataFrame) -> DataFrame:
+    """For every scan and layer: the sessions held, and the gigabytes held, arrived and left since the scan before.
+
+    A broken file stands for the session that its folder names. A session is unsized, and adds nothing, unless its
+    feed row has a finite size that is not negative.
+    """
+    # One row for each scan, with the few layers of all scans.
+    scans = (
+        files.groupBy("scanned_at")
+        .agg(F.collect_set("layer").alias("layers"))
+        .withColumn("next_scan", F.lead("scanned_at").over(Window.orderBy("scanned_at")))
+        .withColumn("layers", F.array_distinct(F.flatten(F.collect_set("layers").over(Window.partitionBy()))))
+    )
+    size, times = F.col("size_gb"), F.col("times")
+    sizes = feed_sessions.where(is_finite("size_gb") & (size >= 0)).select("session_id", "size_gb")
+    stays = (
+        parse_files(files)
+        .groupBy("layer", F.coalesce("session_id", folder_name(F.col("file_path"))).alias("session_id"))
+        .agg(F.collect_set("scanned_at").alias("times"))
+    )
+    held = join_large(stays, sizes, ["session_id"], "left").withColumn("scanned_at", F.explode(times))
+    neighbours = scans.withColumn("last_scan", F.lag("scanned_at").over(Window.orderBy("scanned_at"))).drop("layers")
+
+    def size_unless_held_at(scan: str) -> Column:
+        return F.when(~F.array_contains(times, F.col(scan)).eqNullSafe(True), size)
+
+    sides = [
+        {"scanned_at": F.col("scanned_at"), "is_held": F.lit(True), "moved_gb": size_unless_held_at("last_scan")},
+        {"scanned_at": F.col("next_scan"), "is_held": F.lit(False), "moved_gb": size_unless_held_at("next_scan")},
+    ]
+    is_held = F.col("is_held")
+    totals = (
+        join_lookup(held, neighbours, ["scanned_at"])
+        .select("layer", size, rows_of(sides))
+        .groupBy("scanned_at", "layer")
+        .agg(
+            F.count_if(is_held).alias("sessions"),
+            F.count_if(is_held & size.isNull()).alias("unsized_sessions"),
+            F.sum(F.when(is_held, size)).alias("held_gb"),
+            F.sum(F.when(is_held, F.col("moved_gb"))).alias("arrived_gb"),
+            F.sum(F.when(~is_held, F.col("moved_gb"))).alias("left_gb"),
+        )
+    )
+    pairings = scans.select("scanned_at", F.explode("layers").alias("layer"))
+    return pairings.join(totals, ["scanned_at", "layer"], "left").fillna(0)

@@ -1,59 +1,100 @@
-"""Bring scanned metadata files into the stored catalog."""
+"""Bring scanned metadata files into the stored catalog. Each file is parsed once, for all tables together."""
 
 import logging
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import accepted, parse_files, rejected
+from riglake.catalog.documents import FILE_COLUMNS, accepted, flatten_files
 from riglake.catalog.ledger import LEDGER, pending_files
-from riglake.catalog.tables import (
-    CAMERAS,
-    CATALOG_TABLES,
-    QUARANTINE,
-    SESSIONS,
-    TRACKERS,
-    ScannedCatalog,
-    newest_file_wins,
-)
+from riglake.catalog.tables import CAMERAS, CATALOG_TABLES, QUARANTINE, SESSIONS, TRACKERS, newest_file_wins, table_rows
+from riglake.operators.numbering import with_row_number
+from riglake.operators.rows import first_per_key
 from riglake.scratch import Workspace
-from riglake.sinks.store import Store
+from riglake.sinks.store import DELETED, Store, Table
 from riglake.sources.layers import Scan
 
 log = logging.getLogger(__name__)
 
+# Enough files to keep a cluster busy between two commits, and few enough to read again after a stop.
+PORTION_FILES = 1_000_000
+
+# The folders that the latest scan could not list in full.
+SCAN_ERRORS = Table(
+    "scan_errors", "file_path string, layer string, scanned_at timestamp, error string", key=("file_path", "error")
+)
+
+
+class Portion(NamedTuple):
+    files_read: int
+    files_loaded: int
 
-def sync_metadata(store: Store, scan: Scan) -> int:
+
+def sync_metadata(store: Store, scan: Scan, portion_files: int = PORTION_FILES) -> int:
     """Read the scan's new and changed metadata files, upsert what they hold, and return their number.
 
     The ledger is published last, so after a stop at any point the next sync loads again every file that
     the ledger does not cover, and upserting it again is harmless. A rejected file goes to the quarantine
-    and stays out of the ledger, so it is retried. Nothing is ever deleted.
+    until it loads, and stays out of the ledger, so it is retried. No catalog row is ever deleted.
+    """
+    return sum(portion.files_read for portion in sync_in_portions(store, scan, lambda _backlog: portion_files))
+
+
+def sync_in_portions(store: Store, scan: Scan, portion_size: Callable[[int], int]) -> Iterator[Portion]:
+    """Do the work of :func:`sync_metadata`, and yield after each commit. ``portion_size`` is given the backlog.
+
+    Portions go from the oldest file to the newest, so the final tables do not depend on their size.
     """
+    if scan.errors is not None:
+        _record_errors(store, scan.errors)
     with Workspace(store.spark) as workspace:
-        pending = workspace.materialize(pending_files(scan.listing, store.read(LEDGER)))
-        file_count = pending.count()
-        log.info("%d metadata files are new or changed", file_count)
-        if file_count:
-            _store_files(store, workspace.materialize(parse_files(scan.fetch(pending)).drop("session_id", "document")))
-    return file_count
-
-
-def _store_files(store: Store, files: DataFrame) -> None:
-    """Most cycles only retry bad files, and must not add an empty batch to every table."""
-    good = accepted(files).drop("status")
-    if good.isEmpty():
-        store.upsert({QUARANTINE: rejected(files)})
-        return
-    catalog = ScannedCatalog(good)
-    store.upsert(
-        {SESSIONS: catalog.read(SESSIONS)},
-        {CAMERAS: catalog.read(CAMERAS), TRACKERS: catalog.read(TRACKERS), QUARANTINE: rejected(files)},
-        {LEDGER: good.withColumn("synced_at", F.col("scanned_at"))},
-    )
+        pending, backlog = workspace.counted(pending_files(scan.listing, store.read(LEDGER)))
+        log.info("%d metadata files are new or changed", backlog)
+        size = portion_size(backlog)
+        portions = [pending] if backlog else []
+        if backlog > size:
+            numbered, place = with_row_number(pending, ["mtime", "file_path"], "place"), F.col("place")
+            portions = (numbered.where(place.between(done + 1, done + size)) for done in range(0, backlog, size))
+        for number, portion in enumerate(portions):
+            yield Portion(min(size, backlog - number * size), _store_files(store, scan.fetch(portion)))
+
+
+def _record_errors(store: Store, errors: DataFrame) -> None:
+    earlier = store.read(SCAN_ERRORS)
+    if count := errors.count():
+        log.warning("%d folders could not be listed in full; %s names them", count, SCAN_ERRORS.name)
+    if count or not earlier.isEmpty():
+        store.upsert({SCAN_ERRORS: SCAN_ERRORS.replacing(earlier, errors)})
+
+
+def _store_files(store: Store, files: DataFrame) -> int:
+    """Returns how many files loaded. Most cycles only retry bad ones, and must not add empty batches."""
+    with Workspace(store.spark) as workspace:
+        flattened, loaded = workspace.counted(flatten_files(files), F.col("status") == "ok")
+        verdicts = _verdicts(flattened)
+        mended = verdicts.where(DELETED).join(store.read(QUARANTINE), "file_path", "left_semi")
+        steps = [{QUARANTINE: verdicts.where(~F.col(DELETED)).unionByName(mended)}]
+        if loaded:
+            steps = [
+                {SESSIONS: table_rows(flattened, SESSIONS)},
+                {table: table_rows(flattened, table) for table in (CAMERAS, TRACKERS)} | steps[0],
+                {LEDGER: accepted(flattened).withColumn("synced_at", F.col("scanned_at"))},
+            ]
+        store.upsert(*steps, reloaded=[QUARANTINE])
+    return loaded
+
+
+def _verdicts(flattened: DataFrame) -> DataFrame:
+    """A quarantine row for each rejected file, and a removal for each usable one."""
+    return flattened.select(*FILE_COLUMNS, F.col("status").alias("reason"), (F.col("status") == "ok").alias(DELETED))
 
 
 def merge_files(store: Store, files: DataFrame) -> None:
     """Merge scanned files into the catalog without a ledger: for each key the newest file wins, whenever it came."""
-    changes = {newest_file_wins(table): ScannedCatalog(files).read_with_origin(table) for table in CATALOG_TABLES}
-    store.upsert(changes | {QUARANTINE: QUARANTINE.winners(rejected(parse_files(files)))})
+    with Workspace(store.spark) as workspace:
+        flattened = workspace.materialize(flatten_files(files))
+        changes = {newest_file_wins(table): table_rows(flattened, table) for table in CATALOG_TABLES}
+        latest = first_per_key(_verdicts(flattened), QUARANTINE.key, QUARANTINE.winner_first)
+        store.upsert(changes | {QUARANTINE: latest})

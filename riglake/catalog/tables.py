@@ -1,7 +1,7 @@
 """The session, camera and tracker tables, and how metadata files become their rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property
 
@@ -13,6 +13,7 @@ from riglake.catalog.documents import (
     DEVICE_SOURCES,
     SESSION_SOURCES,
     TRACKER,
+    DeviceKind,
     accepted,
     device_rows,
     parse_files,
@@ -20,7 +21,7 @@ from riglake.catalog.documents import (
     slots,
 )
 from riglake.functions.convert import to_label
-from riglake.operators.rows import first_per_key, union_tagged
+from riglake.operators.rows import first_per_key, join_large, union_tagged
 from riglake.sinks.store import Snapshot, Table
 
 SESSION_KEY = ["layer", "session_id"]
@@ -46,8 +47,9 @@ TRACKERS = Table(
 )
 CATALOG_TABLES = (SESSIONS, CAMERAS, TRACKERS)
 _DEVICE_KINDS = {CAMERAS: CAMERA, TRACKERS: TRACKER}
+_COUNT_NAMES = {CAMERA: "cameras_count", TRACKER: "trackers_count"}
 
-# The last rejection of each file that could not be used.
+# The files that could not be used when they were last read, and the folders that could not be listed.
 QUARANTINE = Table(
     "metadata_quarantine",
     "file_path string, layer string, mtime double, scanned_at timestamp, reason string",
@@ -65,6 +67,24 @@ def newest_file_wins(table: Table) -> Table:
     )
 
 
+def table_rows(flattened: DataFrame, table: Table) -> DataFrame:
+    """What the rows of ``flatten_files`` give to one table, in the form of :func:`newest_file_wins`."""
+    rows = accepted(flattened)
+    if table in _DEVICE_KINDS:
+        rows = rows.select("*", F.inline(_DEVICE_KINDS[table].plural))
+    return _from_newest_file(rows, table.key).select(*newest_file_wins(table).columns)
+
+
+def with_slot_counts(
+    sessions: DataFrame, slot_rows: DataFrame, key: list[str], names: Mapping[DeviceKind, str]
+) -> DataFrame:
+    """Devices are counted before they are joined, so cameras and trackers never multiply each other."""
+    counts = slot_rows.groupBy(*key).agg(
+        *(F.count_if(F.col("device_kind") == kind.name).alias(name) for kind, name in names.items())
+    )
+    return join_large(sessions, counts, key, "left").fillna(0, list(names.values()))
+
+
 class Catalog(ABC):
     """The three catalog tables, however they are come by."""
 
@@ -95,6 +115,11 @@ class Catalog(ABC):
         """The rows of ``devices`` without the serial."""
         return self.devices.drop("serial")
 
+    @cached_property
+    def counted_sessions(self) -> DataFrame:
+        """``sessions`` with their numbers of cameras and trackers."""
+        return with_slot_counts(self.sessions, self.slots, SESSION_KEY, _COUNT_NAMES)
+
 
 class StoredCatalog(Catalog):
     """The catalog in one version of a store."""
@@ -142,6 +167,26 @@ class ScannedCatalog(Catalog):
         named = _slot_rows(parse_files(self._files, *DEVICE_SOURCES), slots("serial"))
         return _from_newest_file(named, _SLOT_KEY).select(*_SLOT_KEY, to_label(F.col("serial")).alias("serial"))
 
+    @cached_property
+    def counted_sessions(self) -> DataFrame:
+        """One parse and one shuffle: a key keeps its newest file, and the few different slot lists of all its files."""
+
+        def count_of(kind: DeviceKind) -> Column:
+            return F.size(F.filter("slots", lambda slot: slot["device_kind"] == kind.name)).cast("bigint")
+
+        file = F.struct("file_path", "file_text", "document", F.col("scanned_at").alias("synced_at"))
+        recency = F.struct("mtime", "file_path", -F.unix_micros("scanned_at"))
+        counts = {name: count_of(kind) for kind, name in _COUNT_NAMES.items()}
+        return (
+            accepted(parse_files(self._files, *SESSION_SOURCES, *DEVICE_SOURCES))
+            .withColumns({"slots": slots(), "document": F.col("document").dropFields(*DEVICE_SOURCES)})
+            .groupBy(*SESSION_KEY)
+            .agg(F.max_by(file, recency).alias("file"), F.collect_set("slots").alias("lists"))
+            .select(*SESSION_KEY, "file.*", F.array_distinct(F.flatten("lists")).alias("slots"))
+            .withColumns(session_columns() | counts)
+            .select(*SESSIONS.columns, *counts)
+        )
+
 
 def _slot_rows(rows: DataFrame, slot_list: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(slot_list)).where(F.col("slot").isNotNull())

@@ -3,24 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import CAMERA, SESSION_FIELDS, TRACKER, DeviceKind
-from riglake.catalog.tables import SESSION_KEY, Catalog
+from riglake.catalog.documents import CAMERA, SESSION_FIELDS, TRACKER
+from riglake.catalog.tables import Catalog, with_slot_counts
 from riglake.functions.names import furthest_layer_first
-from riglake.operators.rows import first_per_key, join_large
-
-
-def _with_slot_counts(sessions: DataFrame, slots: DataFrame, key: list[str], names: dict[DeviceKind, str]) -> DataFrame:
-    """Devices are counted before they are joined, so cameras and trackers never multiply each other."""
-    counts = slots.groupBy(*key).agg(
-        *(F.count_if(F.col("device_kind") == kind.name).alias(name) for kind, name in names.items())
-    )
-    return join_large(sessions, counts, key, "left").fillna(0, list(names.values()))
+from riglake.operators.rows import first_per_key
 
 
 def sessions_full(catalog: Catalog) -> DataFrame:
     """Every session in every layer with its camera and tracker counts."""
-    names = {CAMERA: "cameras_count", TRACKER: "trackers_count"}
-    return _with_slot_counts(catalog.sessions, catalog.slots, SESSION_KEY, names)
+    return catalog.counted_sessions
 
 
 def furthest_copies(copies: DataFrame) -> DataFrame:
@@ -36,4 +27,4 @@ def sessions_across_layers(catalog: Catalog) -> DataFrame:
         .withColumn("video_fps", F.round("video_fps").try_cast("int"))
     )
     names = {CAMERA: "camera_count", TRACKER: "tracker_count"}
-    return _with_slot_counts(sessions, catalog.slots.drop("layer").distinct(), ["session_id"], names)
+    return with_slot_counts(sessions, catalog.slots.drop("layer").distinct(), ["session_id"], names)

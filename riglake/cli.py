@@ -14,7 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riglake.console import EmptyStatementError, RefusedStatementError, expose, run_statement
+from riglake.catalog.sync import PORTION_FILES
+from riglake.console import EmptyStatementError, expose, run_statement
 from riglake.feeds.staging import FEEDS, SESSION_FEEDS, STOP_REPORTS, Feed
 from riglake.lake.base import Lake
 from riglake.lake.by_day import DailyLake
@@ -35,6 +36,7 @@ from riglake.schemas import SAMPLE_TABLES, TRACKER_TABLE
 from riglake.service import DEFAULT_INTERVAL_S, SyncService, every
 from riglake.session import open_session
 from riglake.sinks.store import Store
+from riglake.sinks.versions import KEPT_STATES
 from riglake.sources.feed_exports import read_export
 from riglake.sources.layers import scan_folders
 from riglake.sources.tables import stream_table
@@ -48,7 +50,7 @@ from riglake.streaming.samples import follow_recordings, follow_uploads
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
-_USER_ERRORS = (NoSessionsError, MissingSourceError, EmptyStatementError, RefusedStatementError, AnalysisException)
+_USER_ERRORS = (NoSessionsError, MissingSourceError, EmptyStatementError, OSError, AnalysisException)
 
 _FOLDERS = {
     "uploads": "the upload area, with a folder per session",
@@ -70,7 +72,7 @@ def _require_folders(spark: SparkSession, *roots: str | None) -> None:
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
     """The lake at ``--lake``, in whichever layout it has."""
     by_day = DailyLake(spark, args.lake)
-    return _on_archive(by_day if by_day.exists() else SessionLake(spark, args.lake, args.namespace).attach(), args)
+    return _on_archive(by_day if by_day.exists() else SessionLake(spark, args.lake, args.namespace), args)
 
 
 def _on_archive(lake: Lake, args: Arguments) -> Lake:
@@ -126,6 +128,8 @@ def sync(spark: SparkSession, args: Arguments) -> None:
         extracts=partial(_extracts, spark, args),
         keep_rollup=args.keep_rollup,
         keep_counts=args.keep_counts,
+        keep_states=args.keep_states,
+        portion_files=args.portion_files,
     )
     if service.watch(islice(every(args.interval), None if args.watch else 1)):
         sys.exit("the sync failed")
@@ -133,7 +137,7 @@ def sync(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Follow input tables to which Parquet files keep being added."""
-    options = StreamOptions(args.checkpoint, args.interval)
+    options = StreamOptions(args.checkpoint, args.interval, args.keep_states)
 
     def arriving(table: str) -> DataFrame:
         return stream_table(spark, args.data, table, args.files_per_batch)
@@ -185,7 +189,10 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one read-only statement over a lake, a store's tables and the BI views."""
     _require_folders(spark, args.lake, args.store)
     if args.lake:
-        expose(_lake(spark, args).read_all())
+        lake = _lake(spark, args)
+        expose(lake.read_all())
+        if isinstance(lake, SessionLake) and args.namespace != DEFAULT_NAMESPACE:
+            lake.declare()
     if args.store:
         snapshot = Store(spark, args.store).snapshot()
         expose(snapshot.read_all() | Marts.from_store(snapshot).by_name())
@@ -261,11 +268,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_S, metavar="SECONDS")
     options.add_argument("--keep-rollup", action="store_true", help="maintain the stored daily operator rollup")
     options.add_argument("--keep-counts", action="store_true", help="record every dataset's size after each cycle")
+    options.add_argument("--keep-states", type=int, default=KEPT_STATES, help="how many cycles' tables stay readable")
+    options.add_argument("--portion-files", type=int, default=PORTION_FILES, help="commit after so many files")
 
     options = command(stream, "data", "target", "checkpoint", has_result=False)
     options.add_argument("job", choices=["uploads", "catalog", "sessions", "rigs", "progress"])
     options.add_argument("--files-per-batch", type=int, default=200)
     options.add_argument("--interval", type=int, metavar="SECONDS", help="keep running; by default, catch up and stop")
+    options.add_argument("--keep-states", type=int, default=KEPT_STATES, help="how many batches' tables stay readable")
 
     command(sessions, "lake").add_argument("session_id", nargs="*")
 

@@ -36,7 +36,7 @@ def load_feeds(store: Store, extracts: Mapping[Feed, DataFrame], extracted_at: d
         changes[QUARANTINE] = QUARANTINE.winners(changes[QUARANTINE])
         if extracted_at is not None:
             changes[LOADS] = _load_counts(store.snapshot(), cleaned).withColumn("extracted_at", F.lit(extracted_at))
-        store.upsert(changes)
+        store.upsert(changes, reloaded=changes)
 
 
 def _load_counts(before: Snapshot, cleaned: Mapping[Feed, DataFrame]) -> DataFrame:

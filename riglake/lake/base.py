@@ -31,6 +31,9 @@ class Lake(ABC):
     def put_sessions(self, samples: Mapping[str, DataFrame]) -> None:
         """Store the given rows as the whole content of their sessions, and leave all other sessions alone."""
 
+    def register(self, table: str, sessions: DataFrame) -> None:
+        """Make some stored sessions known to Spark's catalog, if the layout has partitions there."""
+
     def read_all(self) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in SAMPLE_TABLES}
 

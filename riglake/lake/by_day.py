@@ -5,7 +5,7 @@ of sessions. Every change is written as a new batch and published for all tables
 see part of one and nothing is overwritten.
 """
 
-import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,15 @@ from riglake.lake.base import Lake
 from riglake.operators.rows import parameter_rows, union_tagged
 from riglake.schemas import SAMPLE_SCHEMAS
 from riglake.scratch import Workspace
-from riglake.sinks.versions import VersionLog
+from riglake.sinks.versions import KEPT_STATES, VersionLog
 from riglake.storage import StoragePath
 
 # How Spark names the folder of a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# A day that has gathered more parts than this is written anew as one, which keeps the manifest bounded.
+MAX_DAY_PARTS = 16
+
 # Folders below a table's own, each of which holds one day of one batch.
 Parts = list[str]
 
@@ -35,6 +38,10 @@ def _day_of(part: str) -> str:
     return part.rpartition("=")[2]
 
 
+def _batch_folders(manifest: Mapping[str, Parts]) -> set[str]:
+    return {f"{table}/{part.partition('/')[0]}" for table, parts in manifest.items() for part in parts}
+
+
 def _may_hold(part: str, session_ids: Sequence[str]) -> bool:
     day = _day_of(part)
     return day == _UNDATED or any(day.replace("-", "") in name for name in session_ids)
@@ -72,10 +79,21 @@ class DailyLake(Lake):
 
         def put(table: str, before: Parts) -> Parts:
             added = self._write(table, samples[table])
-            return self._without_sessions(table, before, added) + added
+            return self._with_crowded_days_merged(table, self._without_sessions(table, before, added) + added)
 
         self._publish(put, samples)
 
+    def expire(self, keep: int = KEPT_STATES) -> None:
+        """Remove the batches that this lake wrote and that it did not use at one of the last ``keep`` such calls."""
+        self._log.expire(keep, _batch_folders)
+
+    def _with_crowded_days_merged(self, table: str, parts: Parts) -> Parts:
+        counts = Counter(map(_day_of, parts))
+        crowded = [part for part in parts if counts[_day_of(part)] > MAX_DAY_PARTS]
+        if not crowded:
+            return parts
+        return sorted(set(parts) - set(crowded)) + self._write(table, self._scan(table, crowded))
+
     def _without_sessions(self, table: str, stored: Parts, added: Parts) -> Parts:
         """The stored parts, with those that hold a session of the added ones written anew without it."""
         days = set(map(_day_of, added))
@@ -132,7 +150,7 @@ class DailyLake(Lake):
 
     def _write(self, table: str, rows: DataFrame) -> Parts:
         """Write a batch. A very large day is split over tasks; the sort lets readers skip row groups."""
-        batch = f"batch={uuid.uuid4().hex}"
+        batch = self._log.new_folder(table, "batch=days").removeprefix(f"{table}/")
         folder = StoragePath(self.spark, f"{self.root}/{table}/{batch}")
         (
             rows.select(*SAMPLE_SCHEMAS[table].names, capture_date(F.col("session_id")).alias("capture_date"))

@@ -1,6 +1,8 @@
 """The lake as three tables in Spark's catalog, with one partition per session."""
 
+import re
 from collections.abc import Mapping, Sequence
+from itertools import batched
 from typing import Self
 from urllib.parse import unquote
 
@@ -9,12 +11,20 @@ from pyspark.sql import functions as F
 
 from riglake.concurrency import run_together
 from riglake.lake.base import Lake
-from riglake.operators.rows import parameter_rows
+from riglake.operators.rows import parameter_rows, union_tagged
 from riglake.schemas import SAMPLE_SCHEMAS
-from riglake.storage import StoragePath
+from riglake.scratch import Workspace
+from riglake.sources.folders import UNLISTABLE, list_tree
+from riglake.storage import StoragePath, literal_pattern
 
 DEFAULT_NAMESPACE = "robotics"
 
+_PARTITION = "session_id="
+# How Hive partitions name an empty value, and the characters that they write as a percent sign and two hex digits.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_PARTITIONS_PER_STATEMENT = 500
+
 
 class SessionExistsError(RuntimeError):
     """A landed session was about to be written again, which only the layout by day allows."""
@@ -23,7 +33,8 @@ class SessionExistsError(RuntimeError):
 class SessionLake(Lake):
     """Parquet tables at ``<root>/<table>/session_id=<id>/``, named ``<namespace>.<table>`` in SQL.
 
-    Any engine that knows Hive partitions can read them. A session, once landed, is never changed.
+    Any engine that knows Hive partitions can read them. A session, once landed, is never changed. The lake itself
+    goes by the folders, so it never asks the catalog for a list of partitions.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
@@ -36,12 +47,14 @@ class SessionLake(Lake):
         return f"{self.namespace}.{table}"
 
     def declare(self) -> Self:
-        """Create the namespace and the tables where missing, and register the partitions on storage."""
+        """Create the namespace and the tables where missing. A new table takes up the partitions on storage."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {{root}}", root=self.root)
         declared_at = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
         if StoragePath(self.spark, declared_at).qualified() != unquote(self.root):
             raise ValueError(f"the namespace {self.namespace} already stands for {declared_at}")
         for table, schema in SAMPLE_SCHEMAS.items():
+            if self._is_declared(table):
+                continue
             folder = StoragePath(self.spark, f"{self.root}/{table}")
             folder.make_folder()
             self.spark.sql(
@@ -52,30 +65,44 @@ class SessionLake(Lake):
             self.spark.catalog.recoverPartitions(self.name_of(table))
         return self
 
-    def attach(self) -> Self:
-        """Declare the lake if it exists on storage. One that does not is left uncreated, and reads as empty."""
-        return self.declare() if StoragePath(self.spark, self.root).exists() else self
-
     def has_partitions(self) -> bool:
         """Whether any session lies on storage, declared or not."""
-        return StoragePath(self.spark, f"{self.root}/*/session_id=*").matches_any()
+        return any(StoragePath(self.spark, f"{self.root}/{table}").holds_name(_PARTITION) for table in SAMPLE_SCHEMAS)
 
     def _is_declared(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))
 
+    def _folder_of(self, table: str, session_id: str) -> str:
+        escaped = _ESCAPED.sub(lambda character: f"%{ord(character[0]):02X}", session_id)
+        return f"{self.root}/{table}/{_PARTITION}{escaped or _EMPTY_VALUE}"
+
     def read(self, table: str, session_ids: Sequence[str] | None = None) -> DataFrame:
-        if not self._is_declared(table):
-            return parameter_rows(self.spark, [], SAMPLE_SCHEMAS[table])
-        rows = self.spark.table(self.name_of(table)).select(*SAMPLE_SCHEMAS[table].names)
-        return rows if session_ids is None else rows.where(F.col("session_id").isin(*session_ids))
+        """Some sessions are read by their paths, without listing any other."""
+        base, schema = f"{self.root}/{table}", SAMPLE_SCHEMAS[table]
+        wanted = {base} if session_ids is None else {self._folder_of(table, name) for name in session_ids}
+        paths = [literal_pattern(path) for path in sorted(wanted) if StoragePath(self.spark, path).exists()]
+        if not paths:
+            return parameter_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
 
     def sessions(self, table: str) -> DataFrame:
-        """The catalog's partition list; no sample file is opened."""
-        if not self._is_declared(table):
-            return self.read(table).select("session_id")
-        escaped = F.regexp_extract("partition", r"(?s)^session_id=(?!__HIVE_DEFAULT_PARTITION__\z)(.*)", 1)
+        """The partition folders, listed in a task; no sample file is opened."""
+        escaped = F.regexp_extract("path", rf"(?s)^/{_PARTITION}(?!{_EMPTY_VALUE}\z)(.*)", 1)
         session_id = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").select(session_id.alias("session_id"))
+        failure = F.when(F.col("error") == UNLISTABLE, F.raise_error(f"cannot list the sessions of {table}"))
+        is_partition = failure.otherwise(F.col("is_folder") & F.col("path").startswith(f"/{_PARTITION}"))
+        folders = list_tree(self.spark, {table: f"{self.root}/{table}"}, levels=1)
+        return folders.where(is_partition).select(session_id.alias("session_id"))
+
+    def register(self, table: str, sessions: DataFrame) -> None:
+        """Add the partitions that the catalog lacks among the given sessions, a few hundred at a time."""
+        if not self._is_declared(table) or sessions.isEmpty():
+            return
+        stored = sessions.join(self.sessions(table), "session_id", "left_semi").hint("rebalance")
+        for rows in batched(stored.toLocalIterator(), _PARTITIONS_PER_STATEMENT):
+            names = (re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", row.session_id) for row in rows)
+            partitions = " ".join(f"PARTITION (session_id = '{name or _EMPTY_VALUE}')" for name in names)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
 
     def put_sessions(self, samples: Mapping[str, DataFrame]) -> None:
         """Add new sessions and register their partitions.
@@ -86,28 +113,29 @@ class SessionLake(Lake):
         """
 
         def put(table: str) -> None:
-            self.spark.catalog.recoverPartitions(self.name_of(table))
-            arriving = samples[table].select("session_id").distinct()
-            if clash := arriving.join(self.sessions(table), "session_id", "left_semi").first():
-                raise SessionExistsError(f"{table} already holds {clash.session_id}")
-            writer = samples[table].hint("rebalance", "session_id").write.partitionBy("session_id")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{table}", "overwrite")
-            self.spark.catalog.recoverPartitions(self.name_of(table))
+            with Workspace(self.spark) as workspace:
+                arriving = workspace.materialize(samples[table].select("session_id").distinct())
+                if clash := arriving.join(self.sessions(table), "session_id", "left_semi").first():
+                    raise SessionExistsError(f"{table} already holds {clash.session_id}")
+                writer = samples[table].hint("rebalance", "session_id").write.partitionBy("session_id")
+                writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{table}", "overwrite")
+                self.register(table, arriving)
 
         run_together(self.spark, put, samples)
 
     def describe(self) -> DataFrame:
         """One row per declared table, with its number of data columns, of partitions and of rows."""
         declared = self.spark.sql(f"SHOW TABLES IN {self.namespace}").where("NOT isTemporary")
+        tables = {table: self.spark.table(self.name_of(table)) for table in SAMPLE_SCHEMAS}
         widths = parameter_rows(
             self.spark,
-            [(table, len(rows.columns) - 1) for table, rows in self.read_all().items()],
+            [(table, len(rows.columns) - 1) for table, rows in tables.items()],
             "table_name string, data_columns int",
         )
         sizes = (
-            self.inventory()
+            union_tagged({table: rows.groupBy("session_id").count() for table, rows in tables.items()}, "table_name")
             .groupBy("table_name")
-            .agg(F.count("*").alias("partition_count"), F.sum("row_count").alias("row_count"))
+            .agg(F.count("*").alias("partition_count"), F.sum("count").alias("row_count"))
         )
         return (
             widths.join(declared, F.col("table_name") == F.col("tableName"), "left_semi")

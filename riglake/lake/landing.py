@@ -7,7 +7,7 @@ from riglake.functions.names import is_landable
 from riglake.lake.base import Lake
 from riglake.operators.rows import rows_of, union_tagged
 from riglake.schemas import SAMPLE_TABLES, sample_file
-from riglake.scratch import Workspace, materialize
+from riglake.scratch import Workspace, materialize, scratch_scope
 from riglake.sources.sample_csv import FILE_KEY, parse_samples
 from riglake.sources.uploads import Uploads
 
@@ -36,10 +36,15 @@ def land_new_sessions(lake: Lake, uploads: Uploads) -> DataFrame:
     stored = union_tagged({sample_file(table): lake.sessions(table) for table in SAMPLE_TABLES}, "file_name")
     stored = stored.withColumnRenamed("session_id", "session_dir").withColumn("present", F.lit(True))
     files = materialize(uploads.sample_files().join(stored, FILE_KEY, "left"))
-    with Workspace(lake.spark) as workspace:
-        lines = workspace.materialize(uploads.lines(files.where("present IS NULL")))
+    report = Workspace(lake.spark)
+    with scratch_scope(lake.spark):
+        lines = uploads.lines(files.where("present IS NULL"))
         _put_lines(lake, lines)
-        unreadable = materialize(lines.where("line IS NULL").select(*FILE_KEY, F.lit(True).alias("unreadable")))
+        unreadable = report.materialize(_unreadable_files(lines))
+    # An earlier landing may have stopped between storing a session and registering it.
+    for table in SAMPLE_TABLES:
+        found = files.where(F.col("present") & (F.col("file_name") == sample_file(table)))
+        lake.register(table, found.select(F.col("session_dir").alias("session_id")))
 
     status = F.when(F.col("present"), "present").when(F.col("unreadable"), "failed").otherwise("landed")
     outcomes = files.join(unreadable, FILE_KEY, "left").select(*FILE_KEY, status.alias("status"))
@@ -67,11 +72,12 @@ def reland_sessions(lake: Lake, uploads: Uploads) -> DataFrame:
     """
     key = ["table_name", "session_id"]
     before = lake.inventory().select(*key, F.col("row_count").alias("rows_before"))
-    with Workspace(lake.spark) as workspace:
-        lines = workspace.materialize(uploads.lines(uploads.sample_files()).where("line IS NOT NULL"))
+    report = Workspace(lake.spark)
+    with scratch_scope(lake.spark):
+        lines = uploads.lines(uploads.sample_files()).where("line IS NOT NULL")
         _put_lines(lake, lines)
         table_name = F.substring_index("file_name", ".", 1)
-        uploaded = materialize(lines.select(table_name, "session_dir").toDF(*key).distinct())
+        uploaded = report.materialize(lines.select(table_name, "session_dir").toDF(*key).distinct())
 
     action = F.when(F.isnull("uploaded"), "kept").when(F.isnull("rows_before"), "added").otherwise("replaced")
     return (
@@ -86,3 +92,51 @@ def reland_sessions(lake: Lake, uploads: Uploads) -> DataFrame:
             "last_ns",
         )
     )
+
+
+def verify_landing(lake: Lake, uploads: Uploads) -> DataFrame:
+    """Compare every uploaded sample file with its session's stored rows, changing neither.
+
+    Returns one row per file. A row that comes more often on one side adds the surplus to ``upload_only`` or
+    ``lake_only``, and the rest to ``matched_rows``. The ``verdict`` is unreadable, identical or different. Rows are
+    grouped by their whole content, so a very long session spreads over all tasks.
+    """
+    files = materialize(uploads.sample_files().select(*FILE_KEY))
+    lines = uploads.lines(uploads.sample_files())
+    matched = F.least("uploaded", "stored")
+
+    def compared(table: str) -> DataFrame:
+        wanted = files.where(F.col("file_name") == sample_file(table)).select(F.col("session_dir").alias("session_id"))
+        sides = {"uploaded": parse_samples(lines, table), "stored": lake.read(table).join(wanted, "session_id", "semi")}
+        return (
+            union_tagged(sides, "side")
+            .groupBy(*sides["stored"].columns)
+            .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+            .groupBy(F.col("session_id").alias("session_dir"))
+            .agg(
+                F.sum(matched).alias("matched_rows"),
+                F.sum(F.col("uploaded") - matched).alias("upload_only"),
+                F.sum(F.col("stored") - matched).alias("lake_only"),
+            )
+        )
+
+    is_identical = F.col("upload_only") + F.col("lake_only") == 0
+    verdict = F.when(F.col("unreadable"), "unreadable").when(is_identical, "identical").otherwise("different")
+    counts = union_tagged({sample_file(table): compared(table) for table in SAMPLE_TABLES}, "file_name")
+    return (
+        files.join(counts, FILE_KEY, "left")
+        .join(_unreadable_files(lines), FILE_KEY, "left")
+        .fillna(0)
+        .select(
+            F.col("session_dir").alias("session_id"),
+            F.substring_index("file_name", ".", 1).alias("table_name"),
+            "matched_rows",
+            "upload_only",
+            "lake_only",
+            verdict.alias("verdict"),
+        )
+    )
+
+
+def _unreadable_files(lines: DataFrame) -> DataFrame:
+    return lines.where("line IS NULL").select(*FILE_KEY, F.lit(True).alias("unreadable"))

@@ -29,3 +29,6 @@ class LayeredLake(Lake):
 
     def put_sessions(self, samples: Mapping[str, DataFrame]) -> None:
         self._top.put_sessions(samples)
+
+    def register(self, table: str, sessions: DataFrame) -> None:
+        self._top.register(table, sessions)

@@ -1,12 +1,22 @@
-"""Keep the daily operator rollup as a stored table, redoing only the days that have changed."""
+"""Keep the daily operator rollup as a stored table, redoing only the days that have changed.
+
+Beside the rollup, the store remembers what it was computed from: each session's few inputs under its day, the
+staff records, and how far each source table had come. A refresh looks only at the sessions changed since then.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riglake.catalog.tables import SESSIONS
+from riglake.feeds.sessions import merge_feeds
+from riglake.feeds.staging import OPERATORS, SESSION_FEEDS
 from riglake.marts.activity import OPERATOR_DAY, operator_days
-from riglake.operators.rows import rows_with_keys, union_all
+from riglake.marts.fact import with_operators
+from riglake.operators.rows import differences, is_among, parameter_rows, union_all
 from riglake.scratch import Workspace
-from riglake.sinks.store import DELETED, Store, Table
+from riglake.sinks.store import DELETED, Snapshot, Store, Table
 
 OPERATOR_ACTIVITY = Table(
     "operator_activity",
@@ -15,37 +25,68 @@ OPERATOR_ACTIVITY = Table(
     "failed_rate double, upload_success_rate double, labor_cost_proxy double",
     key=OPERATOR_DAY,
 )
-# For each day in the rollup, a digest of the fact rows from which it was computed.
-DAY_DIGESTS = Table("operator_activity_days", "session_date date, digest decimal(38,0)", key=("session_date",))
-
-_ROLLUP_INPUTS = (*OPERATOR_DAY, "raw_hours", "failed", "upload_success", "upload_status")
+_COUNTED_SESSIONS = Table(
+    "operator_activity_sessions",
+    "session_date date, session_id string, operator string, raw_hours double, failed boolean, "
+    "upload_success boolean, upload_status string, copies int",
+    key=("session_date", "session_id"),
+    clustered=True,
+)
+_COUNTED_STAFF = Table(
+    "operator_activity_staff",
+    "operator_id string, username string, full_name string, site_id string, rig_id string, hourly_cost decimal(12,4)",
+    key=("operator_id",),
+)
+_PROGRESS = Table("operator_activity_progress", "table_name string, last_batch bigint", key=("table_name",))
 
 
-def refresh_operator_days(store: Store, fact: DataFrame) -> int:
-    """Bring the stored rollup in line with the fact, and return the number of days that were replaced.
+def refresh_operator_days(store: Store, copies: Table = SESSIONS) -> int:
+    """Bring the stored rollup in line with the store's other tables, and return the number of days replaced.
 
-    A late session, a correction, a new stored copy and a changed hourly cost all show as a different
-    digest of the days they touch. The digest is an exact sum of row hashes, so unlike the rollup's own
-    floating-point sums it does not depend on row order, and a repeated refresh finds nothing to do.
+    These are the old and the new day of each session whose inputs or number of ``copies`` have changed, and the days
+    of operators whose staff record has. A repeated refresh finds nothing to do.
     """
     before = store.snapshot()
+    sources = [*(feed.table for feed in SESSION_FEEDS), copies]
+    counted, staff = before.read(_COUNTED_SESSIONS), before.read(OPERATORS.table).select(*_COUNTED_STAFF.columns)
+    progress = dict(before.read(_PROGRESS).collect())
     with Workspace(store.spark) as workspace:
-        rows = workspace.materialize(fact.select(*_ROLLUP_INPUTS))
-        days = workspace.materialize(_changed_days(rows, before.read(DAY_DIGESTS)))
-        day_count = days.count()
-        if day_count:
-            outdated = rows_with_keys(before.read(OPERATOR_ACTIVITY), days, DAY_DIGESTS.key)
-            fresh = operator_days(rows_with_keys(rows, days, DAY_DIGESTS.key))
-            store.upsert({OPERATOR_ACTIVITY: OPERATOR_ACTIVITY.replacing(outdated, fresh), DAY_DIGESTS: days})
-    return day_count
-
-
-def _changed_days(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    hashes = rows.select("session_date", F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)").alias("hash"))
-    return (
-        union_all([hashes, stored.withColumnRenamed("digest", "stored")], pad=True)
-        .groupBy("session_date")
-        .agg(F.sum("hash").alias("digest"), F.max("stored").alias("stored"))
-        .where(~F.col("digest").eqNullSafe(F.col("stored")))
-        .select("session_date", "digest", F.col("digest").isNull().alias(DELETED))
-    )
+        changed = (before.changed_keys(table, progress.get(table.name, 0)).select("session_id") for table in sources)
+        touched = workspace.materialize(union_all(changed).distinct())
+        was, *inputs = (rows.join(touched, "session_id", "left_semi") for rows in (counted, *map(before.read, sources)))
+        moves = workspace.materialize(differences(was, _session_inputs(*inputs), DELETED))
+        staff_moves = differences(before.read(_COUNTED_STAFF), staff, DELETED)
+
+        days = _affected_days(before, moves, staff_moves)
+        if days:
+            on_these_days = is_among("session_date", days)
+            unmoved = counted.where(on_these_days).join(moves, "session_id", "left_anti")
+            fresh = operator_days(_fact(unmoved.unionByName(moves.where(~F.col(DELETED)).drop(DELETED)), staff))
+            outdated = before.read(OPERATOR_ACTIVITY).where(on_these_days)
+            reached = [(table.name, before.last_batch(table)) for table in sources]
+            store.upsert(
+                {
+                    OPERATOR_ACTIVITY: OPERATOR_ACTIVITY.replacing(outdated, fresh),
+                    _COUNTED_SESSIONS: _COUNTED_SESSIONS.netted(moves),
+                    _COUNTED_STAFF: _COUNTED_STAFF.netted(staff_moves),
+                    _PROGRESS: parameter_rows(store.spark, reached, _PROGRESS.schema).coalesce(1),
+                }
+            )
+    return len(days)
+
+
+def _session_inputs(stop_reports: DataFrame, session_stats: DataFrame, copies: DataFrame) -> DataFrame:
+    """A session without a stored copy still has one row in the fact."""
+    counts = copies.groupBy("session_id").agg(F.count("*").cast("int").alias("copies"))
+    sessions = merge_feeds(stop_reports, session_stats).join(counts, "session_id", "left")
+    return sessions.fillna({"copies": 1}).select(*_COUNTED_SESSIONS.columns)
+
+
+def _affected_days(before: Snapshot, moves: DataFrame, staff_moves: DataFrame) -> set[date | None]:
+    """At most one value for each day of the calendar."""
+    repriced = before.read(OPERATOR_ACTIVITY).join(staff_moves, F.upper("operator") == F.upper("username"), "left_semi")
+    return {day for (day,) in moves.select("session_date").union(repriced.select("session_date")).distinct().collect()}
+
+
+def _fact(sessions: DataFrame, staff: DataFrame) -> DataFrame:
+    return with_operators(sessions.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), staff)

@@ -19,7 +19,7 @@ from riglake.sources.uploads import Uploads
 
 def _parsed_files(uploads: Uploads, wanted: Column, keys: tuple[str, ...] | None = None) -> DataFrame:
     """session_dir and status of the wanted folders' metadata files; document and json_text if it is ok."""
-    files = uploads.fetch(uploads.listing.where(wanted & (F.col("file_name") == METADATA_FILE)))
+    files = uploads.fetch(uploads.candidates.where(wanted & (F.col("file_name") == METADATA_FILE)))
     json_text = F.when(F.col("status") == "ok", json.null_non_finite(F.col("file_text"))).alias("json_text")
     return with_document(files, "file_text", keys).select("session_dir", "status", "document", json_text)
 
@@ -35,7 +35,7 @@ def folder_rows(uploads: Uploads) -> DataFrame:
     """One row per session folder: its ``json_text`` or ``metadata_error``, and its ``sort_key``."""
     wanted = is_browsable(F.col("session_dir"))
     without_file = (
-        uploads.listing.where(wanted)
+        uploads.candidates.where(wanted)
         .groupBy("session_dir")
         .agg(F.count_if(F.col("file_name") == METADATA_FILE).alias("files"))
         .where(F.col("files") == 0)

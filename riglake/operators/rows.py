@@ -1,6 +1,6 @@
 """Everyday row operators: stacking, choosing one row per key, and pinning an expensive column."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -94,3 +94,15 @@ def parameter_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def differences(before: DataFrame, after: DataFrame, is_gone: str) -> DataFrame:
+    """The rows that only one of two sets has, with a column ``is_gone`` that tells those of ``before``."""
+    both = union_tagged({True: before, False: after}, is_gone)
+    seen = both.groupBy(*before.columns).agg(F.bool_and(is_gone).alias(is_gone), F.count("*").alias("_sides"))
+    return seen.where("_sides = 1").drop("_sides")
+
+
+def is_among(name: str, values: Collection[object]) -> Column:
+    """Whether a column has one of a few values, null included, in a form that reaches the scan."""
+    return F.col(name).isin([value for value in values if value is not None]) | (F.isnull(name) & (None in values))

@@ -1,15 +1,21 @@
 """Queries over the scans of the storage layers."""
 
+from contextlib import closing
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riglake.catalog import audit, devices, layers, views
 from riglake.catalog.documents import FILE_COLUMNS, parse_files, rejected, standardised
-from riglake.catalog.ledger import replay_decisions, run_counts
-from riglake.catalog.sync import sync_metadata
+from riglake.catalog.ledger import LEDGER, replay_decisions, run_counts
+from riglake.catalog.sync import sync_in_portions, sync_metadata
 from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, StoredCatalog
 from riglake.console import exposed
+from riglake.operators.rows import parameter_rows, union_all
 from riglake.plans.inputs import Data, Inputs
-from riglake.sinks.store import Table
+from riglake.scratch import scratch_folder
+from riglake.sinks.store import Store, Table
 from riglake.sources.layers import recorded_scan
 
 
@@ -72,6 +78,48 @@ def sync_metadata_incremental(spark: SparkSession, data: Data) -> DataFrame:
     return views.sessions_full(StoredCatalog(store.snapshot()))
 
 
+def sync_metadata_backlog(spark: SparkSession, data: Data, portion_files: int = 200, portions: int = 3) -> DataFrame:
+    """Sync the scans in committed portions, and report each commit with the sizes of the tables just after it.
+
+    A portion has ``portion_files`` files, or as many more as keep a run to ``portions`` commits. The first run
+    ends after one commit, and a second attempt goes on from what the store then holds.
+    """
+    inputs, root = Inputs(spark, data), scratch_folder(spark, "store")
+    tables = {"session_rows": SESSIONS, "camera_rows": CAMERAS, "tracker_rows": TRACKERS, "ledger_rows": LEDGER}
+    times = inputs.cycle_times(extracts=False)
+    runs = [(first, attempt, limit) for first in times[:1] for attempt, limit in ((1, 1), (2, None))]
+    commits, written = [], [parameter_rows(spark, [], "table_name string, key array<string>, number int")]
+    for scanned_at, attempt, limit in runs + [(later, 1, None) for later in times[1:]]:
+        store = Store(spark, root)
+        before, scan = store.snapshot(), recorded_scan(inputs.layer_files, scanned_at)
+        with closing(sync_in_portions(store, scan, lambda backlog: max(portion_files, -(-backlog // portions)))) as run:
+            for commit_no, portion in enumerate(islice(run, limit), start=1):
+                after = store.snapshot()
+                for name, table in tables.items():
+                    keys = after.changed_keys(table, before.last_batch(table))
+                    written.append(keys.select(F.lit(name), F.array(*table.key), F.lit(len(commits))))
+                commits.append((len(commits), scanned_at, attempt, commit_no, *portion))
+                before = after
+
+    # No row is ever deleted, so a table's size after a commit is the number of keys stored up to then.
+    sizes = (
+        union_all(keys.toDF(*written[0].columns) for keys in written)
+        .groupBy("table_name", "key")
+        .agg(F.min("number").alias("first"))
+        .select("table_name", F.explode(F.sequence("first", F.lit(len(commits)))).alias("number"))
+        .groupBy("number")
+        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
+    )
+    schema = "number int, scanned_at timestamp, attempt int, commit_no int, files_read bigint, files_loaded bigint"
+    return parameter_rows(spark, commits, schema).join(sizes, "number", "left").fillna(0).drop("number")
+
+
+def layer_storage_growth(spark: SparkSession, data: Data) -> DataFrame:
+    """The gigabytes of captures that each layer holds at each scan, with what arrived and what left."""
+    inputs = Inputs(spark, data)
+    return layers.storage_growth(inputs.layer_files, inputs.feed_sessions)
+
+
 def missed_metadata_edits(spark: SparkSession, data: Data) -> DataFrame:
     """The files that a sync skipped although their text had changed, because their time had hardly moved."""
     return audit.missed_edits(Inputs(spark, data).layer_files)

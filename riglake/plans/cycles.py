@@ -1,19 +1,23 @@
 """Queries that replay the recorded sync cycles, one after another, into a new store."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riglake.catalog.tables import ScannedCatalog
+from riglake.catalog.ledger import LEDGER
+from riglake.catalog.tables import CATALOG_TABLES, ScannedCatalog
+from riglake.feeds.staging import FEEDS
 from riglake.feeds.sync import load_feeds
-from riglake.marts.datasets import Marts
-from riglake.marts.fact import narrow_fact
 from riglake.marts.refresh import OPERATOR_ACTIVITY, refresh_operator_days
+from riglake.operators.rows import parameter_rows, union_all
 from riglake.plans.inputs import Data, Inputs
-from riglake.service import CYCLE_COUNTS, SyncService
-from riglake.sinks.store import Table
+from riglake.service import CYCLE_COUNTS, DEFAULT_INTERVAL_S, SyncService
+from riglake.sinks.store import Snapshot, Table
 from riglake.sources.layers import recorded_scan
+from riglake.sources.tables import cycle_times
 
 # All that the rollup needs of the catalog.
 _COPIES = Table("catalog_copies", "layer string, session_id string", key=("layer", "session_id"))
@@ -23,6 +27,9 @@ _ROLLUP_HISTORY = replace(
     schema=f"cycle_at timestamp, {OPERATOR_ACTIVITY.schema}",
     key=("cycle_at", *OPERATOR_ACTIVITY.key),
 )
+_SYNCED_TABLES = {
+    table.name: table for table in (*CATALOG_TABLES, *(feed.table for feed in FEEDS))
+} | {"ledger": LEDGER}
 
 
 def sync_watch_cycles(spark: SparkSession, data: Data) -> DataFrame:
@@ -45,9 +52,64 @@ def refresh_operator_activity(spark: SparkSession, data: Data) -> DataFrame:
     store = inputs.empty_store()
     for cycle_at in inputs.cycle_times():
         scanned = ScannedCatalog(inputs.layer_files.where(F.col("scanned_at") == cycle_at))
-        store.upsert({_COPIES: scanned.copies})
+        store.upsert({_COPIES: scanned.copies.join(store.read(_COPIES), _COPIES.columns, "left_anti")})
         load_feeds(store, inputs.extracts(at=cycle_at))
-        marts = Marts.from_store(store.snapshot())
-        refresh_operator_days(store, narrow_fact(marts.feed_sessions, marts.operators, store.read(_COPIES)))
+        refresh_operator_days(store, _COPIES)
         store.upsert({_ROLLUP_HISTORY: store.read(OPERATOR_ACTIVITY).withColumn("cycle_at", F.lit(cycle_at))})
     return store.read(_ROLLUP_HISTORY)
+
+
+def expire_superseded_data(spark: SparkSession, data: Data, keep_states: int = 2, idle_cycles: int = 3) -> DataFrame:
+    """Run the sync service over every cycle and on through idle ones, and report the storage that each leaves.
+
+    In an idle cycle each source still shows its latest scan or extract. All figures are read after the cycle's
+    removal of superseded data: those of its own state, and the rows of the state before it if that is kept.
+    """
+    inputs = Inputs(spark, data)
+    recorded = inputs.cycle_times()
+    pause = timedelta(seconds=DEFAULT_INTERVAL_S)
+    idle = [last + number * pause for last in recorded[-1:] for number in range(1, idle_cycles + 1)]
+
+    def source(name: str, stamp: str) -> Callable[[datetime], DataFrame]:
+        rows = inputs.table(name)
+        latest = max(cycle_times([rows.select(stamp)]), default=None)
+        return lambda now: rows.where(F.col(stamp) == (latest if now in idle else now)).withColumn(stamp, F.lit(now))
+
+    files, docs = source("layer_files", "scanned_at"), {
+        feed: source(feed.input_table, "extracted_at") for feed in FEEDS
+    }
+    service = SyncService(
+        inputs.empty_store(),
+        scan=lambda now: recorded_scan(files(now), now),
+        extracts=lambda now: {feed: extract(now) for feed, extract in docs.items()},
+        keep_states=keep_states,
+    )
+    report, previous = [], None
+    for cycle_at in recorded + idle:
+        service.run_cycle(cycle_at)
+        current = service.store.snapshot()
+        figures = _table_figures(current, previous)
+        for name, table in _SYNCED_TABLES.items():
+            rows, earlier_rows, newest = figures.get(name, (0, 0, None))
+            report.append((cycle_at, name, rows, previous and earlier_rows, newest, service.store.stored_bytes(table)))
+        previous = current if keep_states > 1 else None
+    return parameter_rows(
+        spark,
+        report,
+        "cycle_at timestamp, table_name string, row_count bigint, previous_rows bigint, newest_stamp timestamp, "
+        "stored_bytes bigint",
+    )
+
+
+def _table_figures(current: Snapshot, previous: Snapshot | None) -> dict[str, list]:
+    """For each table that has rows: their number in both states, and the newest stamp in microseconds."""
+
+    def stamps(state: Snapshot, name: str) -> DataFrame:
+        rows = state.read(_SYNCED_TABLES[name])
+        stamp = F.unix_micros("loaded_at" if "loaded_at" in rows.columns else "synced_at")
+        return rows.select(F.lit(name), F.lit(state is current), stamp).toDF("name", "is_current", "stamp")
+
+    both = union_all(stamps(state, name) for state in (current, previous) if state for name in _SYNCED_TABLES)
+    is_current = F.col("is_current")
+    totals = both.groupBy("name").agg(F.count_if(is_current), F.count_if(~is_current), F.max("stamp"))
+    return {name: figures for name, *figures in totals.collect()}

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riglake.lake.landing import reland_sessions
+from riglake.lake.landing import land_new_sessions, reland_sessions, verify_landing
+from riglake.lake.layered import LayeredLake
 from riglake.lake.upload_reports import csv_damage, describe_folders, upload_delays
 from riglake.plans.inputs import Data, Inputs
 from riglake.samples.summaries import session_list
@@ -50,3 +51,13 @@ def compact_lake_by_day(spark: SparkSession, data: Data) -> DataFrame:
     lake = inputs.empty_daily_lake()
     lake.compact(inputs.samples)
     return lake.daily_inventory()
+
+
+def verify_landed_uploads(spark: SparkSession, data: Data) -> DataFrame:
+    """Check a lake row by row against the upload area. Without a live lake, the uploads are first landed in one."""
+    inputs = Inputs(spark, data)
+    lake = inputs.sources.lake
+    if lake is None:
+        lake = LayeredLake(inputs.empty_daily_lake(), read_archive=inputs.table)
+        land_new_sessions(lake, inputs.uploads)
+    return verify_landing(lake, inputs.uploads)

@@ -9,19 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riglake.feeds.staging import Feed
+from riglake.operators.rows import union_all
 from riglake.schemas import INPUT_SCHEMAS
-from riglake.scratch import Workspace
+from riglake.sources.folders import UNLISTABLE
 from riglake.sources.layers import Scan, is_metadata_file
 from riglake.sources.tables import table_path
 
 
 def record_scan(scan: Scan, data_dir: str) -> None:
-    """Add every listed file to ``layer_files``. Only metadata files are opened; the others have no text."""
+    """Add every listed file to ``layer_files``. Only metadata files are opened; the others have no text.
+
+    Raises ``OSError`` and adds nothing if a folder could not be listed, as its files would seem to have vanished.
+    A folder with a name that is not UTF-8 gets a row under its own path, ending in a slash.
+    """
     is_wanted = is_metadata_file(F.col("file_path"))
-    with Workspace(scan.listing.sparkSession) as workspace:
-        listing = workspace.materialize(scan.listing)
-        files = scan.fetch(listing.where(is_wanted)).unionByName(listing.where(~is_wanted), allowMissingColumns=True)
-        _append(files, data_dir, "layer_files")
+    parts = [scan.fetch(scan.listing.where(is_wanted)), scan.listing.where(~is_wanted)]
+    if scan.errors is not None:
+        if failed := scan.errors.where(F.col("error") == UNLISTABLE).first():
+            raise OSError(f"cannot list {failed.file_path}")
+        parts.append(scan.errors)
+    _append(union_all(parts, pad=True), data_dir, "layer_files")
 
 
 def record_extracts(extracts: Mapping[Feed, DataFrame], data_dir: str) -> None:

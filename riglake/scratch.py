@@ -2,18 +2,27 @@
 
 A result that is read several times, or that must not change when a lost executor's tasks run again, is
 written out as Parquet. Later steps then prune its columns and plan their joins with its real size.
+
+A job that returns a lazy result cannot remove the tables which that result reads. They go at the end of the
+enclosing :func:`scratch_scope`, and otherwise with the application's own folder when the application ends.
 """
 
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riglake.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -31,9 +40,34 @@ def scratch_root(spark: SparkSession) -> str:
     return _single_machine_folder().name
 
 
+@functools.cache
+def _application_folder(spark: SparkSession, root: str) -> OwnFolder:
+    folder = OwnFolder(spark, root, "riglake")
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    parent = _SCOPE.get() or _application_folder(spark, scratch_root(spark))
+    return OwnFolder(spark, parent.uri, label)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the checkpoint folder."""
-    return OwnFolder(spark, scratch_root(spark), label).uri
+    """An unused path in the checkpoint folder, which lasts as long as the application."""
+    return OwnFolder(spark, _application_folder(spark, scratch_root(spark)).uri, label).uri
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove every intermediate table that is written within, as after one cycle of a long-running job."""
+    folder = OwnFolder(spark, scratch_root(spark), "scope")
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +79,7 @@ class Workspace:
     """Holds the intermediate tables of one job, and removes them when used as a context manager."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = OwnFolder(spark, scratch_root(spark), "work")
+        self._folder = _new_folder(spark, "work")
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them read back."""
@@ -53,6 +87,11 @@ class Workspace:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def counted(self, rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+        """As :meth:`materialize`, together with the number of rows that met a condition on their way out."""
+        seen = Observation()
+        return self.materialize(rows.observe(seen, F.count_if(F.lit(condition)).alias("rows"))), seen.get["rows"]
+
     def __enter__(self) -> "Workspace":
         return self
 

@@ -9,14 +9,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.catalog.sync import sync_metadata
+from riglake.catalog.sync import PORTION_FILES, sync_metadata
 from riglake.console import expose
 from riglake.feeds.staging import Feed
 from riglake.feeds.sync import load_feeds
 from riglake.marts.datasets import Marts
 from riglake.marts.refresh import refresh_operator_days
 from riglake.operators.rows import union_tagged
+from riglake.scratch import scratch_scope
 from riglake.sinks.store import Store, Table
+from riglake.sinks.versions import KEPT_STATES
 from riglake.sources.layers import Scan
 
 log = logging.getLogger(__name__)
@@ -33,7 +35,8 @@ class SyncService:
     """Keeps a store current. All state is in the store, so a new service goes on where the last one stopped.
 
     ``scan`` and ``extracts`` give the input of the cycle at a time. ``keep_rollup`` also maintains the
-    stored operator rollup, and ``keep_counts`` records the size of every dataset after each cycle.
+    stored operator rollup, and ``keep_counts`` records the size of every dataset after each cycle. The states
+    of the last ``keep_states`` cycles stay readable, and a long sync commits after every ``portion_files`` files.
     """
 
     store: Store
@@ -41,6 +44,8 @@ class SyncService:
     extracts: Callable[[datetime], Mapping[Feed, DataFrame]]
     keep_rollup: bool = False
     keep_counts: bool = False
+    keep_states: int = KEPT_STATES
+    portion_files: int = PORTION_FILES
 
     def serve(self) -> dict[str, DataFrame]:
         """Point the SQL names at the newest version; a table that was never written is there and empty."""
@@ -49,13 +54,18 @@ class SyncService:
         return datasets
 
     def run_cycle(self, cycle_at: datetime) -> None:
-        """Sync the metadata, then the feeds, and serve the new version."""
-        sync_metadata(self.store, self.scan(cycle_at))
+        """Sync the metadata, then the feeds, serve the new version, and remove what has been superseded."""
+        with scratch_scope(self.store.spark):
+            self._sync(cycle_at)
+        self.store.expire(self.keep_states)
+
+    def _sync(self, cycle_at: datetime) -> None:
+        sync_metadata(self.store, self.scan(cycle_at), self.portion_files)
         if extracts := self.extracts(cycle_at):
             load_feeds(self.store, extracts, cycle_at)
         datasets = self.serve()
         if self.keep_rollup:
-            refresh_operator_days(self.store, datasets["fact_capture_sessions"])
+            refresh_operator_days(self.store)
         if self.keep_counts:
             sizes = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in datasets.items()}
             self.store.upsert({CYCLE_COUNTS: union_tagged(sizes, "dataset").withColumn("cycle_at", F.lit(cycle_at))})

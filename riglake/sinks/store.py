@@ -4,18 +4,18 @@ An upsert appends its rows as a new batch, and a read keeps the winning row of e
 writes what changed rather than the whole table. Batches are folded together once there are several.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riglake.concurrency import run_together
 from riglake.operators.rows import first_per_key, parameter_rows, rows_with_keys, rows_without_keys
 from riglake.session import configure
-from riglake.sinks.versions import VersionLog
+from riglake.sinks.versions import KEPT_STATES, VersionLog
 from riglake.storage import StoragePath
 
 # An upserted row that has this column set to true removes its key.
@@ -32,13 +32,15 @@ class Table:
     """A stored table with one row per key.
 
     ``precedence`` names the columns that decide between two rows of a key: the least value wins, or the
-    greatest if the name starts with a minus. Where they do not decide, the later upsert wins.
+    greatest if the name starts with a minus. Where they do not decide, the later upsert wins. A ``clustered``
+    table keeps the rows of its first key column together, so that a filter on it reads few files.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     precedence: tuple[str, ...] = ()
+    clustered: bool = field(default=False, compare=False)
 
     @cached_property
     def columns(self) -> list[str]:
@@ -55,8 +57,11 @@ class Table:
     def replacing(self, outdated: DataFrame, fresh: DataFrame) -> DataFrame:
         """The rows to upsert so that ``fresh`` is stored and all other keys of ``outdated`` disappear."""
         removals = outdated.select(*self.key, F.lit(True).alias(DELETED))
-        candidates = fresh.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
-        return first_per_key(candidates, self.key, [DELETED])
+        return self.netted(fresh.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True))
+
+    def netted(self, changes: DataFrame) -> DataFrame:
+        """New rows and removals, without the removals of keys that also have a new row."""
+        return first_per_key(changes, self.key, [DELETED])
 
 
 @dataclass(frozen=True)
@@ -98,6 +103,17 @@ class Snapshot:
             return parameter_rows(self._log.spark, [], table.schema)
         return self._merge(self.stored_as(table), batches).where(~F.col(DELETED)).select(*table.columns)
 
+    def last_batch(self, table: Table) -> int:
+        """A number that rises with each upsert of the table."""
+        return max((batch.number for batch in self.batches(table)), default=0)
+
+    def changed_keys(self, table: Table, since_batch: int) -> DataFrame:
+        """The keys that were upserted after an earlier :meth:`last_batch`, some maybe twice. This needs no shuffle."""
+        batches = [batch for batch in self.batches(table) if batch.number > since_batch]
+        if not batches:
+            return parameter_rows(self._log.spark, [], table.schema).select(*table.key)
+        return self.scan(table, batches).where(F.col(_BATCH_NO) > since_batch).select(*table.key)
+
     def read_all(self) -> dict[str, DataFrame]:
         """Every table that was ever written, by name."""
         return {name: self.read(self._definition(name)) for name in self.manifest}
@@ -120,6 +136,20 @@ def _resolve(table: Table, rows: DataFrame) -> DataFrame:
     return first_per_key(rows, table.key, [*table.winner_first, F.desc(_BATCH_NO)])
 
 
+def _resolve_reloaded(table: Table, rows: DataFrame) -> DataFrame:
+    """As :func:`_resolve`, but a row that differs from the one it replaces only in precedence is no change."""
+    rivals = Window.partitionBy(*table.key).orderBy(*table.winner_first, F.desc(_BATCH_NO))
+    ranking = {name.removeprefix("-") for name in table.precedence}
+    content = F.struct(DELETED, *(name for name in table.columns if name not in ranking))
+    unchanged_since = F.when(content == F.lead(content).over(rivals), F.lead(_BATCH_NO).over(rivals))
+    marked = rows.withColumns({_BATCH_NO: F.least(_BATCH_NO, unchanged_since), "_place": F.row_number().over(rivals)})
+    return marked.where("_place = 1").drop("_place")
+
+
+def _folders_of(manifest: dict) -> Iterator[str]:
+    return (batch["folder"] for entry in manifest.values() for batch in entry["batches"])
+
+
 def _has_large_base(batches: Sequence[Batch]) -> bool:
     return batches[0].size >= max(LARGE_BASE_BYTES, sum(batch.size for batch in batches[1:]))
 
@@ -143,30 +173,47 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    def upsert(self, *steps: Mapping[Table, DataFrame]) -> None:
+    def stored_bytes(self, table: Table) -> int:
+        """The size of all the table's files, superseded ones included."""
+        folder = StoragePath(self.spark, self._log.locate(table.name))
+        return folder.size() if folder.exists() else 0
+
+    def expire(self, keep: int = KEPT_STATES) -> None:
+        """Remove the batches that this store wrote and that it did not hold at one of the last ``keep`` such calls."""
+        self._log.expire(keep, _folders_of)
+
+    def upsert(self, *steps: Mapping[Table, DataFrame], reloaded: Collection[Table] = ()) -> None:
         """Insert or replace rows, which must be unique by key.
 
         All files are written first, side by side. The steps are then published in order, and the tables
-        of one step change together.
+        of one step change together. A ``reloaded`` table gets most of its rows again each time, so it is folded
+        into one batch at once.
         """
         before = self.snapshot()
         changes = {table: rows for step in steps for table, rows in step.items()}
-        written = run_together(self.spark, lambda table: self._write(before, table, changes[table]), changes)
+        written = run_together(
+            self.spark, lambda table: self._write(before, table, changes[table], table in reloaded), changes
+        )
         for step in steps:
             self.publish(before, {table: written[table] for table in step})
 
-    def _write(self, before: Snapshot, table: Table, rows: DataFrame) -> list[Batch]:
+    def _write(self, before: Snapshot, table: Table, rows: DataFrame, is_reloaded: bool) -> list[Batch]:
         """Write one batch and return the table's new list of batches."""
         if before.stored_as(table) != table:
             raise ValueError(f"{table.name} is stored with another definition: {before.stored_as(table)}")
         batches = before.batches(table)
-        number = batches[-1].number + 1 if batches else 1
+        number = before.last_batch(table) + 1
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         rows = rows.select(*table.columns, deleted.alias(DELETED), F.lit(number).cast("bigint").alias(_BATCH_NO))
-        if _needs_folding(batches):
+        if batches and is_reloaded:
+            rows, batches = _resolve_reloaded(table, rows.unionByName(before.scan(table, batches))), []
+        elif _needs_folding(batches):
             kept = batches[:1] if _has_large_base(batches) else []
             rows = _resolve(table, rows.unionByName(before.scan(table, batches[len(kept) :])))
-            rows, batches = (rows if kept else rows.where(~F.col(DELETED))), kept
+            # A removal must stay for as long as it may have to win against a kept or a late row.
+            rows, batches = (rows if kept or table.precedence else rows.where(~F.col(DELETED))), kept
+        if table.clustered:
+            rows = rows.hint("rebalance", table.key[0]).sortWithinPartitions(*table.key)
         folder = self._log.new_folder(table.name)
         rows.write.parquet(self._log.locate(folder))
         return [*batches, Batch(folder, number, StoragePath(self.spark, self._log.locate(folder)).size())]

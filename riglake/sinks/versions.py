@@ -4,13 +4,15 @@ Jobs write Parquet to new folders and then add the next manifest. Readers follow
 they see all of a change or none of it, and a job that stops early leaves only folders that nobody reads.
 """
 
-import bisect
 import json
-import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
-from riglake.storage import StoragePath
+from riglake.storage import OwnFolder, OwnPath, StoragePath, literal_pattern
+
+# How many of its latest states a long-running job keeps readable, for queries that are still under way.
+KEPT_STATES = 10
 
 
 class VersionLog:
@@ -22,31 +24,47 @@ class VersionLog:
     def __init__(self, spark: SparkSession, root: str, kind: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._kind = kind
-        self._known = 0
+        self._folder = f"{self.root}/_{kind}_versions"
+        self._own_manifests: dict[int, OwnPath] = {}
+        self._own_folders: dict[str, OwnPath] = {}
+        self._states: dict[int, set[str]] = {}
 
     def _manifest(self, version: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.root}/_{self._kind}_versions/{version:012d}.json")
+        return StoragePath(self.spark, f"{self._folder}/{version:012d}.json")
 
     def latest(self) -> int:
-        """The newest version, found by bisection because a service adds manifests every minute."""
-        found, reach = self._known, 1
-        while self._manifest(found + reach).exists():
-            found, reach = found + reach, reach * 2
-        unknown = range(found + 1, found + reach)
-        self._known = found + bisect.bisect(unknown, False, key=lambda at: not self._manifest(at).exists())
-        return self._known
+        newest = StoragePath(self.spark, f"{literal_pattern(self._folder)}/*.json").last_match()
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def read(self, version: int) -> dict:
         return json.loads(self._manifest(version).read_text()) if version else {}
 
     def append(self, version: int, manifest: dict) -> None:
         """Add a version. Raises ``FileExistsError`` if another writer has taken its number."""
-        self._manifest(version).create_text(json.dumps(manifest, indent=1))
+        self._own_manifests[version] = self._manifest(version).create_text(json.dumps(manifest, indent=1))
 
-    def new_folder(self, table: str) -> str:
+    def new_folder(self, table: str, label: str = "batch") -> str:
         """An unused data folder, relative to the root."""
-        return f"{table}/{uuid.uuid4().hex}"
+        folder = OwnFolder(self.spark, self.locate(table), label)
+        self._own_folders[f"{table}/{folder.name}"] = folder
+        return f"{table}/{folder.name}"
 
     def locate(self, folder: str) -> str:
         return f"{self.root}/{folder}"
+
+    def expire(self, keep: int, folders_of: Callable[[dict], Iterable[str]]) -> None:
+        """Mark the newest version as a state, and remove what this log wrote that its last ``keep`` states do not need.
+
+        What an earlier run or another job wrote is never removed. Manifests go first, so a removal that stops
+        midway leaves none of its own that names a missing folder, and the next one finishes it.
+        """
+        if keep < 1:
+            raise ValueError("at least the current state must be kept")
+        version = self.latest()
+        self._states[version] = set(folders_of(self.read(version)))
+        self._states = dict(sorted(self._states.items())[-keep:])
+        named = set().union(*self._states.values())
+        for own, needed in ((self._own_manifests, self._states), (self._own_folders, named)):
+            for name in own.keys() - needed:
+                own[name].remove()
+                del own[name]

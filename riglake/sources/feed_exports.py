@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.functions import json
@@ -10,12 +10,26 @@ from riglake.functions.convert import to_label
 from riglake.functions.text import strip
 from riglake.operators.documents import value_at, with_document
 
-# How an export wraps the times and numbers for which JSON has no type, as in {"$date": "2025-03-01T08:00:00Z"}.
-_WRAPPED_VALUE = r'\{\s*"\$(?:date|numberInt|numberLong|numberDouble|numberDecimal)"\s*:\s*("[^"\\]*")\s*\}'
+# How an export wraps numbers and times, as in {"$numberInt": "9"} and {"$date": "2025-03-01T08:00:00Z"}.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|NaN|-?Infinity"
+_WRAPPED_NUMBER = rf'\{{\s*"\$number(?:Int|Long|Double|Decimal)"\s*:\s*"({_NUMBER})"\s*\}}'
+_WRAPPED_TIME = r'\{\s*"\$date"\s*:\s*("[^"\\]*")\s*\}'
+_WRAPPED_MILLIS = r'\{\s*"\$date"\s*:\s*(-?[0-9]{1,15})\s*\}'
+
+
+def _unwrapped(doc: Column) -> Column:
+    def with_time(piece: Column) -> Column:
+        moment = F.timestamp_millis(F.regexp_extract(piece, _WRAPPED_MILLIS, 1).try_cast("bigint"))
+        written = F.date_format(moment, """'"'yyyy-MM-dd'T'HH:mm:ss.SSSX'"'""")
+        return F.coalesce(F.regexp_replace(piece, F.lit(_WRAPPED_MILLIS), written), piece)
+
+    plain = F.regexp_replace(F.regexp_replace(doc, _WRAPPED_NUMBER, "$1"), _WRAPPED_TIME, "$1")
+    with_times = F.array_join(F.transform(F.split(plain, f"(?={_WRAPPED_MILLIS})"), with_time), "")
+    return F.when(doc.contains('"$'), with_times).otherwise(doc)
 
 
 def read_export(spark: SparkSession, path: str, extracted_at: datetime) -> DataFrame:
-    """One extract as doc_id, extracted_at and doc, in which wrapped times and numbers have become text.
+    """One extract as doc_id, extracted_at and doc, in which wrapped numbers are plain ones and times ISO text.
 
     The id is the document's ``_id``, plain or wrapped as ``{"$oid": ...}``. A line without one, such as a
     line that was cut off, is named by its hash so that it can be quarantined.
@@ -27,5 +41,5 @@ def read_export(spark: SparkSession, path: str, extracted_at: datetime) -> DataF
     return with_document(lines, "value", ("_id",)).select(
         F.coalesce(to_label(plain_id), to_label(wrapped_id), F.sha2(doc, 256)).alias("doc_id"),
         F.lit(extracted_at).alias("extracted_at"),
-        F.regexp_replace(doc, _WRAPPED_VALUE, "$1").alias("doc"),
+        _unwrapped(doc).alias("doc"),
     )

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riglake.operators.rows import parameter_rows
@@ -29,19 +30,23 @@ log = logging.getLogger(__name__)
 # The task functions travel with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENTRY_SCHEMA = "root string, path string, location string, is_folder boolean, size bigint, mtime double"
+ENTRY_SCHEMA = "root string, path string, location string, is_folder boolean, size bigint, mtime double, error string"
+
+UNLISTABLE, UNDECODABLE_NAME = "unlistable", "undecodable_name"
 
 _ENTRIES_PER_BATCH = 10_000
 _CHARACTERS_PER_BATCH = 16 * 1024 * 1024
+_LOOK_AHEAD_BYTES = 4096
 
 
 def list_tree(spark: SparkSession, roots: Mapping[str, str], levels: int) -> DataFrame:
     """Every file and folder at most ``levels`` steps below the named roots.
 
     ``root`` is the name of the root, and ``path`` leads from it to the entry, starting with a slash. A
-    folder that is missing or cannot be listed has no entries.
+    missing folder has no entries. One that cannot be listed, or that holds a name which is not UTF-8, has an entry
+    with an empty name, no location and that ``error``.
     """
-    tops = [(name, "", _absolute(root), True, None, None) for name, root in roots.items()]
+    tops = [(name, "", _absolute(root), True, None, None, None) for name, root in roots.items()]
     entries = parameter_rows(spark, tops, ENTRY_SCHEMA).mapInArrow(partial(_open_folders, 0), ENTRY_SCHEMA)
     for depth in range(1, levels):
         entries = _spread(entries).mapInArrow(partial(_open_folders, depth), ENTRY_SCHEMA)
@@ -50,8 +55,24 @@ def list_tree(spark: SparkSession, roots: Mapping[str, str], levels: int) -> Dat
 
 def with_file_text(files: DataFrame) -> DataFrame:
     """Add ``file_text``: the whole file at each row's ``location``, null if it cannot be read as UTF-8."""
-    schema = StructType([*files.schema.fields, StructField("file_text", StringType())])
-    return _spread(files).mapInArrow(_read_files, schema)
+    return _with_text(_spread(files))
+
+
+def with_line_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """Cut each file into ranges of bytes, so that a large one is read by many tasks.
+
+    Gives a row for each range, with its ``start`` and as ``file_text`` the whole lines that begin in it. That is
+    null if they cannot be read as UTF-8.
+    """
+    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))))
+    # The last range has no end, in case the file has grown since it was listed.
+    ranges = ranges.withColumn("end", F.when(F.col("start") + range_bytes <= last_byte, F.col("start") + range_bytes))
+    return _with_text(_spread(ranges, "start"))
+
+
+def _with_text(rows: DataFrame) -> DataFrame:
+    return rows.mapInArrow(_read_files, StructType([*rows.schema.fields, StructField("file_text", StringType())]))
 
 
 def _absolute(root: str) -> str:
@@ -59,9 +80,9 @@ def _absolute(root: str) -> str:
     return root.rstrip("/") if "://" in local else os.path.abspath(local)
 
 
-def _spread(entries: DataFrame) -> DataFrame:
+def _spread(entries: DataFrame, *keys: str) -> DataFrame:
     """A fixed number of tasks: each row is small but stands for slow I/O, so Spark must not coalesce them."""
-    return entries.repartition(task_slots(entries.sparkSession), "location")
+    return entries.repartition(task_slots(entries.sparkSession), "location", *keys)
 
 
 class _FileAccess:
@@ -83,17 +104,19 @@ class _FileAccess:
         return system, f"{top.rstrip('/')}/{path}"
 
     def children(self, folder: Mapping[str, object]) -> Iterator[dict[str, object]]:
+        failure = {"root": folder["root"], "path": f"{folder['path']}/", "is_folder": False}
         system, path = self._resolve(folder["location"])
         try:
             listing = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
         except OSError as error:
             log.warning("cannot list %s: %s", folder["location"], error)
+            yield failure | {"error": UNLISTABLE}
             return
         for info in listing:
             try:
                 name = info.base_name
             except UnicodeDecodeError:
-                log.warning("passing over a name in %s that is not UTF-8", folder["location"])
+                yield failure | {"error": UNDECODABLE_NAME}
                 continue
             yield {
                 "root": folder["root"],
@@ -104,15 +127,29 @@ class _FileAccess:
                 "mtime": None if info.mtime_ns is None else info.mtime_ns / 1e9,
             }
 
-    def text(self, location: str) -> str | None:
+    def text(self, location: str | None, start: int = 0, end: int | None = None) -> str | None:
+        """The lines that begin from byte ``start`` up to ``end``."""
+        if location is None:
+            return None
         system, path = self._resolve(location)
         try:
-            with system.open_input_stream(path, compression=None) as stream:
-                return stream.read().decode()
+            with system.open_input_file(path) as file:
+                first, last = _line_start(file, start), file.size() if end is None else _line_start(file, end)
+                return file.read_at(last - first, first).decode() if first < last else ""
         except (OSError, UnicodeDecodeError):
             return None
 
 
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """Where the first line begins that does not begin before ``position``, or else the file's end."""
+    while 0 < position < file.size():
+        ahead = file.read_at(_LOOK_AHEAD_BYTES, position - 1)
+        if b"\n" in ahead:
+            return position + ahead.index(b"\n")
+        position += _LOOK_AHEAD_BYTES
+    return min(position, file.size())
+
+
 def _open_folders(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass every entry on, and add the children of the folders that lie ``depth`` steps down."""
     access = _FileAccess()
@@ -128,8 +165,9 @@ def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     access = _FileAccess()
     for batch in batches:
         texts, characters = [], 0
-        for done, location in enumerate(batch["location"].to_pylist(), start=1):
-            texts.append(access.text(location))
+        requests = batch.select([name for name in ("location", "start", "end") if name in batch.schema.names])
+        for done, request in enumerate(requests.to_pylist(), start=1):
+            texts.append(access.text(**request))
             characters += len(texts[-1] or "")
             if characters >= _CHARACTERS_PER_BATCH or done == batch.num_rows:
                 rows = batch.slice(done - len(texts), len(texts))

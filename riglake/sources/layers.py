@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riglake.functions.text import occurrences
 from riglake.schemas import METADATA_FILE
+from riglake.scratch import materialize
 from riglake.sources.folders import list_tree, with_file_text
 from riglake.storage import StoragePath
 
@@ -21,10 +22,14 @@ MAX_FOLDER_DEPTH = 8
 
 @dataclass(frozen=True)
 class Scan:
-    """``listing`` has file_path, layer, scanned_at and mtime; ``fetch`` adds file_text to some of its rows."""
+    """``listing`` has file_path, layer, scanned_at and mtime; ``fetch`` adds file_text to some of its rows.
+
+    ``errors`` has the folders that could not be listed in full, if the scan knows of such.
+    """
 
     listing: DataFrame
     fetch: Callable[[DataFrame], DataFrame]
+    errors: DataFrame | None = None
 
     def files(self) -> DataFrame:
         """The metadata files of the scan, with their text."""
@@ -41,14 +46,14 @@ def is_metadata_file(file_path: Column) -> Column:
 
 
 def scan_folders(spark: SparkSession, roots: Mapping[str, str], scanned_at: datetime) -> Scan:
-    """Scan the folder tree of each layer in ``roots``. No file is opened until it is fetched.
+    """List the folder tree of each layer in ``roots`` now. No file is opened until it is fetched.
 
     A layer whose root is missing, as when its disk is not mounted, is logged and does not hold up the others.
     """
     for layer, root in roots.items():
         if not StoragePath(spark, root).exists():
             log.warning("the layer %s has no folder at %s", layer, root)
-    listing = (
+    entries = materialize(
         list_tree(spark, roots, MAX_FOLDER_DEPTH + 1)
         .where(~F.col("is_folder"))
         .select(
@@ -57,13 +62,13 @@ def scan_folders(spark: SparkSession, roots: Mapping[str, str], scanned_at: date
             F.lit(scanned_at).alias("scanned_at"),
             "mtime",
             "location",
+            "error",
         )
     )
-    return Scan(listing, with_file_text)
+    errors = entries.where(F.isnotnull("error")).select("file_path", "layer", "scanned_at", "error").distinct()
+    return Scan(entries.where(F.isnull("error")).drop("error"), with_file_text, errors)
 
 
 def recorded_scan(layer_files: DataFrame, scanned_at: datetime) -> Scan:
     """One of the scans that a ``layer_files`` table has recorded."""
-    rows = layer_files.where(F.col("scanned_at") == scanned_at)
-    texts = rows.select("file_path", "file_text")
-    return Scan(rows.drop("file_text"), lambda wanted: texts.join(wanted, "file_path"))
+    return Scan(layer_files.where(F.col("scanned_at") == scanned_at), fetch=lambda files: files)

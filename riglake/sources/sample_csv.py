@@ -5,20 +5,18 @@ fill the schema by position; quotes mean nothing. A damaged field becomes null a
 line. Spark's CSV reader would skip blank lines before the header, drop lines of spaces and read ``NaN`` or
 ``5d`` as numbers, so lines are split and typed with expressions instead.
 
-Both line readers give session_dir, file_name and ``line``; an unreadable file gives one null line.
+Lines come as session_dir, file_name and ``line``; an unreadable file gives one null line.
 """
 
-from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
-from riglake.functions.names import folder_name
 from riglake.functions.text import parse_integer, parse_number
 from riglake.schemas import FILE_SCHEMAS, sample_file
-from riglake.scratch import materialize
+from riglake.scratch import Workspace
 
 FILE_KEY = ["session_dir", "file_name"]
 
@@ -26,31 +24,24 @@ FILE_KEY = ["session_dir", "file_name"]
 NULL_MARKS = ("", "\\N")
 
 
-def lines_of_texts(files: DataFrame) -> DataFrame:
-    """The data lines of files that are held whole in ``file_text``."""
-    lines = files.select(*FILE_KEY, F.posexplode_outer(F.split("file_text", "\r?\n")).alias("at", "line"))
-    return lines.where(F.col("line").isNull() | ((F.col("at") > 0) & (F.col("line") != ""))).drop("at")
-
-
-def lines_of_large_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The data lines of files that are too large for one task, read in splits."""
-    lines = materialize(
-        spark.read.text(list(locations), lineSep="\n").select(
-            folder_name(F.col("_metadata.file_path")).alias("session_dir"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.regexp_replace(F.try_validate_utf8("value"), r"\r\z", "").alias("line"),
-            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("early_no"),
-        )
-    )
-    # Written out so that Spark sees how small it is, and need not shuffle the lines to join it.
-    files = materialize(
-        lines.groupBy(*FILE_KEY).agg(
-            F.min("early_no").alias("header_no"), F.bool_and(F.col("line").isNotNull()).alias("readable")
-        )
-    )
-    is_data = ~F.col("early_no").eqNullSafe(F.col("header_no")) & (F.col("line") != "")
-    data = lines.join(files.where("readable"), FILE_KEY).where(is_data).select(*FILE_KEY, "line")
-    return data.unionByName(files.where("NOT readable").select(*FILE_KEY), allowMissingColumns=True)
+def lines_of_texts(files: DataFrame, has_header: Column | bool = True) -> DataFrame:
+    """The data lines of the whole lines in ``file_text``."""
+    split = F.posexplode_outer(F.split("file_text", "\r?\n")).alias("at", "line")
+    lines = files.select(*FILE_KEY, F.lit(has_header).cast("int").alias("first"), split)
+    is_data = (F.col("at") >= F.col("first")) & (F.col("line") != "")
+    return lines.where(F.col("line").isNull() | is_data).select(*FILE_KEY, "line")
+
+
+def lines_of_ranges(ranges: DataFrame) -> DataFrame:
+    """The data lines of files that were read in ranges. One unreadable range makes its whole file unreadable."""
+    workspace = Workspace(ranges.sparkSession)
+    spoils_others = F.isnull("file_text") & ((F.col("start") > 0) | F.isnotnull("end"))
+    ranges, spoiling = workspace.counted(ranges.select(*FILE_KEY, "start", "end", "file_text"), spoils_others)
+    if spoiling:
+        # Written out so that Spark sees how few they are, and need not shuffle the texts to leave them out.
+        unreadable = workspace.materialize(ranges.where(spoils_others).select(*FILE_KEY).distinct())
+        ranges = ranges.join(unreadable, FILE_KEY, "left_anti").unionByName(unreadable, allowMissingColumns=True)
+    return lines_of_texts(ranges, F.col("start") == 0)
 
 
 def split_fields(lines: DataFrame, table: str) -> DataFrame:

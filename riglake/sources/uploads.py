@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.functions.names import is_landable
-from riglake.schemas import SAMPLE_TABLES, sample_file
-from riglake.scratch import materialize
-from riglake.sources.folders import list_tree, with_file_text
-from riglake.sources.sample_csv import lines_of_large_files, lines_of_texts, parse_samples
+from riglake.schemas import METADATA_FILE, SAMPLE_TABLES, sample_file
+from riglake.scratch import Workspace
+from riglake.sources.folders import UNLISTABLE, list_tree, with_file_text, with_line_ranges
+from riglake.sources.sample_csv import lines_of_ranges, lines_of_texts, parse_samples
 
-# Larger sample files, such as that of a recorder left running, are read by several tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Sample files are read in ranges of this size, so that of a recorder left running is read by many tasks.
+RANGE_BYTES = 8 * 1024 * 1024
 
 
 class Uploads:
-    """Uploads held in a ``raw_session_files`` table: one row per file, with its whole text."""
+    """Uploads held in a ``raw_session_files`` table: one row per file, with its whole text.
+
+    ``candidates`` are the rows of the ``listing``, and any files that may exist where the listing is incomplete.
+    """
 
     def __init__(self, listing: DataFrame):
-        self.listing = listing
+        self.listing = self.candidates = listing
 
     def fetch(self, files: DataFrame) -> DataFrame:
         """Some rows of the listing, with their ``file_text``."""
@@ -32,7 +35,7 @@ class Uploads:
     def sample_files(self, tables: Collection[str] = SAMPLE_TABLES) -> DataFrame:
         """The rows of the listing that may enter the given sample tables."""
         wanted = F.col("file_name").isin(*map(sample_file, tables))
-        return self.listing.where(wanted & is_landable(F.col("session_dir")))
+        return self.candidates.where(wanted & is_landable(F.col("session_dir")))
 
     def samples(self, table: str) -> DataFrame:
         """All uploaded rows of one sample table."""
@@ -42,10 +45,12 @@ class Uploads:
 class UploadFolders(Uploads):
     """Uploads read from the session folders directly below ``root``, as they stand when it is created.
 
-    Each folder also has a listing row with a null file name, so an empty folder is still known.
+    Each folder also has a listing row with a null file name, so an empty folder is still known. ``errors`` has the
+    folders that could not be listed in full. The expected files of an unlistable one count as unreadable rather
+    than absent, and an unlistable root raises ``OSError``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES):
         steps = F.split("path", "/")
         entries = list_tree(spark, {"uploads": root}, levels=2).select(
             F.get(steps, 1).alias("session_dir"),
@@ -54,17 +59,24 @@ class UploadFolders(Uploads):
             "is_folder",
             "size",
             "location",
+            "error",
         )
-        folders_and_their_files = entries.where(F.col("is_folder") == F.col("file_name").isNull())
-        super().__init__(materialize(folders_and_their_files.drop("is_folder")))
-        self._whole_file_bytes = whole_file_bytes
+        is_unlistable = F.col("error") == UNLISTABLE
+        entries, root_failed = Workspace(spark).counted(entries, is_unlistable & (F.col("session_dir") == ""))
+        if root_failed:
+            raise OSError(f"cannot list {root}")
+        folders_and_their_files = entries.where(F.isnull("error") & (F.col("is_folder") == F.isnull("file_name")))
+        super().__init__(folders_and_their_files.drop("is_folder", "error"))
+        self.errors = entries.where(F.isnotnull("error")).select("session_dir", "error").distinct()
+
+        expected = F.explode(F.lit([METADATA_FILE, *map(sample_file, SAMPLE_TABLES)])).alias("file_name")
+        presumed = entries.where(is_unlistable).select("session_dir", expected)
+        self.candidates = self.listing.unionByName(presumed, allowMissingColumns=True)
+        self._range_bytes = range_bytes
 
     def fetch(self, files: DataFrame) -> DataFrame:
         return with_file_text(files)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        is_large = F.zeroifnull("size") > self._whole_file_bytes
-        lines = super().lines(files.where(~is_large))
-        # Spark's split reader takes its paths as a list: at most one for each task that it will plan.
-        large = [row.location for row in files.where(is_large).select("location").collect()]
-        return lines.unionByName(lines_of_large_files(files.sparkSession, large)) if large else lines
+        """The files are read now and once, so the lines stay the same whatever becomes of them."""
+        return lines_of_ranges(with_line_ranges(files, self._range_bytes))

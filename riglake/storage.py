@@ -1,5 +1,6 @@
 """Small control files, on any file system that Spark itself can write to."""
 
+import re
 import uuid
 from functools import lru_cache
 
@@ -14,6 +15,11 @@ def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
     return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class StoragePath:
     """A path resolved through the session's Hadoop configuration."""
 
@@ -31,9 +37,20 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def matches_any(self) -> bool:
-        """Whether the path, read as a glob pattern, matches anything."""
-        return bool(self._files.globStatus(self._path))
+    def last_match(self) -> str | None:
+        """The greatest name that the path matches as a glob pattern."""
+        matches = self._files.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
+
+    def holds_name(self, prefix: str) -> bool:
+        """Whether a name directly in the folder starts so. The listing stops at the first."""
+        if not self.exists():
+            return False
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            if entries.next().getPath().getName().startswith(prefix):
+                return True
+        return False
 
     def names(self) -> list[str]:
         """The names of what lies directly in the folder."""
@@ -53,10 +70,10 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        self.create_bytes(text.encode())
+    def create_text(self, text: str) -> "OwnPath":
+        return self.create_bytes(text.encode())
 
-    def create_bytes(self, content: bytes) -> None:
+    def create_bytes(self, content: bytes) -> "OwnPath":
         """Create the file so that it appears whole or not at all; an existing file is never replaced."""
         draft = StoragePath(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")._path
         stream = self._files.create(draft, False)
@@ -67,13 +84,22 @@ class StoragePath:
         if self.exists() or not self._files.rename(draft, self._path):
             self._files.delete(draft, False)
             raise (FileExistsError if self.exists() else OSError)(f"cannot create {self.uri}")
+        return OwnPath(self._spark, self.uri)
 
 
-class OwnFolder(StoragePath):
-    """A folder under a new random name: the only kind of folder that the library ever removes."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+class OwnPath(StoragePath):
+    """A file or folder that this run has made: the only kind of path that the library ever removes."""
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+class OwnFolder(OwnPath):
+    """A folder under a new random name."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")

@@ -10,4 +10,4 @@ from riglake.streaming.runner import StreamOptions, start_batches
 
 def follow_scans(layer_files: DataFrame, store: Store, options: StreamOptions) -> StreamingQuery:
     """Commit the catalog after every batch of a ``layer_files`` stream, so it fills while a scan goes on."""
-    return start_batches(layer_files, lambda batch: merge_files(store, batch), options)
+    return start_batches(layer_files, lambda batch: merge_files(store, batch), store, options)

@@ -8,9 +8,9 @@ from riglake.feeds.sessions import SESSION_SCHEMA, align_feeds, is_preferred_sou
 from riglake.feeds.staging import SESSION_FEEDS, SESSION_STATS, STOP_REPORTS, usable
 from riglake.functions.numbers import SECONDS_PER_HOUR
 from riglake.marts.activity import RIG_DAY, rig_days
-from riglake.operators.rows import rows_with_keys, union_tagged
+from riglake.operators.rows import differences, first_per_key, is_among, union_tagged
 from riglake.scratch import Workspace
-from riglake.sinks.store import Store, Table
+from riglake.sinks.store import DELETED, Store, Table
 from riglake.streaming.runner import StreamOptions, start_batches
 
 FEED_SESSIONS = Table("feed_sessions", SESSION_SCHEMA, key=("session_id",))
@@ -33,8 +33,8 @@ _COUNTED_REPORTS = Table(
     "live_rig_sessions",
     "session_id string, session_date date, station_id string, duration_s double, failed boolean, "
     "upload_status string, loaded_at timestamp, mongo_id string",
-    key=("session_id",),
-    precedence=STOP_REPORTS.table.precedence,
+    key=("session_date", "session_id"),
+    clustered=True,
 )
 
 
@@ -49,30 +49,33 @@ def follow_session_feeds(
         store.upsert({_RANKED_FEED_SESSIONS: _RANKED_FEED_SESSIONS.winners(rows)})
 
     documents = union_tagged({STOP_REPORTS.name: stop_reports, SESSION_STATS.name: session_stats}, "feed")
-    return start_batches(documents, merge, options)
+    return start_batches(documents, merge, store, options)
 
 
 def count_stop_reports(store: Store, docs: DataFrame) -> None:
     """Take some stop reports into the live rollup.
 
-    Only the rig days that the reports enter or leave are computed again. They are summed afresh rather than
+    Only the days that the reports enter or leave are read and computed again. They are summed afresh rather than
     adjusted, so no rounding error builds up, and they are published together with the reports.
     """
     before = store.snapshot()
     counted = before.read(_COUNTED_REPORTS)
     with Workspace(store.spark) as workspace:
-        arrived = workspace.materialize(_COUNTED_REPORTS.winners(usable(STOP_REPORTS.clean(docs))))
-        contenders = workspace.materialize(arrived.unionByName(counted.join(arrived, "session_id", "left_semi")))
-        touched = contenders.select(*RIG_DAY).distinct()
-        current = _COUNTED_REPORTS.winners(arrived.unionByName(rows_with_keys(counted, touched, RIG_DAY)))
+        arrived = workspace.materialize(usable(STOP_REPORTS.clean(docs)).select(*_COUNTED_REPORTS.columns))
+        rivals = workspace.materialize(counted.join(arrived, "session_id", "left_semi"))
+        winners = first_per_key(arrived.unionByName(rivals), ["session_id"], STOP_REPORTS.table.winner_first)
+        moves = workspace.materialize(differences(rivals, winners, DELETED))
+        on_these_days = is_among("session_date", {day for (day,) in moves.select("session_date").distinct().collect()})
+        unmoved = counted.where(on_these_days).join(moves, "session_id", "left_anti")
         fresh = rig_days(
-            current.withColumns(
+            unmoved.unionByName(moves.where(~F.col(DELETED)).drop(DELETED)).withColumns(
                 {"raw_hours": F.zeroifnull("duration_s") / SECONDS_PER_HOUR, "upload_success": F.lit(False)}
             )
         )
-        store.upsert({_COUNTED_REPORTS: arrived, LIVE_RIG_ACTIVITY: LIVE_RIG_ACTIVITY.replacing(touched, fresh)})
+        rollup = LIVE_RIG_ACTIVITY.replacing(before.read(LIVE_RIG_ACTIVITY).where(on_these_days), fresh)
+        store.upsert({_COUNTED_REPORTS: _COUNTED_REPORTS.netted(moves), LIVE_RIG_ACTIVITY: rollup})
 
 
 def follow_rig_activity(stop_reports: DataFrame, store: Store, options: StreamOptions) -> StreamingQuery:
     """Keep ``live_rig_activity`` current; a repeated or corrected report counts its session once."""
-    return start_batches(stop_reports, lambda batch: count_stop_reports(store, batch), options)
+    return start_batches(stop_reports, lambda batch: count_stop_reports(store, batch), store, options)

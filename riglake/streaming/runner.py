@@ -6,27 +6,45 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from riglake.lake.by_day import DailyLake
+from riglake.scratch import scratch_scope
 from riglake.session import configure
+from riglake.sinks.store import Store
+from riglake.sinks.versions import KEPT_STATES
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """Where a stream keeps its progress, and its pace. Without an interval it catches up and stops."""
+    """Where a stream keeps its progress, its pace, and how many batches' states stay readable.
+
+    Without an interval it catches up and stops.
+    """
 
     checkpoint: str
     interval_s: int | None = None
+    keep_states: int = KEPT_STATES
 
 
 def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame], None], options: StreamOptions, output_mode: str = "append"
+    rows: DataFrame,
+    handle: Callable[[DataFrame], None],
+    target: Store | DailyLake,
+    options: StreamOptions,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``. Starting again with the same checkpoint resumes the stream."""
+    """Pass each micro-batch to ``handle``, which writes to ``target``. The same checkpoint resumes the stream."""
+
+    def run_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(target.spark):
+            handle(batch)
+        target.expire(options.keep_states)
+
     configure(rows.sparkSession)
     pace = {"availableNow": True} if options.interval_s is None else {"processingTime": f"{options.interval_s} seconds"}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", options.checkpoint)
         .trigger(**pace)
-        .foreachBatch(lambda batch, _batch_id: handle(batch))
+        .foreachBatch(run_batch)
         .start()
     )

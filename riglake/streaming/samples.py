@@ -29,7 +29,7 @@ def follow_uploads(files: DataFrame, lake: DailyLake, options: StreamOptions) ->
     def land(batch: DataFrame) -> None:
         lake.put_sessions({table: Uploads(batch).samples(table) for table in SAMPLE_TABLES})
 
-    return start_batches(files, land, options)
+    return start_batches(files, land, lake, options)
 
 
 def recording_progress(tracker: DataFrame) -> DataFrame:
@@ -52,5 +52,5 @@ def follow_recordings(tracker: DataFrame, store: Store, options: StreamOptions)
     totals of the sessions it touched, so delivering it again cannot count it twice.
     """
     return start_batches(
-        recording_progress(tracker), lambda totals: store.upsert({SESSION_PROGRESS: totals}), options, "update"
+        recording_progress(tracker), lambda totals: store.upsert({SESSION_PROGRESS: totals}), store, options, "update"
     )

@@ -28,6 +28,8 @@ ROUNDING_SLACK = {
 
 def sample_data(scale: str) -> str:
     """The folder with the generated input tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -7,16 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from riglake.catalog.devices import sharing_groups
-from riglake.catalog.documents import parse_files
+from riglake.catalog.documents import parse_files, standardised
 from riglake.catalog.layers import folder_totals
 from riglake.catalog.ledger import LEDGER, replay_decisions
-from riglake.catalog.sync import sync_metadata
+from riglake.catalog.sync import sync_in_portions, sync_metadata
 from riglake.catalog.tables import CAMERAS, QUARANTINE, SESSIONS, TRACKERS, ScannedCatalog
 from riglake.catalog.views import sessions_across_layers
 from riglake.sinks.store import Store
 from riglake.sources.layers import recorded_scan, scan_folders
 from riglake.sources.tables import cycle_times, read_table
-from tests.support import assert_same_rows, sample_data, table_of, tuples, utc, write_files
+from tests.support import assert_same_rows, physical_plan, sample_data, table_of, tuples, utc, write_files
 
 JULY, AUGUST, SEPTEMBER = (utc(2025, month, 1) for month in (7, 8, 9))
 
@@ -45,6 +45,7 @@ def test_sync_follows_a_folder_through_edits_breakage_and_removal(spark, tmp_pat
     write_files(bronze, {"touched/metadata.json": second}, 101)
     write_files(bronze, {"mended/metadata.json": "{}"}, 100)
     assert sync(AUGUST) == 2
+    assert store.read(QUARANTINE).isEmpty()
 
     (bronze / "edited/metadata.json").unlink()
     version = store.snapshot().version
@@ -68,6 +69,36 @@ def test_retrying_a_bad_file_touches_only_the_quarantine(spark, tmp_path):
     assert all(len(store.snapshot().batches(table)) == 1 for table in (SESSIONS, CAMERAS, TRACKERS, LEDGER))
 
 
+def test_a_sync_parses_each_file_once(spark, tmp_path, monkeypatch):
+    written, writer = [], type(spark.range(0)).write
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda rows: written.append(rows) or writer.fget(rows)))
+    files = table_of(spark, "layer_files", [("/gold/s/metadata.json", "gold", JULY, 1.0, "{}")]).repartition(2)
+    sync_metadata(Store(spark, str(tmp_path)), recorded_scan(files, JULY))
+    assert sum(physical_plan(rows).count("from_json(") for rows in written) == 1
+
+
+def test_a_stopped_backlog_keeps_its_portions_and_ends_with_the_newest_file(spark, tmp_path):
+    for age, name in enumerate("abc"):
+        write_files(
+            tmp_path / "gold", {f"{name}/metadata.json": json.dumps({"session_id": "s", "scenario": name})}, 9 - age
+        )
+    store, scan = Store(spark, str(tmp_path / "store")), scan_folders(spark, {"gold": str(tmp_path / "gold")}, JULY)
+    assert next(sync_in_portions(store, scan, lambda _backlog: 2)) == (2, 2)
+    assert tuples(store.read(SESSIONS), "scenario") == [("b",)]
+    assert sync_metadata(Store(spark, str(tmp_path / "store")), scan, portion_files=2) == 1
+    assert tuples(store.read(SESSIONS), "scenario") == [("a",)]
+
+
+def test_a_repeated_key_is_resolved_before_numbers_are_replaced(spark):
+    texts = {"a": '{"a":NaN,"a":1}', "b": '{"a": [1e999, -1.5E+400, 1e308, 0.001e310, "1e999,"]}'}
+    files = table_of(
+        spark, "layer_files", [(f"/gold/{name}/metadata.json", "gold", JULY, 1.0, texts[name]) for name in texts]
+    )
+    expected = [("a", '{"a":1}', 0), ("b", '{"a": [null, null, 1e308, 0.001e310, "1e999,"]}', 2)]
+    assert tuples(standardised(parse_files(files)), "session_id", "metadata_json", "replaced_numbers") == expected
+    assert tuples(ScannedCatalog(files).sessions, "session_id", "metadata_json") == [row[:2] for row in expected]
+
+
 class Stopped(Exception):
     pass
 

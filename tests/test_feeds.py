@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riglake.catalog.sync import merge_files
 from riglake.feeds.staging import OPERATORS, QUARANTINE, SESSION_STATS, STOP_REPORTS
 from riglake.feeds.sync import LOADS, load_feeds
-from riglake.marts.datasets import Marts
+from riglake.marts.activity import operator_days
 from riglake.marts.refresh import OPERATOR_ACTIVITY, refresh_operator_days
 from riglake.sinks.store import Store
 from tests.support import table_of, tuples, utc
@@ -84,7 +84,7 @@ def test_a_refresh_replaces_only_the_days_that_changed(spark, store):
         return {OPERATORS: extract(spark, extracted_at, ana={"username": "ana", "cost_profile": {"hourly_cost": cost}})}
 
     def refresh():
-        days = refresh_operator_days(store, Marts.from_store(store.snapshot()).fact)
+        days = refresh_operator_days(store)
         stored = tuples(store.read(OPERATOR_ACTIVITY), "session_date", "sessions_count", "labor_cost_proxy")
         return days, [(day and (day - date(2025, 5, 31)).days, *figures) for day, *figures in stored]
 
@@ -104,3 +104,21 @@ def test_a_refresh_replaces_only_the_days_that_changed(spark, store):
     copies = [(f"/{layer}/a/metadata.json", layer, SEPTEMBER, 1.0, "{}") for layer in ("bronze", "gold")]
     merge_files(store, table_of(spark, "layer_files", copies))
     assert refresh() == (1, [(1, 2, 24.0), (2, 1, 12.0), (3, 2, 0.0)])
+
+
+def test_a_full_extract_with_one_correction_builds_fact_rows_for_its_two_days_only(spark, store, monkeypatch):
+    reports = {f"s{day}": {"date": f"2025-06-0{day}"} for day in range(1, 8)}
+    load_feeds(store, {STOP_REPORTS: extract(spark, JULY, **reports)})
+    refresh_operator_days(store)
+    load_feeds(store, {STOP_REPORTS: extract(spark, AUGUST, **reports | {"s1": {"date": "2025-06-02"}})})
+    assert tuples(store.snapshot().changed_keys(STOP_REPORTS.table, since_batch=1)) == [("s1",)]
+
+    built = []
+    monkeypatch.setattr(
+        "riglake.marts.refresh.operator_days", lambda fact: built.extend(
+            tuples(fact, "session_id")
+        ) or operator_days(fact)
+    )
+    assert refresh_operator_days(store) == 2
+    assert built == [("s1",), ("s2",)]
+    assert tuples(store.read(OPERATOR_ACTIVITY), "sessions_count") == [(1,)] * 5 + [(2,)]

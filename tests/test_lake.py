@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from riglake.console import expose, run_statement
 from riglake.lake.by_day import DailyLake, RowCountError
 from riglake.lake.by_session import SessionExistsError, SessionLake
 from riglake.lake.landing import NoSessionsError, land_new_sessions, reland_sessions, require_sessions
 from riglake.lake.layered import LayeredLake
 from riglake.plans.lake import list_sessions
 from riglake.samples.summaries import session_list
-from riglake.schemas import TRACKER_TABLE
+from riglake.schemas import SAMPLE_TABLES, TRACKER_TABLE
 from riglake.sources.uploads import UploadFolders
 from tests.support import physical_plan, table_of, tuples, write_files
 
@@ -98,19 +99,49 @@ def test_a_landing_that_stopped_before_registering_is_not_repeated(spark, by_ses
         by_session.put_sessions(frames(spark, FIRST, FIRST))
     uploads = UploadFolders(spark, write_files(tmp_path / "uploads", {f"{FIRST}/tracker_positions.csv": csv(1)}))
     assert (FIRST, TRACKER_TABLE, "present", 1, 1) in tuples(land_new_sessions(by_session.declare(), uploads))
+    assert tuples(spark.table(by_session.name_of(TRACKER_TABLE)), "session_id") == [(FIRST,)]
+
+
+def test_a_landing_registers_only_its_own_partitions(spark, by_session):
+    stray = frames(spark, FIRST)[TRACKER_TABLE].write
+    stray.parquet(f"{by_session.root}/{TRACKER_TABLE}", "append", partitionBy="session_id")
+    by_session.put_sessions(frames(spark, SECOND))
+    assert tuples(spark.sql(f"SHOW PARTITIONS {by_session.name_of(TRACKER_TABLE)}")) == [(f"session_id={SECOND}",)]
+    assert [FIRST in file for file in by_session.read(TRACKER_TABLE, [FIRST, THIRD]).inputFiles()] == [True]
+
+
+def test_qualified_names_work_on_either_layout(spark, lake):
+    lake.put_sessions(frames(spark, FIRST, FIRST, SECOND))
+    expose(lake.read_all())
+    counts = "SELECT session_id, COUNT(*) AS frames FROM robotics.tracker_positions GROUP BY session_id"
+    assert tuples(run_statement(spark, counts)) == [(FIRST, 2), (SECOND, 1)]
+    named = "SELECT '😀 robotics.pince1_data', count(*) FROM `Robotics` /* a comment */ . pince1_data"
+    assert tuples(run_statement(spark, named)) == [("😀 robotics.pince1_data", 0)]
+    assert tuples(run_statement(spark, "SHOW TABLES IN robotics"), "tableName") == sorted(zip(SAMPLE_TABLES))
+
+
+def test_a_lake_that_is_added_to_all_day_stays_bounded(spark, by_day, tmp_path, monkeypatch):
+    monkeypatch.setattr("riglake.lake.by_day.MAX_DAY_PARTS", 2)
+    names = [f"session_20250101_00000{number}" for number in range(5)]
+    for name in names:
+        by_day.put_sessions(frames(spark, name))
+        by_day.expire(keep=1)
+    assert tuples(by_day.read(TRACKER_TABLE), "session_id") == list(zip(names))
+    assert len(list(tmp_path.rglob("batch=*"))) == len(list(tmp_path.rglob("*.json"))) == 1
 
 
 def test_declaring_again_keeps_the_data_and_odd_session_names(spark, by_session):
-    odd_names = ["", "007", "a+b 100%", "a/b=c", "x' OR '1'='1"]
+    odd_names = ["", "007", "a+b 100%", "a/b=c", "x' OR '1'='1", "y\\${env:HOME}"]
     by_session.put_sessions(frames(spark, *odd_names))
     assert tuples(by_session.declare().describe()) == [
         ("pince1_data", 8, 0, 0),
         ("pince2_data", 8, 0, 0),
-        ("tracker_positions", 25, 5, 5),
+        ("tracker_positions", 25, 6, 6),
     ]
     sessions = by_session.sessions(TRACKER_TABLE)
     assert tuples(sessions) == tuples(by_session.inventory(), "session_id") == list(zip(odd_names))
     assert "FileScan" not in physical_plan(sessions)
+    assert by_session.read(TRACKER_TABLE, odd_names).count() == len(odd_names)
 
 
 def test_a_namespace_cannot_be_shared_by_two_lakes(spark, by_session, tmp_path):
@@ -120,7 +151,7 @@ def test_a_namespace_cannot_be_shared_by_two_lakes(spark, by_session, tmp_path):
 
 def test_a_lake_that_does_not_exist_has_no_sessions(spark, tmp_path):
     root = str(tmp_path / "missing")
-    for missing in (SessionLake(spark, root, "never_declared").attach(), DailyLake(spark, root)):
+    for missing in (SessionLake(spark, root, "never_declared"), DailyLake(spark, root)):
         assert session_list(missing.sessions(TRACKER_TABLE)).isEmpty()
     assert list_sessions(spark, root).isEmpty()
     assert not (tmp_path / "missing").exists()

@@ -24,7 +24,17 @@ def test_a_requested_session_is_pushed_into_every_scan(plan_of, name):
     assert filters and all("session_20250414_060000" in pushed for pushed in filters)
 
 
-@pytest.mark.parametrize("name", ["operator_activity_daily", "session_coverage", "sync_run_counts", "metadata_leaves"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "operator_activity_daily",
+        "session_coverage",
+        "sync_run_counts",
+        "metadata_leaves",
+        "sessions_full",
+        "fact_capture_sessions",
+    ],
+)
 def test_each_document_is_parsed_once(plan_of, name):
     plan = plan_of(name)
     scanned = re.findall(r"(\w+)\.parquet\].*ReadSchema: .*(?:file_text|doc):string", plan)

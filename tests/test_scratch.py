@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from riglake.scratch import CHECKPOINT_SETTING, Workspace, materialize, scratch_root
+from riglake.concurrency import run_together
+from riglake.scratch import CHECKPOINT_SETTING, Workspace, materialize, scratch_root, scratch_scope
 
 
 def local_path(frame):
@@ -33,3 +34,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_a_single_machine_may_use_a_temporary_folder():
     assert Path(scratch_root(session_without_checkpoints("local[4]"))).is_dir()
+
+
+def test_a_scope_removes_what_is_written_within_it_from_any_thread(spark):
+    with scratch_scope(spark):
+        paths = run_together(spark, lambda size: local_path(materialize(spark.range(size))), [1, 2]).values()
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)

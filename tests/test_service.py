@@ -1,10 +1,16 @@
-"""The sync service."""
+"""The sync service. Cut-off documents are made up for the test."""
 
+from functools import partial
+from pathlib import Path
+
+from riglake.feeds.staging import STOP_REPORTS
+from riglake.plans.cycles import expire_superseded_data
 from riglake.plans.inputs import Inputs
+from riglake.scratch import scratch_root
 from riglake.service import SyncService
 from riglake.sinks.store import Store
-from riglake.sources.layers import recorded_scan
-from tests.support import tuples, utc, write_tables
+from riglake.sources.layers import recorded_scan, scan_folders
+from tests.support import tuples, utc, write_files, write_tables
 
 JULY, AUGUST, SEPTEMBER = (utc(2025, month, 1) for month in (7, 8, 9))
 
@@ -36,3 +42,39 @@ def test_a_failed_cycle_is_logged_and_a_restarted_service_goes_on(spark, tmp_pat
 
     assert start_service().watch([SEPTEMBER]) == 0
     assert tuples(spark.table("fact_capture_sessions"), "session_id", "synced_at") == [("b", AUGUST), ("c", SEPTEMBER)]
+
+
+def test_storage_stops_growing_on_unchanged_input(spark, tmp_path):
+    gold = write_files(tmp_path / "gold", {"good/metadata.json": "{}", "cut/metadata.json": "{"})
+    export = write_files(tmp_path / "export", {"feed.jsonl": '{"_id": "a"}\n{"cut'})
+    service = SyncService(
+        Store(spark, str(tmp_path / "store")),
+        scan=partial(scan_folders, spark, {"gold": gold}),
+        extracts=lambda now: {STOP_REPORTS: read_export(spark, export, now)},
+        keep_states=2,
+    )
+    folders = tmp_path / "store", Path(scratch_root(spark))
+    file_counts, sizes, states = [], [], []
+    for minute in range(20):
+        service.run_cycle(utc(2025, 7, 1, 0, minute))
+        file_counts.append([len(list(folder.rglob("*"))) for folder in folders])
+        sizes.append(sum(file.stat().st_size for file in folders[0].rglob("*")))
+        states.append(service.store.snapshot())
+    assert file_counts[-1] == file_counts[3] and sizes[-1] < 1.02 * sizes[3]
+    assert tuples(states[-2].read(STOP_REPORTS.table), "session_id", "loaded_at") == [("a", utc(2025, 7, 1, 0, 18))]
+
+
+def test_the_storage_report_reads_both_kept_states(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        layer_files=[("/gold/a/metadata.json", "gold", JULY, 1.0, "{}")],
+        kafka_session_docs=[("a", JULY, "{}"), ("b", AUGUST, "{}")],
+    )
+    report = {row[:2]: row[2:] for row in tuples(expire_superseded_data(spark, data_dir))}
+    first_idle, last = utc(2025, 8, 1, 0, 1), utc(2025, 8, 1, 0, 3)
+    assert len(report) == 5 * 7
+    assert report[JULY, "stage_kafka_sessions"][:3] == (1, None, JULY)
+    assert report[AUGUST, "stage_kafka_sessions"][:3] == (2, 1, AUGUST)
+    assert report[last, "stage_kafka_sessions"][:3] == (2, 2, last)
+    assert (report[last, "ledger"][:3], report[last, "stage_operators"][:3]) == ((1, 1, JULY), (0, 0, None))
+    assert all(report[last, name][3] <= 1.1 * report[first_idle, name][3] for _, name in report)

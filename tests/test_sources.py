@@ -6,8 +6,15 @@ from datetime import date
 import pytest
 
 from riglake.catalog.documents import parse_files
+from riglake.catalog.sync import SCAN_ERRORS, sync_metadata
 from riglake.feeds.staging import SESSION_STATS
+from riglake.lake.by_day import DailyLake
+from riglake.lake.landing import land_new_sessions
 from riglake.lake.upload_reports import describe_folders
+from riglake.metadata.listing import folder_rows
+from riglake.recording import record_scan
+from riglake.session import task_slots
+from riglake.sinks.store import Store
 from riglake.sources.feed_exports import read_export
 from riglake.sources.layers import scan_folders
 from riglake.sources.uploads import UploadFolders
@@ -44,7 +51,31 @@ def test_a_scan_finds_metadata_eight_folders_deep_whatever_they_are_called(spark
 def test_a_name_in_another_encoding_does_not_stop_a_scan(spark, tmp_path):
     latin_name = os.fsdecode("été".encode("latin-1"))
     root = write_files(tmp_path, {f"{latin_name}/metadata.json": "{}", "plain/metadata.json": "{}"})
-    assert tuples(scan_folders(spark, {"gold": root}, NOW).files(), "file_path") == [("/gold/plain/metadata.json",)]
+    scan = scan_folders(spark, {"gold": root}, NOW)
+    assert tuples(scan.files(), "file_path") == [("/gold/plain/metadata.json",)]
+    assert tuples(scan.errors, "file_path", "error") == [("/gold/", "undecodable_name")]
+
+
+def test_a_folder_that_cannot_be_listed_is_an_error_and_not_empty(spark, tmp_path):
+    deep = tmp_path.joinpath(*["d" * 99] * ((3990 - len(str(tmp_path))) // 100))
+    root = write_files(deep, {f"{SESSION}/metadata.json": "{}", "session_fine/metadata.json": "{}"})
+    # An entry whose path is too long for the system makes the listing of its folder fail, whoever runs the test.
+    folder = os.open(deep / SESSION, os.O_RDONLY)
+    os.mkdir("x" * 250, dir_fd=folder)
+    uploads, store = UploadFolders(spark, root), Store(spark, str(tmp_path / "store"))
+    assert tuples(uploads.errors) == [(SESSION, "unlistable")]
+    assert tuples(land_new_sessions(DailyLake(spark, str(tmp_path / "lake")), uploads), "status") == [("failed",)] * 3
+    assert tuples(folder_rows(uploads), "metadata_error") == [("unreadable",), (None,)]
+
+    scan = scan_folders(spark, {"gold": root}, NOW)
+    with pytest.raises(OSError, match=SESSION):
+        record_scan(scan, str(tmp_path / "data"))
+    assert sync_metadata(store, scan) == 1
+    assert tuples(store.read(SCAN_ERRORS), "file_path", "error") == [(f"/gold/{SESSION}/", "unlistable")]
+    os.rmdir("x" * 250, dir_fd=folder)
+    os.close(folder)
+    assert sync_metadata(store, scan_folders(spark, {"gold": root}, NOW)) == 1
+    assert store.read(SCAN_ERRORS).isEmpty()
 
 
 def test_upload_folders_include_empty_ones_but_no_loose_or_nested_files(spark, tmp_path):
@@ -57,8 +88,8 @@ def test_upload_folders_include_empty_ones_but_no_loose_or_nested_files(spark, t
     ]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "in splits"])
-def test_a_damaged_field_spares_the_rest_of_its_line(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("range_bytes", [10**6, 7], ids=["whole", "in splits"])
+def test_a_damaged_field_spares_the_rest_of_its_line(spark, tmp_path, range_bytes):
     lines = {
         "t,1.5,1744610400000000001,-7,G1, on,1e1,.5": ("t", 1.5, 1744610400000000001, -7, "G1", " on", 10.0, 0.5),
         "t,nan,1.0,9223372036854775808,\\N,,5d, 1": ("t", None, None, None, None, None, None, None),
@@ -72,18 +103,24 @@ def test_a_damaged_field_spares_the_rest_of_its_line(spark, tmp_path, whole_file
         "session_20250102_000000/pince1_data.csv": b"header\nt,1\n\xff\n",
         "session_20250103_000000/pince1_data.csv": "header only",
     }
-    samples = UploadFolders(spark, write_files(tmp_path, files), whole_file_bytes).samples("pince1_data")
+    samples = UploadFolders(spark, write_files(tmp_path, files), range_bytes).samples("pince1_data")
     assert_same_rows(tuples(samples), [(SESSION, *row) for row in lines.values()] * 2)
 
 
 def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     text = "".join(f"t,0.1,{number},{number}\n" for number in range(-1, 3000))
-    uploads = UploadFolders(session, write_files(tmp_path, {f"{SESSION}/tracker_positions.csv": text}), 1000)
+    uploads = UploadFolders(spark, write_files(tmp_path, {f"{SESSION}/tracker_positions.csv": text}), 1000)
     samples = uploads.samples("tracker_positions")
     assert tuples(samples, "frame_number") == [(number,) for number in range(3000)]
-    assert len(samples.inputFiles()) > 5
+    assert len(samples.inputFiles()) > min(task_slots(spark), 5)
+
+
+def test_a_large_file_that_cannot_be_opened_fails_alone(spark, tmp_path):
+    files = {f"{SESSION}/{table}.csv": "header\n" + "t,0.1,5\n" * 500 for table in ("pince1_data", "pince2_data")}
+    uploads = UploadFolders(spark, write_files(tmp_path / "uploads", files), range_bytes=1000)
+    (tmp_path / "uploads" / SESSION / "pince1_data.csv").unlink()
+    report = land_new_sessions(DailyLake(spark, str(tmp_path / "lake")), uploads)
+    assert tuples(report, "status", "row_count") == [("absent", 0), ("failed", 0), ("landed", 500)]
 
 
 def test_every_line_of_an_export_gets_an_id(spark, tmp_path):
@@ -104,3 +141,15 @@ def test_values_that_an_export_wraps_are_read_as_plain_ones(spark, tmp_path):
     assert tuples(staged, "session_date", "ingested_at", "size_gb", "scenario") == [
         (date(2025, 3, 1), utc(2025, 3, 1, 8, 0, 0, 500_000), 1.5, '{"$date": "stays"}')
     ]
+
+
+def test_wrapped_numbers_stay_numbers_and_wrapped_epoch_times_are_read(spark, tmp_path):
+    moment = '{"$date": {"$numberLong": "1740816000000"}}'
+    line = (
+        f'{{"_id": "a", "date": {moment}, "ingested_at": {moment}, "hour": {{"$numberDouble": "9.0"}}, '
+        '"failed": {"$numberInt": "1"}, "size_gb": {"$numberDouble": "NaN"}}'
+    )
+    staged = SESSION_STATS.stage(read_export(spark, write_files(tmp_path, {"feed.jsonl": line}), NOW))
+    assert tuples(staged, "session_date", "ingested_at", "hour", "failed") == [
+        (date(2025, 3, 1), utc(2025, 3, 1, 8), 9, None)
+    ]

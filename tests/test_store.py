@@ -94,3 +94,15 @@ def test_the_newest_version_is_found_and_never_replaced(spark, tmp_path):
         log.append(11, {})
     assert log.read(log.latest()) == {"version": 11}
     assert VersionLog(spark, str(tmp_path), "other").latest() == 0
+
+
+def test_expiry_keeps_the_last_states_and_whatever_an_earlier_run_wrote(spark, store, tmp_path):
+    Store(spark, str(tmp_path)).upsert({LATEST: rows(spark, a=0)})
+    states = [store.snapshot()]
+    for value in range(1, 5):
+        store.upsert({LATEST: rows(spark, a=value)}, reloaded=[LATEST])
+        store.expire(keep=2)
+        states.append(store.snapshot())
+    assert [tuples(states[at].read(LATEST)) for at in (0, 3, 4)] == [[("a", 0)], [("a", 3)], [("a", 4)]]
+    assert len(list(tmp_path.glob("latest/*"))) == len(list(tmp_path.rglob("*.json"))) == 3
+    assert Store(spark, str(tmp_path)).snapshot().version == 5

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from riglake.catalog.documents import parse_files, rejected
+from riglake.catalog.documents import parse_files
 from riglake.catalog.tables import CATALOG_TABLES, QUARANTINE
 from riglake.feeds.staging import STOP_REPORTS
 from riglake.lake.by_day import DailyLake
@@ -69,8 +69,9 @@ def test_catalog(inputs, store, run_with_a_crash):
     run_with_a_crash(catalog.follow_scans, ["layer_files"], store, "upsert")
     for table in CATALOG_TABLES:
         assert_same_rows(tuples(store.read(table)), tuples(inputs.catalog.read(table)))
-    bad_files = set(tuples(rejected(parse_files(inputs.layer_files)), "file_path"))
-    assert tuples(store.read(QUARANTINE), "file_path") == sorted(bad_files)
+    history = tuples(parse_files(inputs.layer_files), "file_path", "scanned_at", "status")
+    latest = {path: status for path, _, status in history}
+    assert tuples(store.read(QUARANTINE), "file_path", "reason") == [file for file in latest.items() if file[1] != "ok"]
 
 
 def test_uploads(inputs, tmp_path, run_with_a_crash):
