@@ -1,4 +1,4 @@
-"""What the extraction model sees of a block: its ancestors' tags and names, its text, and where the page's prose lies."""
+"""What the extraction model sees of a block: its ancestors' tags and names, its text, and where the prose lies."""
 
 import functools
 import re
@@ -41,7 +41,9 @@ def settings_of(blocks: list[Block], elements: list[Element]) -> dict[Element, S
     for block in blocks:
         prose[block.element] += len(block.text) - block.linked
     first_article = next((element for element in elements if element.tag == "article"), None)
-    wraps_content = {element.parent for element in elements if element.tag in ("main", "h1") or element is first_article}
+    wraps_content = {
+        element.parent for element in elements if element.tag in ("main", "h1") or element is first_article
+    }
     for element in reversed(elements):
         prose[element.parent] += prose[element]
         if element in wraps_content:
@@ -65,8 +67,13 @@ def _inherit(outer: Setting, tag: str, names: str, is_frame: bool) -> Setting:
         marks -= {"head", "header"}
     is_furniture = bool(marks) and not is_frame
     is_content = not is_furniture and (tag in CONTENT_TAGS or not CONTENT_WORDS.isdisjoint(words))
-    own = [f"in {'div' if is_frame and marks else tag} {outer.in_content}", *(f"named {word}" for word in words if not is_frame)]
-    return Setting(outer.features.union(map(_feature, own)), outer.in_content or is_content, outer.in_furniture or is_furniture)
+    own = [
+        f"in {'div' if is_frame and marks else tag} {outer.in_content}",
+        *(f"named {word}" for word in words if not is_frame),
+    ]
+    return Setting(
+        outer.features.union(map(_feature, own)), outer.in_content or is_content, outer.in_furniture or is_furniture
+    )
 
 
 def describe_blocks(blocks: list[Block], settings: dict[Element, Setting]) -> Iterator[tuple[list[int], int]]:
@@ -77,7 +84,9 @@ def describe_blocks(blocks: list[Block], settings: dict[Element, Setting]) -> It
         if not settings[block.element].in_furniture:
             prose[block.element.parent] += len(block.text) - block.linked
     core, most = max(prose.items(), key=lambda entry: entry[1], default=(None, 0))
-    title = next((block for block in blocks if block.element.tag == "h1" and not settings[block.element].in_furniture), None)
+    title = next(
+        (block for block in blocks if block.element.tag == "h1" and not settings[block.element].in_furniture), None
+    )
     has_content = any(settings[block.element][1:] == (True, False) for block in blocks)
 
     in_core, by_title = {None: False}, {None: False}

@@ -55,7 +55,9 @@ def _walks(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndar
     windows = windows.ravel()
     for repetition in count():
         random = np.random.default_rng([size, repetition])
-        sampled = set(((np.arange(_SAMPLED) + random.random(_SAMPLED)) * random.uniform(0.5, 2) * size // _SAMPLED).tolist())
+        sampled = set(
+            ((np.arange(_SAMPLED) + random.random(_SAMPLED)) * random.uniform(0.5, 2) * size // _SAMPLED).tolist()
+        )
         coins = random.integers(0, 1 << 63, int(max(sampled)) + 1, np.uint64) << 1 | 1
         places, signature = np.arange(len(starts)) * (size + 1), np.full(len(starts), coins[0])
         for step, coin in enumerate(coins):

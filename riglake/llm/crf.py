@@ -31,7 +31,9 @@ class ChainModel:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, chains: Chains, labels: np.ndarray, features: int, edge_kinds: int, ridge: float = 1.0) -> "ChainModel":
+    def fit(
+        cls, chains: Chains, labels: np.ndarray, features: int, edge_kinds: int, ridge: float = 1.0
+    ) -> "ChainModel":
         """The model under which the labels are most likely, with a Gaussian prior."""
 
         def at(point: np.ndarray) -> "ChainModel":

@@ -80,7 +80,9 @@ def _leaks(benchmark: DataFrame, matching: Matching) -> Column:
 
         @F.arrow_udf("array<struct<item_id: bigint, edits: int>>")
         def leaks(texts: pa.Array) -> pa.Array:
-            return pa.array([found for some in text_slices(texts, 1 << 22) for found in index.value.search(some)], _LEAKS)
+            return pa.array(
+                [found for some in text_slices(texts, 1 << 22) for found in index.value.search(some)], _LEAKS
+            )
 
         return leaks(valid_text())
 

@@ -18,7 +18,9 @@ from riglake.llm.runtime import prepare, valid_text
 
 LABEL_ATTRIBUTE = "data-main"
 
-_EXAMPLES = pa.schema({"features": pa.list_(pa.list_(pa.int32())), "edges": pa.list_(pa.int32()), "labels": pa.list_(pa.bool_())})
+_EXAMPLES = pa.schema(
+    {"features": pa.list_(pa.list_(pa.int32())), "edges": pa.list_(pa.int32()), "labels": pa.list_(pa.bool_())}
+)
 _CHAIN_BLOCKS = 200
 
 
@@ -66,7 +68,9 @@ def train_extractor(*labelled: DataFrame, max_pages: int = 1_000) -> Extractor:
     """
     examples = pa.concat_tables(_examples(pages, max_pages) for pages in labelled)
     chains = Chains(*flat_lists(pc.list_flatten(examples["features"])), *flat_lists(examples["edges"]))
-    return Extractor(ChainModel.fit(chains, flat_lists(examples["labels"])[0].astype(np.intp), FEATURE_COUNT, EDGE_KINDS))
+    return Extractor(
+        ChainModel.fit(chains, flat_lists(examples["labels"])[0].astype(np.intp), FEATURE_COUNT, EDGE_KINDS)
+    )
 
 
 def sample_pages(pages: DataFrame, count: int) -> DataFrame:
@@ -79,17 +83,24 @@ def sample_pages(pages: DataFrame, count: int) -> DataFrame:
 def _examples(pages: DataFrame, max_pages: int) -> pa.Table:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([row for html in batch["html"].to_pylist() for row in _chains(html)], _EXAMPLES)
+            yield pa.RecordBatch.from_pylist(
+                [row for html in batch["html"].to_pylist() for row in _chains(html)], _EXAMPLES
+            )
 
     prepare(pages.sparkSession)
-    chains = sample_pages(pages, max_pages).mapInArrow(describe, "features array<array<int>>, edges array<int>, labels array<boolean>")
+    chains = sample_pages(pages, max_pages).mapInArrow(
+        describe, "features array<array<int>>, edges array<int>, labels array<boolean>"
+    )
     return chains.orderBy(F.xxhash64("features", "labels")).limit(2 * max_pages).toArrow()
 
 
 def _chains(html: str) -> Iterator[dict[str, tuple]]:
     blocks, elements = page_blocks(html)
     settings = settings_of(blocks, elements)
-    nodes = ((*described, label) for described, label in zip(describe_blocks(blocks, settings), _labels(blocks, elements, settings)))
+    nodes = (
+        (*described, label)
+        for described, label in zip(describe_blocks(blocks, settings), _labels(blocks, elements, settings))
+    )
     return (dict(zip(_EXAMPLES.names, zip(*some))) for some in batched(nodes, _CHAIN_BLOCKS))
 
 

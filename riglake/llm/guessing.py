@@ -67,7 +67,9 @@ class Guesser:
             # A brute-force span costs the same for each character, so only its best start so far matters.
             if least[end - 1] <= least[brute_from] + (end - 1 - brute_from) * per_character:
                 brute_from = end - 1
-            options = [Segment(brute_from, end, "brute_force", (end - brute_from) * per_character), *ending.pop(end, ())]
+            options = [
+                Segment(brute_from, end, "brute_force", (end - brute_from) * per_character), *ending.pop(end, ())
+            ]
             best = min(options, key=lambda option: least[option.start] + option.bits)
             last.append(best._replace(bits=best.bits + SEGMENT_BITS))
             least.append(least[best.start] + last[-1].bits)
@@ -88,7 +90,9 @@ class Guesser:
             while end <= len(value) and (word := plain[start:end]) in self._prefixes:
                 if word in self._ranks:
                     written = value[start:end]
-                    capitals = 0 if written == lower[start:end] else 1 if written.isupper() or written[1:].islower() else len(word)
+                    capitals = 0 if written == lower[
+                        start:end
+                    ] else 1 if written.isupper() or written[1:].islower() else len(word)
                     disguised = sum(one != other for one, other in zip(word, lower[start:end]))
                     yield Segment(start, end, "word", math.log2(self._ranks[word]) + capitals + disguised)
                 end += 1
@@ -129,12 +133,16 @@ def _walks(value: str) -> Iterator[Segment]:
                 walk = value[start : place + 2]
                 shifts = sum(key in SHIFTED_ROWS[_KEYS[key][0]] for key in walk)
                 guesses = len(_KEYS) / 2 * len(walk) * len(_NEIGHBOURS) ** turns
-                yield Segment(start, place + 2, "keyboard_walk", math.log2(guesses) + min(shifts, len(walk) - shifts + 1))
+                yield Segment(
+                    start, place + 2, "keyboard_walk", math.log2(guesses) + min(shifts, len(walk) - shifts + 1)
+                )
 
 
 def _sequences(value: str) -> Iterator[Segment]:
     for start in range(len(value) - 2):
         step, end = ord(value[start + 1]) - ord(value[start]), start + 2
-        while abs(step) == 1 and end < min(len(value), start + _LONGEST_WALK) and ord(value[end]) - ord(value[end - 1]) == step:
+        while abs(step) == 1 and end < min(
+            len(value), start + _LONGEST_WALK
+        ) and ord(value[end]) - ord(value[end - 1]) == step:
             end += 1
             yield Segment(start, end, "sequence", math.log2(2 * 26 * (end - start)))

@@ -28,7 +28,9 @@ _TILE = 256
 _BITMAP_WORDS = 4
 
 
-def similarity_components(docs: DataFrame, *, words: int = 5, percent: int = 75, boundary: int | None = None) -> DataFrame:
+def similarity_components(
+    docs: DataFrame, *, words: int = 5, percent: int = 75, boundary: int | None = None
+) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
     Words stand between ASCII white space, with A to Z in lower case. A document's set holds its distinct runs of
@@ -39,7 +41,11 @@ def similarity_components(docs: DataFrame, *, words: int = 5, percent: int = 75,
     with one id and other texts are judged apart. A row with a null id links with nothing and has a null component.
     """
     with _joined(docs, words, percent, boundary) as join:
-        return materialize(join.roots().select("doc.doc_id", F.col("size").alias("n_shingles"), F.col("root.doc_id").alias("component_id")))
+        return materialize(
+            join.roots().select(
+                "doc.doc_id", F.col("size").alias("n_shingles"), F.col("root.doc_id").alias("component_id")
+            )
+        )
 
 
 def similar_pairs(
@@ -52,7 +58,9 @@ def similar_pairs(
     """
     with _joined(docs, words, percent, boundary) as join:
         ends = F.col("left.doc_id"), F.col("right.doc_id")
-        links = join.all_links().select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"), "similarity")
+        links = join.all_links().select(
+            F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"), "similarity"
+        )
         copies = join.members().where("doc != id").select("doc.doc_id", F.col("id.doc_id").alias("first_id"))
         return materialize(links), materialize(copies)
 
@@ -124,14 +132,18 @@ class _SetJoin:
     def _prefixes(self) -> DataFrame:
         """Unshared elements come first in a set's order, so that its prefix holds only a few of the others."""
         least_overlap = F.ceil(F.col("size") * self._percent / 100)
-        return self._sets.withColumn("prefix", F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 2, F.lit(0)).cast("int")))
+        return self._sets.withColumn(
+            "prefix", F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 2, F.lit(0)).cast("int"))
+        )
 
     def _cheapest_boundary(self) -> int:
         """A pair costs a row. An element costs a row and a scan of its list, which heads cut short if it is long."""
         length = F.size("prefix").cast("double")
 
         def with_list(cost: Column, element: Column) -> Column:
-            return cost + _ROW_COST + F.least(F.pow(2, F.shiftright(element, HASH_BITS) / STEPS_PER_DOUBLING), F.lit(_TILE))
+            return cost + _ROW_COST + F.least(
+                F.pow(2, F.shiftright(element, HASH_BITS) / STEPS_PER_DOUBLING), F.lit(_TILE)
+            )
 
         # Four classes for each doubling of the size, so at most a few dozen rows.
         classes = sorted(
@@ -139,7 +151,9 @@ class _SetJoin:
             .groupBy(F.floor(4 * F.log2("size")))
             .agg(
                 F.max("size").alias("largest"),
-                F.sum(_ROW_COST * length * (length - 1) / 2 - F.aggregate("prefix", F.lit(0.0), with_list)).alias("extra"),
+                F.sum(
+                    _ROW_COST * length * (length - 1) / 2 - F.aggregate("prefix", F.lit(0.0), with_list)
+                ).alias("extra"),
             )
             .select("largest", "extra")
             .collect()
@@ -158,16 +172,28 @@ class _SetJoin:
             overlap = F.col("size") - F.col("unshared") - F.greatest(place - 1, F.lit(0))
             return F.floor(overlap * (100 + self._percent) / self._percent) - F.col("size")
 
-        sets = self._prefixes().select("id", "size", (F.col("size") - F.size("shared")).alias("unshared"), _bitmap(), "prefix")
+        sets = self._prefixes().select(
+            "id", "size", (F.col("size") - F.size("shared")).alias("unshared"), _bitmap(), "prefix"
+        )
         own = ["id", "size", "unshared", "bitmap"]
-        elements = sets.select(*own, "prefix", F.posexplode("prefix").alias("place", "element")).withColumn("reach", reach(F.col("place")))
+        elements = sets.select(
+            *own, "prefix", F.posexplode("prefix").alias("place", "element")
+        ).withColumn("reach", reach(F.col("place")))
         pairs = (
             elements.where(F.col("size") <= boundary)
             .withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
-            .select(*own, "reach", F.xxhash64("earlier", "element").alias("key"), F.lit(2).alias("votes"), F.lit(True).alias("scans"))
+            .select(
+                *own,
+                "reach",
+                F.xxhash64("earlier", "element").alias("key"),
+                F.lit(2).alias("votes"),
+                F.lit(True).alias("scans"),
+            )
         )
         inverted = elements.where(F.greatest("size", "reach") > boundary).select(
-            *own, "reach", F.col("element").alias("key"), F.lit(1).alias("votes"), (F.col("size") > boundary).alias("scans")
+            *own, "reach", F.col("element").alias("key"), F.lit(1).alias("votes"), (
+                F.col("size") > boundary
+            ).alias("scans")
         )
         spare = F.col("size") * (100 - self._percent) / (100 + self._percent) - F.col("unshared")
         return pairs.unionByName(inverted).withColumn("spare", spare).drop("unshared")
@@ -193,13 +219,17 @@ def _bitmap() -> Column:
     def word(number: int) -> Column:
         own = F.filter("shared", lambda element: F.shiftright(element, 6) % _BITMAP_WORDS == number)
         one = F.lit(1).cast("bigint")
-        return F.aggregate(own, one - 1, lambda bits, element: bits.bitwiseXOR(F.call_function("shiftleft", one, (element % 64).cast("int"))))
+        return F.aggregate(
+            own,
+            one - 1,
+            lambda bits, element: bits.bitwiseXOR(F.call_function("shiftleft", one, (element % 64).cast("int"))),
+        )
 
     return F.array(*map(word, range(_BITMAP_WORDS))).alias("bitmap")
 
 
 def _may_link(one: Column, other: Column) -> Column:
-    """False only if two entries' sizes, places and bitmaps rule a link out. ``spare`` is a set's share of the misses."""
+    """False only if sizes, places and bitmaps rule a link out. ``spare`` is a set's share of the misses."""
     misses = sum(F.bit_count(one["bitmap"][word].bitwiseXOR(other["bitmap"][word])) for word in range(_BITMAP_WORDS))
     in_reach = (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
     return in_reach & (one["scans"] | other["scans"]) & (misses <= one["spare"] + other["spare"] + 1e-6)
@@ -236,7 +266,12 @@ def _open_lists(entries: DataFrame) -> DataFrame:
         .count()
         .groupBy("key")
         .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("length"))
-        .select("key", "length", F.col("largest.root").alias("main"), (F.col("length") - F.col("largest.count")).alias("outsiders"))
+        .select(
+            "key",
+            "length",
+            F.col("largest.root").alias("main"),
+            (F.col("length") - F.col("largest.count")).alias("outsiders"),
+        )
         .where("outsiders > 0")
     )
     listed = join_lookup(entries.drop("length", "outsiders"), lists, ["key"])
@@ -249,7 +284,9 @@ def _candidates(entries: DataFrame) -> DataFrame:
 
     def tiled(side: DataFrame, own: Column, across: Column, *names: str) -> DataFrame:
         everywhere = F.explode(F.sequence(F.lit(0), across - 1))
-        return side.select("key", F.pmod(F.xxhash64("id"), own), everywhere, _entry("root", "is_outsider", "votes")).toDF("key", *names)
+        return side.select(
+            "key", F.pmod(F.xxhash64("id"), own), everywhere, _entry("root", "is_outsider", "votes")
+        ).toDF("key", *names)
 
     one, other = F.col("one"), F.col("other")
     first_sight = (one["root"] != other["root"]) & (~other["is_outsider"] | (one["id"] < other["id"]))

@@ -60,7 +60,11 @@ def nearest_neighbours(
         else:
             matches = vectors.sparkSession.createDataFrame([], _MATCHES)
 
-        found = _best(matches, count + 1).groupBy("probe_id").agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
+        found = (
+            _best(matches, count + 1)
+            .groupBy("probe_id")
+            .agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
+        )
         by_digest = found.join(points.select(F.col("vec_id").alias("probe_id"), "digest"), "probe_id")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return materialize(
@@ -101,7 +105,9 @@ def _places(workspace: Workspace, points: DataFrame, curves: Sequence[Curve]) ->
     def keys(embeddings: pa.Array) -> pa.Array:
         matrix = _matrix({"embedding": embeddings}, len(curves[0].centre))
         matrix[~matrix.any(axis=1), 0] = 1.0
-        return list_array(np.column_stack([curve.keys(matrix) for curve in curves]).ravel(), np.full(len(matrix), len(curves)))
+        return list_array(
+            np.column_stack([curve.keys(matrix) for curve in curves]).ravel(), np.full(len(matrix), len(curves))
+        )
 
     keyed = workspace.materialize(points.select("vec_id", F.posexplode(keys("embedding")).alias("curve", "key")))
     placed = with_row_number(keyed, ["curve", "key", "vec_id"], "place")
@@ -121,7 +127,11 @@ def _brute_force(points: DataFrame, sample: pa.Table, count: int) -> DataFrame:
 def _needed_window(places: DataFrame, truth: DataFrame, recall: float) -> int:
     """The distance within which the given share of true neighbours lie from their query on some curve."""
     gap = F.array_min(F.zip_with("places", "probe_places", lambda one, other: F.abs(one - other)))
-    pairs = truth.where("probe_id != vec_id").join(places, "vec_id").join(places.toDF("probe_id", "probe_places"), "probe_id")
+    pairs = (
+        truth.where("probe_id != vec_id")
+        .join(places, "vec_id")
+        .join(places.toDF("probe_id", "probe_places"), "probe_id")
+    )
     return int(pairs.agg(F.ceil(F.percentile(gap, recall))).first()[0] or 0)
 
 
@@ -130,8 +140,12 @@ def _scan_windows(points: DataFrame, places: DataFrame, window: int, count: int)
     size = min(window, _BLOCK_ROWS)
     placed = points.join(places, "vec_id").select("vec_id", "embedding", "is_probe", F.explode("places").alias("place"))
     touched = F.sequence(F.floor((F.col("place") - window) / size), F.floor((F.col("place") + window) / size))
-    members = placed.select("vec_id", "embedding", F.floor(F.col("place") / size).alias("block"), F.lit(0).alias("probes"))
-    probes = placed.where("is_probe").select("vec_id", "embedding", F.explode(touched).alias("block"), F.lit(1).alias("probes"))
+    members = placed.select(
+        "vec_id", "embedding", F.floor(F.col("place") / size).alias("block"), F.lit(0).alias("probes")
+    )
+    probes = placed.where("is_probe").select(
+        "vec_id", "embedding", F.explode(touched).alias("block"), F.lit(1).alias("probes")
+    )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
@@ -145,9 +159,16 @@ def _scan_windows(points: DataFrame, places: DataFrame, window: int, count: int)
                     held.append(rows)
                 elif held:
                     known = pa.Table.from_batches(held)
-                    yield from _top_matches(rows["vec_id"].to_numpy(), _matrix(rows), known["vec_id"].to_numpy(), _matrix(known), count)
+                    yield from _top_matches(
+                        rows["vec_id"].to_numpy(), _matrix(rows), known["vec_id"].to_numpy(), _matrix(known), count
+                    )
 
-    return members.unionByName(probes).repartition("block").sortWithinPartitions("block", "probes").mapInArrow(scan, _MATCHES)
+    return (
+        members.unionByName(probes)
+        .repartition("block")
+        .sortWithinPartitions("block", "probes")
+        .mapInArrow(scan, _MATCHES)
+    )
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
@@ -176,5 +197,9 @@ def _top_matches(
         rounding = 1e-12 * np.abs(some) @ np.abs(members).max(axis=1)
         rows, columns = np.nonzero(rough >= (np.partition(rough, -count, axis=1)[:, -count] - rounding)[:, None])
         scores = sum(left[rows] * right[columns] for left, right in zip(some.T, members))
-        best = np.lexsort((member_ids[columns], -scores, rows))[ranges(run_bounds(rows)[:-1], np.full(len(some), count))]
-        yield pa.record_batch({"probe_id": probe_ids[start + rows[best]], "vec_id": member_ids[columns[best]], "score": scores[best]})
+        best = np.lexsort((member_ids[columns], -scores, rows))[
+            ranges(run_bounds(rows)[:-1], np.full(len(some), count))
+        ]
+        yield pa.record_batch(
+            {"probe_id": probe_ids[start + rows[best]], "vec_id": member_ids[columns[best]], "score": scores[best]}
+        )

@@ -44,7 +44,13 @@ CONTEXTS = (
 _KINDS = [*SHAPES, UNGUESSABLE]
 _ANY = "|".join([*(shape.pattern for shape in SHAPES.values()), *CONTEXTS])
 _SECRETS = "array<struct<kind: string, start: bigint, end: bigint, guess_bits: double, patterns: array<string>>>"
-_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64(), "patterns": pa.list_(pa.string())}
+_FIELDS = {
+    "kind": pa.string(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "guess_bits": pa.float64(),
+    "patterns": pa.list_(pa.string()),
+}
 
 
 def find_secrets(docs: DataFrame, words: Sequence[str] = (), *, min_bits: float = 33.0) -> DataFrame:
@@ -92,7 +98,9 @@ def _spans(text: str, guesser: Guesser, min_bits: float) -> Iterator[tuple]:
         for match in re.finditer(shape.pattern, text, re.ASCII):
             if len(match[1]) >= shape.shortest:
                 yield kind, *match.span(1), None, None
-    for start, end in {match.span(match.lastindex) for context in CONTEXTS for match in re.finditer(context, text, re.ASCII)}:
+    for start, end in {
+        match.span(match.lastindex) for context in CONTEXTS for match in re.finditer(context, text, re.ASCII)
+    }:
         segments = guesser.cheapest(text[start:end])
         if (bits := sum(segment.bits for segment in segments)) >= min_bits:
             yield UNGUESSABLE, start, end, bits, [segment.pattern for segment in segments]

@@ -47,7 +47,9 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     parts = max(total // _CHUNK_BYTES, min(2 * tasks, 16 * total // _CHUNK_BYTES)) + 1
 
     def ask(chunk: pa.Table) -> pa.Table:
-        keys = np.concatenate([_keys(_sets(some, words)[0], parts) for some in text_slices(chunk["text"].combine_chunks())])
+        keys = np.concatenate(
+            [_keys(_sets(some, words)[0], parts) for some in text_slices(chunk["text"].combine_chunks())]
+        )
         keys.sort()
         bounds = run_bounds(keys)
         keys = keys[bounds[:-1]]
@@ -112,10 +114,14 @@ def _answer(bucket: pa.Table) -> pa.Table:
     frequencies[order] = np.repeat(np.diff(bounds_of(flat_lists(bucket["values"])[0][order])[bounds]), np.diff(bounds))
     repeated = np.flatnonzero(frequencies > 1)
     levels = np.log2(frequencies[repeated]) * STEPS_PER_DOUBLING
-    return _messages(np.repeat(bucket["sender"].to_numpy(), counts)[repeated], bucket["part"][0], keys[repeated], levels)
+    return _messages(
+        np.repeat(bucket["sender"].to_numpy(), counts)[repeated], bucket["part"][0], keys[repeated], levels
+    )
 
 
-def _described(hashes: np.ndarray, sizes: np.ndarray, elements: np.ndarray, owners: np.ndarray, percent: int) -> pa.Table:
+def _described(
+    hashes: np.ndarray, sizes: np.ndarray, elements: np.ndarray, owners: np.ndarray, percent: int
+) -> pa.Table:
     counts = np.bincount(owners, minlength=len(sizes))
     may_link = (100 * counts >= percent * sizes) & (sizes > 0)
     shared = list_array(*distinct_per_group(elements[may_link[owners]], counts[may_link]))

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riglake.llm.runtime import prepare
@@ -30,7 +30,7 @@ def repeated_runs(symbols: DataFrame, *, doublings: int = 2, block_ranks: int =
     compared length ``doublings`` times over, and the intervals are closed in blocks of ``block_ranks`` ranks.
     """
     with Workspace(prepare(symbols.sparkSession)) as workspace:
-        letters, total = _stored(workspace, _first_ranks(symbols), F.lit(True))
+        letters, total = workspace.counted(_first_ranks(symbols))
         suffixes = _sorted_suffixes(workspace, letters, total, 2**doublings)
         leaves = workspace.materialize(_distinct_suffixes(suffixes))
         depths = workspace.materialize(_common_prefixes(workspace, leaves, letters, 2**doublings))
@@ -48,12 +48,6 @@ def repeated_runs(symbols: DataFrame, *, doublings: int = 2, block_ranks: int =
         )
 
 
-def _stored(workspace: Workspace, rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
-    """The rows written out, and how many of them meet a condition."""
-    seen = Observation()
-    return workspace.materialize(rows.observe(seen, F.count_if(counted).alias("rows"))), seen.get["rows"]
-
-
 def _bands(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -119,7 +113,7 @@ def _sorted_suffixes(workspace: Workspace, letters: DataFrame, total: int, growt
         )
         settled.append(latest.where(~tied_at(span)))
         span *= growth
-        latest, tied = _stored(workspace, refined, tied_at(span))
+        latest, tied = workspace.counted(refined, tied_at(span))
     return union_all([*settled, latest])
 
 

@@ -43,7 +43,7 @@ def link_replies(messages: DataFrame, *, min_letters: int = 8) -> DataFrame:
 
 
 def as_chats(linked: DataFrame, *, max_messages: int = 64) -> DataFrame:
-    """Gather ``link_replies`` into rows of ``conv_id, part, messages``. A long conversation goes on in further parts."""
+    """Gather ``link_replies`` into rows of ``conv_id, part, messages``. A long conversation has several parts."""
     message = F.struct("position", "depth", "turn", "reply_to", "role", "text")
     return linked.groupBy("conv_id", F.floor(F.col("position") / max_messages).alias("part")).agg(
         F.sort_array(F.collect_list(message)).alias("messages")
@@ -88,10 +88,16 @@ def _tour(tree: DataFrame) -> DataFrame:
     lengths = tree.groupBy("thread").agg((2 * F.count("*")).alias("length"))
     steps = [
         {"step": into("id"), "before": F.coalesce(out_of("elder"), into("parent")), "entered": F.lit(1).cast("bigint")},
-        {"step": out_of("id"), "before": F.coalesce(out_of("youngest"), into("id")), "entered": F.lit(0).cast("bigint")},
+        {
+            "step": out_of("id"),
+            "before": F.coalesce(out_of("youngest"), into("id")),
+            "entered": F.lit(0).cast("bigint"),
+        },
     ]
     linked = siblings.join(elder, ["family", "place"], "left").join(youngest, "id", "left")
-    return join_lookup(linked, lengths, ["thread"]).select("length", rows_of(steps), F.lit(1).cast("bigint").alias("walked"))
+    return join_lookup(linked, lengths, ["thread"]).select(
+        "length", rows_of(steps), F.lit(1).cast("bigint").alias("walked")
+    )
 
 
 def _preorder(workspace: Workspace, tree: DataFrame) -> DataFrame:
@@ -101,7 +107,9 @@ def _preorder(workspace: Workspace, tree: DataFrame) -> DataFrame:
     while reach < longest:
         finished.append(steps.where(F.col("length") <= reach))
         steps = steps.where(F.col("length") > reach)
-        back = steps.select("step", "before", "entered", "walked").toDF("before", "further", "more_entered", "more_walked")
+        back = steps.select("step", "before", "entered", "walked").toDF(
+            "before", "further", "more_entered", "more_walked"
+        )
         sums = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("entered", "walked")}
         # A step that has reached the start looks for a number that no step has, rather than for one hot null.
         seeking = steps.withColumn("before", F.coalesce("before", -F.col("step")))

@@ -71,7 +71,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048,
                     "piece": numbers.astype(np.int32),
                     "start": numbers * capacity,
                     "length": np.minimum(lengths[rows] - numbers * capacity, capacity),
-                    "ids": pa.array([ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)], pa.binary()),
+                    "ids": pa.array(
+                        [ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)], pa.binary()
+                    ),
                 }
             )
 

@@ -153,11 +153,15 @@ def _known_words(vocabulary: HashIndex, hashes: np.ndarray, counts: np.ndarray)
 def _telling_words(examples: DataFrame, categories: int, folds: int, count: int) -> DataFrame:
     """For each category and held-out fold, the words that the other folds tie most strongly to the label."""
     cells = [(category, fold, label) for category in range(categories) for fold in range(folds) for label in (0, 1)]
-    tallies = [F.count_if((F.col("targets")[category] == label) & (F.col("fold") == fold)) for category, fold, label in cells]
+    tallies = [
+        F.count_if((F.col("targets")[category] == label) & (F.col("fold") == fold)) for category, fold, label in cells
+    ]
     totals = examples.agg(F.array(*tallies)).first()[0]
 
     def strength(category: int, held_out: int) -> Column:
-        sides = [[cells.index((category, fold, label)) for fold in range(folds) if fold != held_out] for label in (0, 1)]
+        sides = [
+            [cells.index((category, fold, label)) for fold in range(folds) if fold != held_out] for label in (0, 1)
+        ]
         with_word = [sum(F.col("tallies")[cell] for cell in side) for side in sides]
         return _g_statistic(with_word, [sum(totals[cell] for cell in side) for side in sides])
 
@@ -203,7 +207,12 @@ def _collected(examples: DataFrame, vocabulary: HashIndex, categories: int) -> t
 
 
 def _fit(
-    presence: _Presence, words: np.ndarray, vocabulary_size: int, earlier: np.ndarray, answer: np.ndarray, penalty: float
+    presence: _Presence,
+    words: np.ndarray,
+    vocabulary_size: int,
+    earlier: np.ndarray,
+    answer: np.ndarray,
+    penalty: float,
 ) -> Link:
     """Logistic regression on some of the words and on the rows whose answer is not negative."""
     labelled, words = answer >= 0, np.sort(words)

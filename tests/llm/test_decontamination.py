@@ -46,7 +46,11 @@ def test_edited_copies_are_recalled_and_every_finding_is_exact(spark):
     )
     truth = {(doc, number, edits) for doc, number, edits in distances if edits <= len(items[number].split()) // 5}
 
-    rows = records(find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), Matching(index_chars=2000)))
+    rows = records(
+        find_contamination(
+            documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), Matching(index_chars=2000)
+        )
+    )
     found = {(row["doc_id"], leak["item_id"], leak["edits"]) for row in rows for leak in row["leaks"]}
     assert kept_clashing_columns(rows)
     assert {leak for leak in truth if leak[2] == 0} <= found <= truth
@@ -56,7 +60,15 @@ def test_edited_copies_are_recalled_and_every_finding_is_exact(spark):
 def test_odd_rows_and_items(spark):
     item, long = prose("item", 30), prose("long", 400_000)
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, prose("unnamed", 20))])
-    clean = [(1, None), (2, ""), (2, ""), (None, "too short"), (3, long), (4, item[: len(item) // 2]), (5, item[len(item) // 2 :])]
+    clean = [
+        (1, None),
+        (2, ""),
+        (2, ""),
+        (None, "too short"),
+        (3, long),
+        (4, item[: len(item) // 2]),
+        (5, item[len(item) // 2 :]),
+    ]
     leaky = [(6, f"{long} {item}"), (7, item.upper().replace(" ", ",\n")), (None, item), (8, prose("unnamed", 20))]
     docs = documents(spark, clean + leaky)
     kept = decontaminate(docs, items)

@@ -58,7 +58,9 @@ def page(number: int, style: str) -> tuple[str, str]:
         "plain": f"<div class=k2>{body}</div>",
     }[style]
     comments = f"<div id=comments><p>{prose(-number, 60)}</div>" * chance.randint(0, 1)
-    return f"<ul><li><a href=/>Home</a><li><a href=/>News</a></ul>{article}{comments}<footer>&copy; Someone", " ".join([title, *paragraphs])
+    return f"<ul><li><a href=/>Home</a><li><a href=/>News</a></ul>{article}{comments}<footer>&copy; Someone", " ".join(
+        [title, *paragraphs]
+    )
 
 
 def pages(spark, htmls):
@@ -68,7 +70,11 @@ def pages(spark, htmls):
 @pytest.fixture(scope="module")
 def extractor(spark):
     labelled = pages(spark, [page(number, "labelled")[0] for number in range(60)])
-    return train_extractor(labelled, pages(spark, [None, "no labels", *(page(number, "semantic")[0] for number in range(60))]), max_pages=50)
+    return train_extractor(
+        labelled,
+        pages(spark, [None, "no labels", *(page(number, "semantic")[0] for number in range(60))]),
+        max_pages=50,
+    )
 
 
 def test_held_out_pages_give_their_articles(spark, extractor):

@@ -17,7 +17,11 @@ def shingles(text: str | None, size: int = 5) -> frozenset:
 
 
 def links_by_brute_force(sets: list[frozenset]) -> list[tuple[int, int]]:
-    return [(one, other) for (one, a), (other, b) in combinations(enumerate(sets), 2) if a and 100 * len(a & b) >= 75 * len(a | b)]
+    return [
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if a and 100 * len(a & b) >= 75 * len(a | b)
+    ]
 
 
 def components_by_brute_force(sets: list[frozenset]) -> list[tuple[int, int, int]]:
@@ -44,7 +48,20 @@ def borderline_texts() -> list[str]:
 
 def test_components_are_those_of_brute_force(spark):
     long = prose("long", 60_000)
-    texts = [*borderline_texts(), None, "", " \n", "", "One two", "one\ttwo", "one two three", "É", "é", long, edited(long, 900, 1)]
+    texts = [
+        *borderline_texts(),
+        None,
+        "",
+        " \n",
+        "",
+        "One two",
+        "one\ttwo",
+        "one two three",
+        "É",
+        "é",
+        long,
+        edited(long, 900, 1),
+    ]
     found = similarity_components(documents(spark, enumerate(texts)))
     assert tuples(found) == components_by_brute_force(list(map(shingles, texts)))
 
@@ -57,14 +74,18 @@ def test_every_boundary_gives_every_link(spark, boundary):
     links, copies = similar_pairs(documents(spark, enumerate(texts)), words=1, boundary=boundary)
     firsts = [sets.index(own) for own in sets]
     assert tuples(copies) == [(number, first) for number, first in enumerate(firsts) if first != number]
-    assert tuples(links, "left_id", "right_id") == [pair for pair in links_by_brute_force(sets) if set(pair) <= set(firsts)]
+    assert tuples(links, "left_id", "right_id") == [
+        pair for pair in links_by_brute_force(sets) if set(pair) <= set(firsts)
+    ]
 
 
 def test_large_groups_are_whole_after_further_heads_and_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_TILE", 8)
     monkeypatch.setattr(jaccard, "_ROW_COST", 0.25)
     base = prose("base", 120)
-    texts = [edited(text, 1 + number % 5, number) for number in range(150) for text in (base, f"{base} {prose('more', 70)}")]
+    texts = [
+        edited(text, 1 + number % 5, number) for number in range(150) for text in (base, f"{base} {prose('more', 70)}")
+    ]
     texts += [texts[3]] * 100
     found = similarity_components(documents(spark, enumerate(texts)), boundary=10)
     assert tuples(found) == components_by_brute_force(list(map(shingles, texts)))
@@ -72,7 +93,9 @@ def test_large_groups_are_whole_after_further_heads_and_in_small_tiles(spark, mo
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    docs = documents(spark, [(3, text), (1, edited(text, 1, 1)), (None, text), (4, other), (4, other), (5, None), (6, None)])
+    docs = documents(
+        spark, [(3, text), (1, edited(text, 1, 1)), (None, text), (4, other), (4, other), (5, None), (6, None)]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert kept_clashing_columns(rows := records(kept))

@@ -19,12 +19,18 @@ def written(seed: object, **words: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(lang, written(seed, **{lang: 400})) for lang in ALPHABETS for seed in range(20 if lang == "aa" else 4)]
-    return train_language_model(parameter_rows(spark, [*rows, (None, "xyz"), ("dd", None), ("ee", "12")], "lang string, text string"))
+    return train_language_model(
+        parameter_rows(spark, [*rows, (None, "xyz"), ("dd", None), ("ee", "12")], "lang string, text string")
+    )
 
 
 def test_the_set_and_the_proportions_of_a_mixture_are_found(spark, model):
-    mixtures = [{"aa": 200}, {"bb": 3}, {"aa": 140, "bb": 60}, {"cc": 100, "bb": 60, "aa": 40}, {"bb": 190_000, "cc": 10_000}]
-    found = records(model.identify(documents(spark, [(number, written("new", **words)) for number, words in enumerate(mixtures)])))
+    mixtures = [
+        {"aa": 200}, {"bb": 3}, {"aa": 140, "bb": 60}, {"cc": 100, "bb": 60, "aa": 40}, {"bb": 190_000, "cc": 10_000}
+    ]
+    found = records(
+        model.identify(documents(spark, [(number, written("new", **words)) for number, words in enumerate(mixtures)]))
+    )
     assert kept_clashing_columns(found)
     for row in found:
         words = mixtures[row["doc_id"]]
@@ -39,8 +45,12 @@ def test_one_foreign_word_does_not_pay_for_a_language(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    found = records(model.identify(documents(spark, [(1, None), (2, ""), (2, ""), (None, "12 ½ ?"), (3, "ΑΒΓ"), (4, "語")])))
-    assert sorted((row["lang_pred"], row["score"]) for row in found if row["doc_id"] != 4) == [("cc", 1.0)] + [("und", 0.0)] * 4
+    found = records(
+        model.identify(documents(spark, [(1, None), (2, ""), (2, ""), (None, "12 ½ ?"), (3, "ΑΒΓ"), (4, "語")]))
+    )
+    assert sorted(
+        (row["lang_pred"], row["score"]) for row in found if row["doc_id"] != 4
+    ) == [("cc", 1.0)] + [("und", 0.0)] * 4
     assert model.languages == ("aa", "bb", "cc")
     assert all(row["lang_pred"] in model.languages for row in found if row["doc_id"] == 4)
 

@@ -16,7 +16,10 @@ def runs_by_brute_force(sequences: list[list]) -> list[tuple[int, int, int]]:
     earlier, starts = [], {}
     for doc, symbols in enumerate(sequences):
         for place in range(len(symbols)):
-            common = (sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(symbols[place:], other))) for other in earlier)
+            common = (
+                sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(symbols[place:], other)))
+                for other in earlier
+            )
             if longest := max(common, default=0):
                 starts.setdefault((doc, place + longest), place)
             earlier.append(symbols[place:])
@@ -31,7 +34,9 @@ def test_the_maximal_repeats_are_those_of_brute_force(spark, doublings, block_ra
     chance.shuffle(sequences)
     rows = [(doc, place, symbol) for doc, symbols in enumerate(sequences) for place, symbol in enumerate(symbols)]
     symbols = parameter_rows(spark, rows, "doc int, place int, symbol int")
-    assert tuples(repeated_runs(symbols, doublings=doublings, block_ranks=block_ranks)) == runs_by_brute_force(sequences)
+    assert tuples(
+        repeated_runs(symbols, doublings=doublings, block_ranks=block_ranks)
+    ) == runs_by_brute_force(sequences)
 
 
 def test_later_copies_go_and_odd_rows_come_back(spark):
@@ -53,7 +58,9 @@ def test_later_copies_go_and_odd_rows_come_back(spark):
     ]
     found = records(remove_repeated_lines(documents(spark, [case[:2] for case in cases]), min_chars=10))
     assert kept_clashing_columns(found)
-    assert sorted(((row["doc_id"], row["text"]) for row in found), key=str) == sorted((case[::2] for case in cases), key=str)
+    assert sorted(
+        ((row["doc_id"], row["text"]) for row in found), key=str
+    ) == sorted((case[::2] for case in cases), key=str)
     removed = {row["doc_id"]: (row["removed_lines"], row["removed_runs"]) for row in found}
     assert (removed[2], removed[5][0], removed[7]) == ((2, [{"start": 1, "end": 3}]), 59, (0, []))
 

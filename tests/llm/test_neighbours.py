@@ -28,14 +28,18 @@ def test_the_curve_visits_every_cell_by_steps_to_a_neighbour(axes, bits):
 @pytest.mark.parametrize("spread", [0.2, 100.0])
 def test_recall_on_clustered_and_on_even_vectors(spark, spread):
     random = np.random.default_rng(0)
-    vectors = (random.normal(size=(60, 32))[random.integers(60, size=6000)] + spread * random.normal(size=(6000, 32))).astype(np.float32)
+    vectors = (
+        random.normal(size=(60, 32))[random.integers(60, size=6000)] + spread * random.normal(size=(6000, 32))
+    ).astype(np.float32)
     found = search(spark, enumerate(vectors.tolist()), sample_rows=100)
     exact = vectors[::20].astype(float) @ vectors.T.astype(float)
     exact[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
     truth = {(20 * row, column) for row, best in enumerate(np.argsort(-exact)[:, :20].tolist()) for column in best}
     assert [row[:2] for row in found] == list(product(range(0, 6000, 20), range(1, 21)))
     assert len(truth & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(truth)
-    assert [score for *_, score in found] == pytest.approx([exact[query // 20, other] for query, _, other, _ in found], rel=1e-12)
+    assert [score for *_, score in found] == pytest.approx(
+        [exact[query // 20, other] for query, _, other, _ in found], rel=1e-12
+    )
 
 
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):

@@ -35,7 +35,9 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, name):
     parts = [*" \n\t\x1c\xa0'.,!<|>7sSTéÉàíßİΣǅª語😀̸́", "'ll", "Word", "<|endoftext|>", "<|ENDOFTEXT|>", "x" * 70]
     texts = ["".join(random.Random(seed).choices(parts, k=seed % 40)) for seed in range(1500)]
     texts += [None, prose(1, 30_000), " ".join(f"a{chr(code)}b" for code in range(0x300))]
-    pieces = records(token_pieces(documents(spark, enumerate(texts)), tokenizer_file(name), capacity=16).orderBy("doc_id", "piece"))
+    pieces = records(
+        token_pieces(documents(spark, enumerate(texts)), tokenizer_file(name), capacity=16).orderBy("doc_id", "piece")
+    )
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
     assert [(*list(piece.values())[:4], unpacked(piece["ids"])) for piece in pieces] == [
@@ -48,9 +50,13 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, name):
 def test_sequences_hold_every_piece_once_and_are_nearly_full(spark):
     rows = [(number, prose(number, number % 70)) for number in range(600)] + [(1, "twice"), (1, "twice"), (None, None)]
     pieces = token_pieces(documents(spark, rows), tokenizer_file(), capacity=128)
-    packed = pack_pieces(pieces.withColumns({"offset": F.lit("replaced"), "number": F.lit("kept")}), capacity=128, shard_pieces=300)
+    packed = pack_pieces(
+        pieces.withColumns({"offset": F.lit("replaced"), "number": F.lit("kept")}), capacity=128, shard_pieces=300
+    )
     placed, sequences = records(packed), {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
-    assert Counter(tuple(row[name] for name in pieces.columns) for row in placed) == Counter(tuple(row.values()) for row in records(pieces))
+    assert Counter(
+        tuple(row[name] for name in pieces.columns) for row in placed
+    ) == Counter(tuple(row.values()) for row in records(pieces))
     assert all(sequences[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"]) for row in placed)
     assert {row["number"] for row in placed} == {"kept"}
     tokens = sum(row["length"] for row in placed)

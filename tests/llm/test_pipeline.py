@@ -23,7 +23,9 @@ def test_each_stage_removes_its_own_case_and_keeps_the_rest(spark, tmp_path, mon
     }
     tables = {
         "documents": documents(spark, texts.items()).withColumn("n_chars", F.length("text").cast("bigint")),
-        "labels": parameter_rows(spark, [(number, 1, int(number < 20)) for number in range(90)], "doc_id bigint, quality int, toxic int"),
+        "labels": parameter_rows(
+            spark, [(number, 1, int(number < 20)) for number in range(90)], "doc_id bigint, quality int, toxic int"
+        ),
         "benchmark": parameter_rows(spark, [(1, item)], "item_id bigint, text string"),
     }
     for name, rows in tables.items():
@@ -42,7 +44,11 @@ def test_each_stage_removes_its_own_case_and_keeps_the_rest(spark, tmp_path, mon
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     packed = records(corpus_pipeline.run(spark, str(tmp_path)))
 
-    assert [before.keys() - after.keys() for before, after in zip(inputs, inputs[1:])] == [{*range(20), 100}, {101}, {102}, {103}]
-    assert {number: row["text"] for number, row in inputs[-1].items() if row["text"] != texts[number]} == {105: prose(105, 50)}
+    assert [
+        before.keys() - after.keys() for before, after in zip(inputs, inputs[1:])
+    ] == [{*range(20), 100}, {101}, {102}, {103}]
+    assert {
+        number: row["text"] for number, row in inputs[-1].items() if row["text"] != texts[number]
+    } == {105: prose(105, 50)}
     assert inputs[-1][105]["n_chars"] == len(prose(105, 50))
     assert sorted(row["doc_id"] for row in packed) == sorted(inputs[-1])

@@ -59,7 +59,9 @@ def test_hard_values_are_added_and_guessable_ones_are_not(spark):
     found = records(find_secrets(documents(spark, [(None, text) for text in [*texts, ""]]), ["horse", "battery"]))
     assert kept_clashing_columns(found) and len(found) == len(texts) + 1
     for row in found:
-        assert [(span["kind"], row["text"][span["start"] : span["end"]]) for span in row["secrets"]] == texts[row["text"]]
+        assert [
+            (span["kind"], row["text"][span["start"] : span["end"]]) for span in row["secrets"]
+        ] == texts[row["text"]]
 
 
 def test_shapes_are_counted_and_listed_by_start_and_kind(spark, tmp_path):

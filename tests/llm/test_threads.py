@@ -13,7 +13,9 @@ from tests.support import records, tuples
 
 
 def messages(spark, rows):
-    return parameter_rows(spark, rows, "conv_id bigint, turn bigint, role string, text string").withColumn("id", F.lit("clash"))
+    return parameter_rows(
+        spark, rows, "conv_id bigint, turn bigint, role string, text string"
+    ).withColumn("id", F.lit("clash"))
 
 
 def quoted(text: str) -> str:
@@ -21,7 +23,8 @@ def quoted(text: str) -> str:
 
 
 def test_levels_are_parsed_and_quotes_removed():
-    text = "Hello.\n\nOn Monday, Kim wrote:\n\n> Lee a écrit :\n> > Old  WORDS,\n>> here.\n> Newer.\nYes.\n> More.\nNo: 2 > 1"
+    text = "Hello.\n\nOn Monday, Kim wrote:\n\n> Lee a écrit :\n> > Old  WORDS,\n>> here.\n"
+    text += "> Newer.\nYes.\n> More.\nNo: 2 > 1"
     assert own_text(text) == "Hello.\nYes.\nNo: 2 > 1"
     assert own_text("As Kim wrote:\n\nnothing\n") == "As Kim wrote:\n\nnothing\n"
     assert passages("old words here")[0]._replace(level=2) in passages(text)
@@ -30,7 +33,9 @@ def test_levels_are_parsed_and_quotes_removed():
 def test_reply_trees_come_back_from_their_quotations(spark):
     chance, rows, expected = random.Random(0), [], []
     for conv_id, size in enumerate([1, 2, 7, 60]):
-        parents = [None, *(chance.choice([turn - 1, turn - 1, 0, chance.randrange(turn), None]) for turn in range(1, size))]
+        parents = [
+            None, *(chance.choice([turn - 1, turn - 1, 0, chance.randrange(turn), None]) for turn in range(1, size))
+        ]
         own = [f"{prose((conv_id, turn), 12)}. Thanks a lot to all." for turn in range(size)]
         for turn, parent in enumerate(parents):
             older = "" if parent is None or parents[parent] is None else quoted(own[parents[parent]]) + "\n"

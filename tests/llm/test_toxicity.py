@@ -17,7 +17,11 @@ CATEGORIES = ["insult", "threat", "toxic"]
 def example(number: int) -> tuple[str, int, int, int]:
     chance = random.Random(number)
     insult, threat = chance.random() < 0.15, chance.random() < 0.1
-    words = [*prose(number, chance.randint(5, 80), "abcd").split(), *chance.sample(INSULTS, insult), *chance.sample(THREATS, threat)]
+    words = [
+        *prose(number, chance.randint(5, 80), "abcd").split(),
+        *chance.sample(INSULTS, insult),
+        *chance.sample(THREATS, threat),
+    ]
     return " ".join(chance.sample(words, len(words))), int(insult), int(threat), int(insult or threat)
 
 

@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from riglake.llm.arrays import HashIndex, distinct_per_group, mix, text_slices
 from riglake.llm.words import plain_words, spaced_words
 
-TEXTS = st.lists(st.lists(st.sampled_from(["a", "A", "É", "é", " ", "\n", "\x0b", "\x00", "\xa0", "b" * 7, "b" * 31])).map("".join))
+TEXTS = st.lists(
+    st.lists(st.sampled_from(["a", "A", "É", "é", " ", "\n", "\x0b", "\x00", "\xa0", "b" * 7, "b" * 31])).map("".join)
+)
 
 
 @settings(deadline=None)
