@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ _GRAM = 3
 # If the whole is within the error rate, then so is one of them.
 _LONGEST_WINDOW = 64
 _WINDOWS_AT_ONCE = 20_000
-_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("partial", pa.bool_()), ("edits", pa.int32())]))
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,16 @@ class Matching:
 
     Words are runs of letters and digits, in any case. A copy needs at most ``error_percent`` insertions, deletions
     and substitutions per hundred words of the item. Items below ``min_words`` would match by chance and are not
-    sought. ``recall`` holds for copies with the most edits allowed; an exact copy is always found. The benchmark is
-    collected and broadcast in parts of about ``index_chars`` characters, and each part reads the texts once.
+    sought. A line of an item with at least ``line_words`` is also sought alone, since documents quote parts of items
+    and line deduplication cuts lines out of them.
+
+    ``recall`` holds for copies with the most edits allowed; an exact copy is always found. The benchmark is collected
+    and broadcast in parts of about ``index_chars`` characters, and each part goes through the texts once.
     """
 
     error_percent: int = 20
     min_words: int = 5
+    line_words: int = 10
     recall: float = 0.99
     index_chars: int = 8_000_000
 
@@ -57,6 +62,8 @@ class Matching:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``contaminated``, and as ``leaks`` the ``item_id`` and fewest ``edits`` of each item in the ``text``.
 
+    A leak is ``partial`` if only a line of the item was found.
+
     Each row is judged on its own, and a null or empty text is clean, as is every text if there are no items.
     Repeated items count once. Columns with the names of the added ones are replaced.
     """
@@ -78,7 +85,7 @@ def _leaks(benchmark: DataFrame, matching: Matching) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         index = context.broadcast(_ItemIndex(chosen, matching))
 
-        @F.arrow_udf("array<struct<item_id: bigint, edits: int>>")
+        @F.arrow_udf("array<struct<item_id: bigint, partial: boolean, edits: int>>")
         def leaks(texts: pa.Array) -> pa.Array:
             return pa.array(
                 [found for some in text_slices(texts, 1 << 22) for found in index.value.search(some)], _LEAKS
@@ -126,8 +133,14 @@ class _SizeClass:
 
 class _ItemIndex:
     def __init__(self, items: pa.Table, matching: Matching):
-        self._ids, self._matching = items["item_id"].to_pylist(), matching
-        self._words, counts = plain_words(items["text"].combine_chunks())
+        wholes = items["text"].combine_chunks()
+        split = pc.split_pattern(wholes, "\n")
+        lines, owners = split.flatten(), split.value_parent_indices().to_numpy()
+        alone = (plain_words(lines).counts >= matching.line_words) & (split.value_lengths().to_numpy()[owners] > 1)
+        ids, self._matching = items["item_id"].to_pylist(), matching
+        # From here on, such a line is an item too.
+        self._names = [(item_id, False) for item_id in ids] + [(ids[owner], True) for owner in owners[alone]]
+        self._words, counts = plain_words(pa.concat_arrays([wholes, lines.filter(alone)]))
         self._bounds = bounds_of(counts)
         self._grams = HashIndex(np.unique(gram_hashes(self._words, _GRAM)))
 
@@ -140,18 +153,19 @@ class _ItemIndex:
             for kind in np.unique(classes)
         ]
 
-    def search(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
+    def search(self, texts: pa.Array) -> list[list[tuple[int, bool, int]]]:
         hashes, counts = plain_words(texts)
         # Filler follows each text, so that no window reaches into the next one.
-        bounds, found = bounds_of(counts + _LONGEST_WINDOW), [[] for _ in range(len(texts))]
+        bounds, found = bounds_of(counts + _LONGEST_WINDOW), [defaultdict(list) for _ in range(len(texts))]
         words = np.zeros(bounds[-1], np.uint64)
         words[ranges(bounds[:-1], counts)] = hashes
         for (text, item), passages in self._passages(words, bounds).items():
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
             edits = min(substring_distance(pattern, words[start:stop].tolist()) for start, stop in _merged(passages))
             if edits <= self._matching.edits(len(pattern)):
-                found[text].append((self._ids[item], edits))
-        return found
+                item_id, partial = self._names[item]
+                found[text][item_id].append((partial, edits))
+        return [[(item_id, *min(matches)) for item_id, matches in by_item.items()] for by_item in found]
 
     def _passages(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int]]]:
         """For each text and item that collide, the ranges of words in which the whole item could then lie."""

@@ -82,3 +82,10 @@ def test_empty_tables_and_no_shuffle(spark):
     assert "Exchange" not in physical_plan(kept)
     assert kept.count() == 1
     assert records(find_contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 9))]))) == []
+
+
+def test_a_long_line_of_an_item_is_a_partial_leak(spark):
+    lines = [prose("first", 12), prose("middle", 30), prose("last", 6)]
+    docs = documents(spark, [(1, " ".join(lines)), (2, f"{prose(2, 20)} {lines[0]}\n{lines[2]}"), (3, lines[2])])
+    found = records(find_contamination(docs, benchmark(spark, [(7, "\n".join(lines))])).orderBy("doc_id"))
+    assert [[tuple(leak.values()) for leak in row["leaks"]] for row in found] == [[(7, False, 0)], [(7, True, 0)], []]
