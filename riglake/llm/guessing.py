@@ -3,11 +3,11 @@
 Costs are in bits, the base-two logarithm of the guesses, so that those of a value's segments add up.
 """
 
+import heapq
 import math
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 # Well-known passwords and placeholders, the most used first.
@@ -31,13 +31,15 @@ _KEYS = {
     for row, keys in enumerate(rows)
     for column, key in enumerate(keys)
 }
+_SHIFTED = frozenset("".join(SHIFTED_ROWS))
 _NEIGHBOURS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)?[0-9]{2}"
 _DATE_ORDERS = ((_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR), (_YEAR, _MONTH, _DAY))
 _DATE_GUESSES = {re.compile(f"(?=({'[-/._]?'.join(order)}))"): 365 * 100 for order in _DATE_ORDERS}
 _DATE_GUESSES[re.compile("(?=((?:19|20)[0-9]{2}))")] = 100
-_REPEAT = re.compile(r"(?=((.{1,16}?)\2{1,64}))")
+# Short repeats from every place, and whole ones of any length.
+_REPEATS = (re.compile(r"(?=((.{1,16}?)\2{1,16}))"), re.compile(r"((.{1,16}?)\2++)"))
 _LONGEST_WALK = 32
 # What it costs to guess which kind of pattern comes next.
 SEGMENT_BITS = 1.5
@@ -59,47 +61,51 @@ class Guesser:
 
     def cheapest(self, value: str) -> list[Segment]:
         """The segmentation of ``value`` whose bits sum to the least."""
-        ending = defaultdict(list)
-        for match in self.matches(value):
-            ending[match.end].append(match)
-        per_character, least, last, brute_from = brute_force_bits(value), [0.0], [], 0
-        for end in range(1, len(value) + 1):
+        # For each beginning of the value: its least cost, and the start and the pattern of its last segment.
+        least = array("d", [0.0]) + array("d", [math.inf]) * len(value)
+        starts, patterns = array("q", [0]) * len(least), [""] * len(least)
+
+        def offer(start: int, end: int, pattern: str, bits: float) -> None:
+            if (total := least[start] + bits + SEGMENT_BITS) < least[end]:
+                least[end], starts[end], patterns[end] = total, start, pattern
+
+        matches, per_character, brute_from = self.matches(value), brute_force_bits(value), 0
+        match = next(matches, None)
+        for place in range(len(value)):
+            while match and match.start == place:
+                offer(*match)
+                match = next(matches, None)
             # A brute-force span costs the same for each character, so only its best start so far matters.
-            if least[end - 1] <= least[brute_from] + (end - 1 - brute_from) * per_character:
-                brute_from = end - 1
-            options = [
-                Segment(brute_from, end, "brute_force", (end - brute_from) * per_character), *ending.pop(end, ())
-            ]
-            best = min(options, key=lambda option: least[option.start] + option.bits)
-            last.append(best._replace(bits=best.bits + SEGMENT_BITS))
-            least.append(least[best.start] + last[-1].bits)
-        segments = last[-1:]
-        while segments and segments[-1].start:
-            segments.append(last[segments[-1].start - 1])
+            if least[place] <= least[brute_from] + (place - brute_from) * per_character:
+                brute_from = place
+            offer(brute_from, place + 1, "brute_force", (place + 1 - brute_from) * per_character)
+
+        segments, end = [], len(value)
+        while end:
+            segments.append(Segment(starts[end], end, patterns[end], least[end] - least[starts[end]]))
+            end = starts[end]
         return segments[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
-        """Every part of ``value`` that is a word, a date, a repeat, a keyboard walk or a run of the alphabet."""
-        return chain(self._words(value), _dates(value), self._repeats(value), _walks(value), _sequences(value))
+        """The parts of ``value`` that are words, dates, repeats, keyboard walks or runs of the alphabet, by start."""
+        dates = (_dates(value, pattern) for pattern in _DATE_GUESSES)
+        repeats = (self._repeats(value, pattern) for pattern in _REPEATS)
+        kinds = self._words(value), *dates, *repeats, _walks(value), _sequences(value)
+        return heapq.merge(*kinds, key=lambda match: match.start)
 
     def _words(self, value: str) -> Iterator[Segment]:
-        lower = "".join(character.lower()[0] for character in value)
-        plain = lower.translate(LOOKALIKES)
+        plain = "".join(character.lower()[0] for character in value).translate(LOOKALIKES)
         for start in range(len(value)):
             end = start + 1
             while end <= len(value) and (word := plain[start:end]) in self._prefixes:
                 if word in self._ranks:
-                    written = value[start:end]
-                    capitals = 0 if written == lower[
-                        start:end
-                    ] else 1 if written.isupper() or written[1:].islower() else len(word)
-                    disguised = sum(one != other for one, other in zip(word, lower[start:end]))
-                    yield Segment(start, end, "word", math.log2(self._ranks[word]) + capitals + disguised)
+                    bits = math.log2(self._ranks[word]) + _spelling_bits(word, value[start:end])
+                    yield Segment(start, end, "word", bits)
                 end += 1
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
+    def _repeats(self, value: str, pattern: re.Pattern) -> Iterator[Segment]:
         unit_bits = {}
-        for match in _REPEAT.finditer(value):
+        for match in pattern.finditer(value):
             whole, unit = match.groups()
             if unit not in unit_bits:
                 unit_bits[unit] = sum(segment.bits for segment in self.cheapest(unit)) - SEGMENT_BITS
@@ -113,10 +119,17 @@ def brute_force_bits(value: str) -> float:
     return math.log2(min(choices, 16) if re.fullmatch("[0-9a-f]+", value) else max(choices, 1))
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, guesses in _DATE_GUESSES.items():
-        for match in pattern.finditer(value):
-            yield Segment(*match.span(1), "date", math.log2(guesses) + (0 if match[1].isdigit() else 2))
+def _spelling_bits(word: str, written: str) -> int:
+    """A bit for each lookalike, and for capitals one if they stand in a usual way or else one for each letter."""
+    lookalikes = sum(one != other for one, other in zip(word, written.lower()))
+    if written == written.lower():
+        return lookalikes
+    return lookalikes + (1 if written in (written.upper(), written.capitalize()) else len(word))
+
+
+def _dates(value: str, pattern: re.Pattern) -> Iterator[Segment]:
+    for match in pattern.finditer(value):
+        yield Segment(*match.span(1), "date", math.log2(_DATE_GUESSES[pattern]) + (0 if match[1].isdigit() else 2))
 
 
 def _walks(value: str) -> Iterator[Segment]:
@@ -124,25 +137,21 @@ def _walks(value: str) -> Iterator[Segment]:
     keys = [_KEYS.get(character, (-9, -9)) for character in value]
     steps = [(to[0] - at[0], to[1] - at[1]) for at, to in zip(keys, keys[1:])]
     for start in range(len(steps)):
-        turns = 0
+        turns, shifts = 0, int(value[start] in _SHIFTED)
         for place in range(start, min(start + _LONGEST_WALK, len(steps))):
             if steps[place] not in _NEIGHBOURS:
                 break
             turns += place == start or steps[place] != steps[place - 1]
-            if place > start:
-                walk = value[start : place + 2]
-                shifts = sum(key in SHIFTED_ROWS[_KEYS[key][0]] for key in walk)
-                guesses = len(_KEYS) / 2 * len(walk) * len(_NEIGHBOURS) ** turns
-                yield Segment(
-                    start, place + 2, "keyboard_walk", math.log2(guesses) + min(shifts, len(walk) - shifts + 1)
-                )
+            shifts += value[place + 1] in _SHIFTED
+            if (length := place + 2 - start) > 2:
+                guesses = len(_SHIFTED) * length * len(_NEIGHBOURS) ** turns * 2 ** min(shifts, length - shifts + 1)
+                yield Segment(start, start + length, "keyboard_walk", math.log2(guesses))
 
 
 def _sequences(value: str) -> Iterator[Segment]:
-    for start in range(len(value) - 2):
-        step, end = ord(value[start + 1]) - ord(value[start]), start + 2
-        while abs(step) == 1 and end < min(
-            len(value), start + _LONGEST_WALK
-        ) and ord(value[end]) - ord(value[end - 1]) == step:
-            end += 1
-            yield Segment(start, end, "sequence", math.log2(2 * 26 * (end - start)))
+    steps = [ord(to) - ord(at) for at, to in zip(value, value[1:])]
+    for start, step in enumerate(steps):
+        for place in range(start + 1, min(start + _LONGEST_WALK, len(steps))):
+            if abs(step) != 1 or steps[place] != step:
+                break
+            yield Segment(start, place + 2, "sequence", math.log2(2 * 26 * (place + 2 - start)))

@@ -98,9 +98,8 @@ def _spans(text: str, guesser: Guesser, min_bits: float) -> Iterator[tuple]:
         for match in re.finditer(shape.pattern, text, re.ASCII):
             if len(match[1]) >= shape.shortest:
                 yield kind, *match.span(1), None, None
-    for start, end in {
-        match.span(match.lastindex) for context in CONTEXTS for match in re.finditer(context, text, re.ASCII)
-    }:
+    in_context = (match for context in CONTEXTS for match in re.finditer(context, text, re.ASCII))
+    for start, end in {match.span(match.lastindex) for match in in_context}:
         segments = guesser.cheapest(text[start:end])
         if (bits := sum(segment.bits for segment in segments)) >= min_bits:
             yield UNGUESSABLE, start, end, bits, [segment.pattern for segment in segments]

@@ -21,6 +21,7 @@ GUESSER = Guesser(["horse", "battery"])
         ("P@ssw0rd1987", ["word", "date"]),
         ("horse31-12-1999battery", ["word", "date", "word"]),
         ("x7x7x7x7", ["repeat"]),
+        ("z" * 99, ["repeat"]),
         ("zxcvbnhy6", ["keyboard_walk"]),
         ("mnopqrs", ["sequence"]),
         ("hello9Kq%2v", ["word", "brute_force"]),
