@@ -22,6 +22,7 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The standard parser fails on an unknown marked section, which browsers read as a comment, and on a reference with
 # thousands of digits.
@@ -48,7 +49,8 @@ class Block:
 
 def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and the block-level elements, both in page order. Broken markup is mended much as in a browser."""
-    parser = _BlockParser()
+    parser, unfinished = _BlockParser(), _TAG_START.search(html, html.rfind(">") + 1)
+    html = html[: unfinished.start()] if unfinished else html
     parser.feed(_ENDLESS_REFERENCE.sub("�", _MARKED_SECTION.sub("<!?", html)))
     parser.close()
     parser.end_block()

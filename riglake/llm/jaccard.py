@@ -26,6 +26,7 @@ _ROW_COST = 64
 # A task compares at most this many sets of a list with as many others.
 _TILE = 256
 _BITMAP_WORDS = 4
+_ENTRY_FIELDS = ("id", "size", "reach", "scans", "bitmap", "spare")
 
 
 def similarity_components(
@@ -41,11 +42,8 @@ def similarity_components(
     with one id and other texts are judged apart. A row with a null id links with nothing and has a null component.
     """
     with _joined(docs, words, percent, boundary) as join:
-        return materialize(
-            join.roots().select(
-                "doc.doc_id", F.col("size").alias("n_shingles"), F.col("root.doc_id").alias("component_id")
-            )
-        )
+        components = join.roots().select("doc.doc_id", "size", "root.doc_id")
+        return materialize(components.toDF("doc_id", "n_shingles", "component_id"))
 
 
 def similar_pairs(
@@ -68,8 +66,7 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75) -> DataFrame:
     """One unchanged row for each of the ``similarity_components``: that with the least id. Repeated rows come once."""
     with _joined(docs, words, percent, None) as join:
-        kept = join.roots().where("doc = root").groupBy("doc").agg((F.count("*") > 1).alias("repeated"))
-        kept = materialize(kept)
+        kept = materialize(join.roots().where("doc = root").groupBy("doc").agg((F.count("*") > 1).alias("repeated")))
     rows = docs.select(_doc_key(), F.struct("*").alias("row"))
     single = rows.join(kept.where("NOT repeated").hint("shuffle_hash"), "doc", "left_semi")
     if kept.where("repeated").isEmpty():
@@ -141,23 +138,13 @@ class _SetJoin:
         length = F.size("prefix").cast("double")
 
         def with_list(cost: Column, element: Column) -> Column:
-            return cost + _ROW_COST + F.least(
-                F.pow(2, F.shiftright(element, HASH_BITS) / STEPS_PER_DOUBLING), F.lit(_TILE)
-            )
+            frequency = F.pow(2, F.shiftright(element, HASH_BITS) / STEPS_PER_DOUBLING)
+            return cost + _ROW_COST + F.least(frequency, F.lit(_TILE))
 
+        as_small, as_large = _ROW_COST * length * (length - 1) / 2, F.aggregate("prefix", F.lit(0.0), with_list)
         # Four classes for each doubling of the size, so at most a few dozen rows.
-        classes = sorted(
-            self._prefixes()
-            .groupBy(F.floor(4 * F.log2("size")))
-            .agg(
-                F.max("size").alias("largest"),
-                F.sum(
-                    _ROW_COST * length * (length - 1) / 2 - F.aggregate("prefix", F.lit(0.0), with_list)
-                ).alias("extra"),
-            )
-            .select("largest", "extra")
-            .collect()
-        )
+        by_size = self._prefixes().groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), F.sum(as_small - as_large))
+        classes = sorted(row[1:] for row in by_size.collect())
         costs = accumulate((extra for _, extra in classes), initial=0.0)
         return min(zip(costs, [0, *(largest for largest, _ in classes)]))[1]
 
@@ -172,31 +159,24 @@ class _SetJoin:
             overlap = F.col("size") - F.col("unshared") - F.greatest(place - 1, F.lit(0))
             return F.floor(overlap * (100 + self._percent) / self._percent) - F.col("size")
 
-        sets = self._prefixes().select(
-            "id", "size", (F.col("size") - F.size("shared")).alias("unshared"), _bitmap(), "prefix"
+        size = F.col("size")
+        spare = size * (100 - self._percent) / (100 + self._percent) - F.col("unshared")
+        elements = (
+            self._prefixes()
+            .withColumns({"unshared": size - F.size("shared"), "bitmap": _bitmap()})
+            .select("*", F.posexplode("prefix").alias("place", "element"))
+            .withColumns({"reach": reach(F.col("place")), "spare": spare})
         )
-        own = ["id", "size", "unshared", "bitmap"]
-        elements = sets.select(
-            *own, "prefix", F.posexplode("prefix").alias("place", "element")
-        ).withColumn("reach", reach(F.col("place")))
         pairs = (
-            elements.where(F.col("size") <= boundary)
+            elements.where(size <= boundary)
             .withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
-            .select(
-                *own,
-                "reach",
-                F.xxhash64("earlier", "element").alias("key"),
-                F.lit(2).alias("votes"),
-                F.lit(True).alias("scans"),
-            )
+            .withColumns({"key": F.xxhash64("earlier", "element"), "votes": F.lit(2), "scans": F.lit(True)})
         )
-        inverted = elements.where(F.greatest("size", "reach") > boundary).select(
-            *own, "reach", F.col("element").alias("key"), F.lit(1).alias("votes"), (
-                F.col("size") > boundary
-            ).alias("scans")
+        inverted = elements.where(F.greatest(size, "reach") > boundary).withColumns(
+            {"key": F.col("element"), "votes": F.lit(1), "scans": size > boundary}
         )
-        spare = F.col("size") * (100 - self._percent) / (100 + self._percent) - F.col("unshared")
-        return pairs.unionByName(inverted).withColumn("spare", spare).drop("unshared")
+        columns = ["key", "votes", *_ENTRY_FIELDS]
+        return pairs.select(*columns).unionByName(inverted.select(*columns))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those pairs of ``left`` and ``right`` that link, with their ``similarity``."""
@@ -236,7 +216,7 @@ def _may_link(one: Column, other: Column) -> Column:
 
 
 def _entry(*more: str) -> Column:
-    return F.struct("id", "size", "reach", "scans", "bitmap", "spare", *more)
+    return F.struct(*_ENTRY_FIELDS, *more)
 
 
 def _head_pairs(entries: DataFrame, merit: Column) -> DataFrame:
@@ -284,9 +264,8 @@ def _candidates(entries: DataFrame) -> DataFrame:
 
     def tiled(side: DataFrame, own: Column, across: Column, *names: str) -> DataFrame:
         everywhere = F.explode(F.sequence(F.lit(0), across - 1))
-        return side.select(
-            "key", F.pmod(F.xxhash64("id"), own), everywhere, _entry("root", "is_outsider", "votes")
-        ).toDF("key", *names)
+        entry = _entry("root", "is_outsider", "votes")
+        return side.select("key", F.pmod(F.xxhash64("id"), own), everywhere, entry).toDF("key", *names)
 
     one, other = F.col("one"), F.col("other")
     first_sight = (one["root"] != other["root"]) & (~other["is_outsider"] | (one["id"] < other["id"]))

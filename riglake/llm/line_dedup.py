@@ -19,12 +19,8 @@ def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 50, min_lines: in
     and get the same result. A null id sorts first, and other texts under one id sort by their hash. Columns with
     the names of the added ones are replaced.
     """
-    return _rewritten(docs, min_chars, min_lines).select(
-        F.col("row")
-        .withField("removed_runs", F.col("runs"))
-        .withField("removed_lines", F.col("removed_lines"))
-        .alias("row")
-    ).select("row.*")
+    row = F.col("row").withField("removed_runs", F.col("runs")).withField("removed_lines", F.col("removed_lines"))
+    return _rewritten(docs, min_chars, min_lines).select(row.alias("row")).select("row.*")
 
 
 def without_repeated_lines(docs: DataFrame, *, min_chars: int = 50, min_lines: int = 1) -> DataFrame:

@@ -21,13 +21,15 @@ from riglake.llm.arrays import flat_lists, list_array, ranges, run_bounds
 from riglake.llm.hilbert import Curve
 from riglake.llm.runtime import prepare
 from riglake.operators.numbering import with_row_number
-from riglake.operators.rows import join_lookup
+from riglake.operators.rows import join_lookup, parameter_rows
 from riglake.scratch import Workspace, materialize
 
 _MATCHES = "probe_id bigint, vec_id bigint, score double"
 _BLOCK_ROWS = 4096
 _PROBES_AT_ONCE = 256
 
+_Rows = pa.Table | pa.RecordBatch
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -54,11 +56,12 @@ def nearest_neighbours(
         points = workspace.materialize(_points(rows, queries, count + 1))
         sample = points.where("is_probe").orderBy("digest").limit(sample_rows).select("vec_id", "embedding").toArrow()
         if len(sample):
-            places = _places(workspace, points, [Curve.fit(_matrix(sample), seed) for seed in range(curves)])
+            fitted = [Curve.fit(_matrix(sample["embedding"]), seed) for seed in range(curves)]
+            places = _places(workspace, points, fitted)
             window = max(_needed_window(places, _brute_force(points, sample, count + 1), recall), count)
             matches = _scan_windows(points, places, window, count + 1)
         else:
-            matches = vectors.sparkSession.createDataFrame([], _MATCHES)
+            matches = parameter_rows(vectors.sparkSession, [], _MATCHES)
 
         found = (
             _best(matches, count + 1)
@@ -103,7 +106,8 @@ def _places(workspace: Workspace, points: DataFrame, curves: Sequence[Curve]) ->
 
     @F.arrow_udf("array<bigint>")
     def keys(embeddings: pa.Array) -> pa.Array:
-        matrix = _matrix({"embedding": embeddings}, len(curves[0].centre))
+        matrix = _matrix(embeddings, len(curves[0].centre))
+        # A vector that lies wholly outside the sample's dimensions still needs some direction.
         matrix[~matrix.any(axis=1), 0] = 1.0
         return list_array(
             np.column_stack([curve.keys(matrix) for curve in curves]).ravel(), np.full(len(matrix), len(curves))
@@ -115,11 +119,9 @@ def _places(workspace: Workspace, points: DataFrame, curves: Sequence[Curve]) ->
 
 
 def _brute_force(points: DataFrame, sample: pa.Table, count: int) -> DataFrame:
-    probes = sample["vec_id"].to_numpy(), _matrix(sample)
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _top_matches(*probes, batch["vec_id"].to_numpy(), _matrix(batch), count)
+            yield from _top_matches(sample, batch, count)
 
     return _best(points.select("vec_id", "embedding").mapInArrow(scan, _MATCHES), count)
 
@@ -140,12 +142,8 @@ def _scan_windows(points: DataFrame, places: DataFrame, window: int, count: int)
     size = min(window, _BLOCK_ROWS)
     placed = points.join(places, "vec_id").select("vec_id", "embedding", "is_probe", F.explode("places").alias("place"))
     touched = F.sequence(F.floor((F.col("place") - window) / size), F.floor((F.col("place") + window) / size))
-    members = placed.select(
-        "vec_id", "embedding", F.floor(F.col("place") / size).alias("block"), F.lit(0).alias("probes")
-    )
-    probes = placed.where("is_probe").select(
-        "vec_id", "embedding", F.explode(touched).alias("block"), F.lit(1).alias("probes")
-    )
+    members = placed.withColumns({"block": F.floor(F.col("place") / size), "probes": F.lit(0)})
+    probes = placed.where("is_probe").withColumns({"block": F.explode(touched), "probes": F.lit(1)})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
@@ -158,13 +156,11 @@ def _scan_windows(points: DataFrame, places: DataFrame, window: int, count: int)
                 if not probing:
                     held.append(rows)
                 elif held:
-                    known = pa.Table.from_batches(held)
-                    yield from _top_matches(
-                        rows["vec_id"].to_numpy(), _matrix(rows), known["vec_id"].to_numpy(), _matrix(known), count
-                    )
+                    yield from _top_matches(rows, pa.Table.from_batches(held), count)
 
     return (
         members.unionByName(probes)
+        .select("block", "probes", "vec_id", "embedding")
         .repartition("block")
         .sortWithinPartitions("block", "probes")
         .mapInArrow(scan, _MATCHES)
@@ -177,29 +173,25 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return matches.withColumn("place", place).where(F.col("place") <= count).drop("place").distinct()
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch | dict, width: int | None = None) -> np.ndarray:
+def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """The embeddings in double precision, filled up with zeros or cut to ``width``."""
-    values, lengths = flat_lists(rows["embedding"])
+    values, lengths = flat_lists(embeddings)
     matrix = np.zeros((len(lengths), max(lengths.max(initial=0), width or 0)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix[:, :width]
 
 
-def _top_matches(
-    probe_ids: np.ndarray, probes: np.ndarray, member_ids: np.ndarray, members: np.ndarray, count: int
-) -> Iterator[pa.RecordBatch]:
+def _top_matches(probes: _Rows, members: _Rows, count: int) -> Iterator[pa.RecordBatch]:
     """A matrix product picks the contenders. Its rounding varies with a row's place, so they are summed anew."""
-    width, count = min(probes.shape[1], members.shape[1]), min(count, len(members))
-    members = np.ascontiguousarray(members[:, :width].T)
+    member_ids, count = members["vec_id"].to_numpy(), min(count, len(members))
+    by_dimension = np.ascontiguousarray(_matrix(members["embedding"]).T)
     for start in range(0, len(probes), _PROBES_AT_ONCE):
-        some = probes[start : start + _PROBES_AT_ONCE, :width]
-        rough = some @ members
-        rounding = 1e-12 * np.abs(some) @ np.abs(members).max(axis=1)
+        some = probes[start : start + _PROBES_AT_ONCE]
+        matrix = _matrix(some["embedding"], len(by_dimension))
+        rough = matrix @ by_dimension
+        rounding = 1e-12 * np.abs(matrix) @ np.abs(by_dimension).max(axis=1)
         rows, columns = np.nonzero(rough >= (np.partition(rough, -count, axis=1)[:, -count] - rounding)[:, None])
-        scores = sum(left[rows] * right[columns] for left, right in zip(some.T, members))
-        best = np.lexsort((member_ids[columns], -scores, rows))[
-            ranges(run_bounds(rows)[:-1], np.full(len(some), count))
-        ]
-        yield pa.record_batch(
-            {"probe_id": probe_ids[start + rows[best]], "vec_id": member_ids[columns[best]], "score": scores[best]}
-        )
+        scores = sum(left[rows] * right[columns] for left, right in zip(matrix.T, by_dimension))
+        contenders = {"probe_id": some["vec_id"].to_numpy()[rows], "vec_id": member_ids[columns], "score": scores}
+        order = np.lexsort((contenders["vec_id"], -scores, rows))
+        yield pa.record_batch(contenders).take(order[ranges(run_bounds(rows)[:-1], np.full(len(some), count))])

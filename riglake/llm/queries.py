@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.llm.decontamination import find_contamination
+from riglake.llm.extraction import train_extractor
 from riglake.llm.jaccard import similarity_components
 from riglake.llm.language import train_language_model
 from riglake.llm.line_dedup import remove_repeated_lines
 from riglake.llm.neighbours import nearest_neighbours
 from riglake.llm.packing import pack_pieces
 from riglake.llm.secret_scan import SHAPES, find_secrets, frequent_words
+from riglake.llm.threads import as_chats, link_replies
 from riglake.llm.tokens import token_pieces
 from riglake.llm.toxicity import ClassifierChain, train_chain
 from riglake.sources.tables import table_path
@@ -37,6 +39,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (F.col("p_toxic") >= TOXIC_FROM).alias("toxic"), "p_toxic", "p_junk")
 
 
+def article_texts(spark: SparkSession, data_dir: str, *labelled: DataFrame) -> DataFrame:
+    """The main text of every page, by a model trained on the pages' own labels or markup and on any further ones."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = train_extractor(pages, *labelled).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the later copies of repeated runs of lines, and what was removed."""
     deduplicated = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -73,6 +82,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def threaded_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a chat in reply order, without quotations."""
+    return as_chats(link_replies(read_table(spark, data_dir, "conversations")))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by shingles of five words and a similarity of 0.75."""
     return similarity_components(read_table(spark, data_dir, "documents"))

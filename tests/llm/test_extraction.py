@@ -24,8 +24,9 @@ from tests.support import tuples
         ('<p hidden>a<div style="display: none"><p>b</div>c', ["c"]),
         (f"<![odd]>a &#{'9' * 5000}; 1 < 2", ["a � 1 < 2"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<p>cut off" + " <a" * 100_000, ["cut off"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks(html, texts):
     assert [block.text for block in page_blocks(html)[0]] == texts
