@@ -28,8 +28,10 @@ _ROLLUP_HISTORY = replace(
     key=("cycle_at", *OPERATOR_ACTIVITY.key),
 )
 _SYNCED_TABLES = {
-    table.name: table for table in (*CATALOG_TABLES, *(feed.table for feed in FEEDS))
-} | {"ledger": LEDGER}
+    **{table.name: table for table in CATALOG_TABLES},
+    **{feed.table.name: feed.table for feed in FEEDS},
+    "ledger": LEDGER,
+}
 
 
 def sync_watch_cycles(spark: SparkSession, data: Data) -> DataFrame:

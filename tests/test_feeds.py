@@ -114,11 +114,12 @@ def test_a_full_extract_with_one_correction_builds_fact_rows_for_its_two_days_on
     assert tuples(store.snapshot().changed_keys(STOP_REPORTS.table, since_batch=1)) == [("s1",)]
 
     built = []
-    monkeypatch.setattr(
-        "riglake.marts.refresh.operator_days", lambda fact: built.extend(
-            tuples(fact, "session_id")
-        ) or operator_days(fact)
-    )
+
+    def watched(fact):
+        built.extend(tuples(fact, "session_id"))
+        return operator_days(fact)
+
+    monkeypatch.setattr("riglake.marts.refresh.operator_days", watched)
     assert refresh_operator_days(store) == 2
     assert built == [("s1",), ("s2",)]
     assert tuples(store.read(OPERATOR_ACTIVITY), "sessions_count") == [(1,)] * 5 + [(2,)]
