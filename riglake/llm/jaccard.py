@@ -16,6 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riglake.llm.runtime import shuffles_released
 from riglake.llm.shingles import HASH_BITS, STEPS_PER_DOUBLING, shingle_sets
 from riglake.operators.components import connected_components
 from riglake.operators.rows import first_per_key, join_lookup
@@ -25,6 +26,8 @@ from riglake.scratch import Workspace, materialize
 _ROW_COST = 64
 # A task compares at most this many sets of a list with as many others.
 _TILE = 256
+# No set asks more of its lists for a head than one of this size has.
+_HEAD_SIZE = 64
 _BITMAP_WORDS = 4
 _ENTRY_FIELDS = ("id", "size", "reach", "scans", "bitmap", "spare")
 
@@ -83,7 +86,7 @@ def _doc_key() -> Column:
 def _joined(docs: DataFrame, words: int, percent: int, boundary: int | None) -> Iterator["_SetJoin"]:
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
-    with Workspace(docs.sparkSession) as workspace:
+    with Workspace(docs.sparkSession) as workspace, shuffles_released(docs.sparkSession):
         described = workspace.materialize(shingle_sets(docs.select(_doc_key(), "text"), words, percent))
         yield _SetJoin(workspace, described, percent, boundary)
 
@@ -220,7 +223,11 @@ def _entry(*more: str) -> Column:
 
 
 def _head_pairs(entries: DataFrame, merit: Column) -> DataFrame:
-    """Pair each set with the two heads that most of its lists offer. A list's head is its entry of greatest merit."""
+    """Pair each set with the two heads that most of its lists offer. A list's head is its entry of greatest merit.
+
+    Heads only spare the final scan some work, so a large set asks just a share of its lists, picked by their keys.
+    """
+    entries = entries.where(F.pmod("key", F.lit(1 << 20)) * F.col("size") < _HEAD_SIZE << 20)
     heads = entries.groupBy("key").agg(F.max_by(_entry(), F.struct(merit, "id")).alias("head"))
     choice = F.row_number().over(Window.partitionBy("left").orderBy(F.desc("votes"), "right"))
     return (

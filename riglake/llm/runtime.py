@@ -3,6 +3,8 @@
 import functools
 import io
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, SparkSession
@@ -16,6 +18,7 @@ TUNING = {
     # Ten thousand long texts in one batch would take more memory than a Python worker should have.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @functools.lru_cache(maxsize=1)
@@ -33,6 +36,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each job's shuffle files when it ends, instead of at some later garbage collection.
+
+    This suits steps whose results are all written out, so that no shuffle is ever read again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column as Arrow needs it: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
