@@ -7,7 +7,7 @@ fitted ones it would trust its predecessors too much.
 A word counts by being there, however long the text is, so that one insult is not diluted by a long document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riglake.llm.arrays import HashIndex, distinct_per_group, flat_lists, list_array, owners_of, text_slices
+from riglake.llm.arrays import HashIndex, bounds_of, distinct_per_group, flat_lists, list_array, owners_of, text_slices
 from riglake.llm.optimize import minimize
 from riglake.llm.runtime import prepare, valid_text
 from riglake.llm.words import plain_words
@@ -26,17 +26,39 @@ from riglake.scratch import Workspace
 # The G statistic that chance exceeds for one word in a thousand.
 _SIGNIFICANT = 10.83
 _NO_FOLD = -1
+_BLOCK_TEXTS = 512
 
 
 class _Presence(NamedTuple):
-    """A sparse matrix of which vocabulary words occur in which texts."""
+    """A sparse matrix of zeros and ones: the vocabulary words of all texts end to end, and how many each text has."""
 
-    texts: np.ndarray
     words: np.ndarray
-    size: int
+    counts: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.texts, weights[self.words], self.size)
+        """For each text, the sum of its words' weights."""
+        sums = np.zeros(len(self.counts))
+        for texts, block in self._blocks():
+            sums[texts] = np.add.reduceat(np.append(weights.take(block.words), 0), bounds_of(block.counts)[:-1])
+        return sums * (self.counts > 0)
+
+    def spread(self, values: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` words, the sum of the values of the texts that have it."""
+        sums = np.zeros(size)
+        for texts, block in self._blocks():
+            sums += np.bincount(block.words, np.repeat(values[texts], block.counts), size)
+        return sums
+
+    def renamed(self, names: np.ndarray) -> "_Presence":
+        """The matrix with new numbers for its words. Those with a negative one are left out."""
+        words = np.concatenate([self.words[:0], *(names[block.words] for _, block in self._blocks())])
+        return _Presence(words[words >= 0], self.times(names >= 0).astype(int))
+
+    def _blocks(self) -> Iterator[tuple[slice, "_Presence"]]:
+        bounds = bounds_of(self.counts)
+        for start in range(0, len(self.counts), _BLOCK_TEXTS):
+            texts = slice(start, min(start + _BLOCK_TEXTS, len(self.counts)))
+            yield texts, _Presence(self.words[bounds[texts.start] : bounds[texts.stop]], self.counts[texts])
 
 
 @dataclass(frozen=True)
@@ -78,8 +100,7 @@ class ClassifierChain:
         return scored.where(F.array_max(F.array(*(f"p_{name}" for name in categories))) < threshold).select("row.*")
 
     def _predict(self, texts: pa.Array) -> np.ndarray:
-        words, counts = _known_words(self.vocabulary, *plain_words(texts))
-        presence, earlier = _Presence(owners_of(counts), words, len(texts)), np.empty((len(texts), 0))
+        presence, earlier = _known_words(self.vocabulary, *plain_words(texts)), np.empty((len(texts), 0))
         for link in self.links:
             earlier = np.column_stack([earlier, link.probabilities(presence, earlier)])
         return earlier
@@ -102,7 +123,7 @@ def train_chain(
     a category's probability stays low. ``penalty`` is the strength of the lasso on the word weights.
 
     Spark counts the words and picks each model's most telling ones, without looking at the fold which that model
-    will predict. Only their occurrences are collected for the fit.
+    will predict. A category's models are then fitted side by side, each in a task that holds those words' occurrences.
     """
     prepare(docs.sparkSession)
     targets = F.array(*(F.coalesce(F.max(F.col(name).cast("int")), F.lit(-1)) for name in categories))
@@ -123,21 +144,13 @@ def train_chain(
         category_of, fold_of, hashes = (column.to_numpy() for column in chosen.columns)
         keys, slots = np.unique(hashes.view(np.uint64), return_inverse=True)
         vocabulary = HashIndex(keys)
-        presence, answers, fold = _collected(examples, vocabulary, len(categories))
-
-    links, earlier = [], np.empty((presence.size, 0))
-    for category, answer in enumerate(answers.T):
-        own = category_of == category
-        links.append(_fit(presence, slots[own & (fold_of == _NO_FOLD)], len(keys), earlier, answer, penalty))
-        if len(links) == len(categories):
-            break
-        unseen = np.empty(presence.size)
-        for held_out in range(folds):
-            hidden = np.where(fold == held_out, -1, answer)
-            link = _fit(presence, slots[own & (fold_of == held_out)], len(keys), earlier, hidden, penalty)
-            unseen[fold == held_out] = link.probabilities(presence, earlier)[fold == held_out]
-        earlier = np.column_stack([earlier, unseen])
-    return ClassifierChain(tuple(categories), vocabulary, tuple(links))
+        encoded, models = workspace.materialize(_encoded(examples, vocabulary)), []
+        for category in range(len(categories)):
+            # Nothing follows the last category, so it needs no out-of-fold models.
+            held_outs = range(_NO_FOLD, folds if category + 1 < len(categories) else 0)
+            words = {fold: np.sort(slots[(category_of == category) & (fold_of == fold)]) for fold in held_outs}
+            models.append(_fit_category(encoded, words, len(keys), tuple(models), penalty))
+    return ClassifierChain(tuple(categories), vocabulary, tuple(by_fold[_NO_FOLD] for by_fold in models))
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -145,9 +158,10 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([list_array(hashes.view(np.int64), counts) for hashes, counts in parts])
 
 
-def _known_words(vocabulary: HashIndex, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _known_words(vocabulary: HashIndex, hashes: np.ndarray, counts: np.ndarray) -> _Presence:
     places, slots = vocabulary.find(hashes.view(np.uint64))
-    return distinct_per_group(slots.astype(np.int32), np.bincount(owners_of(counts)[places], minlength=len(counts)))
+    known_counts = np.bincount(owners_of(counts)[places], minlength=len(counts))
+    return _Presence(*distinct_per_group(slots.astype(np.int32), known_counts))
 
 
 def _telling_words(examples: DataFrame, categories: int, folds: int, count: int) -> DataFrame:
@@ -194,49 +208,69 @@ def _g_statistic(with_word: Sequence[Column], totals: Sequence[int]) -> Column:
     return 2 * sum(terms, F.lit(0.0))
 
 
-def _collected(examples: DataFrame, vocabulary: HashIndex, categories: int) -> tuple[_Presence, np.ndarray, np.ndarray]:
+def _encoded(examples: DataFrame, vocabulary: HashIndex) -> DataFrame:
     @F.arrow_udf("array<int>")
     def known(words: pa.Array) -> pa.Array:
         return list_array(*_known_words(vocabulary, *flat_lists(words)))
 
-    encoded = examples.withColumn("words", known("words"))
-    table = first_per_key(encoded, ["doc_id"], ["fold", "words"]).toArrow().sort_by("doc_id")
-    words, counts = flat_lists(table["words"])
-    answers = flat_lists(table["targets"])[0].reshape(-1, categories)
-    return _Presence(owners_of(counts), words, len(table)), answers, table["fold"].to_numpy()
+    return first_per_key(examples.withColumn("words", known("words")), ["doc_id"], ["fold", "words"])
 
 
-def _fit(
-    presence: _Presence,
-    words: np.ndarray,
+def _fit_category(
+    encoded: DataFrame,
+    words: Mapping[int, np.ndarray],
     vocabulary_size: int,
-    earlier: np.ndarray,
-    answer: np.ndarray,
+    before: Sequence[Mapping[int, Link]],
     penalty: float,
-) -> Link:
-    """Logistic regression on some of the words and on the rows whose answer is not negative."""
-    labelled, words = answer >= 0, np.sort(words)
-    used = labelled[presence.texts] & np.isin(presence.words, words)
-    matrix = _Presence(presence.texts[used], np.searchsorted(words, presence.words[used]), presence.size)
-    dense = np.column_stack([earlier, np.ones(presence.size)])
-    prior = np.log((np.sum(answer == 1) + 0.1) / (np.sum(answer == 0) + 0.9))
+) -> dict[int, Link]:
+    """The next category's model for each held-out fold in ``words``, given the models of the categories ``before``."""
+
+    def fit(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        held_out, order = key[0].as_py(), np.argsort(sample["doc_id"])
+        presence, fold = _Presence(*flat_lists(sample["words"].take(order))), sample["fold"].to_numpy()[order]
+        earlier = np.empty((len(fold), 0))
+        for by_fold in before:
+            unseen = sum((fold == own) * by_fold[own].probabilities(presence, earlier) for own in np.unique(fold))
+            earlier = np.column_stack([earlier, unseen])
+        answer = flat_lists(sample["targets"])[0].reshape(len(fold), -1)[order, len(before)]
+        names = np.full(vocabulary_size, -1, np.int32)
+        names[words[held_out]] = np.arange(len(words[held_out]))
+        link = _fit(presence, names, earlier, np.where(fold == held_out, -1, answer), penalty)
+        return pa.table({"held_out": [key[0]]} | {name: [value] for name, value in vars(link).items()})
+
+    copies = encoded.withColumn("held_out", F.explode(F.lit(list(words)))).repartition(4 * len(words), "held_out")
+    schema = "held_out int, word_weights array<double>, earlier_weights array<double>, bias double"
+    fitted = copies.groupBy("held_out").applyInArrow(fit, schema).collect()
+    untrained = Link(np.zeros(vocabulary_size), np.zeros(len(before)), _prior(np.empty(0)))
+    return dict.fromkeys(words, untrained) | {held_out: Link(*map(np.array, link)) for held_out, *link in fitted}
+
+
+def _fit(presence: _Presence, names: np.ndarray, earlier: np.ndarray, answer: np.ndarray, penalty: float) -> Link:
+    """Logistic regression on the words that ``names`` numbers and on the rows whose answer is not negative."""
+    labelled, matrix, count, prior = answer >= 0, presence.renamed(names), np.sum(names >= 0), _prior(answer)
+    dense = np.column_stack([earlier, np.ones(len(answer))])
     # The search steps further along rare features, whose gradients are small.
-    scale = (np.concatenate([np.bincount(matrix.words, minlength=len(words)), labelled @ dense**2]) + 1.0) ** -0.25
+    scale = (np.concatenate([matrix.spread(labelled, count), labelled @ dense**2]) + 1.0) ** -0.25
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        by_word, others = np.split(point * scale, [len(words)])
+        by_word, others = np.split(point * scale, [count])
         margin = matrix.times(by_word) + dense @ others + prior
         error = (_sigmoid(margin) - answer) * labelled
         magnitude = np.sqrt(by_word**2 + 0.01)
         loss = (np.logaddexp(0, margin) - answer * margin) @ labelled + penalty * magnitude.sum() + others @ others / 2
-        by_word_slope = np.bincount(matrix.words, error[matrix.texts], len(words)) + penalty * by_word / magnitude
+        by_word_slope = matrix.spread(error, count) + penalty * by_word / magnitude
         return loss, np.concatenate([by_word_slope, error @ dense + others]) * scale
 
-    by_word, others = np.split(minimize(objective, len(scale)) * scale, [len(words)])
-    weights = np.zeros(vocabulary_size)
-    weights[words] = by_word
+    by_word, others = np.split(minimize(objective, len(scale)) * scale, [count])
+    weights = np.zeros(len(names))
+    weights[names >= 0] = by_word
     return Link(weights, others[:-1], float(others[-1] + prior))
 
 
+def _prior(answer: np.ndarray) -> float:
+    """The log-odds of the category, as if one more document were in it with a chance of a tenth."""
+    return float(np.log((np.sum(answer == 1) + 0.1) / (np.sum(answer == 0) + 0.9)))
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
