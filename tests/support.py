@@ -42,6 +42,8 @@ def start_spark(scratch: Path) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.maxMetadataStringLength", "1000")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
