@@ -5,6 +5,7 @@ escapes make no difference and keys stand in the file's order. Several terms sha
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from riglake.sources.uploads import Uploads
 QUICK_SEARCH_MATCHES = 20
 
 
+@cache
 def _searched_json() -> Column:
     return json.let(json.let(F.col("json_text"), json.without_repeated_keys), json.squeezed)
 
