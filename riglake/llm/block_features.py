@@ -10,8 +10,8 @@ from typing import NamedTuple
 from riglake.llm.blocks import Block, Element
 
 FEATURE_COUNT = 1 << 14
-# A block and the one before it are siblings, near relatives or neither.
-EDGE_KINDS = 3
+# A block and the one before it are siblings, near relatives or neither, or only one of them is furniture.
+_SIBLINGS, _NEAR, _FAR, _BORDER = range(EDGE_KINDS := 4)
 
 # The tags, and the words in class, id and role, with which pages commonly mark their content and their furniture.
 CONTENT_TAGS = frozenset({"article", "main"})
@@ -19,7 +19,7 @@ CONTENT_WORDS = frozenset("article body content entry main post prose story text
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
 FURNITURE_WORDS = re.compile(
     r"(?:ad|alert|banner|cta|foot|head|login|meta|modal|popup|search|side|tag|toc|top)s?$"
-    r"|advert|aside|breadcrumb|cmt|comment|complementary|consent|contentinfo|cookie|copyright|dialog|disclaimer"
+    r"|advert|aside|breadcrumb|cmt|comment(?!ary)|complementary|consent|contentinfo|cookie|copyright|dialog|disclaim"
     r"|discussion|disqus|footer|gdpr|header|legal|masthead|menu|nav|newsletter|notice|pager|pagination|promo"
     r"|recommend|related|repl[yi]|respon(?:d|se)|shar[ei]|sidebar|signup|social|sponsor|subscri|teaser|toolbar"
     r"|topbar|widget"
@@ -84,15 +84,16 @@ def describe_blocks(blocks: list[Block], settings: dict[Element, Setting]) -> It
         if not settings[block.element].in_furniture:
             prose[block.element.parent] += len(block.text) - block.linked
     core, most = max(prose.items(), key=lambda entry: entry[1], default=(None, 0))
-    title = next(
-        (block for block in blocks if block.element.tag == "h1" and not settings[block.element].in_furniture), None
-    )
+    # A site's own name may be a first heading too, so the title is the last one before the prose ends.
+    end = max((place for place, block in enumerate(blocks) if block.element.parent is core), default=0)
+    headings = (block for block in blocks[end::-1] if block.element.tag == "h1")
+    title = next((block for block in headings if not settings[block.element].in_furniture), None)
     has_content = any(settings[block.element][1:] == (True, False) for block in blocks)
 
-    in_core, by_title = {None: False}, {None: False}
-    for element in list(settings)[1:]:
-        in_core[element] = element is core or in_core[element.parent]
-        by_title[element] = (title is not None and element is title.element.parent) or by_title[element.parent]
+    in_core, by_title = _within(settings, {core}), _within(settings, {title and title.element.parent})
+    articles = {element for element in list(settings)[1:] if element.tag == "article"}
+    in_article = _within(settings, {element for element in articles if not settings[element].in_furniture})
+    title_in_article = title is not None and in_article[title.element]
 
     previous, side = None, "before" if title else "no"
     for place, block in enumerate(blocks):
@@ -102,7 +103,8 @@ def describe_blocks(blocks: list[Block], settings: dict[Element, Setting]) -> It
             f"tag {element.tag} {in_core[element]}",
             f"zone {setting.in_content} {setting.in_furniture} {has_content}",
             f"furniture {setting.in_furniture}",
-            f"place {in_core[element]} {by_title[element]} {side}",
+            f"article {in_article[element]} {title_in_article} {setting.in_furniture}",
+            f"place {in_core[element]} {by_title[element]} {side} {setting.in_furniture}",
             f"core child {parent is core} {block is title}",
             f"sibling prose {5 * prose[parent] // (most + 1)}",
             f"sibling links {4 * linked[parent] // (linked[parent] + prose[parent] + 1)}",
@@ -112,9 +114,25 @@ def describe_blocks(blocks: list[Block], settings: dict[Element, Setting]) -> It
             f"copyright {'©' in text}",
             f"edge {place == 0} {place == len(blocks) - 1}",
         ]
-        near = previous is not None and not {parent, parent and parent.parent}.isdisjoint((previous, previous.parent))
-        yield [*setting.features, *map(_feature, names)], 0 if parent is previous else 1 if near else 2
-        previous = parent
+        yield [*setting.features, *map(_feature, names)], _edge(previous or element, element, settings)
+        previous = element
+
+
+def _edge(one: Element, other: Element, settings: dict[Element, Setting]) -> int:
+    if settings[one].in_furniture != settings[other].in_furniture:
+        return _BORDER
+    if one.parent is other.parent:
+        return _SIBLINGS
+    ancestors = [{element.parent, element.parent and element.parent.parent} for element in (one, other)]
+    return _NEAR if set.intersection(*ancestors) else _FAR
+
+
+def _within(settings: dict[Element, Setting], tops: set[Element | None]) -> dict[Element, bool]:
+    """Whether each element is one of ``tops`` or lies inside one."""
+    inside = {None: False}
+    for element in list(settings)[1:]:
+        inside[element] = element in tops or inside[element.parent]
+    return inside
 
 
 @functools.lru_cache(maxsize=1 << 16)

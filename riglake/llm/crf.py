@@ -32,7 +32,7 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, chains: Chains, labels: np.ndarray, features: int, edge_kinds: int, ridge: float = 1.0
+        cls, chains: Chains, labels: np.ndarray, features: int, edge_kinds: int, ridge: float = 0.2
     ) -> "ChainModel":
         """The model under which the labels are most likely, with a Gaussian prior."""
 
@@ -43,7 +43,7 @@ class ChainModel:
             loss, gradient = at(point).loss(chains, labels)
             return loss + ridge * point @ point / 2, gradient + ridge * point
 
-        return at(minimize(objective, features + 4 * edge_kinds, steps=80, tolerance=1e-4))
+        return at(minimize(objective, features + 4 * edge_kinds, tolerance=1e-5))
 
     def decode(self, chains: Chains) -> np.ndarray:
         """The most likely labels, by the Viterbi algorithm. A tie goes to 0."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riglake.llm.arrays import flat_lists, text_slices
-from riglake.llm.block_features import CONTENT_TAGS, EDGE_KINDS, FEATURE_COUNT, Setting, describe_blocks, settings_of
+from riglake.llm.block_features import EDGE_KINDS, FEATURE_COUNT, Setting, describe_blocks, settings_of
 from riglake.llm.blocks import Block, Element, page_blocks
 from riglake.llm.crf import ChainModel, Chains
 from riglake.llm.runtime import prepare, valid_text
@@ -68,9 +68,8 @@ def train_extractor(*labelled: DataFrame, max_pages: int = 1_000) -> Extractor:
     """
     examples = pa.concat_tables(_examples(pages, max_pages) for pages in labelled)
     chains = Chains(*flat_lists(pc.list_flatten(examples["features"])), *flat_lists(examples["edges"]))
-    return Extractor(
-        ChainModel.fit(chains, flat_lists(examples["labels"])[0].astype(np.intp), FEATURE_COUNT, EDGE_KINDS)
-    )
+    labels = flat_lists(examples["labels"])[0].astype(np.intp)
+    return Extractor(ChainModel.fit(chains, labels, FEATURE_COUNT, EDGE_KINDS))
 
 
 def sample_pages(pages: DataFrame, count: int) -> DataFrame:
@@ -97,10 +96,8 @@ def _examples(pages: DataFrame, max_pages: int) -> pa.Table:
 def _chains(html: str) -> Iterator[dict[str, tuple]]:
     blocks, elements = page_blocks(html)
     settings = settings_of(blocks, elements)
-    nodes = (
-        (*described, label)
-        for described, label in zip(describe_blocks(blocks, settings), _labels(blocks, elements, settings))
-    )
+    labels = _labels(blocks, elements, settings)
+    nodes = ((*described, label) for described, label in zip(describe_blocks(blocks, settings), labels))
     return (dict(zip(_EXAMPLES.names, zip(*some))) for some in batched(nodes, _CHAIN_BLOCKS))
 
 
@@ -111,7 +108,15 @@ def _labels(blocks: list[Block], elements: list[Element], settings: dict[Element
             mark = element.attributes.get(LABEL_ATTRIBUTE)
             inside[element] = inside[element.parent] if mark is None else mark == "1"
         return [inside[block.element] for block in blocks]
-    for element in elements:
-        inside[element] = (inside[element.parent] or element.tag in CONTENT_TAGS) and not settings[element].in_furniture
-    labels = [inside[block.element] and 4 * block.linked < 3 * len(block.text) for block in blocks]
-    return labels if any(labels) else []
+    content = [element for element in elements if not settings[element].in_furniture]
+    tag = "article" if any(element.tag == "article" for element in content) else "main"
+    for element in content:
+        inside[element] = inside[element.parent] or element.tag == tag
+    labels = [inside.get(block.element, False) and not _is_link_list(block) for block in blocks]
+    # Markup that takes in only a small part of the prose may well mark a teaser instead.
+    prose = [(len(block.text) - block.linked) * (block.element in inside) for block in blocks]
+    return labels if 3 * sum(compress(prose, labels)) > sum(prose) else []
+
+
+def _is_link_list(block: Block) -> bool:
+    return block.element.tag not in ("p", "h1") and 4 * block.linked >= 3 * len(block.text)
