@@ -5,6 +5,7 @@ still large gets a histogram of its own, and one that holds a single value, such
 histogram of the next column. The page is then a small top-k from the start of its bin.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riglake.operators.numbering import first_rows
-from riglake.operators.rows import union_tagged
+from riglake.operators.rows import labels_where, union_all
 
 MAX_PAGE_ROWS = 100
 
@@ -42,15 +43,21 @@ def take_pages(rows: DataFrame, order: Sequence[str], requests: Mapping[str, Pag
 
     The columns of ``order`` ascend with nulls last. No page sorts more than ``bin_rows`` rows besides its own.
     """
-    table = _Stretch(rows, order, bin_rows)
-
-    def take(page: Page) -> DataFrame:
-        nearby, before = table.around(page.first_row, page.last_row)
-        numbered = first_rows(nearby, list(map(F.asc_nulls_last, order)), page.last_row - before, "row_no")
-        shifted = numbered.select((F.col("row_no") + before).alias("row_no"), *rows.columns)
-        return shifted.where(F.col("row_no") >= page.first_row)
-
-    pages = union_tagged({name: take(page) for name, page in requests.items()}, "request")
+    table, sorting = _Stretch(rows, order, bin_rows), list(map(F.asc_nulls_last, order))
+    # Pages that start in the same bin share one top-k.
+    groups: dict[int, dict[str, Page]] = defaultdict(dict)
+    for name, page in requests.items():
+        groups[table.around(page.first_row, page.last_row)[1]][name] = page
+
+    def take(group: Mapping[str, Page]) -> DataFrame:
+        last = max(page.last_row for page in group.values())
+        nearby, before = table.around(min(page.first_row for page in group.values()), last)
+        row_no = F.col("_place") + before
+        request = labels_where({name: row_no.between(page.first_row, page.last_row) for name, page in group.items()})
+        numbered = first_rows(nearby, sorting, last - before, "_place")
+        return numbered.select(request.alias("request"), row_no.alias("row_no"), "*").drop("_place")
+
+    pages = union_all(map(take, groups.values()))
     return pages.orderBy("request", "row_no").limit(MAX_PAGE_ROWS * len(requests))
 
 
