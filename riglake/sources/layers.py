@@ -70,5 +70,5 @@ def scan_folders(spark: SparkSession, roots: Mapping[str, str], scanned_at: date
 
 
 def recorded_scan(layer_files: DataFrame, scanned_at: datetime) -> Scan:
-    """One of the scans that a ``layer_files`` table has recorded."""
-    return Scan(layer_files.where(F.col("scanned_at") == scanned_at), fetch=lambda files: files)
+    """One of the scans that a ``layer_files`` table has recorded. Its texts need only be spread for parsing."""
+    return Scan(layer_files.where(F.col("scanned_at") == scanned_at), fetch=lambda files: files.hint("rebalance"))
