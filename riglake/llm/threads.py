@@ -1,45 +1,55 @@
 """Turn threads whose messages quote each other into chats: in reply order, and without the quotations.
 
 A quoted passage is joined by its hash to the message that first wrote it. The reply trees are then walked as an
-Euler tour, ranked by pointer jumping, so no conversation has to fit into one task however long or deep it is.
+Euler tour, which is ranked by pointer jumping: first within blocks of messages, and then between the ends of the
+stretches that this leaves. No conversation has to fit into one task, however long or deep it is.
+
+All of this works on hashes and numbers. The texts are shuffled once, at the end, to meet their positions.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riglake.llm import quotes
-from riglake.llm.runtime import prepare, valid_text
+from riglake.llm.runtime import prepare, shuffles_released, valid_text
 from riglake.operators.numbering import with_row_number
-from riglake.operators.rows import first_per_key, join_lookup, rows_of, union_all
+from riglake.operators.rows import first_per_key, join_lookup, rows_of
 from riglake.scratch import Workspace, materialize
 
 _PASSAGES = "array<struct<level: bigint, digest: bigint, weight: bigint>>"
+# What comes before the first step of a tour. Messages count from 1, so no step has this number.
+_START = 0
 
 
-def link_replies(messages: DataFrame, *, min_letters: int = 8) -> DataFrame:
+def link_replies(messages: DataFrame, *, min_letters: int = 8, block_messages: int = 8192) -> DataFrame:
     """One row per message: ``conv_id, position, depth, turn, reply_to, role`` and the ``text`` without quotations.
 
     A message answers the earlier one of its conversation from which it quotes most, at the outermost level where
     at least ``min_letters`` can be traced; of equals, the latest. ``reply_to`` is that message's turn, or null.
-    ``position`` counts from 0 with each message followed by its replies, and otherwise goes by turn.
+    ``position`` counts from 0 with each message followed by its replies, and otherwise goes by turn. A task orders
+    ``block_messages`` messages at a time, which does not change the result.
 
     Repeated rows are one message. A null text is empty, a null turn comes last, a null ``conv_id`` is a
     conversation like any other, and equal turns go by the hash of role and text. Further columns are ignored.
     """
-    with Workspace(prepare(messages.sparkSession)) as workspace:
-        distinct = messages.select("conv_id", "turn", "role", valid_text().alias("text")).distinct()
-        numbered = with_row_number(distinct, ["conv_id", F.asc_nulls_last("turn"), F.xxhash64("role", "text")], "id")
-        # In a struct, a null conversation is a join key like any other.
-        thread = F.struct("conv_id").alias("thread")
-        parse = F.arrow_udf(_passages, _PASSAGES)
-        passages = workspace.materialize(numbered.select(thread, "id", F.inline(parse("text"))))
-        tree = numbered.select(thread, "id").join(_parents(passages, min_letters), "id", "left")
-        tree = workspace.materialize(tree)
-        turns = numbered.select(F.col("id").alias("parent"), F.col("turn").alias("reply_to"))
-        order = materialize(join_lookup(tree, turns, ["parent"], "left").join(_preorder(workspace, tree), "id"))
-    unquoted = numbered.withColumn("text", F.arrow_udf(_own_texts, "string")("text"))
-    return unquoted.join(order, "id").select("conv_id", "position", "depth", "turn", "reply_to", "role", "text")
+    spark = prepare(messages.sparkSession)
+    # In a struct, a null conversation or turn is a join key like any other.
+    key = F.struct("conv_id", "turn", F.xxhash64("role", valid_text()).alias("content"))
+    keyed = messages.select(key.alias("key"), "role", valid_text().alias("text"))
+    with Workspace(spark) as workspace, shuffles_released(spark):
+        numbered = _numbered_passages(keyed)
+        parents = _parents(numbered.select("thread", "id", "key.turn", F.inline("passages")), min_letters)
+        tree = workspace.materialize(numbered.select("key", "thread", "id").join(parents, "id", "left"))
+        order = _preorder(workspace, tree.select("thread", "id", "parent"), block_messages)
+        placed = materialize(tree.join(order, "id").select("key", "position", "depth", "reply_to"))
+    unquoted = keyed.withColumn("text", F.arrow_udf(_own_texts, "string")("text"))
+    return (
+        first_per_key(unquoted, ["key"], ["role"])
+        .join(placed, "key")
+        .select("key.conv_id", "position", "depth", "key.turn", "reply_to", "role", "text")
+    )
 
 
 def as_chats(linked: DataFrame, *, max_messages: int = 64) -> DataFrame:
@@ -59,21 +69,42 @@ def _own_texts(texts: pa.Array) -> pa.Array:
     return pa.array([quotes.own_text(text) for text in texts.to_pylist()], pa.string())
 
 
+def _numbered_passages(keyed: DataFrame) -> DataFrame:
+    """The ``passages`` of each distinct message, with its ``thread`` and an ``id`` that rises with its turn."""
+    parsed = keyed.select("key", "role", F.arrow_udf(_passages, _PASSAGES)("text").alias("passages"))
+    by_turn = ["key.conv_id", F.asc_nulls_last("key.turn"), "key.content"]
+    numbered = with_row_number(first_per_key(parsed, ["key"], ["role"]).drop("role"), by_turn, "id")
+    return numbered.withColumn("thread", F.struct("key.conv_id"))
+
+
 def _parents(passages: DataFrame, min_letters: int) -> DataFrame:
     """Each passage has one original, so one that a thread repeats a million times does not multiply its quotes."""
-    originals = passages.where("level = 0").groupBy("thread", "digest").agg(F.min("id").alias("parent"))
+    is_own = F.col("level") == 0
+    originals = (
+        passages.groupBy("thread", "digest")
+        .agg(
+            F.min(F.when(is_own, F.col("id"))).alias("parent"),
+            F.min(F.when(is_own, F.col("turn"))).alias("reply_to"),
+            F.max(F.when(~is_own, F.col("id"))).alias("last_quoted"),
+        )
+        .where("parent < last_quoted")
+        .drop("last_quoted")
+    )
     traced = (
-        join_lookup(passages.where("level > 0"), originals, ["thread", "digest"])
+        join_lookup(passages.where(~is_own), originals, ["thread", "digest"])
         .where("parent < id")
-        .groupBy("id", "level", "parent")
+        .groupBy("id", "level", "parent", "reply_to")
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("weight") >= min_letters)
     )
-    return first_per_key(traced, ["id"], ["level", F.desc("weight"), F.desc("parent")]).select("id", "parent")
+    return first_per_key(traced, ["id"], ["level", F.desc("weight"), F.desc("parent")]).drop("level", "weight")
 
 
 def _tour(tree: DataFrame) -> DataFrame:
-    """The steps into and out of each message, each with the step ``before`` it in a depth-first walk of its thread."""
+    """The steps into and out of each message, each with the step ``before`` it in a depth-first walk of its thread.
+
+    Since that step, the walk has ``walked`` one step, and has ``entered`` one message or none.
+    """
 
     def into(message: str) -> Column:
         return 2 * F.col(message)
@@ -81,43 +112,52 @@ def _tour(tree: DataFrame) -> DataFrame:
     def out_of(message: str) -> Column:
         return 2 * F.col(message) + 1
 
-    family = F.struct("thread", "parent").alias("family")
-    siblings = with_row_number(tree.select("*", family), ["family", "id"], "place")
-    elder = siblings.select("family", (F.col("place") + 1).alias("place"), F.col("id").alias("elder"))
+    one = F.lit(1).cast("bigint")
+    siblings = with_row_number(tree.select(F.struct("thread", "parent").alias("family"), "id"), ["family", "id"], "at")
+    elder = siblings.select("family", (F.col("at") + 1).alias("at"), F.col("id").alias("elder"))
     youngest = tree.groupBy(F.col("parent").alias("id")).agg(F.max("id").alias("youngest"))
-    lengths = tree.groupBy("thread").agg((2 * F.count("*")).alias("length"))
     steps = [
-        {"step": into("id"), "before": F.coalesce(out_of("elder"), into("parent")), "entered": F.lit(1).cast("bigint")},
-        {
-            "step": out_of("id"),
-            "before": F.coalesce(out_of("youngest"), into("id")),
-            "entered": F.lit(0).cast("bigint"),
-        },
+        {"step": into("id"), "before": F.coalesce(out_of("elder"), into("family.parent")), "entered": one},
+        {"step": out_of("id"), "before": F.coalesce(out_of("youngest"), into("id")), "entered": one - 1},
     ]
-    linked = siblings.join(elder, ["family", "place"], "left").join(youngest, "id", "left")
-    return join_lookup(linked, lengths, ["thread"]).select(
-        "length", rows_of(steps), F.lit(1).cast("bigint").alias("walked")
+    linked = siblings.join(elder, ["family", "at"], "left").join(youngest, "id", "left")
+    return linked.select(rows_of(steps), one.alias("walked")).fillna(_START, ["before"])
+
+
+def _preorder(workspace: Workspace, tree: DataFrame, block_messages: int) -> DataFrame:
+    """Each message's ``position`` and ``depth``. Only the steps at which a tour leaves a block take several passes."""
+    tour, is_open = _tour(tree), F.col("before") != _START
+    blocks = tour.groupBy(F.floor(F.col("step") / (2 * block_messages)))
+    steps = workspace.materialize(blocks.applyInArrow(_walk_block, tour.schema))
+    sought = steps.where(is_open).select(F.col("before").alias("step")).distinct()
+    ends, unfinished = workspace.counted(steps.join(sought, "step", "left_semi"), is_open)
+    while unfinished:
+        ends, unfinished = workspace.counted(_jumped(ends, ends), is_open)
+    return _jumped(steps.where("step % 2 = 0"), ends).select(
+        F.shiftright("step", 1).alias("id"),
+        (F.col("entered") - 1).alias("position"),
+        (2 * F.col("entered") - F.col("walked") - 1).alias("depth"),
     )
 
 
-def _preorder(workspace: Workspace, tree: DataFrame) -> DataFrame:
-    """Each pass doubles the stretch of the tour that a step has summed. A thread leaves once that is all of it."""
-    steps, finished, reach = workspace.materialize(_tour(tree)), [], 1
-    longest = steps.agg(F.max("length")).first()[0] or 0
-    while reach < longest:
-        finished.append(steps.where(F.col("length") <= reach))
-        steps = steps.where(F.col("length") > reach)
-        back = steps.select("step", "before", "entered", "walked").toDF(
-            "before", "further", "more_entered", "more_walked"
-        )
-        sums = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("entered", "walked")}
-        # A step that has reached the start looks for a number that no step has, rather than for one hot null.
-        seeking = steps.withColumn("before", F.coalesce("before", -F.col("step")))
-        jumped = seeking.join(back, "before", "left").withColumns(sums | {"before": F.col("further")})
-        steps, reach = workspace.materialize(jumped.select(*steps.columns)), 2 * reach
-    return (
-        union_all([*finished, steps])
-        .where("step % 2 = 0")
-        .select(F.shiftright("step", 1), F.col("entered") - 1, 2 * F.col("entered") - F.col("walked") - 1)
-        .toDF("id", "position", "depth")
-    )
+def _walk_block(block: pa.Table) -> pa.Table:
+    """Sum each step's tour back to its start, or to the first step that lies in another block."""
+    columns = block.sort_by("step").select(["step", "before", "entered", "walked"]).columns
+    step, before, entered, walked = (column.to_numpy().copy() for column in columns)
+    while len(inside := np.flatnonzero((step[0] <= before) & (before <= step[-1]))):
+        back = before[inside] - step[0]
+        entered[inside] += entered[back]
+        walked[inside] += walked[back]
+        before[inside] = before[back]
+    return pa.table({"step": step, "before": before, "entered": entered, "walked": walked})
+
+
+def _jumped(steps: DataFrame, ends: DataFrame) -> DataFrame:
+    """Let each step that has not reached its start add what the end before it has summed.
+
+    All steps that seek one end lie in one block, so no key of this join is hot.
+    """
+    back = ends.toDF("before", "further", "more_entered", "more_walked")
+    sums = (F.col(name) + F.col(f"more_{name}") for name in ("entered", "walked"))
+    onward = steps.where(F.col("before") != _START).join(back, "before").select("step", "further", *sums)
+    return steps.where(F.col("before") == _START).union(onward)

@@ -3,6 +3,7 @@
 import random
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from riglake.llm.quotes import own_text, passages
@@ -30,7 +31,8 @@ def test_levels_are_parsed_and_quotes_removed():
     assert passages("old words here")[0]._replace(level=2) in passages(text)
 
 
-def test_reply_trees_come_back_from_their_quotations(spark):
+@pytest.mark.parametrize("block_messages", [4, 1000])
+def test_reply_trees_come_back_from_their_quotations(spark, block_messages):
     chance, rows, expected = random.Random(0), [], []
     for conv_id, size in enumerate([1, 2, 7, 60]):
         parents = [
@@ -47,13 +49,26 @@ def test_reply_trees_come_back_from_their_quotations(spark):
             expected.append((conv_id, len(expected) - start, depth, turn, parents[turn], "user", own[turn]))
             waiting += [(reply, depth + 1) for reply in reversed(range(size)) if parents[reply] == turn]
 
-    linked = link_replies(messages(spark, chance.sample(rows, len(rows))))
+    linked = link_replies(messages(spark, chance.sample(rows, len(rows))), block_messages=block_messages)
     assert tuples(linked) == expected
     chats = sorted(records(as_chats(linked, max_messages=25)), key=lambda chat: (chat["conv_id"], chat["part"]))
     assert [len(chat["messages"]) for chat in chats] == [1, 2, 7, 25, 25, 10]
     assert [message["text"] for chat in chats for message in chat["messages"]] == [row[-1] for row in expected]
 
 
+def test_one_deep_and_one_wide_thread_span_many_blocks(spark):
+    size, answered = 3000, {0: lambda turn: turn - 1, 1: lambda turn: 0}
+    rows = [
+        (conv_id, turn, "user", f"> message number {parent(turn)}\nmessage number {turn}")
+        for conv_id, parent in answered.items()
+        for turn in range(size)
+    ]
+    deep = [(0, turn, turn, turn, turn - 1 if turn else None) for turn in range(size)]
+    wide = [(1, turn, turn, min(turn, 1), 0 if turn else None) for turn in range(size)]
+    linked = link_replies(messages(spark, rows), block_messages=256)
+    assert tuples(linked, "conv_id", "turn", "position", "depth", "reply_to") == deep + wide
+
+
 def test_odd_messages(spark):
     long = prose("long", 200_000)
     rows = [
