@@ -8,8 +8,8 @@ from typing import NamedTuple
 import xxhash
 
 _LINE = re.compile(r"^((?:[ \t]*>)*)(.*)$", re.MULTILINE)
-_SENTENCE_END = re.compile(r"(?<=[.!?。])\s+")
-_NOT_A_WORD = re.compile(r"[\W_]+")
+_SENTENCE_END = re.compile(r"[.!?。]\s")
+_ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # How mail programs end the line that introduces a quotation, in English, French, German and Spanish.
 ATTRIBUTION = re.compile(r"\b(?:wrote|writes|a écrit|schrieb\b.{0,200}|escribió) ?:\s*$")
@@ -40,11 +40,17 @@ def passages(text: str) -> list[Passage]:
     for (level, _), run in groupby(_lines(text), lambda line: (line[0], not line[1].strip())):
         paragraph = [unicodedata.normalize("NFKC", content).casefold() for _, content in run]
         for passage in {*paragraph, *_SENTENCE_END.split(" ".join(paragraph))}:
-            if letters := _NOT_A_WORD.sub("", passage):
+            if letters := _letters(passage):
                 found.add(Passage(level, xxhash.xxh64_intdigest(letters.encode()) >> 1, len(letters)))
     return sorted(found)
 
 
+def _letters(passage: str) -> str:
+    """The letters and digits alone. Nearly all other characters are ASCII, and those go fastest as bytes."""
+    rest = passage.encode().translate(None, _ASCII_SEPARATORS).decode()
+    return rest if rest.isalnum() else "".join(filter(str.isalnum, rest))
+
+
 def _lines(text: str) -> list[tuple[int, str]]:
     """The level, which is the number of leading ``>``, and the content of each line that is no attribution."""
     lines, following = [], 0

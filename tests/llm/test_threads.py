@@ -31,6 +31,12 @@ def test_levels_are_parsed_and_quotes_removed():
     assert passages("old words here")[0]._replace(level=2) in passages(text)
 
 
+def test_only_letters_and_digits_make_a_passage():
+    assert passages("« Été 2 » — naïve_cœur…") == passages("ÉTÉ2 naïve, cœur")
+    assert sorted(passage.weight for passage in passages("One. . Three!\tÉté。 1.5")) == [2, 3, 3, 5, 13]
+    assert passages("— ... _") == []
+
+
 @pytest.mark.parametrize("block_messages", [4, 1000])
 def test_reply_trees_come_back_from_their_quotations(spark, block_messages):
     chance, rows, expected = random.Random(0), [], []
