@@ -1,10 +1,12 @@
 """Bring the two session feeds into one shape, with one row per session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riglake.feeds.staging import SESSION_STATS, STOP_REPORTS
+from riglake.feeds.staging import SESSION_FEEDS, SESSION_STATS, STOP_REPORTS, Feed, usable
 from riglake.functions.numbers import SECONDS_PER_HOUR
 from riglake.functions.text import month_of
 from riglake.operators.rows import first_per_key, union_all
@@ -32,22 +34,38 @@ def is_preferred_source() -> Column:
 
 def align_feeds(stop_reports: DataFrame, session_stats: DataFrame, *extra: str) -> DataFrame:
     """All rows of both staging tables in the common session columns, and any ``extra`` ones they share."""
-    uploaded = F.col("upload_success")
-    from_stats = session_stats.withColumns(
-        {
-            "source": F.lit(SESSION_STATS.name),
-            "month": month_of("session_date"),
-            "upload_status": F.when(uploaded, "success").when(~uploaded, "failed"),
-        }
-    )
-    return (
-        union_all([stop_reports.withColumn("source", F.lit(STOP_REPORTS.name)), from_stats], pad=True)
-        .withColumnRenamed("operator_code", "operator")
-        .withColumns({"shift": shift_of(F.col("hour")), "raw_hours": F.col("duration_s") / SECONDS_PER_HOUR})
-        .select(*StructType.fromDDL(SESSION_SCHEMA).names, *extra)
-    )
+    return _in_session_columns(_stacked({STOP_REPORTS: stop_reports, SESSION_STATS: session_stats}), *extra)
 
 
 def merge_feeds(stop_reports: DataFrame, session_stats: DataFrame) -> DataFrame:
     """One row per session, taken whole from the preferred feed that has it."""
     return first_per_key(align_feeds(stop_reports, session_stats), ["session_id"], [is_preferred_source().desc()])
+
+
+def merge_extracts(extracts: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The rows of :func:`merge_feeds`, straight from the documents of any number of extracts of both feeds.
+
+    One ranking by feed, time and id finds each session's document, so there is one shuffle, and only that
+    document is converted.
+    """
+    documents = _stacked({feed: usable(feed.parse(extracts[feed])).drop("doc") for feed in SESSION_FEEDS})
+    winners = first_per_key(documents, ["session_id"], [is_preferred_source().desc(), *STOP_REPORTS.table.winner_first])
+    return _in_session_columns(winners.withColumns(STOP_REPORTS.typed_columns | SESSION_STATS.typed_columns))
+
+
+def _stacked(by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
+    return union_all((rows.withColumn("source", F.lit(feed.name)) for feed, rows in by_feed.items()), pad=True)
+
+
+def _in_session_columns(rows: DataFrame, *extra: str) -> DataFrame:
+    """A stop report states its month and upload status; for statistics they follow from other fields."""
+    from_stats, uploaded = is_preferred_source(), F.col("upload_success")
+    status = F.when(uploaded, "success").when(~uploaded, "failed")
+    derived = {
+        "operator": F.col("operator_code"),
+        "month": F.when(from_stats, month_of("session_date")).otherwise(F.col("month")),
+        "upload_status": F.when(from_stats, status).otherwise(F.col("upload_status")),
+        "shift": shift_of(F.col("hour")),
+        "raw_hours": F.col("duration_s") / SECONDS_PER_HOUR,
+    }
+    return rows.withColumns(derived).select(*StructType.fromDDL(SESSION_SCHEMA).names, *extra)

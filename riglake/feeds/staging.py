@@ -91,10 +91,15 @@ class Feed:
         """One row per document: its ``doc_status`` and the staging columns, which count only if that is ok."""
         return self.parse(docs).withColumns(self._converted).drop("doc", "document")
 
+    @cached_property
+    def typed_columns(self) -> dict[str, Column]:
+        """What the raw values of :meth:`parse` give for each field."""
+        return {field.column: field.typed() for field in self.fields}
+
     @cached_property
     def _converted(self) -> dict[str, Column]:
         return {
-            **{field.column: field.typed() for field in self.fields},
+            **self.typed_columns,
             "raw_doc": self._storable_text(),
             "has_bad_date": _DATE.is_unfit() if _DATE in self.fields else F.lit(False),
         }

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from riglake.catalog import views
 from riglake.catalog.tables import CATALOG_TABLES, Catalog, StoredCatalog
-from riglake.feeds.sessions import merge_feeds
-from riglake.feeds.staging import FEEDS, OPERATORS, SESSION_STATS, STOP_REPORTS
+from riglake.feeds.staging import FEEDS, OPERATORS
+from riglake.feeds.tables import Staging, StoredStaging
 from riglake.marts.activity import operator_days, rig_days
 from riglake.marts.fact import narrow_fact, operator_dimension, session_fact
 from riglake.sinks.store import Snapshot
@@ -19,13 +19,11 @@ class Marts:
     """Lazy views over a catalog and the three staging tables."""
 
     catalog: Catalog
-    stop_reports: DataFrame
-    session_stats: DataFrame
-    staged_operators: DataFrame
+    staging: Staging
 
     @classmethod
     def from_store(cls, snapshot: Snapshot) -> "Marts":
-        return cls(StoredCatalog(snapshot), *(snapshot.read(feed.table) for feed in FEEDS))
+        return cls(StoredCatalog(snapshot), StoredStaging(snapshot))
 
     @cached_property
     def sessions_full(self) -> DataFrame:
@@ -33,11 +31,11 @@ class Marts:
 
     @cached_property
     def operators(self) -> DataFrame:
-        return operator_dimension(self.staged_operators)
+        return operator_dimension(self.staging.read(OPERATORS))
 
-    @cached_property
+    @property
     def feed_sessions(self) -> DataFrame:
-        return merge_feeds(self.stop_reports, self.session_stats)
+        return self.staging.sessions
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -50,9 +48,7 @@ class Marts:
     def by_name(self) -> dict[str, DataFrame]:
         return {
             **{table.name: self.catalog.read(table) for table in CATALOG_TABLES},
-            STOP_REPORTS.table.name: self.stop_reports,
-            SESSION_STATS.table.name: self.session_stats,
-            OPERATORS.table.name: self.staged_operators,
+            **{feed.table.name: self.staging.read(feed) for feed in FEEDS},
             "sessions_full": self.sessions_full,
             "dim_operators": self.operators,
             "fact_capture_sessions": self.fact,

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.catalog.tables import Catalog, ScannedCatalog, StoredCatalog
-from riglake.feeds.sessions import merge_feeds
-from riglake.feeds.staging import FEEDS, OPERATORS, SESSION_STATS, STOP_REPORTS, Feed
+from riglake.feeds.staging import FEEDS, OPERATORS, Feed
+from riglake.feeds.tables import ExtractedStaging, Staging, StoredStaging
 from riglake.lake.base import Lake
 from riglake.lake.by_day import DailyLake
 from riglake.lake.by_session import SessionLake
@@ -103,14 +103,19 @@ class Inputs:
         stamps += [self.table(feed.input_table).select("extracted_at") for feed in FEEDS if extracts]
         return cycle_times(stamps)
 
+    @cached_property
+    def staging(self) -> Staging:
+        """The store's staging tables, or else those that all extracts give."""
+        if self.sources.store:
+            return StoredStaging(self.sources.store)
+        return ExtractedStaging(lambda feed: self.table(feed.input_table))
+
     def staged(self, feed: Feed) -> DataFrame:
-        """A staging table: the store's, or else the one that all extracts give."""
-        store = self.sources.store
-        return store.read(feed.table) if store else feed.stage(self.table(feed.input_table))
+        return self.staging.read(feed)
 
-    @cached_property
+    @property
     def feed_sessions(self) -> DataFrame:
-        return merge_feeds(self.staged(STOP_REPORTS), self.staged(SESSION_STATS))
+        return self.staging.sessions
 
     @cached_property
     def operators(self) -> DataFrame:
@@ -123,7 +128,7 @@ class Inputs:
 
     @cached_property
     def marts(self) -> Marts:
-        return Marts(self.catalog, *map(self.staged, FEEDS))
+        return Marts(self.catalog, self.staging)
 
     def empty_store(self) -> Store:
         """A new store in the checkpoint folder."""

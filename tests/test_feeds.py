@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riglake.catalog.sync import merge_files
+from riglake.feeds.sessions import merge_extracts, merge_feeds
 from riglake.feeds.staging import OPERATORS, QUARANTINE, SESSION_STATS, STOP_REPORTS
 from riglake.feeds.sync import LOADS, load_feeds
 from riglake.marts.activity import operator_days
@@ -43,6 +44,28 @@ def test_the_latest_usable_document_wins_whole_and_issues_are_quarantined(spark,
     assert tuples(store.read(LOADS).drop("table_name")) == [(JULY, 2, 0, 2, 0, 2), (AUGUST, 3, 1, 0, 1, 2)]
 
 
+def test_one_ranking_of_the_extracts_gives_the_sessions_of_the_staging_tables(spark):
+    stops = extract(spark, JULY, z={"session_id": "stopped", "hour": 1}, y={"session_id": "torn", "hour": 2}).union(
+        extract(
+            spark,
+            SEPTEMBER,
+            a={"session_id": "both", "hour": 3, "scenario": "lost with its report"},
+            b={"session_id": "stopped", "hour": 4},
+            c={"session_id": "stopped", "hour": 5, "month": "May", "upload_status": "queued", "upload_success": True},
+        )
+    )
+    both = {"session_id": "both", "date": "2025-06-30", "month": "May", "upload_status": "x", "upload_success": False}
+    stats = extract(spark, JULY, a=both, torn='{"session_id": "torn", "ho')
+
+    merged = merge_extracts({STOP_REPORTS: stops, SESSION_STATS: stats})
+    assert tuples(merged, "session_id", "source", "hour", "scenario", "month", "upload_status", "upload_success") == [
+        ("both", "session_stats", None, None, "2025-06", "failed", False),
+        ("stopped", "kafka_sessions", 5, None, "May", "queued", None),
+        ("torn", "kafka_sessions", 2, None, None, None, None),
+    ]
+    assert tuples(merged) == tuples(merge_feeds(STOP_REPORTS.stage(stops), SESSION_STATS.stage(stats)))
+
+
 def test_no_stored_file_holds_a_password(spark, store, tmp_path):
     # The password is made up for the test.
     staff = extract(

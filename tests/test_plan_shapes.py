@@ -50,6 +50,11 @@ def test_each_task_sends_one_row_per_key_into_a_deduplication(plan_of):
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan_of("session_feed_union"))) == 2
 
 
+def test_both_session_feeds_share_one_shuffle_with_one_row_per_key_from_each_task(plan_of):
+    plan = plan_of("session_feed_dedup")
+    assert plan.count("Exchange") == len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 1
+
+
 @pytest.mark.parametrize("name", ["tracker_motion", "tracker_frame_gaps", "tracker_gripper_asof"])
 def test_no_window_runs_over_all_samples_of_a_session(plan_of, name):
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of(name))
