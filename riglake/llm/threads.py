@@ -1,6 +1,6 @@
 """Turn threads whose messages quote each other into chats: in reply order, and without the quotations.
 
-A quoted passage is joined by its hash to the message that first wrote it. The reply trees are then walked as an
+A quoted passage is joined by its hash to the messages that wrote it. The reply trees are then walked as an
 Euler tour, which is ranked by pointer jumping: first within blocks of messages, and then between the ends of the
 stretches that this leaves. No conversation has to fit into one task, however long or deep it is.
 
@@ -9,13 +9,13 @@ All of this works on hashes and numbers. The texts are shuffled once, at the end
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riglake.llm import quotes
 from riglake.llm.runtime import prepare, shuffles_released, valid_text
 from riglake.operators.numbering import with_row_number
-from riglake.operators.rows import first_per_key, join_lookup, rows_of
+from riglake.operators.rows import first_per_key, join_lookup, rows_of, union_all
 from riglake.scratch import Workspace, materialize
 
 _PASSAGES = "array<struct<level: bigint, digest: bigint, weight: bigint>>"
@@ -40,7 +40,8 @@ def link_replies(messages: DataFrame, *, min_letters: int = 8, block_messages: i
     keyed = messages.select(key.alias("key"), "role", valid_text().alias("text"))
     with Workspace(spark) as workspace, shuffles_released(spark):
         numbered = _numbered_passages(keyed)
-        parents = _parents(numbered.select("thread", "id", "key.turn", F.inline("passages")), min_letters)
+        passages = numbered.select("thread", "id", "key.turn", F.inline("passages"))
+        parents = _parents(workspace, passages, min_letters, block_messages)
         tree = workspace.materialize(numbered.select("key", "thread", "id").join(parents, "id", "left"))
         order = _preorder(workspace, tree.select("thread", "id", "parent"), block_messages)
         placed = materialize(tree.join(order, "id").select("key", "position", "depth", "reply_to"))
@@ -77,27 +78,98 @@ def _numbered_passages(keyed: DataFrame) -> DataFrame:
     return numbered.withColumn("thread", F.struct("key.conv_id"))
 
 
-def _parents(passages: DataFrame, min_letters: int) -> DataFrame:
-    """Each passage has one original, so one that a thread repeats a million times does not multiply its quotes."""
+def _parents(workspace: Workspace, passages: DataFrame, min_letters: int, block_messages: int) -> DataFrame:
+    """The ``parent`` of each message that has one, and its turn as ``reply_to``."""
+    bundles = workspace.materialize(_bundles(passages))
+    traced = _most_quoted(workspace, bundles, block_messages).where(F.col("weight") >= min_letters)
+    return first_per_key(traced, ["id"], ["level", F.desc("weight"), F.desc("parent")]).drop("level", "weight")
+
+
+def _bundles(passages: DataFrame) -> DataFrame:
+    """For each message and level, its ``bundles``: the weight of the quoted passages that have the same ``writers``.
+
+    Those with the most writers come first.
+    """
     is_own = F.col("level") == 0
-    originals = (
+    writers = F.struct(
+        F.count_if(is_own).alias("size"),
+        F.min(F.when(is_own, F.col("id"))).alias("first"),
+        F.bit_xor(F.when(is_own, F.xxhash64("id"))).alias("ids"),
+    )
+    quoted = (
         passages.groupBy("thread", "digest")
-        .agg(
-            F.min(F.when(is_own, F.col("id"))).alias("parent"),
-            F.min(F.when(is_own, F.col("turn"))).alias("reply_to"),
-            F.max(F.when(~is_own, F.col("id"))).alias("last_quoted"),
-        )
-        .where("parent < last_quoted")
+        .agg(writers.alias("writers"), F.max(F.when(~is_own, F.col("id"))).alias("last_quoted"))
+        .where("writers.first < last_quoted")
         .drop("last_quoted")
     )
-    traced = (
-        join_lookup(passages.where(~is_own), originals, ["thread", "digest"])
-        .where("parent < id")
-        .groupBy("id", "level", "parent", "reply_to")
+    return (
+        join_lookup(passages, quoted, ["thread", "digest"])
+        .repartition("id")
+        .groupBy("id", "turn", "level", "writers")
         .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= min_letters)
+        .groupBy("id", "turn", "level")
+        .agg(F.sort_array(F.collect_list(F.struct("writers", "weight")), asc=False).alias("bundles"))
     )
-    return first_per_key(traced, ["id"], ["level", F.desc("weight"), F.desc("parent")]).drop("level", "weight")
+
+
+def _prefixes(bundles: DataFrame) -> DataFrame:
+    """For each bundle of each quotation, the ``prefix`` that ends with it.
+
+    Earlier bundles with a single writer are left out, as that writer cannot hold the last one too.
+    """
+    shared = F.size(F.filter("bundles", lambda bundle: bundle["writers"]["size"] > 1))
+    prefixes = F.transform(
+        "bundles", lambda bundle, place: F.concat(F.slice("bundles", 1, F.least(place, "shared")), F.array(bundle))
+    )
+    quotations = bundles.where("level > 0").withColumn("shared", shared)
+    return quotations.select("id", "level", F.explode(prefixes).alias("prefix"))
+
+
+def _most_quoted(workspace: Workspace, bundles: DataFrame, block_messages: int) -> DataFrame:
+    """Rows of ``id, level, weight, parent, reply_to``, among which is the best earlier message for each quotation.
+
+    All that a message holds of a quotation lies in the prefix that ends with the rarest bundle it holds. So each
+    prefix is scored against the writers of its last bundle only, and once for all quotations that have it: a
+    signature that a thread repeats a million times does not multiply its quotes.
+    """
+    prefixes, last = _prefixes(bundles), F.element_at("prefix", -1)["writers"]
+    name = F.struct(last["first"].alias("first"), F.xxhash64("prefix").alias("digest")).alias("prefix")
+    held = bundles.where("level = 0").select("id", "turn", F.col("bundles.writers").alias("held"))
+    weight = F.aggregate(
+        F.filter("prefix", lambda bundle: F.array_contains("held", bundle["writers"])),
+        F.lit(0).cast("bigint"),
+        lambda total, bundle: total + bundle["weight"],
+    )
+    score = F.struct(weight.alias("weight"), F.col("id").alias("parent"), F.col("turn").alias("reply_to"))
+    scores = (
+        prefixes.groupBy("prefix")
+        .agg(F.max("id").alias("last_quoted"))
+        .withColumn("writers", last)
+        .join(held.withColumn("writers", F.explode("held")).hint("merge"), "writers")
+        .where("id < last_quoted")
+        .select(name, "id", score.alias("score"))
+    )
+    timeline = union_all([scores, prefixes.select(name, "id", "level")], pad=True)
+    return _best_earlier(workspace, timeline, block_messages).select("id", "level", "best.*")
+
+
+def _best_earlier(workspace: Workspace, timeline: DataFrame, block_messages: int) -> DataFrame:
+    """Give each row with a ``level`` the ``best`` score that its prefix has at a smaller id.
+
+    The maximum runs within each block and then over the blocks, so a common prefix spreads over many tasks.
+    """
+
+    def best_before(order: list[str], *keys: str) -> Column:
+        return F.max("score").over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+
+    blocks = timeline.withColumn("block", F.floor(F.col("id") / block_messages))
+    # A quotation has no score and so sorts before the own words of its message.
+    blocks = workspace.materialize(blocks.withColumn("inside", best_before(["id", "score"], "prefix", "block")))
+    totals = blocks.groupBy("prefix", "block").agg(F.max("score").alias("score"))
+    carried = totals.select("prefix", "block", best_before(["block"], "prefix").alias("carried"))
+    return join_lookup(
+        blocks.where("level IS NOT NULL"), carried.where("carried IS NOT NULL"), ["prefix", "block"], "left"
+    ).withColumn("best", F.greatest("inside", "carried"))
 
 
 def _tour(tree: DataFrame) -> DataFrame:

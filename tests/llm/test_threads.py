@@ -75,6 +75,37 @@ def test_one_deep_and_one_wide_thread_span_many_blocks(spark):
     assert tuples(linked, "conv_id", "turn", "position", "depth", "reply_to") == deep + wide
 
 
+def test_a_signature_longer_than_the_body_does_not_draw_the_reply_to_its_first_writer(spark):
+    signature = "Kind regards from the whole capture team in Lyon"
+    own = [f"{body}\n{signature}" for body in ("When shall we meet?", "Any day.", "Tuesday suits me.", "Not Friday.")]
+    texts = [*own, f"{quoted(own[2])}\nAgreed.", f"{quoted(signature)}\nLikewise."]
+    linked = link_replies(messages(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)]))
+    assert tuples(linked.where("reply_to IS NOT NULL"), "turn", "reply_to") == [(4, 2), (5, 3)]
+
+
+def parent_by_brute_force(text: str, earlier: list[str]) -> int | None:
+    own = [{passage.digest for passage in passages(other) if not passage.level} for other in earlier]
+    for level in (1, 2):
+        quotation = [passage for passage in passages(text) if passage.level == level]
+        weights = [sum(passage.weight for passage in quotation if passage.digest in held) for held in own]
+        if max(weights, default=0) >= 8:
+            return max(range(len(own)), key=lambda turn: (weights[turn], turn))
+    return None
+
+
+def test_threads_of_stock_lines_are_linked_as_by_brute_force(spark):
+    chance, rows, expected = random.Random(0), [], []
+    for conv_id, variety in enumerate([5, 12, 150]):
+        stock = [f"stock line {number} {'x' * (number % 3)}" for number in range(variety)]
+        texts = [
+            "\n".join(mark + line for mark in (">> ", "> ", "") for line in chance.sample(stock, chance.randint(0, 5)))
+            for _ in range(70)
+        ]
+        rows += [(conv_id, turn, "user", text) for turn, text in enumerate(texts)]
+        expected += [(conv_id, turn, parent_by_brute_force(text, texts[:turn])) for turn, text in enumerate(texts)]
+    assert tuples(link_replies(messages(spark, rows), block_messages=32), "conv_id", "turn", "reply_to") == expected
+
+
 def test_odd_messages(spark):
     long = prose("long", 200_000)
     rows = [
