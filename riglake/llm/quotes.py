@@ -19,6 +19,7 @@ class Passage(NamedTuple):
     level: int
     digest: int
     weight: int
+    short_line: bool
 
 
 def own_text(text: str) -> str:
@@ -31,18 +32,21 @@ def own_text(text: str) -> str:
     return "\n".join(stretch.strip("\n") for stretch in stretches if stretch.strip())
 
 
-def passages(text: str) -> list[Passage]:
+def passages(text: str, short_below: int = 0) -> list[Passage]:
     """The distinct passages of each quote level, in which case, punctuation and white space do not count.
 
     They are both sentences, which survive a new line wrap, and lines, which survive an excerpt from a list.
+    A ``short_line`` is a whole line with fewer than ``short_below`` letters.
     """
-    found = set()
+    found = {}
     for (level, _), run in groupby(_lines(text), lambda line: (line[0], not line[1].strip())):
         paragraph = [unicodedata.normalize("NFKC", content).casefold() for _, content in run]
-        for passage in {*paragraph, *_SENTENCE_END.split(" ".join(paragraph))}:
+        sentences = dict.fromkeys(_SENTENCE_END.split(" ".join(paragraph)), False)
+        for passage, is_line in (sentences | dict.fromkeys(paragraph, True)).items():
             if letters := _letters(passage):
-                found.add(Passage(level, xxhash.xxh64_intdigest(letters.encode()) >> 1, len(letters)))
-    return sorted(found)
+                key = level, xxhash.xxh64_intdigest(letters.encode()) >> 1, len(letters)
+                found[key] = found.get(key) or (is_line and len(letters) < short_below)
+    return sorted(Passage(*key, short_line) for key, short_line in found.items())
 
 
 def _letters(passage: str) -> str:

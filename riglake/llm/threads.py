@@ -18,7 +18,7 @@ from riglake.operators.numbering import with_row_number
 from riglake.operators.rows import first_per_key, join_lookup, rows_of, union_all
 from riglake.scratch import Workspace, materialize
 
-_PASSAGES = "array<struct<level: bigint, digest: bigint, weight: bigint>>"
+_PASSAGES = "array<struct<level: bigint, digest: bigint, weight: bigint, short_line: boolean>>"
 # What comes before the first step of a tour. Messages count from 1, so no step has this number.
 _START = 0
 
@@ -27,7 +27,8 @@ def link_replies(messages: DataFrame, *, min_letters: int = 8, block_messages: i
     """One row per message: ``conv_id, position, depth, turn, reply_to, role`` and the ``text`` without quotations.
 
     A message answers the earlier one of its conversation from which it quotes most, at the outermost level where
-    at least ``min_letters`` can be traced; of equals, the latest. ``reply_to`` is that message's turn, or null.
+    at least ``min_letters`` can be traced; of equals, the latest. Fewer letters do if they are a whole line, both of
+    the quotation and of exactly one earlier message. ``reply_to`` is the answered message's turn, or null.
     ``position`` counts from 0 with each message followed by its replies, and otherwise goes by turn. A task orders
     ``block_messages`` messages at a time, which does not change the result.
 
@@ -39,7 +40,7 @@ def link_replies(messages: DataFrame, *, min_letters: int = 8, block_messages: i
     key = F.struct("conv_id", "turn", F.xxhash64("role", valid_text()).alias("content"))
     keyed = messages.select(key.alias("key"), "role", valid_text().alias("text"))
     with Workspace(spark) as workspace, shuffles_released(spark):
-        numbered = _numbered_passages(keyed)
+        numbered = _numbered_passages(keyed, min_letters)
         passages = numbered.select("thread", "id", "key.turn", F.inline("passages"))
         parents = _parents(workspace, passages, min_letters, block_messages)
         tree = workspace.materialize(numbered.select("key", "thread", "id").join(parents, "id", "left"))
@@ -61,18 +62,23 @@ def as_chats(linked: DataFrame, *, max_messages: int = 64) -> DataFrame:
     )
 
 
-def _passages(texts: pa.Array) -> pa.Array:
-    passage = pa.struct(dict.fromkeys(quotes.Passage._fields, pa.int64()))
-    return pa.array([quotes.passages(text) for text in texts.to_pylist()], pa.list_(passage))
+def _passages(texts: pa.Array, min_letters: int) -> pa.Array:
+    passage = pa.struct(dict.fromkeys(quotes.Passage._fields, pa.int64()) | {"short_line": pa.bool_()})
+    return pa.array([quotes.passages(text, min_letters) for text in texts.to_pylist()], pa.list_(passage))
 
 
 def _own_texts(texts: pa.Array) -> pa.Array:
     return pa.array([quotes.own_text(text) for text in texts.to_pylist()], pa.string())
 
 
-def _numbered_passages(keyed: DataFrame) -> DataFrame:
+def _numbered_passages(keyed: DataFrame, min_letters: int) -> DataFrame:
     """The ``passages`` of each distinct message, with its ``thread`` and an ``id`` that rises with its turn."""
-    parsed = keyed.select("key", "role", F.arrow_udf(_passages, _PASSAGES)("text").alias("passages"))
+
+    @F.arrow_udf(_PASSAGES)
+    def passages(texts: pa.Array) -> pa.Array:
+        return _passages(texts, min_letters)
+
+    parsed = keyed.select("key", "role", passages("text").alias("passages"))
     by_turn = ["key.conv_id", F.asc_nulls_last("key.turn"), "key.content"]
     numbered = with_row_number(first_per_key(parsed, ["key"], ["role"]).drop("role"), by_turn, "id")
     return numbered.withColumn("thread", F.struct("key.conv_id"))
@@ -82,9 +88,32 @@ def _parents(workspace: Workspace, passages: DataFrame, min_letters: int, block_
     """The ``parent`` of each message that has one, and its turn as ``reply_to``."""
     bundles = workspace.materialize(_bundles(passages))
     traced = _most_quoted(workspace, bundles, block_messages).where(F.col("weight") >= min_letters)
+    traced = traced.unionByName(_sole_writers(passages.where("short_line")))
     return first_per_key(traced, ["id"], ["level", F.desc("weight"), F.desc("parent")]).drop("level", "weight")
 
 
+def _sole_writers(lines: DataFrame) -> DataFrame:
+    """The ``weight`` of the lines of each quotation that a ``parent`` wrote, and no other earlier message."""
+    place = F.row_number().over(Window.partitionBy("thread", "digest").orderBy("id"))
+    writers = (
+        lines.where("level = 0")
+        .withColumn("place", place)
+        .where("place <= 2")
+        .groupBy("thread", "digest")
+        .agg(
+            F.min("id").alias("parent"),
+            F.min_by("turn", "id").alias("reply_to"),
+            F.max(F.when(F.col("place") == 2, F.col("id"))).alias("second"),
+        )
+    )
+    return (
+        join_lookup(lines.where("level > 0"), writers, ["thread", "digest"])
+        .where("parent < id AND (second IS NULL OR id <= second)")
+        .groupBy("id", "level", "parent", "reply_to")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def _bundles(passages: DataFrame) -> DataFrame:
     """For each message and level, its ``bundles``: the weight of the quoted passages that have the same ``writers``.
 

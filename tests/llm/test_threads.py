@@ -106,6 +106,20 @@ def test_threads_of_stock_lines_are_linked_as_by_brute_force(spark):
     assert tuples(link_replies(messages(spark, rows), block_messages=32), "conv_id", "turn", "reply_to") == expected
 
 
+def test_a_short_quotation_counts_if_it_is_a_line_of_exactly_one_earlier_message(spark):
+    cases = [
+        ("When shall we meet?", None),
+        ("> When shall we meet?\nNoon.", 0),
+        ("> > When shall we meet?\n> Noon.\nFine. See you there.", 1),
+        ("> Fine.\nThat was only part of a line.", None),
+        ("> From elsewhere. Noon. Or later.\nSo is this.", None),
+        ("> Noon.\nNoon!", 1),
+        ("> Noon.\nTwo have said so by now.", None),
+    ]
+    linked = link_replies(messages(spark, [(1, turn, "user", text) for turn, (text, _) in enumerate(cases)]))
+    assert tuples(linked, "turn", "reply_to") == [(turn, parent) for turn, (_, parent) in enumerate(cases)]
+
+
 def test_odd_messages(spark):
     long = prose("long", 200_000)
     rows = [
