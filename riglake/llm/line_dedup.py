@@ -1,51 +1,77 @@
 """Delete the later copies of runs of lines that occur more than once in a corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riglake.llm.suffix_array import repeated_runs
-from riglake.scratch import Workspace
+from riglake.operators.rows import join_lookup, union_all
+from riglake.scratch import Workspace, materialize
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, min_chars: int = 50, min_lines: int = 1, min_docs: int = 20) -> DataFrame:
     """Rewrite ``text`` without its repeated runs, and add ``removed_runs`` and the count of ``removed_lines``.
 
     Lines lie between line feeds and compare exactly. A maximal run goes if the same lines also start earlier in
     its own document or in one with a smaller ``doc_id``, and if it has ``min_lines`` lines and ``min_chars``
-    characters; shorter ones repeat by chance. The first occurrence of a line always stays. ``removed_runs`` holds
-    the line numbers ``start`` and ``end``, from 0 and with the end exclusive.
+    characters; shorter ones may repeat by chance. Lines that ``min_docs`` documents share do not, so unless they are
+    blank, their later copies need no ``min_chars``. The first occurrence of a line always stays. ``removed_runs``
+    holds the line numbers ``start`` and ``end``, from 0 and with the end exclusive.
 
     Every row comes back, and a null or empty text is unchanged. Rows with the same id and text are one document
     and get the same result. A null id sorts first, and other texts under one id sort by their hash. Columns with
     the names of the added ones are replaced.
     """
     row = F.col("row").withField("removed_runs", F.col("runs")).withField("removed_lines", F.col("removed_lines"))
-    return _rewritten(docs, min_chars, min_lines).select(row.alias("row")).select("row.*")
+    return _rewritten(docs, min_chars, min_lines, min_docs).select(row.alias("row")).select("row.*")
 
 
-def without_repeated_lines(docs: DataFrame, *, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, *, min_chars: int = 50, min_lines: int = 1, min_docs: int = 20
+) -> DataFrame:
     """The rows as ``remove_repeated_lines`` rewrites them, in their own columns, but for those that it left blank."""
-    rewritten = _rewritten(docs, min_chars, min_lines)
+    rewritten = _rewritten(docs, min_chars, min_lines, min_docs)
     return rewritten.where((F.col("removed_lines") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
-def _rewritten(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+def _common_lines(sequences: DataFrame, symbols: DataFrame, min_docs: int) -> DataFrame:
+    """The ``doc`` and ``place`` of every line that at least ``min_docs`` documents hold."""
+    holders = sequences.select(F.explode(F.array_distinct("ids")).alias("symbol")).groupBy("symbol").count()
+    return join_lookup(symbols, holders.where(F.col("count") >= min_docs), ["symbol"], "left_semi").drop("symbol")
+
+
+def _places_of(runs: Column | str) -> Column:
+    return F.flatten(F.transform(runs, lambda run: F.sequence(run.start, run.end - 1)))
+
+
+def _runs_of(places: str) -> Column:
+    """The runs of consecutive numbers among ascending places."""
+    following = F.transform(places, lambda place: place + 1)
+    starts, ends = F.array_except(places, following), F.array_except(following, places)
+    return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+
+def _rewritten(docs: DataFrame, min_chars: int, min_lines: int, min_docs: int) -> DataFrame:
     doc = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("doc")
     with Workspace(docs.sparkSession) as workspace:
         line_ids = F.transform(F.split("text", "\n"), lambda line: F.unhex(F.md5(line)))
         sequences = workspace.materialize(docs.select(doc, line_ids.alias("ids")).distinct())
-        runs = repeated_runs(sequences.select("doc", F.posexplode("ids").alias("place", "symbol")))
+        symbols = sequences.select("doc", F.posexplode("ids").alias("place", "symbol"))
+        runs = repeated_runs(symbols)
+        common = materialize(_common_lines(sequences, symbols, min_docs))
+    runs = runs.where(F.col("end") - F.col("start") >= min_lines).select("doc", F.struct("start", "end").alias("run"))
     by_doc = (
-        runs.where(F.col("end") - F.col("start") >= min_lines)
+        union_all([runs, common], pad=True)
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"), F.sort_array(F.collect_list("place")).alias("common"))
     )
 
     lines = F.col("lines")
     long_enough = F.filter(
         "runs", lambda run: F.length(F.array_join(F.slice(lines, run.start + 1, run.end - run.start), "")) >= min_chars
     )
-    removed = F.flatten(F.transform("runs", lambda run: F.sequence(run.start, run.end - 1)))
+    in_short_runs = F.array_except(F.array_intersect("common", _places_of("runs")), _places_of("long_runs"))
+    common_runs = F.filter(_runs_of("common"), lambda run: run.end - run.start >= min_lines)
+    removed = _places_of("runs")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda place: lines[place])
     outcome = F.struct(
         F.col("row").withField("text", F.array_join("kept", "\n")).alias("row"),
@@ -58,7 +84,9 @@ def _rewritten(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
         docs.select(doc, F.struct("*").alias("row"))
         .join(by_doc.hint("shuffle_hash"), "doc", "left")
         .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("runs", F.coalesce(long_enough, F.array()))
+        .withColumn("long_runs", long_enough)
+        .withColumn("common", F.filter(in_short_runs, lambda place: lines[place].rlike(r"\S")))
+        .withColumn("runs", F.coalesce(F.sort_array(F.concat("long_runs", common_runs)), F.array()))
         .withColumn("kept", kept)
         .select(F.inline(F.array(outcome)))
     )

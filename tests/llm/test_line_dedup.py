@@ -72,5 +72,17 @@ def test_only_documents_that_were_left_blank_are_dropped(spark):
     assert tuples(kept, "doc_id", "text") == [(1, "some line"), (3, ""), (4, None)]
 
 
+def test_short_lines_go_if_many_documents_share_them(spark):
+    texts = [f"Home\nLog in\nbody {number}\n\nend {number}\nShare this page" for number in range(20)]
+    kept = [texts[0], *(f"body {number}\n\nend {number}" for number in range(1, 20))]
+    # With the last two, nineteen documents hold "ok": too few, however often each holds it.
+    rare = [f"ok\nnote {number}\nok" for number in range(17)]
+    texts += [*rare, "Home\nok", "Home\nok"]
+    found = remove_repeated_lines(documents(spark, enumerate(texts)))
+    rows = sorted(records(found), key=lambda row: row["doc_id"])
+    assert [row["text"] for row in rows] == [*kept, *rare, "ok", "ok"]
+    assert (rows[1]["removed_lines"], rows[1]["removed_runs"]) == (3, [{"start": 0, "end": 2}, {"start": 5, "end": 6}])
+
+
 def test_an_empty_table(spark):
     assert records(remove_repeated_lines(documents(spark, []))) == []
