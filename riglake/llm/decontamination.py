@@ -4,11 +4,13 @@ Every window of an item's size, at every word of a document, is a possible copy.
 embedding, looked up among the items' signatures, and each hit is checked by its exact edit distance. A window is
 spared the embedding only if it has too few of the benchmark's word triples to be within that distance of anything.
 
-The items travel to the documents, so the corpus is never shuffled and a passage that many documents share is no
-hot key.
+The items travel to the documents, so the search shuffles no texts and a passage that many documents share is no
+hot key. A large benchmark travels one part at a time, and its hits are joined back to the documents.
 """
 
 import functools
+import pickle
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from riglake.llm.arrays import HashIndex, bounds_of, owners_of, ranges, text_sli
 from riglake.llm.cgk import WindowHash, substring_distance
 from riglake.llm.runtime import prepare, valid_text
 from riglake.llm.words import gram_hashes, plain_words
+from riglake.operators.rows import union_all
+from riglake.scratch import Workspace, materialize
 
 _GRAM = 3
 # The embedding's distortion grows with the square of the edits, so a longer item is indexed in equal parts.
@@ -30,6 +35,9 @@ _GRAM = 3
 _LONGEST_WINDOW = 64
 _WINDOWS_AT_ONCE = 20_000
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("partial", pa.bool_()), ("edits", pa.int32())]))
+_LEAKS_DDL = "array<struct<item_id: bigint, partial: boolean, edits: int>>"
+_CHUNK_BYTES = 1 << 18
+_HITS = "_benchmark_hits"
 
 
 @dataclass(frozen=True)
@@ -41,8 +49,9 @@ class Matching:
     sought. A line of an item with at least ``line_words`` is also sought alone, since documents quote parts of items
     and line deduplication cuts lines out of them.
 
-    ``recall`` holds for copies with the most edits allowed; an exact copy is always found. The benchmark is collected
-    and broadcast in parts of about ``index_chars`` characters, and each part goes through the texts once.
+    ``recall`` holds for copies with the most edits allowed; an exact copy is always found. Tasks index the benchmark
+    in parts of about ``index_chars`` characters. Each part is broadcast, goes through the texts once, and is
+    released before the next.
     """
 
     error_percent: int = 20
@@ -67,33 +76,86 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Each row is judged on its own, and a null or empty text is clean, as is every text if there are no items.
     Repeated items count once. Columns with the names of the added ones are replaced.
     """
-    leaks = _leaks(benchmark, matching)
-    return docs.withColumns({"contaminated": F.size(leaks) > 0, "leaks": leaks})
+    searched, leaks = _leaks(docs, benchmark, matching)
+    return searched.withColumns({"contaminated": F.size(leaks) > 0, "leaks": leaks}).drop(_HITS)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The unchanged rows in which ``find_contamination`` finds nothing."""
-    return docs.where(F.size(_leaks(benchmark, matching)) == 0)
+    searched, leaks = _leaks(docs, benchmark, matching)
+    return searched.where(F.size(leaks) == 0).drop(_HITS)
 
 
-def _leaks(benchmark: DataFrame, matching: Matching) -> Column:
-    context = prepare(benchmark.sparkSession).sparkContext
+def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, Column]:
+    """The documents, perhaps with the working column ``_HITS``, and the expression for their leaks.
+
+    The hits of all parts but the last are written out under the hash of their text. The last part is searched as
+    the result is read, so a benchmark of one part needs no join.
+    """
+    spark, hits = prepare(benchmark.sparkSession), []
+    digest = F.unhex(F.sha2(valid_text(), 256))
+    with Workspace(spark) as workspace:
+        indexes = workspace.materialize(_packed_indexes(benchmark, matching))
+        parts = sorted(part for (part,) in indexes.where("start = 0").select("part").collect())
+        if not parts:
+            return docs, F.array().cast(_LEAKS_DDL)
+        for part in parts[:-1]:
+            index = _broadcast(indexes, part)
+            try:
+                found = docs.select(digest.alias("digest"), F.explode(_search(index)).alias("leak"))
+                hits.append(workspace.materialize(found))
+            finally:
+                index.destroy()
+        leaks = _search(_broadcast(indexes, parts[-1]))
+        if hits:
+            by_text = union_all(hits).groupBy("digest").agg(F.collect_set("leak").alias("leaks"))
+            earlier = materialize(by_text).select(F.struct("digest", "leaks").alias(_HITS))
+            docs = docs.join(earlier, digest == F.col(_HITS)["digest"], "left")
+            leaks = F.concat(leaks, F.coalesce(F.col(_HITS)["leaks"], F.array()))
+    return docs, F.sort_array(leaks)
+
+
+def _packed_indexes(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The index of each ``part`` of the benchmark, built in a task, as chunks of compressed bytes."""
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text")).distinct()
     parts = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // matching.index_chars + 1
 
-    def search(part: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        index = context.broadcast(_ItemIndex(chosen, matching))
+    def build(chosen: pa.Table) -> pa.Table:
+        packed = zlib.compress(pickle.dumps(_ItemIndex(chosen, matching), pickle.HIGHEST_PROTOCOL), 1)
+        part, starts = chosen["part"][0].as_py(), range(0, len(packed), _CHUNK_BYTES)
+        return pa.Table.from_pylist(
+            [{"part": part, "start": start, "chunk": packed[start : start + _CHUNK_BYTES]} for start in starts]
+        )
+
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    return dealt.repartition(parts, "part").groupBy("part").applyInArrow(build, "part long, start long, chunk binary")
+
+
+@dataclass(frozen=True)
+class _PackedIndex:
+    """Turns into its index when it is unpickled, which a broadcast does once in each Python worker."""
+
+    packed: bytes
+
+    def __reduce__(self) -> tuple:
+        return _unpacked, (self.packed,)
+
+
+def _unpacked(packed: bytes) -> "_ItemIndex":
+    return pickle.loads(zlib.decompress(packed))
+
+
+def _broadcast(indexes: DataFrame, part: int) -> Broadcast:
+    chunks = sorted(indexes.where(F.col("part") == part).select("start", "chunk").collect())
+    return indexes.sparkSession.sparkContext.broadcast(_PackedIndex(b"".join(chunk for _, chunk in chunks)))
 
-        @F.arrow_udf("array<struct<item_id: bigint, partial: boolean, edits: int>>")
-        def leaks(texts: pa.Array) -> pa.Array:
-            return pa.array(
-                [found for some in text_slices(texts, 1 << 22) for found in index.value.search(some)], _LEAKS
-            )
 
-        return leaks(valid_text())
+def _search(index: Broadcast) -> Column:
+    @F.arrow_udf(_LEAKS_DDL)
+    def leaks(texts: pa.Array) -> pa.Array:
+        return pa.array([found for some in text_slices(texts, 1 << 22) for found in index.value.search(some)], _LEAKS)
 
-    return F.sort_array(F.concat(*map(search, range(parts))))
+    return leaks(valid_text())
 
 
 _window_hash = functools.cache(WindowHash.reaching)

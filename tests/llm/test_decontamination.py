@@ -5,6 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riglake.llm import decontamination
 from riglake.llm.cgk import substring_distance
 from riglake.llm.decontamination import Matching, decontaminate, find_contamination
 from riglake.operators.rows import parameter_rows
@@ -76,6 +77,26 @@ def test_odd_rows_and_items(spark):
     assert sorted(((row["doc_id"], row["text"]) for row in records(kept)), key=str) == sorted(clean, key=str)
 
 
+def test_parts_are_indexed_in_tasks_and_broadcast_one_at_a_time(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def watched(value):
+        assert not any(earlier._jbroadcast.isValid() for earlier in sent)
+        sent.append(broadcast(value))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    # Tasks import the module afresh, so only they can still compute signatures.
+    monkeypatch.setattr(decontamination, "_SizeClass", None)
+    items = [prose(("item", number), 20) for number in range(12)]
+    clean = [(1, prose("clean", 20)), (2, None), (2, None)]
+    docs = documents(spark, [*clean, *enumerate(items), *enumerate(items)])
+    kept = decontaminate(docs, benchmark(spark, enumerate(items)), Matching(index_chars=400))
+    assert len(sent) > 1
+    assert kept.columns == docs.columns
+    assert sorted(((row["doc_id"], row["text"]) for row in records(kept)), key=str) == clean
+
+
 def test_empty_tables_and_no_shuffle(spark):
     docs = parameter_rows(spark, [(1, "some text")], "doc_id bigint, text string")
     kept = decontaminate(docs, benchmark(spark, []))
