@@ -20,7 +20,7 @@ from riglake.llm.runtime import prepare, valid_text
 
 
 class Shape(NamedTuple):
-    """The secret is the pattern's one group, if that has at least ``shortest`` characters."""
+    """A whole match is a span, if the pattern's one group has at least ``shortest`` characters."""
 
     pattern: str
     shortest: int
@@ -56,9 +56,10 @@ _FIELDS = {
 def find_secrets(docs: DataFrame, words: Sequence[str] = (), *, min_bits: float = 33.0) -> DataFrame:
     """Add ``secrets``: each span's ``kind``, ``start`` and exclusive ``end`` in code points, by start and kind.
 
-    The ``SHAPES`` match leftmost and without overlap, each on its own. A value in one of the ``CONTEXTS`` adds a
-    span of the kind ``unguessable``, with its ``guess_bits`` and the ``patterns`` of its cheapest segmentation, if
-    it costs at least ``min_bits`` to someone who knows ``words``. The default is some ten billion guesses.
+    The ``SHAPES`` match leftmost and without overlap, each on its own; an assignment's span runs from its keyword
+    to the end of its value. A value in one of the ``CONTEXTS`` adds a span of the kind ``unguessable``, with its
+    ``guess_bits`` and the ``patterns`` of its cheapest segmentation, if it costs at least ``min_bits`` to someone
+    who knows ``words``. The default is some ten billion guesses.
 
     Each row is scanned on its own and whole. A null or empty text has no spans. A column ``secrets`` is replaced.
     """
@@ -97,7 +98,7 @@ def _spans(text: str, guesser: Guesser, min_bits: float) -> Iterator[tuple]:
     for kind, shape in SHAPES.items():
         for match in re.finditer(shape.pattern, text, re.ASCII):
             if len(match[1]) >= shape.shortest:
-                yield kind, *match.span(1), None, None
+                yield kind, *match.span(), None, None
     in_context = (match for context in CONTEXTS for match in re.finditer(context, text, re.ASCII))
     for start, end in {match.span(match.lastindex) for match in in_context}:
         segments = guesser.cheapest(text[start:end])

@@ -50,7 +50,7 @@ def test_hard_values_are_added_and_guessable_ones_are_not(spark):
         "😀 pwd: 9Kq%2v!x now": [("unguessable", "9Kq%2v!x")],
         "db://kim:Zr8#w1Lq@host": [("unguessable", "Zr8#w1Lq")],
         "password = changeme": [],
-        "API_KEY='your_api_key'": [("assign", "your_api_key")],
+        "API_KEY='your_api_key'": [("assign", "API_KEY='your_api_key")],
         "passphrase: 'Horsebattery2024'": [],
         "The secret of a token is its password": [],
         f"{prose(1, 300_000)} Bearer {'u8Jq2' * 2}zL0w7Tt": [("unguessable", "u8Jq2u8Jq2zL0w7Tt")],
@@ -69,11 +69,24 @@ def test_shapes_are_counted_and_listed_by_start_and_kind(spark, tmp_path):
     text = f"é Token='{'0' * 16}' {'a' * 15} AKIA{'Z' * 14} AKIA{'Z' * 13} secret=short ſecret={'x' * 12}"
     documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     first, second = records(secret_spans(spark, str(tmp_path)).orderBy("doc_id").drop("secrets"))
-    spans = "assign:9:25,hex:9:25,access:43:61"
+    spans = "assign:2:25,hex:9:25,access:43:61"
     assert list(first.values()) == [1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans]
     assert list(second.values()) == [2, 0, 0, 0, hashlib.sha256().hexdigest(), ""]
 
 
+def test_an_assignment_spans_its_keyword_and_value_but_only_the_value_must_be_long(spark, tmp_path):
+    texts = {
+        f'😀 "ApiKey" : "AKIA{"Z" * 14}"': "assign:3:32,access:14:32",
+        f"passwd={'x' * 12}\nmy_secret={'x' * 12}": "assign:0:19,assign:23:42",
+        f"password = {'x' * 11}": "",
+    }
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(secret_spans(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [(row["spans"], row["base_sha256"]) for row in found] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in texts.values()
+    ]
+
+
 def test_the_dictionary_comes_from_all_texts(spark):
     docs = documents(spark, [(1, "Beta, alpha beta. x9z at"), (2, "BETA gamma alpha"), (3, None)])
     assert frequent_words(docs, 2) == ["beta", "alpha"]
