@@ -1,19 +1,20 @@
 """The lake as three tables in Spark's catalog, with one partition per session."""
 
 import re
-from collections.abc import Mapping, Sequence
-from itertools import batched
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, pairwise
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riglake.concurrency import run_together
 from riglake.lake.base import Lake
-from riglake.operators.rows import parameter_rows, union_tagged
+from riglake.operators.numbering import with_row_number
+from riglake.operators.rows import parameter_rows, union_all, union_tagged
 from riglake.schemas import SAMPLE_SCHEMAS
-from riglake.scratch import Workspace
+from riglake.scratch import Workspace, materialize
 from riglake.sinks.partitions import EMPTY_VALUE, add_partitions, partition_name
 from riglake.sources.folders import UNLISTABLE, list_tree
 from riglake.storage import StoragePath, literal_pattern
@@ -22,6 +23,8 @@ DEFAULT_NAMESPACE = "robotics"
 
 _PARTITION = "session_id="
 _PARTITIONS_PER_STATEMENT = 500
+# Spark holds the file listing of a scan in the submitting process, so a count takes about this many at a time.
+PARTITIONS_PER_SCAN = 25_000
 
 
 class SessionExistsError(RuntimeError):
@@ -114,6 +117,19 @@ class SessionLake(Lake):
 
         run_together(self.spark, put, samples)
 
+    def _session_ranges(self, table: str) -> Iterator[Column]:
+        """Conditions of which every session id meets exactly one, each met by a bounded number of stored sessions."""
+        session_id, bounds = F.col("session_id"), []
+        with Workspace(self.spark) as workspace:
+            sessions, count = workspace.counted(self.sessions(table))
+            if count > PARTITIONS_PER_SCAN:
+                numbered = with_row_number(sessions, ["session_id"], "place")
+                cuts = numbered.where((F.col("place") % PARTITIONS_PER_SCAN == 0) & (F.col("place") < count))
+                bounds = sorted(row.session_id for row in cuts.collect())
+        for low, high in pairwise([None, *bounds, None]):
+            below = F.lit(True) if high is None else session_id <= high
+            yield below | session_id.isNull() if low is None else below & (session_id > low)
+
     def describe(self) -> DataFrame:
         """One row per declared table, with its number of data columns, of partitions and of rows."""
         declared = self.spark.sql(f"SHOW TABLES IN {self.namespace}").where("NOT isTemporary")
@@ -123,8 +139,13 @@ class SessionLake(Lake):
             [(table, len(rows.columns) - 1) for table, rows in tables.items()],
             "table_name string, data_columns int",
         )
+
+        def session_sizes(table: str) -> DataFrame:
+            parts = (tables[table].where(within) for within in self._session_ranges(table))
+            return union_all(materialize(part.groupBy("session_id").count()) for part in parts)
+
         sizes = (
-            union_tagged({table: rows.groupBy("session_id").count() for table, rows in tables.items()}, "table_name")
+            union_tagged(run_together(self.spark, session_sizes, tables), "table_name")
             .groupBy("table_name")
             .agg(F.count("*").alias("partition_count"), F.sum("count").alias("row_count"))
         )

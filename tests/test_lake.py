@@ -144,6 +144,20 @@ def test_declaring_again_keeps_the_data_and_odd_session_names(spark, by_session)
     assert by_session.read(TRACKER_TABLE, odd_names).count() == len(odd_names)
 
 
+def test_the_tables_are_counted_a_few_partitions_at_a_time(spark, by_session, monkeypatch):
+    by_session.put_sessions(frames(spark, "", "007", FIRST, FIRST, SECOND, "é"))
+    scanned = []
+
+    def watched(sizes):
+        scanned.append(sizes.count())
+        return sizes
+
+    monkeypatch.setattr("riglake.lake.by_session.PARTITIONS_PER_SCAN", 2)
+    monkeypatch.setattr("riglake.lake.by_session.materialize", watched)
+    assert (TRACKER_TABLE, 25, 5, 6) in tuples(by_session.describe())
+    assert sorted(scanned) == [0, 0, 1, 2, 2]
+
+
 def test_a_namespace_cannot_be_shared_by_two_lakes(spark, by_session, tmp_path):
     with pytest.raises(ValueError, match="already"):
         SessionLake(spark, str(tmp_path / "elsewhere"), by_session.namespace).declare()
