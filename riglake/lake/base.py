@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riglake.concurrency import run_together
 from riglake.operators.rows import union_tagged
 from riglake.schemas import SAMPLE_TABLES
 from riglake.session import configure
@@ -37,17 +38,24 @@ class Lake(ABC):
     def read_all(self) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in SAMPLE_TABLES}
 
+    def extents(self, table: str) -> DataFrame:
+        """The session_id, row_count, first_ns and last_ns of pieces that together make up a table."""
+        return row_extents(self.read(table))
+
     def inventory(self) -> DataFrame:
         """Per table_name and session_id: the stored row_count, first_ns and last_ns."""
-        clocks = {table: rows.select("session_id", "timestamp_ns") for table, rows in self.read_all().items()}
+        pieces = union_tagged(run_together(self.spark, self.extents, SAMPLE_TABLES), "table_name")
         # Spark reads a partition for the empty session id back as null.
-        return (
-            union_tagged(clocks, "table_name")
-            .fillna({"session_id": ""})
-            .groupBy("table_name", "session_id")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min("timestamp_ns").alias("first_ns"),
-                F.max("timestamp_ns").alias("last_ns"),
-            )
-        )
+        return merged_extents(pieces.fillna({"session_id": ""}), "table_name", "session_id")
+
+
+def row_extents(samples: DataFrame) -> DataFrame:
+    """Each sample as a piece of its own."""
+    clock = F.col("timestamp_ns")
+    return samples.select("session_id", F.lit(1).alias("row_count"), clock.alias("first_ns"), clock.alias("last_ns"))
+
+
+def merged_extents(pieces: DataFrame, *keys: str) -> DataFrame:
+    return pieces.groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"), F.min("first_ns").alias("first_ns"), F.max("last_ns").alias("last_ns")
+    )

@@ -17,6 +17,7 @@ from riglake.schemas import SAMPLE_SCHEMAS
 from riglake.scratch import Workspace, materialize
 from riglake.sinks.partitions import EMPTY_VALUE, add_partitions, partition_name
 from riglake.sources.folders import UNLISTABLE, list_tree
+from riglake.sources.parquet_files import with_value_range
 from riglake.storage import StoragePath, literal_pattern
 
 DEFAULT_NAMESPACE = "robotics"
@@ -87,12 +88,23 @@ class SessionLake(Lake):
 
     def sessions(self, table: str) -> DataFrame:
         """The partition folders, listed in a task; no sample file is opened."""
-        escaped = F.regexp_extract("path", rf"(?s)^/{_PARTITION}(?!{EMPTY_VALUE}\z)(.*)", 1)
+        return self._entries(table, levels=1).where("is_folder").select("session_id")
+
+    def extents(self, table: str) -> DataFrame:
+        """One piece per file. The files are listed now, and both listed and read in tasks."""
+        is_data = ~F.col("is_folder") & (F.col("size") > 0) & F.col("path").rlike("^/[^/]+/[^._]")
+        files = materialize(self._entries(table, levels=2).where(is_data).select("session_id", "location"))
+        ranges = with_value_range(files, "timestamp_ns").drop("location")
+        return ranges.withColumnsRenamed({"least": "first_ns", "greatest": "last_ns"})
+
+    def _entries(self, table: str, levels: int) -> DataFrame:
+        """The listing of a table's partitions, with the session_id of each entry."""
+        escaped = F.regexp_extract("path", rf"^/{_PARTITION}(?!{EMPTY_VALUE}(?:/|\z))([^/]*)", 1)
         session_id = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         failure = F.when(F.col("error") == UNLISTABLE, F.raise_error(f"cannot list the sessions of {table}"))
-        is_partition = failure.otherwise(F.col("is_folder") & F.col("path").startswith(f"/{_PARTITION}"))
-        folders = list_tree(self.spark, {table: f"{self.root}/{table}"}, levels=1)
-        return folders.where(is_partition).select(session_id.alias("session_id"))
+        in_partition = failure.otherwise(F.col("path").startswith(f"/{_PARTITION}"))
+        entries = list_tree(self.spark, {table: f"{self.root}/{table}"}, levels)
+        return entries.where(in_partition).withColumn("session_id", session_id)
 
     def register(self, table: str, sessions: DataFrame) -> None:
         """Add the partitions that the catalog lacks among the given sessions, a few hundred at a time."""

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riglake.lake.base import Lake
+from riglake.lake.base import Lake, merged_extents, row_extents
 
 
 class LayeredLake(Lake):
@@ -27,6 +27,11 @@ class LayeredLake(Lake):
     def sessions(self, table: str) -> DataFrame:
         return self._read_archive(table, None).select("session_id").union(self._top.sessions(table)).distinct()
 
+    def extents(self, table: str) -> DataFrame:
+        """The archive is summed up first, so that sessions are joined rather than samples."""
+        archived = merged_extents(row_extents(self._read_archive(table, None)), "session_id")
+        return archived.join(self._top.sessions(table), "session_id", "left_anti").unionByName(self._top.extents(table))
+
     def put_sessions(self, samples: Mapping[str, DataFrame]) -> None:
         self._top.put_sessions(samples)
 

@@ -92,6 +92,16 @@ def test_landing_on_an_archive_writes_only_the_new_sessions(spark, lake, tmp_pat
     assert tuples(archive.read(TRACKER_TABLE), "session_id") == [(FIRST,), (FIRST,), (SECOND,)]
 
 
+def test_the_inventory_by_session_lists_and_reads_its_files_in_tasks(spark, by_session):
+    rows = [(FIRST, "t", 0.0, 7), (FIRST, "t", 0.0, -2), (FIRST,), (SECOND,)]
+    by_session.put_sessions({TRACKER_TABLE: table_of(spark, TRACKER_TABLE, rows)})
+    other_engine = table_of(spark, TRACKER_TABLE, [(FIRST, "t", 0.0, 2**62 + 1)]).write
+    other_engine.parquet(f"{by_session.root}/{TRACKER_TABLE}", "append", partitionBy="session_id")
+    inventory = by_session.inventory()
+    assert tuples(inventory.drop("table_name")) == [(FIRST, 4, -2, 2**62 + 1), (SECOND, 1, None, None)]
+    assert not any("session_id=" in file for file in inventory.inputFiles())
+
+
 def test_a_landing_that_stopped_before_registering_is_not_repeated(spark, by_session, tmp_path):
     writer = frames(spark, FIRST)[TRACKER_TABLE].write
     writer.parquet(f"{by_session.root}/{TRACKER_TABLE}", "append", partitionBy="session_id")
