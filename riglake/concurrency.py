@@ -1,7 +1,8 @@
 """Submit independent Spark actions together, so that one's last tasks do not leave the cluster idle."""
 
-from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -21,3 +22,14 @@ def run_together(
             item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in running.items()}
+
+
+@contextmanager
+def running(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run ``action`` beside the block. Both end before an error of either is raised."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        try:
+            yield future
+        finally:
+            future.result()

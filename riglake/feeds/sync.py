@@ -1,6 +1,7 @@
 """Load feed extracts into the stored staging tables."""
 
 from collections.abc import Mapping
+from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,13 @@ LOADS = Table(
 )
 
 
-def load_feeds(store: Store, extracts: Mapping[Feed, DataFrame], extracted_at: datetime | None = None) -> None:
+def load_feeds(
+    store: Store, extracts: Mapping[Feed, DataFrame], extracted_at: datetime | None = None, after: Future | None = None
+) -> None:
     """Upsert the extracts into their staging tables and quarantine their issues, all or nothing.
 
     Each document is parsed once. With ``extracted_at``, the load's counts are recorded in ``feed_loads``
-    under that time, in the same version as the rows they describe.
+    under that time, in the same version as the rows they describe. That version waits for the job ``after``.
     """
     with Workspace(store.spark) as workspace:
         cleaned = run_together(store.spark, lambda feed: workspace.materialize(feed.clean(extracts[feed])), extracts)
@@ -36,7 +39,7 @@ def load_feeds(store: Store, extracts: Mapping[Feed, DataFrame], extracted_at: d
         changes[QUARANTINE] = QUARANTINE.winners(changes[QUARANTINE])
         if extracted_at is not None:
             changes[LOADS] = _load_counts(store.snapshot(), cleaned).withColumn("extracted_at", F.lit(extracted_at))
-        store.upsert(changes, reloaded=changes)
+        store.upsert(changes, reloaded=changes, after=after)
 
 
 def _load_counts(before: Snapshot, cleaned: Mapping[Feed, DataFrame]) -> DataFrame:

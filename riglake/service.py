@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riglake.catalog.sync import PORTION_FILES, sync_metadata
+from riglake.concurrency import running
 from riglake.console import expose
 from riglake.feeds.staging import Feed
 from riglake.feeds.sync import load_feeds
@@ -60,9 +61,11 @@ class SyncService:
         self.store.expire(self.keep_states)
 
     def _sync(self, cycle_at: datetime) -> None:
-        sync_metadata(self.store, self.scan(cycle_at), self.portion_files)
-        if extracts := self.extracts(cycle_at):
-            load_feeds(self.store, extracts, cycle_at)
+        """The feeds' files are written beside the metadata sync, and are published only once that has succeeded."""
+        scan = self.scan(cycle_at)
+        with running(self.store.spark, lambda: sync_metadata(self.store, scan, self.portion_files)) as metadata:
+            if extracts := self.extracts(cycle_at):
+                load_feeds(self.store, extracts, cycle_at, after=metadata)
         datasets = self.serve()
         if self.keep_rollup:
             refresh_operator_days(self.store)

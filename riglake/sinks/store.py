@@ -5,6 +5,7 @@ writes what changed rather than the whole table. Batches are folded together onc
 """
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
@@ -182,18 +183,22 @@ class Store:
         """Remove the batches that this store wrote and that it did not hold at one of the last ``keep`` such calls."""
         self._log.expire(keep, _folders_of)
 
-    def upsert(self, *steps: Mapping[Table, DataFrame], reloaded: Collection[Table] = ()) -> None:
+    def upsert(
+        self, *steps: Mapping[Table, DataFrame], reloaded: Collection[Table] = (), after: Future | None = None
+    ) -> None:
         """Insert or replace rows, which must be unique by key.
 
         All files are written first, side by side. The steps are then published in order, and the tables
         of one step change together. A ``reloaded`` table gets most of its rows again each time, so it is folded
-        into one batch at once.
+        into one batch at once. With ``after``, nothing is published until that job has succeeded.
         """
         before = self.snapshot()
         changes = {table: rows for step in steps for table, rows in step.items()}
         written = run_together(
             self.spark, lambda table: self._write(before, table, changes[table], table in reloaded), changes
         )
+        if after:
+            after.result()
         for step in steps:
             self.publish(before, {table: written[table] for table in step})
 

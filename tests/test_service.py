@@ -1,8 +1,11 @@
 """The sync service. Cut-off documents are made up for the test."""
 
+import time
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from riglake.feeds.staging import STOP_REPORTS
 from riglake.plans.cycles import expire_superseded_data
 from riglake.plans.inputs import Inputs
@@ -45,6 +48,29 @@ def test_a_failed_cycle_is_logged_and_a_restarted_service_goes_on(spark, tmp_pat
     assert tuples(spark.table("fact_capture_sessions"), "session_id", "synced_at") == [("b", AUGUST), ("c", SEPTEMBER)]
 
 
+@pytest.mark.parametrize("fails", [False, True])
+def test_feeds_are_written_during_the_metadata_sync_and_published_after_it(spark, tmp_path, monkeypatch, fails):
+    inputs = Inputs(spark, write_tables(tmp_path / "data", kafka_session_docs=[("a", JULY, "{}")]))
+    store, seen = Store(spark, str(tmp_path / "store")), []
+
+    def is_written():
+        return any(tmp_path.glob(f"store/{STOP_REPORTS.table.name}/*/_SUCCESS"))
+
+    def slow_sync(*_arguments):
+        deadline = time.monotonic() + 120
+        while not is_written() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        seen.append((is_written(), store.snapshot().version))
+        if fails:
+            raise ConnectionError("the layer is gone")
+
+    monkeypatch.setattr("riglake.service.sync_metadata", slow_sync)
+    service = SyncService(store, partial(recorded_scan, inputs.layer_files), partial(inputs.extracts, (STOP_REPORTS,)))
+    assert service.watch([JULY]) == fails
+    assert seen == [(True, 0)]
+    assert store.read(STOP_REPORTS.table).isEmpty() == fails
+
+
 def test_storage_stops_growing_on_unchanged_input(spark, tmp_path):
     gold = write_files(tmp_path / "gold", {"good/metadata.json": "{}", "cut/metadata.json": "{"})
     export = write_files(tmp_path / "export", {"feed.jsonl": '{"_id": "a"}\n{"cut'})
