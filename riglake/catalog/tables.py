fact_capture_sessions: shuffle scanned files once, by session

Symptom: The session fact shuffled 148 MB for 23 MB of input.
Evidence: Metadata documents crossed the network twice, 98 MB by layer and session to find the newest file, then 30 MB by session for the join.
Fix: Pivot the layers so that one shuffle by session serves both steps, still reduced in each reading task, and join by hashing the narrow sessions instead of sorting the documents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 931 -> 916 s, shuffle 1.45 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 208 -> 105 MB; at 6 GB of input CPU 3220 -> 2901 s, shuffle 8.49 -> 4.95 GB, spill 4.57 -> 2.46 GB, read 1.39 -> 1.42 GB, longest task 103 -> 94 s, peak JVM execution memory of a task 281 -> 252 MB; with hot keys, at 1 GB of input CPU 937 -> 841 s, shuffle 1.45 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 208 -> 105 MB.

@@ -27,6 +27,9 @@ from riglake.sinks.store import Snapshot, Table
 SESSION_KEY = ["layer", "session_id"]
 _SLOT_KEY = [*SESSION_KEY, "device_kind", "slot"]
 
+# Each pivoted layer is one more aggregate in the plan. With more layers than this, they are grouped as rows.
+MAX_PIVOTED_LAYERS = 16
+
 SESSIONS = Table(
     "catalog_sessions",
     "layer string, session_id string, source_path string, scenario string, start_time timestamp, "
@@ -169,25 +172,55 @@ class ScannedCatalog(Catalog):
 
     @cached_property
     def counted_sessions(self) -> DataFrame:
-        """One parse and one shuffle: a key keeps its newest file, and the few different slot lists of all its files."""
+        """One parse and one shuffle: a key keeps its newest file, and the few different slot lists of all its files.
+
+        The names of the layers are read now, from that column alone.
+        """
+
+        def keys_of(kind: DeviceKind) -> Column:
+            return F.filter("slots", lambda slot: slot["device_kind"] == kind.name)["slot"].alias(kind.plural)
 
         def count_of(kind: DeviceKind) -> Column:
-            return F.size(F.filter("slots", lambda slot: slot["device_kind"] == kind.name)).cast("bigint")
+            return F.size(F.array_distinct(F.flatten(f"lists.{kind.plural}"))).cast("bigint")
 
-        file = F.struct("file_path", "file_text", "document", F.col("scanned_at").alias("synced_at"))
-        recency = F.struct("mtime", "file_path", -F.unix_micros("scanned_at"))
+        layers = [layer for (layer,) in self._files.select("layer").distinct().head(MAX_PIVOTED_LAYERS + 1)]
+        files = (
+            accepted(parse_files(self._files, *SESSION_SOURCES, *DEVICE_SOURCES))
+            .withColumns({"slots": slots(), "document": F.struct(*(f"document.{key}" for key in SESSION_SOURCES))})
+            .withColumn("slots", F.struct("layer", *map(keys_of, _COUNT_NAMES)))
+        )
         counts = {name: count_of(kind) for kind, name in _COUNT_NAMES.items()}
         return (
-            accepted(parse_files(self._files, *SESSION_SOURCES, *DEVICE_SOURCES))
-            .withColumns({"slots": slots(), "document": F.col("document").dropFields(*DEVICE_SOURCES)})
-            .groupBy(*SESSION_KEY)
-            .agg(F.max_by(file, recency).alias("file"), F.collect_set("slots").alias("lists"))
-            .select(*SESSION_KEY, "file.*", F.array_distinct(F.flatten("lists")).alias("slots"))
+            _newest_file_and_slot_lists(files, layers)
+            .select(*SESSION_KEY, "file.*", "lists")
             .withColumns(session_columns() | counts)
             .select(*SESSIONS.columns, *counts)
         )
 
 
+def _newest_file_and_slot_lists(files: DataFrame, layers: Sequence[str | None]) -> DataFrame:
+    """One row per layer and session, with its newest ``file`` and the distinct slot ``lists`` of all its files.
+
+    A few layers are pivoted, so that the shuffle goes by session alone and later joins and rankings by session
+    need no other. Unlike a repartition, this still reduces a session's files to one row in each task that reads them.
+    """
+    layer = F.col("layer")
+    file = F.struct("file_path", "file_text", "document", F.col("scanned_at").alias("synced_at"))
+    recency = F.struct("mtime", "file_path", -F.unix_micros("scanned_at"))
+    lists = F.collect_set("slots").alias("lists")
+    if not 0 < len(layers) <= MAX_PIVOTED_LAYERS:
+        return files.groupBy(*SESSION_KEY).agg(F.max_by(file, recency).alias("file"), lists)
+
+    in_layer = {f"file_{number}": layer.eqNullSafe(name) for number, name in enumerate(layers)}
+    return (
+        files.groupBy("session_id")
+        .agg(*(F.max_by(file, F.when(is_in, recency)).alias(name) for name, is_in in in_layer.items()), lists)
+        .withColumn("layer", F.explode(F.array_distinct("lists.layer")))
+        .withColumn("file", F.coalesce(*(F.when(is_in, F.col(name)) for name, is_in in in_layer.items())))
+        .withColumn("lists", F.filter("lists", lambda slot_list: slot_list["layer"].eqNullSafe(layer)))
+    )
+
+
 def _slot_rows(rows: DataFrame, slot_list: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(slot_list)).where(F.col("slot").isNotNull())
 

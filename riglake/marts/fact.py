@@ -31,6 +31,7 @@ def with_one_operator(sessions: DataFrame, operators: DataFrame) -> DataFrame:
 
 
 def _with_stored_copies(sessions: DataFrame, sessions_full: DataFrame) -> DataFrame:
+    """A session is a narrow row and each of its copies holds a document, so the copies stream by unsorted."""
     copies = sessions_full.select(
         "session_id",
         "start_time",
@@ -48,7 +49,7 @@ def _with_stored_copies(sessions: DataFrame, sessions_full: DataFrame) -> DataFr
         "trackers_count",
         minutes_between("end_time", "synced_at").alias("capture_to_sync_latency_min"),
     )
-    return join_large(sessions, copies, ["session_id"], "left")
+    return join_large(sessions, copies, ["session_id"], "left", hash_left=True)
 
 
 def session_fact(sessions: DataFrame, operators: DataFrame, sessions_full: DataFrame) -> DataFrame:

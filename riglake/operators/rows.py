@@ -51,17 +51,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Make the next join of these rows a merge join.
+def never_broadcast(rows: DataFrame, *, hashed: bool = False) -> DataFrame:
+    """Make the next join of these rows a merge join, or one in which each partition of them is ``hashed``.
 
     Spark's own size check cannot be trusted for rows converted from JSON values. It takes each variant for
     two kilobytes, and so concludes that the conversion has shrunk the rows a hundredfold.
     """
-    return rows.hint("merge")
+    return rows.hint("shuffle_hash" if hashed else "merge")
 
 
-def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two sides that both grow with the data."""
+def join_large(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, hash_left: bool = False
+) -> DataFrame:
+    """Join two sides that both grow with the data.
+
+    With ``hash_left``, a task holds its partition of the left side in memory and sorts neither. That suits a
+    left side that is much the smaller and has no hot key.
+    """
+    if hash_left:
+        return never_broadcast(left, hashed=True).join(right, list(keys), how)
     return left.join(never_broadcast(right), list(keys), how)
 
 
