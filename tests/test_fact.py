@@ -72,3 +72,14 @@ def test_each_copy_has_the_newest_file_and_the_devices_of_its_own_layer(spark, d
 def test_sessions_stay_when_nothing_was_scanned(spark, tmp_path):
     data_dir = write_tables(tmp_path, kafka_session_docs=[("a", JULY, "{}")])
     assert copies_in(marts.fact_capture_sessions(spark, data_dir)) == [("a", None, None, None, None)]
+
+
+def test_the_best_layer_is_chosen_without_a_shuffle_of_its_own(spark, data_dir):
+    fact = marts.fact_best_layer(spark, data_dir)
+    assert session_shuffles(fact) == [["session_id"]] * 2
+    assert copies_in(fact) == [
+        ("a", "gold", AUGUST, 3, 1),
+        ("b", "Gold", JULY, 0, 2),
+        ("c", None, None, None, None),
+        (None, None, None, None, None),
+    ]
