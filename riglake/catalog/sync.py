@@ -74,12 +74,14 @@ def _store_files(store: Store, files: DataFrame) -> int:
     with Workspace(store.spark) as workspace:
         flattened, loaded = workspace.counted(flatten_files(files), F.col("status") == "ok")
         verdicts = _verdicts(flattened)
-        mended = verdicts.where(DELETED).join(store.read(QUARANTINE), "file_path", "left_semi")
-        steps = [{QUARANTINE: verdicts.where(~F.col(DELETED)).unionByName(mended)}]
+        steps = [{QUARANTINE: verdicts}]
         if loaded:
+            held = store.read(QUARANTINE).select("file_path", F.lit(True).alias("is_held"))
+            rejected_or_mended = verdicts.join(held, "file_path", "left").where(~F.col(DELETED) | F.col("is_held"))
             steps = [
                 {SESSIONS: table_rows(flattened, SESSIONS)},
-                {table: table_rows(flattened, table) for table in (CAMERAS, TRACKERS)} | steps[0],
+                {table: table_rows(flattened, table) for table in (CAMERAS, TRACKERS)}
+                | {QUARANTINE: rejected_or_mended},
                 {LEDGER: accepted(flattened).withColumn("synced_at", F.col("scanned_at"))},
             ]
         store.upsert(*steps, reloaded=[QUARANTINE])

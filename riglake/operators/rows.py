@@ -88,6 +88,12 @@ def rows_without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str])
     return rows.alias("rows").join(unwanted.alias("other"), _same_keys("rows", "other", keys), "left_anti")
 
 
+def with_looked_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column of ``lookup``, which has one row per key, nulls included. It is null where the key is missing."""
+    joined = rows.alias("rows").join(lookup.alias("lookup"), _same_keys("rows", "lookup", keys), "left")
+    return joined.select("rows.*", f"lookup.{name}")
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

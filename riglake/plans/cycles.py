@@ -1,6 +1,6 @@
 """Queries that replay the recorded sync cycles, one after another, into a new store."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -104,18 +104,12 @@ def expire_superseded_data(spark: SparkSession, data: Data, keep_states: int = 2
 
 
 def _table_figures(current: Snapshot, previous: Snapshot | None) -> dict[str, list]:
-    """For each table that has rows: their number in both states, and the newest stamp in microseconds.
+    """For each table that has rows: their number in both states, and the newest stamp in microseconds."""
 
-    A table that has the same files in both states is read once for both.
-    """
-
-    def stamps(name: str, table: Table) -> Iterator[DataFrame]:
-        is_shared = previous is not None and previous.batches(table) == current.batches(table)
+    def stamps(table: Table) -> DataFrame:
         stamp = F.unix_micros("loaded_at" if "loaded_at" in table.columns else "synced_at")
-        for state in (current, previous) if previous and not is_shared else (current,):
-            labels = map(F.lit, (name, state is current, is_shared or state is previous))
-            yield state.read(table).select(*labels, stamp).toDF("name", "is_current", "is_previous", "stamp")
+        return current.read_beside(previous, table).select("is_current", "is_previous", stamp.alias("stamp"))
 
-    both = union_all(rows for name, table in _SYNCED_TABLES.items() for rows in stamps(name, table))
+    both = union_all(stamps(table).withColumn("name", F.lit(name)) for name, table in _SYNCED_TABLES.items())
     totals = both.groupBy("name").agg(F.count_if("is_current"), F.count_if("is_previous"), F.max("stamp"))
     return {name: figures for name, *figures in totals.collect()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riglake.concurrency import run_together
-from riglake.operators.rows import first_per_key, parameter_rows, rows_with_keys, rows_without_keys
+from riglake.operators.rows import first_per_key, parameter_rows, rows_with_keys, rows_without_keys, with_looked_up
 from riglake.session import configure
 from riglake.sinks.versions import KEPT_STATES, VersionLog
 from riglake.storage import StoragePath
@@ -22,6 +22,7 @@ from riglake.storage import StoragePath
 # An upserted row that has this column set to true removes its key.
 DELETED = "_deleted"
 _BATCH_NO = "_batch_no"
+_REPLACED_IN = "_replaced_in"
 
 MAX_BATCHES = 8
 # The oldest batch is neither shuffled nor rewritten while it is this large, and larger than all others.
@@ -104,6 +105,23 @@ class Snapshot:
             return parameter_rows(self._log.spark, [], table.schema)
         return self._merge(self.stored_as(table), batches).where(~F.col(DELETED)).select(*table.columns)
 
+    def read_beside(self, previous: "Snapshot | None", table: Table) -> DataFrame:
+        """The rows of this version and of a previous one, marked ``is_current``, ``is_previous`` or both.
+
+        Where the later upsert wins and no batch was folded in between, every file is read once for both versions.
+        """
+        batches, earlier = self.batches(table), previous.batches(table) if previous else []
+        if not earlier or earlier == batches:
+            return _marked(self.read(table), True, bool(earlier))
+        if self.stored_as(table).precedence or not _extends(batches, earlier):
+            return _marked(self.read(table), True, False).unionByName(_marked(previous.read(table), False, True))
+        last, is_current = previous.last_batch(table), F.isnull(_REPLACED_IN)
+        is_previous = F.col(_BATCH_NO) <= last
+        if len(earlier) > 1:
+            is_previous &= is_current | (F.col(_REPLACED_IN) > last)
+        rows = self._history(self.stored_as(table), batches).where(~F.col(DELETED) & (is_current | is_previous))
+        return _marked(rows, is_current, is_previous).select(*table.columns, "is_current", "is_previous")
+
     def last_batch(self, table: Table) -> int:
         """A number that rises with each upsert of the table."""
         return max((batch.number for batch in self.batches(table)), default=0)
@@ -132,6 +150,20 @@ class Snapshot:
         contested = recent.unionByName(rows_with_keys(base, recent, table.key)) if table.precedence else recent
         return rows_without_keys(base, recent, table.key).unionByName(_resolve(table, contested))
 
+    def _history(self, table: Table, batches: Sequence[Batch]) -> DataFrame:
+        """Every stored row with the number of the next upsert of its key, null if there was none."""
+        next_upsert = F.lead(_BATCH_NO).over(Window.partitionBy(*table.key).orderBy(_BATCH_NO))
+        if not _has_large_base(batches):
+            return self.scan(table, batches).withColumn(_REPLACED_IN, next_upsert)
+        base, recent = self.scan(table, batches[:1]), self.scan(table, batches[1:])
+        first_upserts = recent.groupBy(*table.key).agg(F.min(_BATCH_NO).alias(_REPLACED_IN))
+        base = with_looked_up(base, first_upserts, table.key, _REPLACED_IN)
+        return base.unionByName(recent.withColumn(_REPLACED_IN, next_upsert))
+
+
+def _marked(rows: DataFrame, is_current: Column | bool, is_previous: Column | bool) -> DataFrame:
+    return rows.withColumns({"is_current": F.lit(is_current), "is_previous": F.lit(is_previous)})
+
 
 def _resolve(table: Table, rows: DataFrame) -> DataFrame:
     return first_per_key(rows, table.key, [*table.winner_first, F.desc(_BATCH_NO)])
@@ -155,6 +187,11 @@ def _has_large_base(batches: Sequence[Batch]) -> bool:
     return batches[0].size >= max(LARGE_BASE_BYTES, sum(batch.size for batch in batches[1:]))
 
 
+def _extends(batches: Sequence[Batch], earlier: Sequence[Batch]) -> bool:
+    """Whether batches were only added, and are still merged in the same way."""
+    return batches[: len(earlier)] == earlier and _has_large_base(batches) == _has_large_base(earlier)
+
+
 def _needs_folding(batches: Sequence[Batch]) -> bool:
     """Whether reads have become slow: too many batches, or large ones that outweigh the oldest."""
     recent_bytes = sum(batch.size for batch in batches[1:])

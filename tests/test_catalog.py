@@ -27,6 +27,26 @@ def catalog_of(spark, *files):
     return ScannedCatalog(table_of(spark, "layer_files", rows))
 
 
+def test_the_quarantine_takes_its_changes_from_one_scan_of_the_parsed_files(spark, tmp_path):
+    scans = []
+
+    class WatchedStore(Store):
+        def upsert(self, *steps, **options):
+            scans.extend(physical_plan(step[QUARANTINE]).count("FileScan") for step in steps if QUARANTINE in step)
+            super().upsert(*steps, **options)
+
+    def sync(now, *texts):
+        rows = [(f"/gold/{name}/metadata.json", "gold", now, 1.0, text) for name, text in texts]
+        sync_metadata(store, recorded_scan(table_of(spark, "layer_files", rows), now))
+        return [(path.split("/")[2], at) for path, at in tuples(store.read(QUARANTINE), "file_path", "scanned_at")]
+
+    store = WatchedStore(spark, str(tmp_path))
+    sync(JULY, ("twice", "{"), ("twice", "{"), ("lost", None))
+    assert sync(AUGUST, ("twice", "{}"), ("new", "{}"), ("lost", None)) == [("lost", AUGUST)]
+    assert sync(SEPTEMBER, ("twice", "{}"), ("lost", None)) == [("lost", SEPTEMBER)]
+    assert scans == [1, 2, 1]
+
+
 def test_sync_follows_a_folder_through_edits_breakage_and_removal(spark, tmp_path):
     store, bronze = Store(spark, str(tmp_path / "store")), tmp_path / "bronze"
 

@@ -11,7 +11,7 @@ from riglake.operators.rows import parameter_rows
 from riglake.sinks import store as store_module
 from riglake.sinks.store import DELETED, ConcurrentWriteError, Store, Table
 from riglake.sinks.versions import VersionLog
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 LATEST = Table("latest", "key string, value int", key=("key",))
 GREATEST = replace(LATEST, name="greatest", precedence=("-value",))
@@ -61,6 +61,37 @@ def test_a_snapshot_does_not_see_later_upserts(spark, store):
     assert tuples(store.read(LATEST)) == [("a", 2), ("b", 3)]
 
 
+@pytest.mark.parametrize("large_base_bytes", [1, 10**9])
+def test_a_batch_that_two_versions_share_is_scanned_once(spark, store, monkeypatch, large_base_bytes):
+    monkeypatch.setattr(store_module, "LARGE_BASE_BYTES", large_base_bytes)
+    store.upsert({LATEST: rows(spark, **{f"k{number}": number for number in range(2000)})})
+    previous = store.snapshot()
+    store.upsert({LATEST: rows(spark, k0=-1)})
+    plan = physical_plan(store.snapshot().read_beside(previous, LATEST))
+    assert plan.count(previous.batches(LATEST)[0].folder) == 1
+
+
+@pytest.mark.parametrize("table, large_base_bytes", [(LATEST, 1), (LATEST, 10**9), (GREATEST, 10**9)])
+def test_two_versions_read_together_as_they_do_apart(spark, store, monkeypatch, table, large_base_bytes):
+    monkeypatch.setattr(store_module, "MAX_BATCHES", 3)
+    monkeypatch.setattr(store_module, "LARGE_BASE_BYTES", large_base_bytes)
+    upserts = [
+        [(key, 5, False) for key in (None, "twice", "twice", *(f"k{number}" for number in range(2000)))],
+        [(None, 1, False), ("k0", 9, True), ("k1", 1, False), ("new", 1, False)],
+        [(None, 7, True), ("k0", 2, False), ("new", None, False), ("twice", 6, False)],
+        [],
+    ]
+    previous, previous_rows = None, []
+    for changes in upserts:
+        store.upsert({table: parameter_rows(spark, changes, f"{table.schema}, {DELETED} boolean").coalesce(1)})
+        current = store.snapshot()
+        both, current_rows = tuples(current.read_beside(previous, table)), tuples(current.read(table))
+        assert [(key, value) for key, value, is_current, _ in both if is_current] == current_rows
+        assert [(key, value) for key, value, _, is_previous in both if is_previous] == previous_rows
+        assert all(is_current or is_previous for *_, is_current, is_previous in both)
+        previous, previous_rows = current, current_rows
+
+
 def test_a_failed_write_publishes_nothing(spark, store):
     store.upsert({LATEST: rows(spark, a=1)})
     failing = spark.range(1).select(F.lit("a").alias("key"), (1 / F.col("id")).cast("int").alias("value"))
